@@ -1,0 +1,299 @@
+"""Check that as many messages leave a flow as entered it.
+
+A location of topics is kafka://host:port, or a Parquet file or folder of envelopes. A job's folder holds its
+checkpoint and its tables; given the same folder again, the job resumes where it stopped.
+"""
+
+import argparse
+import json
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flowtally import schemas
+from flowtally.functions.json_payloads import JSON
+from flowtally.functions.protobuf_payloads import ProtobufFormat
+from flowtally.jobs import ingest, maintenance, monitors, upserts
+from flowtally.model import MONITORING_TOPIC, InvalidMonitor, Monitor
+from flowtally.operators import definitions
+from flowtally.operators.discovery import SearchLimits
+from flowtally.queries import all_queries
+from flowtally.session import build_session
+from flowtally.sources.inputs import Inputs
+from flowtally.sources.stored import AppendTable
+from flowtally.sources.tables import read_parquet
+from flowtally.sources.topics import open_topics
+from flowtally.streaming.closing import LossAlerts, Metering
+from flowtally.streaming.delivery import HourlyDelivery, RollingDelivery
+from flowtally.streaming.discovery import Discovery
+from flowtally.streaming.job import StreamingJob
+from flowtally.streaming.regeneration import MonitorRegeneration, SharedRegeneration
+from flowtally.streaming.replicas import ReplicaMatch
+from flowtally.streaming.reports import ClientActivity, ResendFilter
+from flowtally.streaming.split import Split
+
+Arguments = argparse.Namespace
+Argument = tuple[str, dict]
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+COMMANDS: dict[Command, Sequence[Argument]] = {}
+
+
+def argument(name: str, meaning: str, **options) -> Argument:
+    return name, {"help": meaning, **options}
+
+
+def command(*arguments: Argument) -> Callable[[Command], Command]:
+    """Make a function a subcommand. Its docstring is the help text, and a DataFrame that it returns is shown."""
+
+    def register(run: Command) -> Command:
+        COMMANDS[run] = arguments
+        return run
+
+    return register
+
+
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def protobuf_layout(path: str) -> ProtobufFormat:
+    layout = json.loads(Path(path).read_text(encoding="utf-8"))
+    return ProtobufFormat(layout["field_numbers"], layout["client_types"], bytes.fromhex(layout.get("header", "")))
+
+
+LOCATION = argument("location", "where the input topics are")
+DATA_DIR = argument("data_dir", "folder with the input tables, each as <name>.parquet")
+LOG = argument("log", "Parquet file or folder of the monitoring log")
+FOLDER = argument("folder", "the job's own folder")
+OUTPUT_TOPICS = argument("--output", "where the output topics are (default: in the job's folder)")
+PAYLOADS = [
+    argument("--topic", "the monitoring topic (default: %(default)s)", default=MONITORING_TOPIC),
+    argument(
+        "--protobuf",
+        "read and write Protocol Buffers, laid out as this JSON file says",
+        dest="payload_format",
+        metavar="LAYOUT",
+        type=protobuf_layout,
+        default=JSON,
+    ),
+]
+MONITOR = [
+    argument("--name", "the monitor's name, which becomes its virtual cluster", required=True),
+    argument("--sources", "comma-separated client keys, cluster:TYPE:topic", required=True),
+    argument("--sinks", "comma-separated client keys", required=True),
+    argument("--mappings", "comma-separated topic rules, from=to", default=""),
+]
+PACE = [
+    argument("--every", "keep running, with a batch this many seconds apart (default: catch up and end)", type=seconds),
+    argument("--batch-limit", "the most files, or Kafka messages, in a batch", type=int),
+]
+FINAL = argument("--final", "the input has ended, so close the windows that are still open", action="store_true")
+
+
+def _monitor(args: Arguments) -> Monitor:
+    return Monitor.parse(args.name, args.sources, args.sinks, args.mappings)
+
+
+def _topic_options(spark: SparkSession, args: Arguments) -> dict:
+    output = open_topics(spark, args.output) if args.output else None
+    return {"output": output, "topic": args.topic, "payload_format": args.payload_format}
+
+
+def _run(job: StreamingJob, args: Arguments) -> None:
+    job.start(args.every, args.batch_limit).awaitTermination()
+
+
+@command(
+    LOCATION,
+    FOLDER,
+    *PAYLOADS,
+    argument("--idle", "end after this many seconds without a new client", type=seconds, default=SearchLimits.idle),
+    argument("--limit", "end after this many seconds in all", type=seconds, default=SearchLimits.total),
+)
+def discover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Search the monitoring topic for clients, and list the keys by which to choose them."""
+    job = Discovery(open_topics(spark, args.location), args.folder, args.topic, args.payload_format)
+    return job.search(SearchLimits(args.idle, args.limit)).orderBy("client_key")
+
+
+@command(LOCATION, FOLDER, *MONITOR, OUTPUT_TOPICS, *PAYLOADS, *PACE)
+def regenerate(spark: SparkSession, args: Arguments) -> None:
+    """Stream one monitor's source and sink records into its virtual cluster."""
+    topics = open_topics(spark, args.location)
+    _run(MonitorRegeneration(topics, _monitor(args), args.folder, **_topic_options(spark, args)), args)
+
+
+@command(LOCATION, DATA_DIR, FOLDER, OUTPUT_TOPICS, *PAYLOADS, *PACE)
+def regenerate_all(spark: SparkSession, args: Arguments) -> None:
+    """Stream the copies of every monitor in the selections and topic_mappings tables."""
+    inputs, topics = Inputs(spark, args.data_dir), open_topics(spark, args.location)
+    routes = definitions.routes(inputs.selections, inputs.mappings)
+    _run(SharedRegeneration(topics, routes, args.folder, **_topic_options(spark, args)), args)
+
+
+@command(
+    LOCATION,
+    FOLDER,
+    argument("--topic", "the input topic", required=True),
+    argument("--into", "the two output topics", nargs=2, required=True),
+    OUTPUT_TOPICS,
+    *PACE,
+)
+def split(spark: SparkSession, args: Arguments) -> None:
+    """Stream a text topic into two others, choosing at random for each message."""
+    output = open_topics(spark, args.output) if args.output else None
+    _run(Split(open_topics(spark, args.location), args.topic, *args.into, args.folder, output), args)
+
+
+@command(DATA_DIR, FOLDER, argument("--rolling", "rates in overlapping windows instead", action="store_true"), *PACE)
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into a table of hourly delivery per monitor and topic."""
+    inputs, job = Inputs(spark, args.data_dir), RollingDelivery if args.rolling else HourlyDelivery
+    _run(job(inputs.log_path, definitions.routes(inputs.selections, inputs.mappings), args.folder), args)
+
+
+@command(DATA_DIR, FOLDER, FINAL, *PACE)
+def alert(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log and raise an alert for each monitor's hour that closes with a loss."""
+    inputs = Inputs(spark, args.data_dir)
+    job = LossAlerts(inputs.log_path, inputs.selections, args.folder)
+    _run(job, args)
+    if args.final:
+        job.close_all()
+
+
+@command(argument("traffic", "Parquet file or folder of sent and received messages"), FOLDER, FINAL, *PACE)
+def meter(spark: SparkSession, args: Arguments) -> None:
+    """Stream single messages into monitoring records."""
+    job = Metering(spark, args.traffic, args.folder)
+    _run(job, args)
+    if args.final:
+        job.close_all()
+
+
+@command(LOG, FOLDER, *PACE)
+def drop_resends(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into a clean log that has each report once."""
+    _run(ResendFilter(spark, args.log, args.folder), args)
+
+
+@command(LOG, FOLDER, *PACE)
+def track_activity(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into a table of each client's spells of activity."""
+    _run(ClientActivity(spark, args.log, args.folder), args)
+
+
+@command(
+    LOCATION,
+    argument("mirror", "where the replica topics are"),
+    FOLDER,
+    argument("--topic", "the replicated topic", required=True),
+    *PACE,
+)
+def match_replica(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stream a topic and its replica, and list the messages that never arrived."""
+    job = ReplicaMatch(open_topics(spark, args.location), open_topics(spark, args.mirror), args.topic, args.folder)
+    _run(job, args)
+    return job.read().where("matches = 0")
+
+
+@command(LOCATION, FOLDER, *PAYLOADS, argument("--strict", "fail on the first unfit payload", action="store_true"))
+def decode(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Decode the monitoring topic into a table, and count the unfit payloads by reason."""
+    topics = open_topics(spark, args.location)
+    decoded = ingest.decode_topic(topics, args.folder, args.topic, args.strict, args.payload_format)
+    return decoded.quarantine.groupBy("reason").count()
+
+
+@command(LOG, FOLDER, *MONITOR, argument("--window", "seconds per row (default: a day)", type=seconds, default="86400"))
+def monitor(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run one monitor over an archived log and show its delivery."""
+    log = read_parquet(spark, args.log, schemas.LOG)
+    return monitors.run_monitor(log, _monitor(args), args.folder, args.window).orderBy("topic", "window_start")
+
+
+@command(DATA_DIR, FOLDER, argument("--specs", "take monitor_specs instead of the form's tables", action="store_true"))
+def launch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate all defined monitors and run the valid ones over the archived log."""
+    inputs = Inputs(spark, args.data_dir)
+    if args.specs:
+        return monitors.launch_from_specs(inputs.log, inputs.specs, args.folder)
+    return monitors.set_up_and_launch(inputs.log, inputs.selections, inputs.mappings, args.folder)
+
+
+@command(argument("log", "folder of a log that is stored in load=<name> subfolders"), *MONITOR)
+def write_back(spark: SparkSession, args: Arguments) -> None:
+    """Append to a stored log those of a monitor's copies that it doesn't hold yet."""
+    print(f"appended {monitors.write_back(AppendTable(spark, args.log, schemas.LOG), _monitor(args))} copies")
+
+
+@command(LOG, FOLDER, *MONITOR, argument("--since", "first UTC day to rebuild (default: all)", type=date.fromisoformat))
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Store a monitor's copies, replacing those that an earlier definition made."""
+    log = read_parquet(spark, args.log, schemas.LOG)
+    maintenance.CopyStore(spark, args.folder).rebuild(log, [_monitor(args)], args.since)
+
+
+@command(DATA_DIR, FOLDER, argument("--until", "the log is complete up to this arrival", type=utc_time, required=True))
+def update(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored client catalog, daily delivery and monitor history up to date."""
+    inputs = Inputs(spark, args.data_dir)
+    routes = definitions.routes(inputs.selections, inputs.mappings)
+    upserts.ClientCatalog(spark, f"{args.folder}/catalog").merge(inputs.log, args.until)
+    upserts.DailyDelivery(spark, f"{args.folder}/delivery").merge(inputs.log, routes, args.until)
+    upserts.MonitorRegistry(spark, f"{args.folder}/registry").merge(inputs.specs)
+
+
+@command(LOG, FOLDER, argument("--before", "fold the records before this time", type=utc_time, required=True))
+def roll_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a copy of the log in which old records are folded into hourly totals."""
+    log = read_parquet(spark, args.log, maintenance.TIERED_LOG)
+    return maintenance.roll_up_log(log, args.before, args.folder).groupBy("tier").count()
+
+
+@command(
+    argument("query", "one of: %(choices)s", choices=sorted(all_queries()), metavar="query"),
+    DATA_DIR,
+    argument("--output", "write the result to this new Parquet folder instead of showing it"),
+)
+def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run a ready-made query over a folder of input tables."""
+    result = all_queries()[args.query](spark, args.data_dir)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="flowtally", description=__doc__)
+    parser.add_argument("--show", type=int, default=50, help="how many result rows to print (default: %(default)s)")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for run, arguments in COMMANDS.items():
+        subcommand = subcommands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        subcommand.set_defaults(run=run)
+        for name, options in arguments:
+            subcommand.add_argument(name, **options)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return the exit status: 0 on success, 2 for a monitor that was refused."""
+    args = build_parser().parse_args(argv)
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except InvalidMonitor as refusal:
+        print(f"flowtally: {refusal}", file=sys.stderr)
+        return 2
+    if result is not None:
+        result.show(args.show, truncate=False)
+    return 0

@@ -19,6 +19,7 @@ from flowtally.schemas import CLIENT
 HOURS_OF_DAY = range(24)
 # The first centres are picked from this many profiles. Every step after that uses all of them.
 SEED_SAMPLE = 128
+SEED_ATTEMPTS = 30
 # The groups are settled once at most this share of the clients is nearer to another group's mean.
 SETTLED_SHARE = 0.01
 # Means are cut to this many decimals, so that the order in which Spark adds numbers can't tip a tie.
@@ -62,14 +63,22 @@ def rhythm_groups(profiles: DataFrame, groups: int = 5) -> DataFrame:
 
 
 def _seed_centres(profiles: DataFrame, groups: int) -> list[list[float]]:
-    """Distinct profiles that lie far apart, picked as in k-means++ from a sample that only the data determines."""
+    """The best of several k-means++ draws from a sample that only the data determines, not its partitioning."""
     distinct = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
     sample = np.array([row.profile for row in distinct.take(SEED_SAMPLE)])
-    random, centres = np.random.default_rng(0), list(sample[:1])
-    while len(centres) < min(groups, len(sample)):
-        gaps = np.min([np.square(sample - centre).sum(axis=1) for centre in centres], axis=0)
-        centres.append(random.choice(sample, p=gaps / gaps.sum()))
-    return [centre.tolist() for centre in centres]
+    if len(sample) <= groups:
+        return sample.tolist()
+    apart, random = np.square(sample[:, np.newaxis] - sample).sum(axis=2), np.random.default_rng(0)
+
+    def draw() -> list[int]:
+        picked = [random.integers(len(sample))]
+        while len(picked) < groups:
+            gaps = apart[picked].min(axis=0)
+            picked.append(random.choice(len(sample), p=gaps / gaps.sum()))
+        return picked
+
+    best = min((draw() for _ in range(SEED_ATTEMPTS)), key=lambda picked: apart[picked].min(axis=0).sum())
+    return sample[best].tolist()
 
 
 def _step(profiles: DataFrame, centres: list, previous: list) -> tuple[list[list[float]], int]:
