@@ -1,22 +1,21 @@
 """Monitoring records as UTF-8 JSON objects, checked and converted by Spark's own JSON functions."""
 
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import with_column_once
-from flowtally.schemas import RECORD_FIELDS, TEXT_FIELDS
+from flowtally.schemas import RECORD, RECORD_FIELDS, TEXT_FIELDS
 
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-MEMBERS = [*(f"{name} string" for name in TEXT_FIELDS), "msg_count bigint"]
 # A line that could be the text of a JSON object, array, boolean or number.
-NON_STRING_JSON = r'(?m)^(?:[\[{]|(?:true|false|"?-?Infinity"?|-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)$)'
+NON_STRING_JSON = r'(?dm)^(?:[\[{].*[\]}]|true|false|"?-?Infinity"?|-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)$'
 
 
 class JsonFormat:
@@ -34,24 +33,25 @@ class JsonFormat:
             F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
             .when(~F.is_valid_utf8(text), "not_utf8")
             .when(_is_one_object(parsed, text), F.when(_has_non_string_field(record, text), "bad_field"))
-            .when(_is_one_object(_parse_sealed(text, []), text), "bad_field")
+            .when(_is_one_object(_parse_sealed(text), text), "bad_field")
             .otherwise("not_object")
         )
-        rows = with_column_once(envelopes, "_parsed", _parse_sealed(text, MEMBERS))
-        return with_column_once(rows, "reason", reason).withColumn("record", record).drop("_parsed")
+        rows = with_column_once(envelopes, "_parsed", _parse_sealed(text, RECORD))
+        return rows.withColumns({"record": record, "extras": _extras(record, text), "reason": reason}).drop("_parsed")
 
-    def serialize(self, keep_from: str | None = None) -> Column:
-        if keep_from is None:
-            return F.to_json(F.struct(*RECORD_FIELDS)).cast("binary")
-        objects = [F.to_json(F.struct(*RECORD_FIELDS)), F.to_json(_other_members(keep_from))]
-        members = F.array(*(F.regexp_extract(text, r"(?s)^\{(.*)\}$", 1) for text in objects))
-        return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}")).cast("binary")
+    def parse_unchecked(self) -> Column:
+        return F.from_json(F.col("payload").cast("string"), RECORD)
+
+    def serialize(self, extras: Column) -> Column:
+        known = F.to_json(F.struct(*RECORD_FIELDS))
+        merged = F.concat(F.lit("{"), extras, F.lit(","), F.substr(known, F.lit(2)))
+        return F.when(extras != "", merged).otherwise(known).cast("binary")
 
 
 JSON = JsonFormat()
 
 
-def _parse_sealed(text: Column, members: list[str]) -> Column:
+def _parse_sealed(text: Column, *members: str) -> Column:
     """Parse ``text`` as the middle element of an array, between two objects that hold its hash.
 
     ``from_json`` ignores whatever follows the first value. Both seals come through only if the text is
@@ -84,11 +84,17 @@ def _has_non_string_field(record: Column, text: Column) -> Column:
     return is_doubtful & F.exists(F.array(with_types), is_mistyped)
 
 
-def _other_members(payload: str) -> Column:
-    """The members that are no record field. Variants can't hold objects with repeated keys; text can."""
-    text = F.col(payload).cast("string")
+def _extras(record: Column, text: Column) -> Column:
+    """The members that are no record field, as JSON without the enclosing braces.
+
+    A payload with fewer commas than record fields has none and isn't parsed again. Variants keep the members'
+    types, but can't hold an object that repeats a key; the members of such a payload are kept as strings.
+    """
+    fields = reduce(add, (record[name].isNotNull().cast("int") for name in RECORD_FIELDS))
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     members = F.coalesce(
         F.from_json(text, "map<string,variant>"),
         F.from_json(text, "map<string,string>").cast("map<string,variant>"),
     )
-    return F.map_filter(members, lambda name, _: ~name.isin(RECORD_FIELDS))
+    unknown = F.to_json(F.map_filter(members, lambda name, _: ~name.isin(RECORD_FIELDS)))
+    return F.when(commas >= fields, F.regexp_extract(unknown, r"(?s)\{(.*)\}", 1))

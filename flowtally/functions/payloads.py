@@ -9,10 +9,14 @@ class PayloadFormat(Protocol):
     """Turns the ``payload`` column into a monitoring record and back."""
 
     def parse(self, envelopes: DataFrame) -> DataFrame:
-        """Add ``record``, a struct of the record's fields, and ``reason``, null unless the payload is unfit."""
+        """Add ``record``, ``extras`` and ``reason``.
 
-    def serialize(self, keep_from: str | None = None) -> Column:
-        """The payload for the record in a row's columns.
-
-        ``keep_from`` names a column with an earlier payload whose other members are carried over.
+        ``record`` is a struct of the record's fields, ``extras`` the encoded members that are none of these, and
+        ``reason`` is null unless the payload is unfit.
         """
+
+    def parse_unchecked(self) -> Column:
+        """Only the ``record``, for payloads that are known to be fit."""
+
+    def serialize(self, extras: Column) -> Column:
+        """The payload for the record in a row's columns, together with ``extras`` unless those are null."""

@@ -2,7 +2,7 @@
 
 ``from_protobuf`` and ``to_protobuf`` need the whole message definition and drop the fields it lacks. Copies
 must keep every field, so this format needs only the numbers of the record's fields and passes the others on
-byte for byte.
+byte for byte. Writing is a column expression; only reading needs Python.
 """
 
 import sys
@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.schemas import RECORD_FIELDS, TEXT_FIELDS
+from flowtally.schemas import RECORD, RECORD_FIELDS
 
 # Wire types of the Protocol Buffers encoding, and the widths of the two fixed-size ones.
 VARINT = 0
@@ -21,7 +21,7 @@ LENGTH_DELIMITED = 2
 FIXED_WIDTHS = {1: 8, 5: 4}
 
 UNKNOWN_TYPE = "UNRECOGNIZED"
-PARSED = f"record struct<{', '.join(f'{name} string' for name in TEXT_FIELDS)}, msg_count bigint>, reason string"
+PARSED = f"record struct<{RECORD}>, extras binary, reason string"
 
 # The functions below travel inside the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,56 +47,55 @@ class ProtobufFormat:
             raise ValueError("two record fields share a field number")
 
     def parse(self, envelopes: DataFrame) -> DataFrame:
+        return envelopes.select("*", F.inline(F.array(self._parsed())))
+
+    def parse_unchecked(self) -> Column:
+        return self._parsed()["record"]
+
+    def serialize(self, extras: Column) -> Column:
+        pieces = [*map(self._field, self.field_numbers), extras.cast("binary")]
+        return F.concat(F.lit(self.header), *(F.coalesce(piece, F.lit(b"")) for piece in pieces))
+
+    def _parsed(self) -> Column:
         names = {number: name for name, number in self.field_numbers.items()}
         types = {number: name for name, number in self.client_types.items()}
+        header = self.header
 
         @F.udf(returnType=PARSED, useArrow=True)
         def parsed(payload):
             if not payload:
-                return None, "empty"
+                return None, None, "empty"
+            if not payload.startswith(header):
+                return None, None, "malformed"
             try:
-                return _read_record(self._body(payload), names, types), None
+                return *_read_record(bytes(payload[len(header) :]), names, types), None
             except UnicodeDecodeError:
-                return None, "not_utf8"
+                return None, None, "not_utf8"
             except ValueError:
-                return None, "malformed"
-
-        return envelopes.select("*", F.inline(F.array(parsed("payload"))))
-
-    def serialize(self, keep_from: str | None = None) -> Column:
-        known = set(self.field_numbers.values())
-
-        @F.udf(returnType="binary", useArrow=True)
-        def payload(earlier, *values):
-            fields = [self._field(*pair) for pair in zip(self.field_numbers, values) if pair[1] is not None]
-            if earlier:
-                fields += [raw for number, _, raw in _fields(self._body(earlier)) if number not in known]
-            return self.header + b"".join(fields)
+                return None, None, "malformed"
 
-        return payload(keep_from or F.lit(None).cast("binary"), *self.field_numbers)
+        return parsed("payload")
 
-    def _body(self, payload: bytes) -> bytes:
-        if not payload.startswith(self.header):
-            raise ValueError("the header is missing")
-        return bytes(payload[len(self.header) :])
-
-    def _field(self, name: str, value: str | int) -> bytes:
+    def _field(self, name: str) -> Column:
+        """The tag and value of one record field; null if the value is."""
         tag = self.field_numbers[name] << 3
         if name == "client_type":
-            value = self.client_types[value]
-        if isinstance(value, int):
-            return _varint(tag | VARINT) + _varint(value % 2**64)
-        text = value.encode()
-        return _varint(tag | LENGTH_DELIMITED) + _varint(len(text)) + text
-
-
-def _read_record(message: bytes, names: Mapping[int, str], types: Mapping[int, str]) -> dict:
-    """Senders leave out an enum whose value is 0, so that is the type of a message without one."""
-    record = {"client_type": types.get(0)}
-    for number, value, _ in _fields(message):
+            values = (F.when(F.col(name) == key, F.lit(_varint(value))) for key, value in self.client_types.items())
+            unknown = F.raise_error(F.format_string("the layout has no value for client type '%s'", name))
+            return F.concat(F.lit(_varint(tag | VARINT)), F.coalesce(*values, unknown))
+        if name == "msg_count":
+            return F.concat(F.lit(_varint(tag | VARINT)), _varint_of(name))
+        length = _varint_of(f"bigint(octet_length({name}))")
+        return F.concat(F.lit(_varint(tag | LENGTH_DELIMITED)), length, F.col(name).cast("binary"))
+
+
+def _read_record(message: bytes, names: Mapping[int, str], types: Mapping[int, str]) -> tuple[dict, bytes]:
+    """The record and its extras. Senders leave out an enum whose value is 0, so that is the default type."""
+    record, extras = {"client_type": types.get(0)}, []
+    for number, value, encoded in _fields(message):
         match names.get(number), value:
             case None, _:
-                continue
+                extras.append(encoded)
             case "client_type", int():
                 record["client_type"] = types.get(value, UNKNOWN_TYPE)
             case "msg_count", int():
@@ -105,7 +104,7 @@ def _read_record(message: bytes, names: Mapping[int, str], types: Mapping[int, s
                 record[name] = value.decode()
             case name, _:
                 raise ValueError(f"{name} has the wrong wire type")
-    return record
+    return record, b"".join(extras)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes | None, bytes]]:
@@ -144,3 +143,12 @@ def _varint(value: int) -> bytes:
         encoded.append(value & 0x7F | 0x80)
         value >>= 7
     return bytes([*encoded, value])
+
+
+def _varint_of(number: str) -> Column:
+    """A 64-bit SQL expression as a varint: seven bits to a byte, the eighth saying whether more bytes follow."""
+    digits = "'01'"
+    for shift in range(56, -1, -7):
+        rest = f"shiftrightunsigned({number}, {shift})"
+        digits = f"if(({rest} & ~127) = 0, lpad(hex({rest}), 2, '0'), concat(hex(({rest} & 127) | 128), {digits}))"
+    return F.expr(f"unhex({digits})")

@@ -39,10 +39,8 @@ def decode_topic(
     decoded = records.decode(use_all_cores(topics.read(topic)), payload_format)
     if strict:
         decoded = records.strictly(decoded)
-    is_unfit = F.col("reason").isNotNull()
-    sorted_out = decoded.withColumns(
-        {"payload": F.when(is_unfit, F.col("payload")), "outcome": F.when(is_unfit, "quarantine").otherwise("records")}
-    )
+    outcome = F.when(F.col("reason").isNull(), "records").otherwise("quarantine")
+    sorted_out = records.without_fit_payloads(decoded).drop("extras").withColumn("outcome", outcome)
     written = write_table(sorted_out, output, "outcome")
     return DecodedTopic(
         records=written.where(F.col("outcome") == "records").select(*records.ENVELOPE_COLUMNS, *RECORD_FIELDS),

@@ -16,9 +16,11 @@ from flowtally.schemas import CLIENT, LOG, REPORT, column_names
 
 
 def distinct_reports(log: DataFrame) -> DataFrame:
-    """One log row per report: of rows that differ only in record id and arrival, the first to arrive."""
-    first = log.groupBy(*REPORT).agg(F.min(F.struct("arrived_at", "record_id")).alias("first"))
-    return first.select(*REPORT, "first.*").select(*column_names(LOG))
+    """One log row per report: of rows that differ only in record id and arrival, that with the lowest id."""
+    reports = log.groupBy(*REPORT).agg(
+        F.min("record_id").alias("record_id"), F.min_by("arrived_at", "record_id").alias("arrived_at")
+    )
+    return reports.select(*column_names(LOG))
 
 
 def duplicate_impact(log: DataFrame, selections: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def replication_suggestions(log: DataFrame, selections: DataFrame, suffix: str =
     as_sink = [F.col("cluster_id").alias("sink_cluster"), F.col("topic").alias("sink_topic")]
     pair = ["source_cluster", "source_topic", "sink_cluster", "sink_topic"]
 
-    producers = client_totals(log.where(is_producer))
+    producers = materialize(client_totals(log.where(is_producer)))
     twins = (
         producers.select(*as_source, F.col("messages").alias("expected"))
         .join(producers.select(*as_sink, F.col("messages").alias("actual")), "sink_topic")

@@ -62,13 +62,14 @@ def hourly(log: DataFrame, selections: DataFrame) -> DataFrame:
 def sliding(log: DataFrame, chosen: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
     """``expected`` and ``actual`` per monitor in windows of ``length`` that start every ``step``.
 
-    Records are summed by step first, so only those sums are repeated for each window they lie in.
+    Records are summed by step first, and those sums are repeated for each window only after the last shuffle.
     """
     if length % step:
         raise ValueError(f"a window of {length} is not a whole number of steps of {step}")
     starts = F.array(*(shifted("step_start", -back * step) for back in range(length // step)))
-    steps = by_monitor(log, chosen, step_start=window_start("ts", step))
-    return steps.withColumn("window_start", F.explode(starts)).groupBy("monitor", "window_start").agg(*sides_added_up())
+    steps = by_monitor(log, chosen, step_start=window_start("ts", step)).repartition("monitor")
+    windows = steps.withColumn("window_start", F.explode(starts))
+    return windows.groupBy("monitor", "window_start").agg(*sides_added_up())
 
 
 def rollup(log: DataFrame, routes: DataFrame) -> DataFrame:
@@ -82,23 +83,23 @@ def rollup(log: DataFrame, routes: DataFrame) -> DataFrame:
 def graph_series(hours: DataFrame) -> DataFrame:
     """:func:`hourly` delivery without holes, with the running ``backlog`` and the rate over the last 24 hours."""
     in_order = Window.partitionBy("monitor").orderBy("window_start")
-    start = F.unix_micros("window_start")
+    start, sides = F.unix_micros("window_start"), ("expected", "actual")
+    so_far = {f"{side}_so_far": F.sum(side).over(in_order) for side in sides}
     last_empty_hour = F.coalesce(F.lead(start).over(in_order) - micros(HOUR), start)
-    filled = (
-        hours.withColumn("until", last_empty_hour)
-        .withColumn("hour", F.explode(F.sequence(start, "until", F.lit(micros(HOUR)))))
-        .select(
-            "monitor",
-            F.timestamp_micros("hour").alias("window_start"),
-            *(F.when(F.col("hour") == start, F.col(side)).otherwise(0).alias(side) for side in ("expected", "actual")),
-        )
+    filled = hours.withColumns({**so_far, "until": last_empty_hour}).withColumn(
+        "hour", F.explode(F.sequence(start, "until", F.lit(micros(HOUR))))
     )
-    so_far, last_day = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(-23, 0)
-    return filled.withColumns(
-        {
-            "backlog": F.sum(missing()).over(so_far),
-            "rate_24h": F.try_divide(F.sum("actual").over(last_day), F.sum("expected").over(last_day)),
-        }
+
+    def in_last_day(side: str) -> Column:
+        a_day_ago = F.lag(f"{side}_so_far", 24, 0).over(Window.partitionBy("monitor").orderBy("hour"))
+        return F.col(f"{side}_so_far") - a_day_ago
+
+    return filled.select(
+        "monitor",
+        F.timestamp_micros("hour").alias("window_start"),
+        *(F.when(F.col("hour") == start, F.col(side)).otherwise(0).alias(side) for side in sides),
+        (F.col("expected_so_far") - F.col("actual_so_far")).alias("backlog"),
+        F.try_divide(in_last_day("actual"), in_last_day("expected")).alias("rate_24h"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.json_payloads import JSON
 from flowtally.functions.payloads import PayloadFormat
 from flowtally.model import MONITORING_TOPIC
+from flowtally.plans.reuse import with_column_once
 from flowtally.schemas import CLIENT, POSITION, RECORD_FIELDS
 
 ENVELOPE_COLUMNS = [*POSITION, "ts", "msg_key"]
@@ -19,14 +20,20 @@ def decode(envelopes: DataFrame, payload_format: PayloadFormat = JSON) -> DataFr
     """Every envelope with the fields of its record and a ``reason``, which is null unless the payload is unfit.
 
     ``topic`` becomes the topic that the record is about. A record without a cluster, type or topic gets ''
-    there, so that it still belongs to a client.
+    there, so that it still belongs to a client. ``extras`` holds the payload's other members, still encoded.
     """
     record = F.col("record")
     fields = [
         (F.coalesce(record[name], F.lit("")) if name in CLIENT else record[name]).alias(name)
         for name in RECORD_FIELDS
     ]
-    return payload_format.parse(envelopes).select(*ENVELOPE_COLUMNS, "payload", *fields, "reason")
+    return payload_format.parse(envelopes).select(*ENVELOPE_COLUMNS, "payload", *fields, "extras", "reason")
+
+
+def decode_unchecked(envelopes: DataFrame, payload_format: PayloadFormat = JSON) -> DataFrame:
+    """Every envelope with the fields of its record, at half the cost, for payloads that :func:`encode` made."""
+    parsed = with_column_once(envelopes, "record", payload_format.parse_unchecked())
+    return parsed.select(*ENVELOPE_COLUMNS, "payload", "record.*")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -34,6 +41,11 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("reason")
 
 
+def without_fit_payloads(decoded: DataFrame) -> DataFrame:
+    """``decoded`` at half its size: the bytes are kept only where they are all that is known of a record."""
+    return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def strictly(decoded: DataFrame) -> DataFrame:
     """``decoded`` unchanged, but an unfit payload fails the job, naming its position and the reason."""
     message = F.format_string("payload at partition %d, offset %d is unfit: %s", *POSITION, "reason")
@@ -49,8 +61,8 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 def encode(
     records: DataFrame, topic: str = MONITORING_TOPIC, payload_format: PayloadFormat = JSON
 ) -> DataFrame:
-    """Envelopes for ``topic``. If the records still have their old ``payload``, its unknown members are kept."""
-    payload = payload_format.serialize(keep_from="payload" if "payload" in records.columns else None)
+    """Envelopes for ``topic``. Records that have ``extras`` from :func:`decode` keep those members."""
+    payload = payload_format.serialize(F.col("extras") if "extras" in records.columns else F.lit(None))
     return records.select(F.lit(topic).alias("topic"), *ENVELOPE_COLUMNS, payload.alias("payload"))
 
 

@@ -4,8 +4,6 @@ This is k-means with each step as one aggregation. MLlib's is not used because i
 partitioning of the input and can come out empty, whereas alert rules refer to these groups by number.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.delivery import total
 from flowtally.functions.times import HOUR, window_number
 from flowtally.operators.discovery import client_totals
-from flowtally.plans.reuse import materialize_counted
+from flowtally.plans.reuse import constant, materialize_counted
 from flowtally.schemas import CLIENT
 
 HOURS_OF_DAY = range(24)
@@ -108,4 +106,4 @@ def _distances(centres: list) -> Column:
         squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
         return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
+    return F.transform(constant(centres, "array<array<double>>"), distance)

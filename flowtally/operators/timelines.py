@@ -116,16 +116,23 @@ def _with_messages_since(probes: DataFrame, keys: list[str], members: DataFrame,
     A record's exact time matters only in an hour in which its key has a probe. All other hours are summed
     before the shuffle. Probes and sums then form one timeline per key, which is added up from its end.
     """
-    hour = window_start("ts", HOUR)
-    probed = probes.groupBy(*keys).agg(F.collect_set(window_start("since", HOUR)).alias("probed_hours"))
+    hour, probed_hour = window_start("ts", HOUR), window_start("since", HOUR)
+    probed = probes.groupBy(*keys).agg(
+        F.collect_set(probed_hour).alias("probed_hours"),
+        F.min(probed_hour).alias("probed_from"),
+        shifted(F.max(probed_hour), HOUR).alias("probed_until"),
+    )
     records = Lookup(members.join(probed, keys), CLIENT).join(log.select(*CLIENT, "ts", "msg_count"))
-    first_hour, last_hour = F.array_min("probed_hours"), F.array_max("probed_hours")
-    time = F.when(F.array_contains("probed_hours", hour), F.col("ts")).otherwise(F.least(hour, shifted(last_hour, HOUR)))
-    sums = records.where(hour >= first_hour).groupBy(*keys, time.alias("since")).agg(total("msg_count").alias("amount"))
+    time = F.when(F.array_contains("probed_hours", hour), F.col("ts")).otherwise(F.least(hour, "probed_until"))
+    sums = (
+        records.where(F.col("ts") >= F.col("probed_from"))
+        .groupBy(*keys, time.alias("since"))
+        .agg(total("msg_count").alias("amount"))
+    )
 
     # At the same instant a probe sorts first, and so counts the records of that instant.
-    timeline = probes.withColumn("turn", F.lit(0)).unionByName(sums.withColumn("turn", F.lit(1)), True)
-    scanned = OrderedGroups(materialize(timeline), keys, ["since", "turn"]).scan(later=after(F.sum, F.col("amount")))
+    both = probes.withColumn("turn", F.lit(0)).unionByName(sums.withColumn("turn", F.lit(1)), allowMissingColumns=True)
+    scanned = OrderedGroups(materialize(both), keys, ["since", "turn"]).scan(later=after(F.sum, F.col("amount")))
     return scanned.where(F.col("turn") == 0).select(
         *probes.columns, F.coalesce("later", F.lit(0)).alias("messages_since")
     )

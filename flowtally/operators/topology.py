@@ -114,17 +114,18 @@ def lineage(log: DataFrame, selections: DataFrame) -> DataFrame:
     sources = members.groupBy("monitor").agg(F.count_if("is_source").alias("sources"))
     has_other_source = F.col("sources") > F.col("is_source").cast("int")
     fed = members.join(sources, "monitor").where(F.col("is_sink") & has_other_source)
-    origins = members.where("is_source").join(fed, CLIENT, "left_anti").select(_client_node().alias("src")).distinct()
-
-    reached = graphs.distances(_flow_edges(choices(selections), "monitor"), origins)
-    pairs = reached.where(F.col("dst.hop").isNull() & (F.col("src") != F.col("dst"))).select(
-        *(F.col("src")[name].alias(alias) for name, alias in zip(CLIENT, ORIGIN)),
-        *(F.col("dst")[name].alias(name) for name in CLIENT),
-        (F.col("hops") / 2).cast("int").alias("hops"),
+    origins = members.where("is_source").join(fed, CLIENT, "left_anti").select(_node(*CLIENT).alias("src"))
+    reached = graphs.distances(_flow_edges(choices(selections), _node("monitor")), origins.distinct())
+
+    chosen_clients = selections.select(*CLIENT).distinct().join(client_totals(log), CLIENT, "left").fillna(0)
+    clients = materialize(chosen_clients.select(_node(*CLIENT).alias("dst"), *CLIENT, "messages"))
+    pairs = (
+        reached.where(F.col("src") != F.col("dst"))
+        .join(clients, "dst")
+        .join(clients.toDF("src", *ORIGIN, "origin_messages"), "src")
     )
-    volumes = client_totals(log).select(*CLIENT, "messages")
-    measured = pairs.join(volumes.toDF(*ORIGIN, "origin_messages"), ORIGIN, "left").join(volumes, CLIENT, "left")
-    return measured.select(*ORIGIN, *CLIENT, "hops", "origin_messages", "messages").fillna(0)
+    monitors_passed = (F.col("hops") / 2).cast("int")
+    return pairs.select(*ORIGIN, *CLIENT, monitors_passed.alias("hops"), "origin_messages", "messages")
 
 
 def root_causes(log: DataFrame, selections: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def root_causes(log: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def _positions_and_reach(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each linked monitor's ``position`` in the flow, and which positions (``src``) lead to which (``dst``).
+    """Each linked monitor's ``position`` in the flow, and each position (``src``) with what it leads to (``dst``).
 
     Monitors meet at junctions: clients that are both a sink and a source. Those with the same junctions in the
     same roles have the same position, identified by a 128-bit hash of that set. Walking positions instead of
@@ -165,24 +166,19 @@ def _positions_and_reach(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
     junctions = chosen.groupBy(*CLIENT).agg((F.bool_or(is_source()) & F.bool_or(is_sink())).alias("is_junction"))
     linked = materialize(chosen.join(junctions.where("is_junction"), CLIENT, "left_semi"))
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "client_role", *CLIENT)) for half in range(2))
-    positions = linked.groupBy("monitor").agg(F.concat_ws(":", *map(F.hex, halves)).alias("position"))
-    roots = positions.select(_hop_node("position").alias("src")).distinct()
-    reached = graphs.distances(_flow_edges(linked.join(positions, "monitor"), "position"), roots)
-    reach = reached.select(F.col("src.hop").alias("src"), F.col("dst.hop").alias("dst"))
-    return positions, reach.where(F.col("dst").isNotNull())
+    positions = linked.groupBy("monitor").agg(_node(*halves).alias("position"))
+    edges = _flow_edges(linked.join(positions, "monitor"), F.col("position"))
+    return positions, graphs.distances(edges, positions.select(F.col("position").alias("src")).distinct())
 
 
-def _flow_edges(chosen: DataFrame, hop: str) -> DataFrame:
-    """Edges from each source to its ``hop`` and from there to each sink: one per choice, not one per pair."""
+def _flow_edges(chosen: DataFrame, hop: Column) -> DataFrame:
+    """Edges from each source to the node ``hop`` and from there to each sink: one per choice, not one per pair."""
+    client = _node(*CLIENT)
     return chosen.select(
-        F.when(is_source(), _client_node()).otherwise(_hop_node(hop)).alias("src"),
-        F.when(is_source(), _hop_node(hop)).otherwise(_client_node()).alias("dst"),
+        F.when(is_source(), client).otherwise(hop).alias("src"), F.when(is_source(), hop).otherwise(client).alias("dst")
     )
 
 
-def _client_node() -> Column:
-    return F.struct(F.lit(None).cast("string").alias("hop"), *CLIENT)
-
-
-def _hop_node(hop: str) -> Column:
-    return F.struct(F.col(hop).alias("hop"), *(F.lit("").alias(name) for name in CLIENT))
+def _node(*values: Column | str) -> Column:
+    """A 128-bit name for a node, so that walks don't shuffle long texts."""
+    return F.unhex(F.md5(F.to_json(F.array(*values))))

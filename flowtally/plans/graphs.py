@@ -32,7 +32,7 @@ def distances(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
         paths = paths.join(roots.withColumn("is_root", F.lit(True)), "src", "left").fillna({"is_root": False})
 
     reach = stride = 1
-    is_doubling = True
+    is_doubling, edge_count = True, 0
     while True:
         at_front = F.col("hops") == reach
         paths, sizes = materialize_measured(
@@ -43,7 +43,8 @@ def distances(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
 
         front = paths.where(at_front).select("src", "is_root", F.col("dst").alias("via"))
         shortcuts = paths.where(F.col("hops") <= stride).select(F.col("src").alias("via"), "dst", "hops")
-        if is_doubling and sizes["front"] * sizes["known"] > SMALL_JOIN_ROWS:
+        edge_count = edge_count or sizes["known"]
+        if is_doubling and sizes["front"] * edge_count > SMALL_JOIN_ROWS:
             is_doubling = _join_size(front, shortcuts, "via") <= MAX_SHORTCUT_GROWTH * sizes["known"]
         extended = (front if is_doubling else front.where("is_root")).join(shortcuts, "via")
         longer = extended.select("src", "dst", "is_root", (F.col("hops") + reach).alias("hops"))

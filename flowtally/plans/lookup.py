@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import materialize_measured
-from flowtally.plans.skew import HotKeys
+from flowtally.plans.skew import HotKeys, shuffle_tasks
 
 BROADCAST_BYTES_SETTING = "spark.flowtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -43,8 +43,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     hot = HotKeys.find(rows, keys)
     if not hot:
         return rows.join(table.hint("merge"), keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(hot.holds_row, 4 * tasks).otherwise(1)
+    salts = F.when(hot.holds_row, 4 * shuffle_tasks(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn(SALT, F.spark_partition_id() % salts)
     repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, SALT], how).drop(SALT)

@@ -5,7 +5,6 @@ consecutive rows. Each slice is summarised, the few summaries are scanned to fin
 its neighbours, and then all slices are scanned side by side. Without a hot group it is one plain window.
 """
 
-import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from flowtally.plans.reuse import materialize
+from flowtally.plans.reuse import constant, materialize
 from flowtally.plans.skew import HotKeys, task_rows
 
 SLICE = "_slice"
@@ -107,7 +106,7 @@ def _cut_points(placed: DataFrame, row_count: int, slices: int) -> list[list[int
 
 def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:
     """How many of the sorted ``cuts`` are at or before ``place``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    table = constant(cuts, "array<array<bigint>>")
     steps = F.array(*(F.lit(2**power) for power in range(len(cuts).bit_length(), -1, -1)))
     return F.aggregate(
         steps,

@@ -1,5 +1,6 @@
 """Ways to compute something once that a plan would otherwise compute several times."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -48,3 +49,8 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     The optimizer pushes filters through projections by substitution, but not through a generator.
     """
     return rows.select("*", F.explode(F.array(costly)).alias(name))
+
+
+def constant(values: list, data_type: str) -> Column:
+    """Nested lists as one literal. ``lit`` would make a call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

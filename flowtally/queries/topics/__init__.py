@@ -40,7 +40,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived log as keyed payloads, and show each beside what a reader decodes from it."""
     output = FileTopics(spark, scratch_path(spark, "encoded"))
     ingest.publish_log(Inputs(spark, data_dir).log, output, load="archive")
-    decoded = records.decode(output.read(MONITORING_TOPIC))
+    decoded = records.decode_unchecked(output.read(MONITORING_TOPIC))
     return decoded.select(F.col("log_offset").alias("record_id"), "ts", "msg_key", "payload", *RECORD_FIELDS)
 
 

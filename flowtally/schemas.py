@@ -21,6 +21,7 @@ INSTANCE = [*CLIENT, "client_id", "group_id"]
 # The members of a monitoring payload.
 TEXT_FIELDS = ["cluster_id", "cluster_name", "client_type", "topic", "client_id", "group_id", "session_id"]
 RECORD_FIELDS = [*TEXT_FIELDS, "msg_count"]
+RECORD = ", ".join([*(f"{name} string" for name in TEXT_FIELDS), "msg_count bigint"])
 # What a sender said. Log rows that agree on all of it are one report, sent or loaded more than once.
 REPORT = ["ts", "record_key", *RECORD_FIELDS]
 # A message's place within its topic.

@@ -52,15 +52,15 @@ class Regeneration(StreamingJob):
         return self.topics.stream(self.topic, batch_limit)
 
     def process(self, batch: Batch) -> None:
-        decoded = records.decode(use_all_cores(batch.rows), self.payload_format)
+        decoded = records.without_fit_payloads(records.decode(use_all_cores(batch.rows), self.payload_format))
         with cached(decoded.where(F.col("reason").isNotNull() | self.may_match())) as relevant:
             self.quarantine.append(records.quarantined(relevant), batch.load)
             copies = self.copies_of(records.accepted(relevant))
             self.output.append(records.encode(copies, self.topic, self.payload_format), batch.load)
 
     def written(self) -> DataFrame:
-        """The records on the output topic, as one of its readers would decode them."""
-        return records.accepted(records.decode(self.output.read(self.topic), self.payload_format))
+        """The records on the output topic, decoded without checks, as befits a topic that holds only copies."""
+        return records.decode_unchecked(self.output.read(self.topic), self.payload_format)
 
 
 class MonitorRegeneration(Regeneration):
