@@ -85,7 +85,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def dicts(result: DataFrame | pa.Table) -> list[dict]:
