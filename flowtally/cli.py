@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtally import schemas
 from flowtally.functions.json_payloads import JSON
 from flowtally.functions.protobuf_payloads import ProtobufFormat
+from flowtally.functions.times import GRACE
 from flowtally.jobs import ingest, maintenance, monitors, upserts
 from flowtally.model import MONITORING_TOPIC, InvalidMonitor, Monitor
 from flowtally.operators import definitions
@@ -23,9 +24,11 @@ from flowtally.operators.discovery import SearchLimits
 from flowtally.queries import all_queries
 from flowtally.session import build_session
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.stored import AppendTable
+from flowtally.sources.scratch import scratch_scope
+from flowtally.sources.stored import AppendTable, VersionedTable
 from flowtally.sources.tables import read_parquet
-from flowtally.sources.topics import open_topics
+from flowtally.sources.topics import Topics, open_topics
+from flowtally.streaming.archive import Archive
 from flowtally.streaming.closing import LossAlerts, Metering
 from flowtally.streaming.delivery import HourlyDelivery, RollingDelivery
 from flowtally.streaming.discovery import Discovery
@@ -74,6 +77,7 @@ LOCATION = argument("location", "where the input topics are")
 DATA_DIR = argument("data_dir", "folder with the input tables, each as <name>.parquet")
 LOG = argument("log", "Parquet file or folder of the monitoring log")
 FOLDER = argument("folder", "the job's own folder")
+TABLE = argument("table", "folder of a table that is stored in version=<n> subfolders")
 OUTPUT_TOPICS = argument("--output", "where the output topics are (default: in the job's folder)")
 PAYLOADS = [
     argument("--topic", "the monitoring topic (default: %(default)s)", default=MONITORING_TOPIC),
@@ -96,16 +100,23 @@ PACE = [
     argument("--every", "keep running, with a batch this many seconds apart (default: catch up and end)", type=seconds),
     argument("--batch-limit", "the most files, or Kafka messages, in a batch", type=int),
 ]
-FINAL = argument("--final", "the input has ended, so close the windows that are still open", action="store_true")
+CLOSING = [
+    argument("--grace", "seconds after its end for which a window accepts rows", type=seconds, default=GRACE),
+    argument("--disorder", "seconds by which the input may be out of arrival order", type=seconds, default="0"),
+    argument("--final", "the input has ended, so close the windows that are still open", action="store_true"),
+]
 
 
 def _monitor(args: Arguments) -> Monitor:
     return Monitor.parse(args.name, args.sources, args.sinks, args.mappings)
 
 
-def _topic_options(spark: SparkSession, args: Arguments) -> dict:
-    output = open_topics(spark, args.output) if args.output else None
-    return {"output": output, "topic": args.topic, "payload_format": args.payload_format}
+def _payloads(args: Arguments) -> dict:
+    return {"topic": args.topic, "payload_format": args.payload_format}
+
+
+def _output(spark: SparkSession, args: Arguments) -> Topics | None:
+    return open_topics(spark, args.output) if args.output else None
 
 
 def _run(job: StreamingJob, args: Arguments) -> None:
@@ -121,15 +132,15 @@ def _run(job: StreamingJob, args: Arguments) -> None:
 )
 def discover(spark: SparkSession, args: Arguments) -> DataFrame:
     """Search the monitoring topic for clients, and list the keys by which to choose them."""
-    job = Discovery(open_topics(spark, args.location), args.folder, args.topic, args.payload_format)
+    job = Discovery(open_topics(spark, args.location), args.folder, **_payloads(args))
     return job.search(SearchLimits(args.idle, args.limit)).orderBy("client_key")
 
 
 @command(LOCATION, FOLDER, *MONITOR, OUTPUT_TOPICS, *PAYLOADS, *PACE)
 def regenerate(spark: SparkSession, args: Arguments) -> None:
     """Stream one monitor's source and sink records into its virtual cluster."""
-    topics = open_topics(spark, args.location)
-    _run(MonitorRegeneration(topics, _monitor(args), args.folder, **_topic_options(spark, args)), args)
+    topics, output = open_topics(spark, args.location), _output(spark, args)
+    _run(MonitorRegeneration(topics, _monitor(args), args.folder, output=output, **_payloads(args)), args)
 
 
 @command(LOCATION, DATA_DIR, FOLDER, OUTPUT_TOPICS, *PAYLOADS, *PACE)
@@ -137,7 +148,7 @@ def regenerate_all(spark: SparkSession, args: Arguments) -> None:
     """Stream the copies of every monitor in the selections and topic_mappings tables."""
     inputs, topics = Inputs(spark, args.data_dir), open_topics(spark, args.location)
     routes = definitions.routes(inputs.selections, inputs.mappings)
-    _run(SharedRegeneration(topics, routes, args.folder, **_topic_options(spark, args)), args)
+    _run(SharedRegeneration(topics, routes, args.folder, output=_output(spark, args), **_payloads(args)), args)
 
 
 @command(
@@ -150,8 +161,13 @@ def regenerate_all(spark: SparkSession, args: Arguments) -> None:
 )
 def split(spark: SparkSession, args: Arguments) -> None:
     """Stream a text topic into two others, choosing at random for each message."""
-    output = open_topics(spark, args.output) if args.output else None
-    _run(Split(open_topics(spark, args.location), args.topic, *args.into, args.folder, output), args)
+    _run(Split(open_topics(spark, args.location), args.topic, *args.into, args.folder, _output(spark, args)), args)
+
+
+@command(LOCATION, FOLDER, argument("--log", "the log's folder (default: in the job's folder)"), *PAYLOADS, *PACE)
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Stream the monitoring topic into the log that the delivery jobs and the queries read."""
+    _run(Archive(open_topics(spark, args.location), args.folder, args.log, **_payloads(args)), args)
 
 
 @command(DATA_DIR, FOLDER, argument("--rolling", "rates in overlapping windows instead", action="store_true"), *PACE)
@@ -161,20 +177,20 @@ def reconcile(spark: SparkSession, args: Arguments) -> None:
     _run(job(inputs.log_path, definitions.routes(inputs.selections, inputs.mappings), args.folder), args)
 
 
-@command(DATA_DIR, FOLDER, FINAL, *PACE)
+@command(DATA_DIR, FOLDER, *CLOSING, *PACE)
 def alert(spark: SparkSession, args: Arguments) -> None:
     """Stream the log and raise an alert for each monitor's hour that closes with a loss."""
     inputs = Inputs(spark, args.data_dir)
-    job = LossAlerts(inputs.log_path, inputs.selections, args.folder)
+    job = LossAlerts(inputs.log_path, inputs.selections, args.folder, grace=args.grace, disorder=args.disorder)
     _run(job, args)
     if args.final:
         job.close_all()
 
 
-@command(argument("traffic", "Parquet file or folder of sent and received messages"), FOLDER, FINAL, *PACE)
+@command(argument("traffic", "Parquet file or folder of sent and received messages"), FOLDER, *CLOSING, *PACE)
 def meter(spark: SparkSession, args: Arguments) -> None:
     """Stream single messages into monitoring records."""
-    job = Metering(spark, args.traffic, args.folder)
+    job = Metering(spark, args.traffic, args.folder, grace=args.grace, disorder=args.disorder)
     _run(job, args)
     if args.final:
         job.close_all()
@@ -260,6 +276,22 @@ def roll_up(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.roll_up_log(log, args.before, args.folder).groupBy("tier").count()
 
 
+@command(TABLE, argument("--where", "show only the rows that meet this SQL condition", default="true"))
+def show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the current rows of a stored table."""
+    return VersionedTable(spark, args.table).read().where(args.where)
+
+
+@command(
+    TABLE,
+    argument("--keep", "how many of the newest versions stay readable (default: %(default)s)", type=int, default=10),
+)
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a stored table that no recent version needs. Removing them is left to you."""
+    for path in VersionedTable(spark, args.table).superseded(args.keep):
+        print(path)
+
+
 @command(
     argument("query", "one of: %(choices)s", choices=sorted(all_queries()), metavar="query"),
     DATA_DIR,
@@ -290,10 +322,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status: 0 on success, 2 for a monitor that was refused."""
     args = build_parser().parse_args(argv)
     try:
-        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+        with scratch_scope():
+            result = args.run(SparkSession.getActiveSession() or build_session(), args)
+            if result is not None:
+                result.show(args.show, truncate=False)
     except InvalidMonitor as refusal:
         print(f"flowtally: {refusal}", file=sys.stderr)
         return 2
-    if result is not None:
-        result.show(args.show, truncate=False)
     return 0

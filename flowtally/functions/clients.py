@@ -70,6 +70,11 @@ def is_sink() -> Column:
     return F.col("client_role") == SINK
 
 
+def role_sign() -> Column:
+    """What a client's messages add to those missing: 1 for a source, -1 for a sink, 0 for one that is both."""
+    return F.col("is_source").cast("int") - F.col("is_sink").cast("int")
+
+
 def type_for_role() -> Column:
     """Within a monitor's virtual cluster, sources appear as producers and sinks as consumers."""
     return F.when(is_source(), PRODUCER).otherwise(CONSUMER)

@@ -15,6 +15,7 @@ from flowtally.functions.delivery import sides_added_up, total, with_verdict
 from flowtally.functions.times import EPOCH, instant, record_order, utc_day
 from flowtally.operators import delivery, specs
 from flowtally.plans.reuse import materialize_counted
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT
 from flowtally.sources.stored import VersionedTable
 
@@ -129,8 +130,9 @@ class MonitorRegistry:
         """Take in the launches that aren't stored yet, in any order, and renumber only their monitors."""
         stored = self.table.read()
         new = launches.join(stored, "spec_id", "left_anti").select(*schemas.column_names(schemas.SPECS))
-        earlier = stored.join(new, "monitor", "left_semi").select(*new.columns)
+        relaunched = new.select("monitor").distinct()
+        earlier = splittable_join(stored, relaunched, ["monitor"], "left_semi").select(*new.columns)
         affected, count = materialize_counted(new.union(earlier))
         if count:
-            untouched = stored.join(affected, "monitor", "left_anti")
+            untouched = splittable_join(stored, affected.select("monitor").distinct(), ["monitor"], "left_anti")
             self.table.replace(self.table.parts, untouched.unionByName(specs.with_versions(affected)))

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.clients import is_source
+from flowtally.functions.clients import is_source, role_sign
 from flowtally.functions.delivery import status_of, total
 from flowtally.functions.times import GRACE, HOUR, is_late, utc_day, window_start
 from flowtally.model import CONSUMER, PRODUCER
 from flowtally.operators.definitions import choices, roles
 from flowtally.plans.ordered import OrderedGroups, before
 from flowtally.plans.reuse import materialize
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT, LOG, REPORT, column_names
 
 
@@ -31,11 +32,10 @@ def duplicate_impact(log: DataFrame, selections: DataFrame) -> DataFrame:
         total(F.col("rows") * F.col("msg_count")).alias("raw"),
         total("msg_count").alias("clean"),
     )
-    sign = F.col("is_source").cast("int") - F.col("is_sink").cast("int")
     impact = days.join(roles(selections), CLIENT).groupBy("monitor", "day").agg(
         F.sum("surplus_rows").alias("surplus_rows"),
-        F.sum(sign * F.col("raw")).alias("raw_missing"),
-        F.sum(sign * F.col("clean")).alias("clean_missing"),
+        F.sum(role_sign() * F.col("raw")).alias("raw_missing"),
+        F.sum(role_sign() * F.col("clean")).alias("clean_missing"),
     )
     verdict_changed = F.signum("raw_missing") != F.signum("clean_missing")
     return impact.where(F.col("surplus_rows") > 0).withColumn("verdict_changed", verdict_changed)
@@ -91,7 +91,7 @@ def consumption_gaps(traffic: DataFrame) -> DataFrame:
     groups = progress.where(group.isNotNull()).groupBy(*topic, group).agg(
         *(F.sum(name).alias(name) for name in ("messages", "delivered", "passed", "reread"))
     )
-    return groups.join(produced, topic, "left").fillna(0).select(
+    return splittable_join(groups, produced, topic, "left").fillna(0).select(
         *topic,
         group,
         "produced",

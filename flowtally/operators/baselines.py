@@ -30,14 +30,16 @@ def ratio_attainment(hours: DataFrame, cutoff: date) -> DataFrame:
     """
     expected, is_training = F.col("expected").cast("double"), F.col("day") < cutoff
     days = hours.groupBy("monitor", utc_day("window_start").alias("day")).agg(
-        F.sum(expected * F.col("actual")).alias("products"), F.sum(expected * expected).alias("squares"), *sides_added_up()
+        F.sum(expected * F.col("actual")).alias("products"),
+        F.sum(expected * expected).alias("squares"),
+        *sides_added_up(),
     )
     products, squares = (
         F.sum(F.when(is_training, F.col(name))).over(Window.partitionBy("monitor")) for name in ("products", "squares")
     )
-    modelled = days.withColumn("ratio", F.try_divide(products, squares)).where(~is_training & F.col("ratio").isNotNull())
+    modelled = days.withColumn("ratio", F.try_divide(products, squares))
     predicted = F.col("ratio") * F.col("expected")
-    return modelled.select(
+    return modelled.where(~is_training & F.col("ratio").isNotNull()).select(
         "monitor",
         "day",
         "ratio",

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.clients import client_key, is_sink, is_source
-from flowtally.functions.delivery import total
-from flowtally.model import PRODUCER, REPLICA_SUFFIX, SINK, SOURCE
+from flowtally.model import SINK, SOURCE
 from flowtally.operators.discovery import client_totals
-from flowtally.plans.reuse import materialize
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT, SELECTIONS
 
 CHOICE = ["monitor", "client_role", *CLIENT]
@@ -34,7 +33,7 @@ def effective_rules(mappings: DataFrame) -> DataFrame:
 
 def apply_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``mapped_topic`` to rows of ``monitor`` and ``topic``. Mapping takes one hop, whatever the cluster."""
-    matched = rows.join(rules.withColumnRenamed("from_topic", "topic"), ["monitor", "topic"], "left")
+    matched = splittable_join(rows, rules.withColumnRenamed("from_topic", "topic"), ["monitor", "topic"], "left")
     return matched.withColumn("mapped_topic", F.coalesce("to_topic", "topic")).drop("to_topic")
 
 
@@ -45,7 +44,7 @@ def routes(selections: DataFrame, mappings: DataFrame) -> DataFrame:
 
 def discovered_choices(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     """The choices that name a client of ``catalog`` exactly."""
-    return choices(selections).join(catalog, CLIENT, "left_semi")
+    return splittable_join(choices(selections), catalog, CLIENT, "left_semi")
 
 
 def roles(selections: DataFrame) -> DataFrame:
@@ -58,7 +57,8 @@ def roles(selections: DataFrame) -> DataFrame:
 
 def assign_roles(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     """The roles that the monitors gave to the clients of ``catalog``. Other choices are ignored."""
-    return roles(selections).join(catalog, CLIENT, "left_semi").select("monitor", *CLIENT, "is_source", "is_sink")
+    discovered = splittable_join(roles(selections), catalog, CLIENT, "left_semi")
+    return discovered.select("monitor", *CLIENT, "is_source", "is_sink")
 
 
 def launch_arguments(selections: DataFrame, mappings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -116,74 +116,13 @@ def verdicts(selections: DataFrame, mappings: DataFrame, catalog: DataFrame) ->
 def _mark_discovered(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct selections, with ``is_discovered`` true for clients of ``catalog`` and null for others."""
     discovered = catalog.select(*CLIENT, F.lit(True).alias("is_discovered"))
-    return selections.select(*CHOICE).distinct().join(discovered, CLIENT, "left")
+    return splittable_join(selections.select(*CHOICE).distinct(), discovered, CLIENT, "left")
 
 
 def mapped_topics(log: DataFrame, selections: DataFrame, mappings: DataFrame) -> DataFrame:
     """For each monitor and matched topic: its reported name, the deciding rule and the records affected."""
-    matched = client_totals(log).join(roles(selections), CLIENT)
+    matched = splittable_join(client_totals(log), roles(selections), CLIENT)
     topics = matched.groupBy("monitor", "topic").agg(F.sum("records").alias("records"))
     return apply_rules(topics, effective_rules(mappings)).select(
         "monitor", "topic", "mapped_topic", "rule_id", "records"
     )
-
-
-def unaligned_topics(log: DataFrame, monitor_routes: DataFrame) -> DataFrame:
-    """Mapped topics that a monitor sees in one role only, which points to a forgotten or wrong rule."""
-    matched = materialize(client_totals(log).join(monitor_routes, CLIENT))
-    one_sided = (
-        matched.groupBy("monitor", "mapped_topic")
-        .agg(
-            F.when(F.bool_and(is_source()), SOURCE).when(F.bool_and(is_sink()), SINK).alias("only_role"),
-            F.sum("messages").alias("messages"),
-        )
-        .where(F.col("only_role").isNotNull())
-    )
-    return (
-        one_sided.join(matched.select("monitor", "mapped_topic", "topic"), ["monitor", "mapped_topic"])
-        .groupBy(*one_sided.columns)
-        .agg(F.array_join(F.sort_array(F.collect_set("topic")), ",").alias("original_topics"))
-        .withColumnRenamed("mapped_topic", "topic")
-    )
-
-
-def coverage(log: DataFrame, selections: DataFrame) -> DataFrame:
-    """Every client as ``watched``, ``unwatched`` (reports, but nobody chose it) or ``stale`` (the reverse)."""
-    mentions = client_totals(log).unionByName(choices(selections), allowMissingColumns=True)
-    state = F.when(F.count("monitor") == 0, "unwatched").when(F.count("records") == 0, "stale").otherwise("watched")
-    return mentions.groupBy(*CLIENT).agg(
-        F.count_if(is_source()).alias("source_monitors"),
-        F.count_if(is_sink()).alias("sink_monitors"),
-        total("messages").alias("messages"),
-        state.alias("coverage"),
-    )
-
-
-def replication_suggestions(log: DataFrame, selections: DataFrame, suffix: str = REPLICA_SUFFIX) -> DataFrame:
-    """A monitor for each produced topic whose name plus ``suffix`` is produced in another cluster."""
-    is_producer = (F.col("client_type") == PRODUCER) & (F.col("cluster_id") != "") & (F.col("topic") != "")
-    as_source = [
-        F.col("cluster_id").alias("source_cluster"),
-        F.col("topic").alias("source_topic"),
-        F.concat("topic", F.lit(suffix)).alias("sink_topic"),
-    ]
-    as_sink = [F.col("cluster_id").alias("sink_cluster"), F.col("topic").alias("sink_topic")]
-    pair = ["source_cluster", "source_topic", "sink_cluster", "sink_topic"]
-
-    producers = materialize(client_totals(log.where(is_producer)))
-    twins = (
-        producers.select(*as_source, F.col("messages").alias("expected"))
-        .join(producers.select(*as_sink, F.col("messages").alias("actual")), "sink_topic")
-        .where(F.col("source_cluster") != F.col("sink_cluster"))
-    )
-    chosen = choices(selections).where(is_producer)
-    monitored = (
-        chosen.where(is_source())
-        .select("monitor", *as_source)
-        .join(chosen.where(is_sink()).select("monitor", *as_sink), ["monitor", "sink_topic"])
-        .select(*pair, F.lit(True).alias("is_monitored"))
-        .distinct()
-    )
-    mapping = F.concat_ws("=", "sink_topic", "source_topic").alias("mapping")
-    suggestions = twins.join(monitored, pair, "left").fillna({"is_monitored": False})
-    return suggestions.select(*pair, mapping, "expected", "actual", "is_monitored")

@@ -26,6 +26,7 @@ from flowtally.operators.definitions import choices
 from flowtally.operators.discovery import client_totals
 from flowtally.plans.ordered import OrderedGroups, after
 from flowtally.plans.reuse import materialize
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT
 
 
@@ -137,7 +138,7 @@ def scorecard(hours: DataFrame, selections: DataFrame) -> DataFrame:
     ties = cards.groupBy("shortfall").count().withColumn("league", F.lit("all"))
     ranks = OrderedGroups(ties, ["league"], ["shortfall"]).scan(worse=after(F.sum, F.col("count")))
     rank = F.coalesce("worse", F.lit(0)) + 1
-    return cards.join(ranks, "shortfall").select(*cards.columns, rank.alias("worst_rank"))
+    return splittable_join(cards, ranks, ["shortfall"]).select(*cards.columns, rank.alias("worst_rank"))
 
 
 def loss_alerts(hours: DataFrame, tolerance_percent: float = 1) -> DataFrame:
@@ -166,11 +167,11 @@ def sink_balance(log: DataFrame, selections: DataFrame) -> DataFrame:
     """How each day's messages divide between a monitor's sinks. One with under half an even share is starved."""
     sinks = choices(selections).where(is_sink())
     branching = sinks.groupBy("monitor").agg(F.count("*").alias("sinks")).where(F.col("sinks") >= 2)
-    sinks = sinks.join(branching, "monitor").select("monitor", *CLIENT, "sinks")
+    sinks = splittable_join(sinks, branching, ["monitor"]).select("monitor", *CLIENT, "sinks")
     delivered = materialize(client_totals(log, day=utc_day("ts")).join(sinks.drop("sinks"), CLIENT))
     days = delivered.groupBy("monitor", "day").agg(F.sum("messages").alias("day_total"))
-    grid = sinks.join(days, "monitor").join(delivered, ["monitor", "day", *CLIENT], "left").fillna({"messages": 0})
-    return grid.select(
+    grid = splittable_join(sinks, days, ["monitor"]).join(delivered, ["monitor", "day", *CLIENT], "left")
+    return grid.fillna({"messages": 0}).select(
         "monitor",
         "day",
         *CLIENT,

@@ -12,6 +12,7 @@ from flowtally.functions.times import micros, record_id_in, record_order, shifte
 from flowtally.model import CONSUMER, PRODUCER
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.reuse import materialize
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT, INSTANCE
 
 
@@ -88,7 +89,7 @@ def discover_instances(log: DataFrame) -> DataFrame:
     )
     clients = instances.groupBy(*CLIENT).agg(F.sum("messages").alias("client_messages"))
     share = F.try_divide("messages", "client_messages")
-    return instances.join(clients, CLIENT).select(*instances.columns, share.alias("client_share"))
+    return splittable_join(instances, clients, CLIENT).select(*instances.columns, share.alias("client_share"))
 
 
 def cluster_directory(log: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """From envelopes to typed monitoring records and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.json_payloads import JSON
 from flowtally.functions.payloads import PayloadFormat
 from flowtally.model import MONITORING_TOPIC
 from flowtally.plans.reuse import with_column_once
-from flowtally.schemas import CLIENT, POSITION, RECORD_FIELDS
+from flowtally.schemas import CLIENT, LOG, POSITION, RECORD_FIELDS, column_names
 
 ENVELOPE_COLUMNS = [*POSITION, "ts", "msg_key"]
 QUARANTINE = (
     "partition_no int, log_offset bigint, ts timestamp, msg_key binary, payload binary, "
     "reason string, times_read bigint"
 )
+# A record id holds the offset in this many bits and the partition in the rest: 17 trillion by a million.
+OFFSET_BITS = 44
 
 
 def decode(envelopes: DataFrame, payload_format: PayloadFormat = JSON) -> DataFrame:
@@ -66,6 +68,19 @@ def encode(
     return records.select(F.lit(topic).alias("topic"), *ENVELOPE_COLUMNS, payload.alias("payload"))
 
 
+def as_log_rows(records: DataFrame, arrived_at: Column) -> DataFrame:
+    """Decoded records as rows of the log.
+
+    The id comes from the position, so a record that is read twice has one id. A key that isn't text is written
+    in hexadecimal, since repairing it could make different keys equal.
+    """
+    record_id = F.shiftleft(F.col("partition_no").cast("long"), OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
+    key = F.col("msg_key")
+    record_key = F.coalesce(F.try_validate_utf8(key.cast("string")), F.concat(F.lit("0x"), F.hex(key)))
+    rows = records.withColumns({"record_id": record_id, "record_key": record_key, "arrived_at": arrived_at})
+    return rows.select(*column_names(LOG))
+
+
 def with_envelope_columns(log: DataFrame) -> DataFrame:
     """Give archived log rows what :func:`encode` needs. The record id serves as the offset in partition 0."""
     return log.withColumns(

@@ -80,7 +80,8 @@ def fresh_session(identity: Sequence[str] = LOG_IDENTITY) -> Column:
 
 def unwritten_copies(log: DataFrame, monitor: Monitor) -> DataFrame:
     """The monitor's copies that ``log`` doesn't hold yet. A row that is in the log twice is due two copies."""
-    return regenerate(log, monitor).exceptAll(log.where(F.col("cluster_id") == monitor.name))
+    due, written = regenerate(log, monitor), log.where(F.col("cluster_id") == monitor.name)
+    return due if written.isEmpty() else due.exceptAll(written)
 
 
 def match_audit(log: DataFrame, selections: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from flowtally.functions.messages import fingerprint
 from flowtally.functions.times import HOUR, window_start
 from flowtally.model import REPLICA_SUFFIX
 from flowtally.plans.lookup import Lookup
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import POSITION
 
 MESSAGE = ["partition_no", "ts", "content"]
@@ -55,7 +56,7 @@ def match_verdicts(seen: DataFrame) -> DataFrame:
     copies = positions.where("is_replica").groupBy(*MESSAGE).agg(
         F.count("*").alias("matches"), F.min("log_offset").alias("replica_offset")
     )
-    matched = positions.where(~F.col("is_replica")).join(copies, MESSAGE, "left")
+    matched = splittable_join(positions.where(~F.col("is_replica")), copies, MESSAGE, "left")
     return matched.select(*POSITION, "ts", F.coalesce("matches", F.lit(0)).alias("matches"), "replica_offset")
 
 
@@ -84,7 +85,7 @@ def lost_messages(origin: DataFrame, summary: ReplicaSummary) -> DataFrame:
     """The origin positions that the summary proves to be lost. It can overlook a loss, but never invents one."""
     hashed = origin.select("topic", *POSITION, "ts", "msg_key", _message_hash().alias("hash"))
     mirrored = Lookup(summary.topics, ["topic"]).join(hashed)
-    checked = Lookup(summary.words, ["word"]).join(_with_filter_bits(mirrored), "left")
+    checked = splittable_join(_with_filter_bits(mirrored), summary.words, ["word"], "left")
     is_present = F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
     return checked.where(~is_present).select("topic", *POSITION, "ts", "msg_key").distinct()
 

@@ -5,13 +5,14 @@ partitioning of the input and can come out empty, whereas alert rules refer to t
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.delivery import total
 from flowtally.functions.times import HOUR, window_number
 from flowtally.operators.discovery import client_totals
-from flowtally.plans.reuse import constant, materialize_counted
+from flowtally.plans.reuse import materialize_counted
 from flowtally.schemas import CLIENT
 
 HOURS_OF_DAY = range(24)
@@ -102,8 +103,8 @@ def _nearest(centres: list) -> Column:
 def _distances(centres: list) -> Column:
     """The squared distance from ``profile`` to each of ``centres``."""
 
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    @F.pandas_udf("array<double>")
+    def distances(profiles: pd.Series) -> pd.Series:
+        return pd.Series(list(np.square(np.stack(profiles)[:, np.newaxis] - centres).sum(axis=2)))
 
-    return F.transform(constant(centres, "array<array<double>>"), distance)
+    return distances("profile")

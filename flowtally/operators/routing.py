@@ -36,3 +36,8 @@ def to_route_topics(routed: DataFrame) -> DataFrame:
     """Envelopes that carry each ``body``, as UTF-8, from ``from_topic`` to the topic named by its ``route``."""
     moved = {"topic": F.col("route"), "from_topic": F.col("topic"), "payload": F.col("body").cast("binary")}
     return routed.withColumns(moved).drop("route", "body")
+
+
+def split_into_topics(envelopes: DataFrame, first: str, second: str) -> DataFrame:
+    """The whole split: text envelopes in, and each of them out again addressed to ``first`` or ``second``."""
+    return to_route_topics(split_at_random(with_body(envelopes), first, second))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.functions.clients import is_sink, is_source
+from flowtally.functions.clients import is_sink, is_source, role_sign
 from flowtally.functions.delivery import missing, sides_by_role, total
 from flowtally.functions.times import HOUR, shifted, utc_day, window_start
 from flowtally.operators.definitions import choices, roles
@@ -13,6 +13,7 @@ from flowtally.operators.specs import client_entries, with_period
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.ordered import OrderedGroups, after, before
 from flowtally.plans.reuse import materialize
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT
 
 SPELL_GAP = timedelta(minutes=30)
@@ -23,8 +24,7 @@ def peak_backlog(log: DataFrame, selections: DataFrame) -> DataFrame:
 
     The backlog is expected minus actual messages so far. Records with the same time count together.
     """
-    sign = F.col("is_source").cast("int") - F.col("is_sink").cast("int")
-    signs = Lookup(roles(selections).select("monitor", *CLIENT, sign.alias("sign")), CLIENT)
+    signs = Lookup(roles(selections).select("monitor", *CLIENT, role_sign().alias("sign")), CLIENT)
     matches = signs.join(log.select(*CLIENT, "ts", "msg_count"))
     changes = matches.groupBy("monitor", "ts").agg(total(F.col("sign") * F.col("msg_count")).alias("change"))
     timeline = OrderedGroups(materialize(changes), ["monitor"], ["ts"])
@@ -78,13 +78,13 @@ def silent_sinks(log: DataFrame, selections: DataFrame, patience: timedelta = HO
     """Sinks whose last message is more than ``patience`` before their sources' last, and what came in since."""
     busy, chosen = log.where(F.col("msg_count") > 0), choices(selections)
     activity = busy.groupBy(*CLIENT).agg(F.max("ts").alias("last_ts"), F.sum("msg_count").alias("messages"))
-    members = materialize(chosen.join(activity, CLIENT, "left"))
+    members = materialize(splittable_join(chosen, activity, CLIENT, "left"))
     sources = members.where(is_source() & F.col("last_ts").isNotNull())
     inflow = sources.groupBy("monitor").agg(
         F.max("last_ts").alias("last_source_ts"), F.sum("messages").alias("messages_since")
     )
     sinks = members.where(is_sink()).select("monitor", *CLIENT, F.col("last_ts").alias("last_sink_ts"))
-    sinks = sinks.join(inflow, "monitor")
+    sinks = splittable_join(sinks, inflow, ["monitor"])
 
     never_active = sinks.where(F.col("last_sink_ts").isNull())
     stopped = sinks.where(shifted("last_sink_ts", patience) < F.col("last_source_ts")).drop("messages_since")
@@ -122,7 +122,7 @@ def _with_messages_since(probes: DataFrame, keys: list[str], members: DataFrame,
         F.min(probed_hour).alias("probed_from"),
         shifted(F.max(probed_hour), HOUR).alias("probed_until"),
     )
-    records = Lookup(members.join(probed, keys), CLIENT).join(log.select(*CLIENT, "ts", "msg_count"))
+    records = Lookup(splittable_join(members, probed, keys), CLIENT).join(log.select(*CLIENT, "ts", "msg_count"))
     time = F.when(F.array_contains("probed_hours", hour), F.col("ts")).otherwise(F.least(hour, "probed_until"))
     sums = (
         records.where(F.col("ts") >= F.col("probed_from"))

@@ -14,6 +14,7 @@ from flowtally.operators.delivery import by_monitor
 from flowtally.operators.discovery import client_totals
 from flowtally.plans import graphs
 from flowtally.plans.reuse import materialize, materialize_counted
+from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT
 
 ORIGIN = ["origin_cluster", "origin_type", "origin_topic"]
@@ -24,7 +25,7 @@ def monitor_groups(selections: DataFrame) -> DataFrame:
     picks = selections.select("monitor", *CLIENT)
     # Tying the monitors of a client to one of them connects the same groups as tying each to each.
     anchors = picks.groupBy(*CLIENT).agg(F.min("monitor").alias("dst"))
-    ties = picks.join(anchors, CLIENT).select(F.col("monitor").alias("src"), "dst")
+    ties = splittable_join(picks, anchors, CLIENT).select(F.col("monitor").alias("src"), "dst")
     members = graphs.components(ties).withColumnRenamed("node", "monitor")
     anchored = anchors.groupBy(F.col("dst").alias("monitor")).agg(F.count("*").alias("clients"))
     groups = members.join(anchored, "monitor", "left").groupBy("component").agg(
@@ -32,7 +33,7 @@ def monitor_groups(selections: DataFrame) -> DataFrame:
         F.count("*").alias("group_monitors"),
         F.sum("clients").alias("group_clients"),
     )
-    return members.join(groups, "component").drop("component")
+    return splittable_join(members, groups, ["component"]).drop("component")
 
 
 def mapping_chain_ends(mappings: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def chained_copies(log: DataFrame, routes: DataFrame) -> DataFrame:
     current = client_totals(log).withColumn("trail", F.array().cast("array<string>"))
     generations, knows_cycles = [], False
     for generation in count(1):
-        matched = current.join(routes, CLIENT).where(~F.array_contains("trail", F.col("monitor")))
+        matched = splittable_join(current, routes, CLIENT).where(~F.array_contains("trail", F.col("monitor")))
         trail = F.when(F.col("can_recur"), F.sort_array(F.array_append("trail", F.col("monitor"))))
         copies = matched.groupBy(*_copied_client(), trail.otherwise(F.col("trail")).alias("trail"))
         current, size = materialize_counted(
@@ -113,9 +114,11 @@ def lineage(log: DataFrame, selections: DataFrame) -> DataFrame:
     members = roles(selections)
     sources = members.groupBy("monitor").agg(F.count_if("is_source").alias("sources"))
     has_other_source = F.col("sources") > F.col("is_source").cast("int")
-    fed = members.join(sources, "monitor").where(F.col("is_sink") & has_other_source)
-    origins = members.where("is_source").join(fed, CLIENT, "left_anti").select(_node(*CLIENT).alias("src"))
-    reached = graphs.distances(_flow_edges(choices(selections), _node("monitor")), origins.distinct())
+    clients_fed = splittable_join(members, sources, ["monitor"]).groupBy(*CLIENT).agg(
+        F.bool_or("is_source").alias("is_source"), F.bool_or(F.col("is_sink") & has_other_source).alias("is_fed")
+    )
+    origins = clients_fed.where(F.col("is_source") & ~F.col("is_fed")).select(_node(*CLIENT).alias("src"))
+    reached = graphs.distances(_flow_edges(choices(selections), _node("monitor")), origins)
 
     chosen_clients = selections.select(*CLIENT).distinct().join(client_totals(log), CLIENT, "left").fillna(0)
     clients = materialize(chosen_clients.select(_node(*CLIENT).alias("dst"), *CLIENT, "messages"))
@@ -142,16 +145,17 @@ def root_causes(log: DataFrame, selections: DataFrame) -> DataFrame:
     # On a cycle a position reaches itself, but a monitor is not upstream or downstream of itself.
     others = F.sum(F.col("count") - (F.col("src") == F.col("dst")).cast("int"))
     downstream = (
-        reach.join(positions.groupBy(F.col("position").alias("dst")).count(), "dst")
+        splittable_join(reach, positions.groupBy(F.col("position").alias("dst")).count(), ["dst"])
         .groupBy(F.col("src").alias("position"))
         .agg(others.alias("downstream_monitors"))
     )
     upstream = (
-        reach.join(failures.groupBy(F.col("position").alias("src"), "day").count(), "src")
+        splittable_join(reach, failures.groupBy(F.col("position").alias("src"), "day").count(), ["src"])
         .groupBy(F.col("dst").alias("position"), "day")
         .agg(others.alias("failing_upstream"))
     )
-    explained = failures.join(upstream, ["position", "day"], "left").join(downstream, "position", "left").fillna(0)
+    explained = splittable_join(failures, upstream, ["position", "day"], "left")
+    explained = splittable_join(explained, downstream, ["position"], "left").fillna(0)
     is_root_cause = (F.col("failing_upstream") == 0).alias("is_root_cause")
     return explained.select("monitor", "day", "missing", "failing_upstream", is_root_cause, "downstream_monitors")
 
@@ -164,7 +168,7 @@ def _positions_and_reach(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
     monitors keeps a client that thousands of monitors share from pairing them all.
     """
     junctions = chosen.groupBy(*CLIENT).agg((F.bool_or(is_source()) & F.bool_or(is_sink())).alias("is_junction"))
-    linked = materialize(chosen.join(junctions.where("is_junction"), CLIENT, "left_semi"))
+    linked = materialize(splittable_join(chosen, junctions.where("is_junction"), CLIENT, "left_semi"))
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "client_role", *CLIENT)) for half in range(2))
     positions = linked.groupBy("monitor").agg(_node(*halves).alias("position"))
     edges = _flow_edges(linked.join(positions, "monitor"), F.col("position"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import materialize_counted, materialize_measured
+from flowtally.plans.skew import splittable_join
 
 # A join that can't produce more rows than this is run without being sized first.
 SMALL_JOIN_ROWS = 50_000_000
@@ -29,7 +30,8 @@ def distances(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     if roots is None:
         paths = paths.withColumn("is_root", F.lit(True))
     else:
-        paths = paths.join(roots.withColumn("is_root", F.lit(True)), "src", "left").fillna({"is_root": False})
+        paths = splittable_join(paths, roots.withColumn("is_root", F.lit(True)), ["src"], "left")
+        paths = paths.fillna({"is_root": False})
 
     reach = stride = 1
     is_doubling, edge_count = True, 0
@@ -145,4 +147,4 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the first node around the first node around it, itself included."""
     around = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("near"))
     first = around.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("via"))
-    return first.join(first.toDF("via", "target"), "via").select("node", "target")
+    return splittable_join(first, first.toDF("via", "target"), ["via"]).select("node", "target")

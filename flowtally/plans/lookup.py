@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import materialize_measured
-from flowtally.plans.skew import HotKeys, shuffle_tasks
+from flowtally.plans.skew import HotKeys
 
 BROADCAST_BYTES_SETTING = "spark.flowtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -31,19 +31,18 @@ class Lookup:
         """``rows`` joined with the table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, HotKeys.find(rows, self.keys, partners=self.table), how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """A shuffled join that spreads each hot key of ``rows`` over all tasks and repeats its ``table`` rows there.
+def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """A shuffled join that spreads the ``rows`` of each ``hot`` key over many tasks and repeats its ``table`` rows.
 
-    The salt is the number of the input partition. That spreads even identical rows, and unlike a random
-    salt it stays the same when a lost task is run again.
+    The salt comes from a row's values and the number of its input partition. That spreads even identical rows,
+    and unlike a random salt it stays the same when a lost task is run again.
     """
-    hot = HotKeys.find(rows, keys)
     if not hot:
-        return rows.join(table.hint("merge"), keys, how)
-    salts = F.when(hot.holds_row, 4 * shuffle_tasks(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn(SALT, F.spark_partition_id() % salts)
-    repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*keys, SALT], how).drop(SALT)
+        return rows.join(table.hint("merge"), hot.keys, how)
+    draw = F.when(hot.holds_row, F.hash(*rows.columns).cast("long") + F.spark_partition_id()).otherwise(0)
+    salted = rows.withColumn(SALT, F.pmod(draw, hot.pieces).cast("int"))
+    repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+    return salted.join(repeated.hint("merge"), [*hot.keys, SALT], how).drop(SALT)

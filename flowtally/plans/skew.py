@@ -1,18 +1,25 @@
-"""Finding the keys that hold too many rows for one task, and inputs that have too few tasks."""
+"""Keys that hold too many rows for one task, and inputs that have too few tasks."""
 
+import math
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.plans.reuse import constant
+
 TASK_ROWS_SETTING = "spark.flowtally.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 100_000
 # A key that is not among this many heaviest holds under 0.1% of the rows, and is processed in one piece.
 MAX_HOT_KEYS = 1000
+# Pieces land on tasks by hash, so it takes several to a task for the load to even out.
+PIECES_PER_TASK = 8
+KEY_HASH = "_key_hash"
 
 
 def task_rows(spark: SparkSession) -> int:
-    """How many rows of a single key one task may be given."""
+    """How many rows of a single key are never worth splitting."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
@@ -22,20 +29,35 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table, by hash. A collision merely has a light key split as well."""
+    """The keys that would hold up a stage, by hash. A collision merely has a light key split as well.
+
+    A key is hot if it has more than :func:`task_rows` rows, and more than half of a task's even share.
+    """
 
-    key_hash: Column
+    keys: list[str]
     rows_by_hash: dict[int, int]
+    even_share: float
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
-        key_hash = F.xxhash64(*keys)
-        heavy = rows.groupBy(key_hash).count().where(F.col("count") > task_rows(rows.sparkSession))
-        return cls(key_hash, dict(heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+    def find(cls, rows: DataFrame, keys: list[str], partners: DataFrame | None = None) -> Self:
+        """Count ``rows`` by key. Before a join, a row counts once for each of the ``partners`` that it will meet."""
+        spark, key_hash, everything = rows.sparkSession, F.xxhash64(*keys).alias(KEY_HASH), Observation()
+        sizes = rows.groupBy(key_hash).agg(F.count("*").alias("rows"))
+        if partners is not None:
+            sizes = sizes.join(partners.groupBy(key_hash).count(), KEY_HASH, "left")
+            sizes = sizes.select(KEY_HASH, (F.col("rows") * F.coalesce("count", F.lit(1))).alias("rows"))
+        large = sizes.observe(everything, F.sum("rows").alias("rows")).where(F.col("rows") > task_rows(spark))
+        heaviest = large.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+        even_share = everything.get["rows"] / shuffle_tasks(spark) if heaviest else 0
+        return cls(keys, {key: size for key, size in heaviest if size > even_share / 2}, even_share)
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
 
+    @property
+    def key_hash(self) -> Column:
+        return F.xxhash64(*self.keys)
+
     @property
     def rows(self) -> int:
         return sum(self.rows_by_hash.values())
@@ -44,6 +66,24 @@ class HotKeys:
     def holds_row(self) -> Column:
         return self.key_hash.isin(*self.rows_by_hash)
 
+    @property
+    def pieces(self) -> Column:
+        """Into how many pieces to split a row's key: more the hotter it is, and one if it isn't."""
+        counts = [math.ceil(PIECES_PER_TASK * size / self.even_share) for size in self.rows_by_hash.values()]
+        place = F.array_position(constant(list(self.rows_by_hash), "array<bigint>"), self.key_hash)
+        return F.when(self.holds_row, F.element_at(constant(counts, "array<int>"), place.cast("int"))).otherwise(1)
+
+
+def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join in which adaptive execution can always split a hot key over many tasks. Key types must be the same.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it reuses its
+    partitioning. That rules out, for one, joining rows with their own totals. With the keys' hash as one more
+    key, the join shares its partitioning with no step before or after it.
+    """
+    left, right = (side.withColumn(KEY_HASH, F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
+
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of only a few files over the cores before costly per-row work. Large inputs are left alone."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.operators import definitions, specs
+from flowtally.operators import advice, definitions, specs
 from flowtally.operators.discovery import discover_clients
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import scratch_path
@@ -30,19 +30,31 @@ def map_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def unaligned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics that a monitor sees only at its sources or only at its sinks: a mapping is missing or wrong."""
     inputs = Inputs(spark, data_dir)
-    return definitions.unaligned_topics(inputs.log, definitions.routes(inputs.selections, inputs.mappings))
+    return advice.unaligned_topics(inputs.log, definitions.routes(inputs.selections, inputs.mappings))
+
+
+def suggest_topic_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that would let a monitor count its stray sink topics against the sources they stem from."""
+    inputs = Inputs(spark, data_dir)
+    return advice.mapping_suggestions(inputs.log, definitions.routes(inputs.selections, inputs.mappings))
+
+
+def suggest_client_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choices that match nothing because of their case or stray spaces, each with the client that was meant."""
+    inputs = Inputs(spark, data_dir)
+    return advice.client_corrections(inputs.log, inputs.selections)
 
 
 def monitor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clients are watched, which report without being watched, and which were chosen but never reported."""
     inputs = Inputs(spark, data_dir)
-    return definitions.coverage(inputs.log, inputs.selections)
+    return advice.coverage(inputs.log, inputs.selections)
 
 
 def suggest_replication_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replication monitor for every topic with a '.replica' twin elsewhere, and whether one exists already."""
     inputs = Inputs(spark, data_dir)
-    return definitions.replication_suggestions(inputs.log, inputs.selections)
+    return advice.replication_suggestions(inputs.log, inputs.selections)
 
 
 def parse_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +72,8 @@ def resolve_topic_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_monitor_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault in each launch's arguments that would stop the monitor or make it copy its own output."""
     return specs.with_faults(Inputs(spark, data_dir).specs).drop("submitted_at", "reason", *specs.LISTS)
+
+
+def relaunch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each relaunch changed in its monitor, which explains jumps in delivery that no loss caused."""
+    return specs.relaunch_changes(Inputs(spark, data_dir).specs)

@@ -34,6 +34,6 @@ def similar_traffic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_monitors_from_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Launch arguments for monitors that would cover unwatched clients, modelled on the existing monitors."""
+    """Sources, sinks and mappings of monitors that would cover unwatched clients, modelled on the existing ones."""
     inputs = Inputs(spark, data_dir)
     return inference.propose_monitors(inputs.log, definitions.routes(inputs.selections, inputs.mappings))

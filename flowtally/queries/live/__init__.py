@@ -9,6 +9,7 @@ from flowtally.queries.presets import ORDERS, READINGS, READINGS_BRANCHES, WATCH
 from flowtally.schemas import INSTANCE, RECORD_FIELDS
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import scratch_path
+from flowtally.streaming.archive import Archive
 from flowtally.streaming.closing import LossAlerts, Metering
 from flowtally.streaming.delivery import HourlyDelivery, RollingDelivery
 from flowtally.streaming.discovery import Discovery
@@ -29,6 +30,12 @@ def stream_discover_until_idle(spark: SparkSession, data_dir: str) -> DataFrame:
     return Discovery(Inputs(spark, data_dir).monitoring, scratch_path(spark, "discovery")).search()
 
 
+def stream_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw monitoring topic into a log of typed records, shown here without their times of arrival."""
+    job = Archive(Inputs(spark, data_dir).monitoring, scratch_path(spark, "archive"))
+    return job.catch_up().log.read().drop("arrived_at")
+
+
 def stream_regenerate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream one monitor's copies to the monitoring topic's output. ``note`` is a member that is merely passed on."""
     job = MonitorRegeneration(Inputs(spark, data_dir).monitoring, WATCH, scratch_path(spark, "regeneration"))

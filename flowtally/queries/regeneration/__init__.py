@@ -1,6 +1,7 @@
 """Copying monitors' records into their virtual clusters, step by step and as whole jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowtally.functions.clients import is_one_of, is_sink, is_source
 from flowtally.jobs import monitors
@@ -36,8 +37,9 @@ def rewrite_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session that each of a monitor's copies gets, beside that of its original, for tracing copies back."""
-    matches = regeneration.match(Inputs(spark, data_dir).log, MIXED).withColumnRenamed("session_id", "original_session")
-    return matches.select("record_id", "client_role", "original_session", regeneration.fresh_session().alias("session_id"))
+    sessions = {"original_session": F.col("session_id"), "session_id": regeneration.fresh_session()}
+    matches = regeneration.match(Inputs(spark, data_dir).log, MIXED)
+    return matches.withColumns(sessions).select("record_id", "client_role", *sessions)
 
 
 def regenerate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,9 +66,8 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sensor readings in batch and write each branch, as UTF-8, to its own topic."""
-    messages = routing.with_body(Inputs(spark, data_dir).origin.read(READINGS))
-    output = FileTopics(spark, scratch_path(spark, "routed"))
-    output.append(routing.to_route_topics(routing.split_at_random(messages, *READINGS_BRANCHES)), load="split")
+    messages, output = Inputs(spark, data_dir).origin.read(READINGS), FileTopics(spark, scratch_path(spark, "routed"))
+    output.append(routing.split_into_topics(messages, *READINGS_BRANCHES), load="split")
     return output.read(*READINGS_BRANCHES)
 
 

@@ -52,19 +52,32 @@ class Folder:
             stream.write(text.encode())
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator[Folder]:
+    def publishing(self, name: str) -> Iterator[OwnFolder]:
         """Yield a new hidden folder that becomes the subfolder ``name``, in one rename, if the block succeeds.
 
-        Readers see all of it or nothing. If the block fails, only the hidden folder is removed.
+        Readers see all of it or nothing. If the block fails or discards the hidden folder, nothing is published.
         """
-        target, draft_name = self / name, uuid.uuid4().hex
+        target, draft = self / name, OwnFolder(self / STAGING, "draft")
         if target.exists():
             raise FileExistsError(target.path)
-        draft = self / f"{STAGING}/{draft_name}"
         try:
             yield draft
+            if draft.is_discarded:
+                return
             if target.exists() or not self._files.rename(draft._handle, target._handle):
                 raise FileExistsError(f"another writer published {target.path} first")
         except Exception:
-            self._files.delete(draft._handle, True)
+            draft.discard()
             raise
+
+
+class OwnFolder(Folder):
+    """A folder with a new random name. It can hold only what this run put there, so it alone may be removed."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+        self.is_discarded = False
+
+    def discard(self) -> None:
+        self._files.delete(self._handle, True)
+        self.is_discarded = True

@@ -3,17 +3,34 @@
 import atexit
 import shutil
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from flowtally.sources.folders import Folder, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, within this application's part of the cluster's shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/flowtally-{application}/{purpose}-{uuid.uuid4().hex}"
+    application = Folder(spark, _shared_folder(spark)) / f"flowtally-{spark.sparkContext.applicationId}"
+    folder, scope = OwnFolder(application, purpose), _open_scope.get()
+    if scope is not None:
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are made within the block when it ends. Use up its results before that."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

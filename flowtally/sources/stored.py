@@ -6,11 +6,14 @@ A table has one writer at a time.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.functions.times import utc_day
+from flowtally.plans.lookup import Lookup
 from flowtally.plans.reuse import cached
 from flowtally.schemas import column_names
 from flowtally.sources.folders import Folder
@@ -36,15 +39,11 @@ class AppendTable:
             return no_rows(self.folder.spark, self.schema)
         return read_parquet(self.folder.spark, self.folder.path, self.schema)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """What is stored in the partitions into which ``rows`` would go."""
-        if not self.folder.exists():
-            return self.read()
-        values = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(values))
-
     def append(self, rows: DataFrame, load: str) -> int:
-        """Add ``rows`` under the name ``load``, unless that load is there already. Returns how many were added."""
+        """Add ``rows`` under the name ``load``, unless that load is there already. Returns how many were added.
+
+        No rows make no load, so the quiet batches of a stream leave nothing behind for readers to list.
+        """
         name = f"{LOAD}={load}"
         if (self.folder / name).exists():
             return 0
@@ -52,27 +51,69 @@ class AppendTable:
         counted = rows.select(*column_names(self.schema)).observe(written, F.count("*").alias("rows"))
         with self.folder.publishing(name) as draft:
             counted.write.parquet(draft.path, partitionBy=self.partition_by)
+            if not written.get["rows"]:
+                draft.discard()
         return written.get["rows"]
 
 
+class DailyTable(AppendTable):
+    """An append table whose loads are cut by the UTC ``day`` of ``ts``, so that a stream can look back cheaply.
+
+    The table's writer lists it once and from then on knows which folders hold which day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, day date", partition_by="day")
+        self._file_schema = schema
+        self._day_folders: dict[str, set[str]] = defaultdict(set)
+        for name in self.folder.names(f"{LOAD}=*"):
+            self._note_days(self.folder / name)
+
+    def append(self, rows: DataFrame, load: str) -> int:
+        added = super().append(rows.withColumn("day", utc_day("ts")), load)
+        self._note_days(self.folder / f"{LOAD}={load}")
+        return added
+
+    def read_like(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``keys``, which include ``ts``, and rarely another.
+
+        Only the days of ``rows`` are scanned, and they aren't shuffled unless ``rows`` is large as well.
+        """
+        spark = self.folder.spark
+        days = rows.select(utc_day("ts").cast("string")).distinct().collect() if self._day_folders else []
+        paths = [path for (day,) in days for path in self._day_folders.get(day, ())]
+        if not paths:
+            return no_rows(spark, self._file_schema)
+        key_hash = F.xxhash64(*keys).alias("key_hash")
+        stored = spark.read.schema(self._file_schema).parquet(*paths).select("*", key_hash)
+        return Lookup(rows.select(key_hash).distinct(), ["key_hash"]).join(stored, "left_semi").drop("key_hash")
+
+    def _note_days(self, load: Folder) -> None:
+        for name in load.names("day=*"):
+            self._day_folders[_value_of(name)].add(f"{load.path}/{name}")
+
+
 class VersionedTable:
     """A table whose parts are replaced one by one: ``<path>/version=<n>/part=<value>/``.
 
     ``part`` is the expression that assigns rows to parts, usually their day. A version holds only the parts
     that changed, and a manifest that names the version in which each current part lies. The manifest also
     holds ``marks``: notes on how much of the input the table reflects, committed together with the rows.
+    Readers need to give nothing but the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, part: Column | None = None):
         self.folder = Folder(spark, path)
         self.schema = schema
         self.part = F.lit("all") if part is None else part.cast("string")
-        self.version = max((int(_value_of(name)) for name in self.folder.names("version=*")), default=0)
+        self.version = max(self._stored_versions(), default=0)
         self.parts: dict[str, int] = {}
         self.marks: dict[str, int | str] = {}
         if self.version:
-            manifest = json.loads(self.folder.read_text(f"version={self.version}/{MANIFEST}"))
-            self.parts, self.marks = manifest["parts"], manifest["marks"]
+            manifest = self._manifest(self.version)
+            self.schema, self.parts, self.marks = schema or manifest["schema"], manifest["parts"], manifest["marks"]
+        elif schema is None:
+            raise FileNotFoundError(f"{path} holds no versions of a table")
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of the given ones."""
@@ -90,7 +131,7 @@ class VersionedTable:
             stored.write.partitionBy(PART).parquet(draft.path)
             kept = {part: held_in for part, held_in in self.parts.items() if part not in dropped}
             written = {_value_of(name): version for name in draft.names(f"{PART}=*")}
-            manifest = {"parts": kept | written, "marks": {**self.marks, **(marks or {})}}
+            manifest = {"schema": self.schema, "parts": kept | written, "marks": {**self.marks, **(marks or {})}}
             draft.write_text(MANIFEST, json.dumps(manifest, indent=1, sort_keys=True))
         self.version, self.parts, self.marks = version, manifest["parts"], manifest["marks"]
 
@@ -106,6 +147,19 @@ class VersionedTable:
             touched = [row[0] for row in new_rows.select(self.part).distinct().collect()]
             self.replace(touched, combine(self.read(touched).unionByName(new_rows)), marks)
 
+    def superseded(self, keep: int) -> list[str]:
+        """The version folders that are needed neither by the current version nor by the ``keep`` newest."""
+        versions = sorted(self._stored_versions())
+        recent = versions[-max(keep, 1) :]
+        needed = set(recent).union(*(self._manifest(version)["parts"].values() for version in recent))
+        return [f"{self.folder.path}/version={version}" for version in versions if version not in needed]
+
+    def _stored_versions(self) -> list[int]:
+        return [int(_value_of(name)) for name in self.folder.names("version=*")]
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(self.folder.read_text(f"version={version}/{MANIFEST}"))
+
 
 def _value_of(folder_name: str) -> str:
     return folder_name.partition("=")[2]

@@ -74,8 +74,10 @@ class ClosingWindows(StreamingJob):
         is_counted = F.col("reason").isNull()
         self.late.append(rows.where(~is_counted), batch.load)
 
-        per_window = rows.groupBy("window_start", *self.KEY, is_counted.alias("is_counted"))
-        with cached(per_window.agg(total(self.messages()).alias("messages"), F.max(self.ARRIVAL).alias("arrival"))) as sums:
+        per_window = rows.groupBy("window_start", *self.KEY, is_counted.alias("is_counted")).agg(
+            total(self.messages()).alias("messages"), F.max(self.ARRIVAL).alias("arrival")
+        )
+        with cached(per_window) as sums:
             newest = sums.agg(F.unix_micros(F.max("arrival"))).first()[0]
             if newest is not None:
                 clock = max(clock, newest - micros(self.disorder))

@@ -4,53 +4,36 @@ import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flowtally.functions.json_payloads import JSON
-from flowtally.functions.payloads import PayloadFormat
-from flowtally.model import MONITORING_TOPIC
-from flowtally.operators import records
 from flowtally.operators.discovery import SearchLimits, discover_clients
-from flowtally.plans.reuse import cached
-from flowtally.plans.skew import use_all_cores
 from flowtally.schemas import CLIENT
 from flowtally.sources.stored import AppendTable
 from flowtally.sources.topics import Topics
-from flowtally.streaming.job import Batch, StreamingJob
+from flowtally.streaming.decoding import DecodingJob
 
 CATALOG = "cluster_id string, client_type string, topic string, client_key string"
 POLL_INTERVAL = timedelta(milliseconds=250)
 
 
-class Discovery(StreamingJob):
-    """Appends each client to ``catalog`` when it is first seen, and unfit payloads to ``quarantine``.
+class Discovery(DecodingJob):
+    """Appends each client to ``catalog`` when it is first seen.
 
     The catalog is the job's memory. Unlike a streaming ``dropDuplicates``, which would send all records of a
     busy client to one task, each batch is reduced to its distinct clients before anything is shuffled.
     """
 
-    def __init__(
-        self, topics: Topics, folder: str, topic: str = MONITORING_TOPIC, payload_format: PayloadFormat = JSON
-    ):
-        super().__init__(topics.spark, folder)
-        self.topics, self.topic, self.payload_format = topics, topic, payload_format
+    COLUMNS = CLIENT
+
+    def __init__(self, topics: Topics, folder: str, **options):
+        super().__init__(topics, folder, **options)
         self.catalog = AppendTable(self.spark, f"{folder}/catalog", CATALOG)
-        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", records.QUARANTINE)
         self._last_find = time.monotonic()
         self._batches_done = 0
 
-    def source(self, batch_limit: int | None) -> DataFrame:
-        return self.topics.stream(self.topic, batch_limit)
-
-    def process(self, batch: Batch) -> None:
-        decoded = records.decode(use_all_cores(batch.rows), self.payload_format)
-        is_unfit = F.col("reason").isNotNull()
-        evidence = (F.when(is_unfit, F.col(name)).alias(name) for name in (*records.ENVELOPE_COLUMNS, "payload"))
-        with cached(decoded.select(*CLIENT, "reason", *evidence)) as seen:
-            self.quarantine.append(records.quarantined(seen), batch.load)
-            unknown = discover_clients(records.accepted(seen)).join(self.catalog.read(), CLIENT, "left_anti")
-            if self.catalog.append(unknown, batch.load):
-                self._last_find = time.monotonic()
+    def process_records(self, accepted: DataFrame, load: str) -> None:
+        unknown = discover_clients(accepted).join(self.catalog.read(), CLIENT, "left_anti")
+        if self.catalog.append(unknown, load):
+            self._last_find = time.monotonic()
         self._batches_done += 1
 
     def search(self, limits: SearchLimits = SearchLimits(), batch_limit: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowtally.sources.scratch import scratch_scope
 from flowtally.sources.stored import VersionedTable
 
 
@@ -58,7 +59,9 @@ class StreamingJob(ABC):
         """
 
         def handle(rows: DataFrame, number: int) -> None:
-            self.process(Batch(rows, self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope():
+                self.process(Batch(rows, stream_id, number))
 
         writer = self.source(batch_limit).writeStream.foreachBatch(handle)
         if every is None:

@@ -3,60 +3,36 @@
 from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from flowtally.functions.json_payloads import JSON
-from flowtally.functions.payloads import PayloadFormat
-from flowtally.model import MONITORING_TOPIC, InvalidMonitor, Monitor
+from flowtally.model import InvalidMonitor, Monitor
 from flowtally.operators import records
 from flowtally.operators.regeneration import is_watched_by, regenerate, regenerate_all, route_lookup
 from flowtally.operators.topology import feedback_loops
-from flowtally.plans.reuse import cached
-from flowtally.plans.skew import use_all_cores
 from flowtally.schemas import POSITION
-from flowtally.sources.stored import AppendTable
 from flowtally.sources.topics import FileTopics, Topics
-from flowtally.streaming.job import Batch, StreamingJob
+from flowtally.streaming.decoding import DecodingJob
 
 
-class Regeneration(StreamingJob):
-    """Decodes each batch once, sets unfit payloads aside in ``quarantine`` and appends encoded copies to ``output``.
+class Regeneration(DecodingJob):
+    """Appends encoded copies of the monitoring topic's records to ``output``.
 
     Copies go to the monitoring topic under their original key and keep the payload members we don't know.
     ``output`` may be the very topics that are read, which writes the copies back beside their originals. By
     default it is the folder ``copies`` of the job.
     """
 
-    def __init__(
-        self,
-        topics: Topics,
-        folder: str,
-        output: Topics | None = None,
-        topic: str = MONITORING_TOPIC,
-        payload_format: PayloadFormat = JSON,
-    ):
-        super().__init__(topics.spark, folder)
-        self.topics, self.topic, self.payload_format = topics, topic, payload_format
+    COLUMNS = [*DecodingJob.COLUMNS, "extras"]
+
+    def __init__(self, topics: Topics, folder: str, output: Topics | None = None, **options):
+        super().__init__(topics, folder, **options)
         self.output = output or FileTopics(self.spark, f"{folder}/copies")
-        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", records.QUARANTINE)
 
     @abstractmethod
     def copies_of(self, accepted: DataFrame) -> DataFrame:
         """The copies that are due for these records."""
 
-    def may_match(self) -> Column:
-        """A cheap test that lets records go before the batch is cached."""
-        return F.lit(True)
-
-    def source(self, batch_limit: int | None) -> DataFrame:
-        return self.topics.stream(self.topic, batch_limit)
-
-    def process(self, batch: Batch) -> None:
-        decoded = records.without_fit_payloads(records.decode(use_all_cores(batch.rows), self.payload_format))
-        with cached(decoded.where(F.col("reason").isNotNull() | self.may_match())) as relevant:
-            self.quarantine.append(records.quarantined(relevant), batch.load)
-            copies = self.copies_of(records.accepted(relevant))
-            self.output.append(records.encode(copies, self.topic, self.payload_format), batch.load)
+    def process_records(self, accepted: DataFrame, load: str) -> None:
+        self.output.append(records.encode(self.copies_of(accepted), self.topic, self.payload_format), load)
 
     def written(self) -> DataFrame:
         """The records on the output topic, decoded without checks, as befits a topic that holds only copies."""
@@ -70,7 +46,7 @@ class MonitorRegeneration(Regeneration):
         super().__init__(topics, folder, **options)
         self.monitor = monitor
 
-    def may_match(self) -> Column:
+    def is_wanted(self) -> Column:
         return is_watched_by(self.monitor)
 
     def copies_of(self, accepted: DataFrame) -> DataFrame:

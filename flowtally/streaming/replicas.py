@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.times import utc_day
 from flowtally.model import REPLICA_SUFFIX
 from flowtally.operators.replicas import MESSAGE, SIGHTINGS, match_verdicts, sightings
 from flowtally.plans.reuse import cached
 from flowtally.schemas import POSITION
-from flowtally.sources.stored import AppendTable
+from flowtally.sources.stored import AppendTable, DailyTable
 from flowtally.sources.topics import Topics
 from flowtally.streaming.job import Batch, StreamingJob
 
@@ -25,17 +24,17 @@ class ReplicaMatch(StreamingJob):
     def __init__(self, origin: Topics, mirror: Topics, topic: str, folder: str, suffix: str = REPLICA_SUFFIX):
         super().__init__(origin.spark, folder)
         self.origin, self.mirror, self.topic, self.suffix = origin, mirror, topic, suffix
-        self.seen = AppendTable(self.spark, f"{folder}/seen", f"{SIGHTINGS}, day date", partition_by="day")
+        self.seen = DailyTable(self.spark, f"{folder}/seen", SIGHTINGS)
         self.verdicts = AppendTable(self.spark, f"{folder}/verdicts", VERDICTS)
 
     def source(self, batch_limit: int | None) -> DataFrame:
         sent = self.origin.stream(self.topic, batch_limit)
         copied = self.mirror.stream(self.topic + self.suffix, batch_limit)
-        return sightings(sent, copied).drop("topic").withColumn("day", utc_day("ts"))
+        return sightings(sent, copied).drop("topic")
 
     def process(self, batch: Batch) -> None:
         with cached(batch.rows) as news:
-            earlier = self.seen.read_partitions_of(news).join(news.select(*MESSAGE).distinct(), MESSAGE, "left_semi")
+            earlier = self.seen.read_like(news, MESSAGE)
             self.verdicts.append(match_verdicts(news.unionByName(earlier)), batch.load)
             self.seen.append(news, batch.load)
 

@@ -10,7 +10,7 @@ from flowtally.operators import timelines
 from flowtally.operators.audits import distinct_reports
 from flowtally.plans.reuse import cached
 from flowtally.schemas import CLIENT, LOG, REPORT
-from flowtally.sources.stored import AppendTable, VersionedTable
+from flowtally.sources.stored import DailyTable, VersionedTable
 from flowtally.sources.tables import stream_parquet
 from flowtally.streaming.job import Batch, StreamingJob
 
@@ -29,14 +29,13 @@ class ResendFilter(StreamingJob):
     def __init__(self, spark: SparkSession, log_path: str, folder: str):
         super().__init__(spark, folder)
         self.log_path = log_path
-        self.clean_log = AppendTable(spark, f"{folder}/clean_log", f"{LOG}, day date", partition_by="day")
+        self.clean_log = DailyTable(spark, f"{folder}/clean_log", LOG)
 
     def source(self, batch_limit: int | None) -> DataFrame:
         return stream_parquet(self.spark, self.log_path, LOG, batch_limit)
 
     def process(self, batch: Batch) -> None:
-        reports = distinct_reports(batch.rows).withColumn("day", utc_day("ts"))
-        passed = self.clean_log.read_partitions_of(batch.rows.withColumn("day", utc_day("ts")))
+        reports, passed = distinct_reports(batch.rows), self.clean_log.read_like(batch.rows, REPORT)
         is_repeat = [reports[name].eqNullSafe(passed[name]) for name in REPORT]
         self.clean_log.append(reports.join(passed, is_repeat, "left_anti"), batch.load)
 

@@ -21,8 +21,7 @@ class Split(StreamingJob):
         self.output = output or FileTopics(self.spark, f"{folder}/topics")
 
     def source(self, batch_limit: int | None) -> DataFrame:
-        messages = routing.with_body(self.topics.stream(self.topic, batch_limit))
-        return routing.to_route_topics(routing.split_at_random(messages, *self.branches))
+        return routing.split_into_topics(self.topics.stream(self.topic, batch_limit), *self.branches)
 
     def process(self, batch: Batch) -> None:
         self.output.append(batch.rows, batch.load)

@@ -158,7 +158,8 @@ def _selections(random: Random, clients: list[tuple]) -> list[tuple]:
     rows += [("both", "source", *clients[3]), ("both", "sink", *clients[3]), ("no role", "", *clients[4])]
     for step in range(5):
         rows.append((f"ring{step}", "source", f"ring{(step + 1) % 5}", "PRODUCER", clients[0][2]))
-        rows += [(f"hop{step}", "source", "far", "PRODUCER", f"{step}"), (f"hop{step}", "sink", "far", "PRODUCER", f"{step + 1}")]
+        rows.append((f"hop{step}", "source", "far", "PRODUCER", f"{step}"))
+        rows.append((f"hop{step}", "sink", "far", "PRODUCER", f"{step + 1}"))
     return [*rows, ("ring0", "source", *clients[0]), ("hop4", "sink", *clients[0])]
 
 
@@ -173,7 +174,9 @@ def _specs(random: Random, clients: list[tuple]) -> list[tuple]:
     rules = [f"{a}={b}" for a in TOPICS for b in ("t", "x", "y=z")] + ["", "t", "t=", "t==x", "="]
 
     def listing(entries: list[str]) -> str | None:
-        return None if random.random() < 0.08 else ",".join(random.choices(entries, k=random.choice([0, 1, 2, 3, 3, 5])))
+        if random.random() < 0.08:
+            return None
+        return ",".join(random.choices(entries, k=random.choice([0, 1, 2, 3, 3, 5])))
 
     definitions = [(listing(keys), listing(keys), listing(rules)) for _ in range(25)]
     launches = [(random.choice(MONITORS), *random.choice(definitions)) for _ in range(50)]

@@ -4,7 +4,8 @@ import pytest
 
 from flowtally.cli import COMMANDS, build_parser, main
 from flowtally.schemas import ENVELOPE, LOG
-from tests.helpers import add_file, assert_same_rows, envelope, log_row
+from flowtally.sources.stored import VersionedTable
+from tests.helpers import add_file, assert_same_rows, envelope, frame, log_row
 
 ORDERS = (
     "--name orders --sources alder:PRODUCER:checkout.orders --sinks birch:PRODUCER:checkout.orders.replica "
@@ -16,8 +17,9 @@ JOBS = {
     f"regenerate {{envelopes}} {{job}} {ORDERS} --output {{job}}/elsewhere": "elsewhere",
     "regenerate-all {envelopes} {data} {job}": "copies",
     "split {messages} {job} --topic sensor.readings --into left right --batch-limit 2": "topics",
+    "archive {envelopes} {job} --log {job}/monitoring_log.parquet": "monitoring_log.parquet",
     "reconcile {data} {job} --rolling": "delivery",
-    "alert {data} {job} --final": "output",
+    "alert {data} {job} --grace 900 --disorder 60 --final": "output",
     "meter {data}/client_traffic.parquet {job} --final": "output",
     "drop-resends {log} {job}": "clean_log",
     "track-activity {log} {job}": "spells",
@@ -54,6 +56,16 @@ def test_writing_back_reports_its_copies(tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["appended 1 copies", "appended 0 copies"]
 
 
+def test_a_stored_table_is_shown_and_its_old_versions_are_listed(spark, tmp_path, capsys):
+    table = VersionedTable(spark, tmp_path, "status string")
+    for rows in ([("earlier",)], [("complete",), ("under",)]):
+        table.replace([], frame(spark, rows, table.schema))
+    main(["show", str(tmp_path), "--where", "status != 'complete'"])
+    assert [line.strip("| ") for line in capsys.readouterr().out.splitlines() if "|" in line] == ["status", "under"]
+    main(["superseded", str(tmp_path), "--keep", "1"])
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/version=1"]
+
+
 def test_a_protobuf_layout_is_read_from_a_file(spark, tmp_path):
     layout = tmp_path / "layout.json"
     layout.write_text(json.dumps({"field_numbers": {"topic": 2}, "client_types": {"PRODUCER": 0}, "header": "f6"}))

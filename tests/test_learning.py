@@ -19,7 +19,10 @@ from tests.helpers import assert_same_rows, at, dicts, frame, log_row, read_inpu
 def messages_by(period: str, data_dir: str) -> dict[tuple, dict]:
     """Each client's messages per value of the SQL expression ``period``."""
     totals = defaultdict(dict)
-    statement = f"SELECT {', '.join(CLIENT)}, {period}, sum(msg_count)::BIGINT FROM monitoring_log WHERE msg_count > 0 GROUP BY ALL"
+    statement = f"""
+        SELECT cluster_id, client_type, topic, {period}, sum(msg_count)::BIGINT
+        FROM monitoring_log WHERE msg_count > 0 GROUP BY ALL
+    """
     for *client, value, messages in tuples(run_sql(statement, data_dir)):
         totals[tuple(client)][value] = messages
     return totals
@@ -46,9 +49,10 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, large_sample_dir):
     assert len(reported) >= 0.98 * len(qualifying) > 500
 
 
-def test_a_crowded_bucket_loses_no_pair_to_tiling(spark):
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_crowded_bucket_loses_no_pair_to_salting(spark):
     points = [(number, hour, (hour + 1) * (number + 1)) for number in range(40) for hour in range(5)]
-    pairs = similarity.similar_series(frame(spark, points, "id int, hour bigint, messages bigint"), 0.99, 1, tile_size=7)
+    pairs = similarity.similar_series(frame(spark, points, "id int, hour bigint, messages bigint"), 0.99, 1)
     assert pairs.count() == 40 * 39 / 2
 
 
@@ -73,7 +77,8 @@ def test_rhythm_groups_are_tight_settled_and_repeatable(spark, large_sample_dir)
 
     peak_hour, rhythm, distance = (np.array([row[column] for row in rows]) for column in (3, 4, 5))
     assert set(rhythm) == set(range(5))
-    to_means = np.array([np.square(profiles - profiles[rhythm == group].mean(axis=0)).sum(axis=1) for group in range(5)])
+    means = [profiles[rhythm == group].mean(axis=0) for group in range(5)]
+    to_means = np.array([np.square(profiles - mean).sum(axis=1) for mean in means])
     assert np.array_equal(peak_hour, by_hour.argmax(axis=1))
     assert np.allclose(distance, rhythm.choose(to_means), rtol=0, atol=1e-12)
     assert np.mean(to_means.argmin(axis=0) == rhythm) >= 0.99
@@ -119,15 +124,16 @@ def test_an_unwatched_split_and_replica_are_proposed_like_the_watched_ones(spark
         mirror = (f"c:PRODUCER:{flow}.log", f"d:PRODUCER:{flow}.log.copy")
         for hour in range(48):
             first, second, logged = (random.integers(0, 2, 3) * random.integers(1, 1000, 3)).tolist()
-            counts = zip(split + mirror, [first + second, first, second, logged, logged])
-            rows += [log_row(len(rows) + number, client, at(hours=hour), count) for number, (client, count) in enumerate(counts)]
+            for client, count in zip(split + mirror, [first + second, first, second, logged, logged]):
+                rows.append(log_row(len(rows), client, at(hours=hour), count))
         if flow != "new":
             for name, (source, *sinks) in {f"{flow} split": split, f"{flow} mirror": mirror}.items():
                 picks += [selection(name, "source", source), *(selection(name, "sink", sink) for sink in sinks)]
                 rules += [(name, Client.parse(sink).topic, Client.parse(source).topic) for sink in sinks]
 
     mappings = frame(spark, [(number, *rule) for number, rule in enumerate(rules)], MAPPINGS)
-    proposals = inference.propose_monitors(frame(spark, rows, LOG), definitions.routes(frame(spark, picks, SELECTIONS), mappings))
+    routes = definitions.routes(frame(spark, picks, SELECTIONS), mappings)
+    proposals = inference.propose_monitors(frame(spark, rows, LOG), routes)
     assert proposals.select("monitor").distinct().count() == 2
     assert_same_rows(
         proposals.select("shape", "client_role", *CLIENT, "mapped_topic"),
@@ -156,9 +162,11 @@ def test_monitors_that_are_held_out_are_proposed_again(spark, large_sample_dir):
         return hidden_clients & {client for _, client in picks}
 
     defined = by_monitor(read_input(large_sample_dir, "selections"))
-    hidden_clients = set(sorted({client for picks in defined.values() for role, client in picks if role == "sink"})[::12])
+    sinks = {client for picks in defined.values() for role, client in picks if role == "sink"}
+    hidden_clients = set(sorted(sinks)[::12])
     is_hidden = F.col("monitor").isin([name for name, picks in defined.items() if hidden_among(picks)])
-    proposals = inference.propose_monitors(inputs.log, definitions.routes(inputs.selections.where(~is_hidden), inputs.mappings))
+    known_routes = definitions.routes(inputs.selections.where(~is_hidden), inputs.mappings)
+    proposals = inference.propose_monitors(inputs.log, known_routes)
 
     proposed = [picks for picks in by_monitor(dicts(proposals)).values() if hidden_among(picks)]
     right = [picks for picks in proposed if picks in defined.values()]

@@ -85,7 +85,7 @@ def decoded(spark, payloads, payload_format=JSON):
 def mutations(count: int) -> list[bytes]:
     """A valid payload with one to three small pieces replaced, inserted or cut out."""
     random = Random(0)
-    pieces = [b"", b'"', b"\\", b"{", b"}", b"[", b"]", b",", b":", b"1", b".", b"-", b"e", b" ", b"\n", b"null", b"\xc3"]
+    pieces = [b"", *(bytes([byte]) for byte in b'"\\{}[],:1.-e \n'), b"null", b"\xc3"]
     results = []
     for _ in range(count):
         payload = b'{"topic":"12","tags":{"a":[1,"\\n"]},"group_id":null,"client_id":"\xc3\xa9","msg_count":34}'
@@ -104,7 +104,8 @@ def test_json_is_judged_as_python_judges_it(spark):
         reason, members = judge(row["payload"])
         assert row["reason"] == reason, row["payload"]
         if reason is None:
-            expected = {name: (members.get(name) or "") if name in CLIENT else members.get(name) for name in RECORD_FIELDS}
+            expected = {name: members.get(name) for name in RECORD_FIELDS}
+            expected |= {name: expected[name] or "" for name in CLIENT}
             assert {name: row[name] for name in RECORD_FIELDS} == expected
 
 
@@ -184,5 +185,5 @@ def test_the_encoded_log_holds_every_value(spark, request, tables):
         assert json.loads(row["payload"]) == {name: row[name] for name in RECORD_FIELDS if row[name] is not None}
         row["record_key"] = None if row["msg_key"] is None else row["msg_key"].decode()
     columns = ["record_id", "ts", "record_key", *RECORD_FIELDS]
-    written, logged = ([tuple(map(row.get, columns)) for row in table] for table in (rows, read_input(data_dir, "monitoring_log")))
-    assert_same_rows(written, logged)
+    written = [tuple(map(row.get, columns)) for row in rows]
+    assert_same_rows(written, [tuple(map(row.get, columns)) for row in read_input(data_dir, "monitoring_log")])

@@ -3,13 +3,13 @@
 from random import Random
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.plans import graphs
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.ordered import OrderedGroups, after, before
-from flowtally.plans.skew import TASK_ROWS_SETTING
+from flowtally.plans.skew import TASK_ROWS_SETTING, HotKeys, splittable_join
 from tests.helpers import assert_same_rows, frame, plan_of, settings, tuples
 
 ROWS = 30_000
@@ -24,6 +24,10 @@ def skewed(spark):
         yield spark.range(0, ROWS, numPartitions=16).select("id", key.alias("key"), F.lit(7).alias("time"))
 
 
+def rows_in_largest_task(rows: DataFrame) -> int:
+    return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 def test_sliced_groups_give_what_a_window_gives(skewed):
     scanned = OrderedGroups(skewed, ["key"], ["time", "id"]).scan(
         so_far=before(F.sum, F.col("id")), following=after(F.min, F.col("id"))
@@ -60,8 +64,37 @@ def test_a_large_lookup_gives_what_a_plain_join_gives(spark, skewed, how):
 def test_a_large_lookup_spreads_identical_rows_over_the_tasks(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = Lookup(spark.range(100).toDF("key"), ["key"]).join(skewed.drop("id"))
-        largest_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count"))
-        assert largest_task.first()[0] < ROWS / 4
+        assert rows_in_largest_task(joined) < ROWS / 4
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_lookup_spreads_few_rows_that_meet_many_partners(spark):
+    rows = spark.range(10_000, numPartitions=1).select("id", (F.col("id") % 100).alias("key"))
+    table = spark.range(-200, 100).select(F.greatest("id", F.lit(0)).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup(table, ["key"]).join(rows)
+        assert joined.count() == 30_000
+        assert rows_in_largest_task(joined) < 30_000 / 4
+
+
+def test_large_keys_of_even_size_are_not_hot(spark):
+    with settings(spark, {TASK_ROWS_SETTING: "10"}):
+        assert not HotKeys.find(spark.range(ROWS).select((F.col("id") % 100).alias("key")), ["key"])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, skewed):
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    totals = skewed.groupBy("key").agg(F.sum("id").alias("total"))
+    plain, splittable = skewed.join(totals, "key"), splittable_join(skewed, totals, ["key"])
+    with settings(spark, small_tasks):
+        assert_same_rows(splittable, plain)
+        assert rows_in_largest_task(plain.where("id < total")) >= ROWS / 2
+        assert rows_in_largest_task(splittable.where("id < total")) < ROWS / 4
 
 
 def random_edges(seed: int) -> list[tuple[int, int]]:

@@ -21,6 +21,7 @@ SIZE_DEPENDENT = [
     "multi_monitor",
     "offset_gap_audit",
     "peak_backlog",
+    "relaunch_changes",
     "replica_message_audit",
     "sender_restarts",
     "silent_sinks",
@@ -29,7 +30,8 @@ SIZE_DEPENDENT = [
 
 
 def columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without the time zone of timestamps."""
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def assert_matches_sql(spark, name: str, data_dir: str) -> None:

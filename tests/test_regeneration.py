@@ -29,7 +29,7 @@ CLIENTS = [
 
 @pytest.fixture
 def log(spark):
-    rows = [log_row(number, client, group_id="g", client_id="i", session_id="s") for number, client in enumerate(CLIENTS)]
+    rows = [log_row(number, key, group_id="g", client_id="i", session_id="s") for number, key in enumerate(CLIENTS)]
     return frame(spark, rows, LOG)
 
 
@@ -57,7 +57,11 @@ def test_unknown_columns_are_kept_and_mappings_are_optional(log):
 
 
 def test_many_monitors_give_the_union_of_single_ones(spark, log):
-    arguments = [ARGUMENTS, ("n", "c1:PRODUCER:both", "c2:PRODUCER:a", "a=both"), ("o", "m:PRODUCER:b", "PRODUCER:x", "")]
+    arguments = [
+        ARGUMENTS,
+        ("n", "c1:PRODUCER:both", "c2:PRODUCER:a", "a=both"),
+        ("o", "m:PRODUCER:b", "PRODUCER:x", ""),
+    ]
     launches = frame(spark, [(number, START, *launch) for number, launch in enumerate(arguments)], SPECS)
     one_by_one = reduce(DataFrame.union, (regenerate(log, Monitor.parse(*launch)) for launch in arguments))
     assert_same_rows(regenerate_all(log, route_lookup(specs.spec_routes(launches))), one_by_one)
@@ -89,7 +93,8 @@ def test_setting_up_stores_catalog_verdicts_definitions_and_copies(spark, log, t
         selection("good", "sink", "never:PRODUCER:seen"),
         selection("half", "source", "c1:CONSUMER:a"),
     ]
-    set_up_and_launch(log, frame(spark, picks, SELECTIONS), frame(spark, [(1, "good", "b", "a")], MAPPINGS), str(tmp_path))
+    rules = frame(spark, [(1, "good", "b", "a")], MAPPINGS)
+    set_up_and_launch(log, frame(spark, picks, SELECTIONS), rules, str(tmp_path))
 
     def stored(name: str) -> DataFrame:
         return spark.read.parquet(str(tmp_path / name))

@@ -2,8 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from flowtally.plans.reuse import materialize
 from flowtally.schemas import ENVELOPE
-from flowtally.sources.scratch import SHARED_FOLDER_SETTING, scratch_path
+from flowtally.sources.folders import Folder
+from flowtally.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, scratch_scope
 from flowtally.sources.topics import FileTopics, from_kafka, open_topics, to_kafka
 from tests.helpers import START, assert_same_rows, dicts, envelope, frame
 
@@ -14,6 +16,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_a_scope_removes_its_own_scratch_tables_even_after_a_failure(spark):
+    earlier = materialize(spark.range(1))
+    with pytest.raises(ConnectionError), scratch_scope():
+        files = materialize(spark.range(1)).inputFiles()
+        raise ConnectionError("made-up failure")
+    later = materialize(spark.range(1))
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert earlier.union(later).count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="application", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -10,7 +10,7 @@ from flowtally.operators import definitions
 from flowtally.queries import sql_for, upkeep
 from flowtally.schemas import LOG, SPECS
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.stored import AppendTable, VersionedTable
+from flowtally.sources.stored import AppendTable, DailyTable, VersionedTable
 from tests.helpers import add_file, assert_same_rows, at, frame, log_row, run_sql
 
 PAIRS = "name string, amount bigint"
@@ -26,6 +26,30 @@ def test_a_load_is_appended_once(spark, tmp_path):
     assert_same_rows(spark.read.parquet(table.folder.path), [("a", 1, "first"), ("a", 1, "second")])
 
 
+def test_no_rows_make_no_load(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, PAIRS)
+    assert table.append(frame(spark, [("a", 1)], PAIRS).where("amount > 1"), "quiet") == 0
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert table.read().isEmpty()
+
+
+def test_looking_back_opens_only_the_days_in_question(spark, tmp_path):
+    rows = [log_row(number, "c:PRODUCER:t", at(hours=12 * number)) for number in range(4)]
+    DailyTable(spark, tmp_path, LOG).append(frame(spark, rows, LOG), "first")
+    # Made-up damage, which would fail any read of the first day.
+    (tmp_path / "load=first" / "day=2025-03-13" / "damaged.parquet").write_text("not Parquet")
+    resent = frame(spark, [{**rows[2], "record_id": 9}], LOG)
+    assert_same_rows(DailyTable(spark, tmp_path, LOG).read_like(resent, ["ts", "topic"]).select("record_id"), [(2,)])
+
+
+def test_a_version_is_superseded_once_no_recent_one_has_a_part_in_it(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, PAIRS, part=F.col("name"))
+    for amount, name in enumerate("abbbb"):
+        table.replace([], frame(spark, [(name, amount)], PAIRS))
+    assert table.superseded(keep=2) == [f"{tmp_path}/version={version}" for version in (2, 3)]
+    assert_same_rows(VersionedTable(spark, tmp_path).read(), [("a", 0), ("b", 4)])
+
+
 def test_loads_are_not_put_beside_loose_files(spark, tmp_path):
     with pytest.raises(ValueError, match="not written in loads"):
         AppendTable(spark, add_file(tmp_path, [("a", 1)], PAIRS), PAIRS)
@@ -89,14 +113,14 @@ def test_a_launch_out_of_order_can_turn_a_relaunch_into_a_version(spark, tmp_pat
 
 
 def test_a_backfill_replaces_only_its_monitor_and_days_and_can_be_repeated(spark, tmp_path):
-    rows = [log_row(day, "c:PRODUCER:old", at(days=day)) for day in range(3)] + [log_row(9, "c:PRODUCER:new", at(days=1))]
+    rows = [log_row(day, "c:PRODUCER:old", at(days=day)) for day in range(3)]
+    rows.append(log_row(9, "c:PRODUCER:new", at(days=1)))
     log, store = frame(spark, rows, LOG), maintenance.CopyStore(spark, tmp_path)
     store.rebuild(log, [Monitor.parse(name, "c:PRODUCER:old", "c:CONSUMER:old") for name in ("a/b", "other")])
     for _ in range(2):
         store.rebuild(log, [Monitor.parse("a/b", "c:PRODUCER:new", "c:CONSUMER:new")], since=date(2025, 3, 14))
-    assert_same_rows(
-        store.read().select("cluster_id", "record_id"), [("a/b", 0), ("a/b", 9), ("other", 0), ("other", 1), ("other", 2)]
-    )
+    stored = store.read().select("cluster_id", "record_id")
+    assert_same_rows(stored, [("a/b", 0), ("a/b", 9), ("other", 0), ("other", 1), ("other", 2)])
 
 
 def test_rolling_up_again_or_in_two_steps_changes_nothing(spark, awkward_dir, tmp_path):

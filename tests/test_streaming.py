@@ -5,6 +5,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import timedelta
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,9 @@ from flowtally.queries.presets import ORDERS, READINGS, READINGS_BRANCHES, WATCH
 from flowtally.schemas import ENVELOPE, LOG, MAPPINGS, SELECTIONS
 from flowtally.sources.folders import Folder
 from flowtally.sources.inputs import INPUT_SCHEMAS, Inputs
+from flowtally.sources.scratch import SHARED_FOLDER_SETTING
 from flowtally.sources.topics import FileTopics
+from flowtally.streaming.archive import Archive
 from flowtally.streaming.closing import LossAlerts, Metering
 from flowtally.streaming.delivery import HourlyDelivery, RollingDelivery
 from flowtally.streaming.discovery import Discovery
@@ -54,6 +57,11 @@ CASES = {
         ["monitoring_envelopes"],
         lambda job: [job.catalog.read(), quarantine(job)],
     ),
+    "archive": Case(
+        lambda inputs, folder: Archive(inputs.monitoring, folder),
+        ["monitoring_envelopes"],
+        lambda job: [job.log.read().drop("arrived_at"), quarantine(job)],
+    ),
     "one monitor": Case(
         lambda inputs, folder: MonitorRegeneration(inputs.monitoring, WATCH, folder),
         ["monitoring_envelopes"],
@@ -156,11 +164,34 @@ def test_batching_restarts_and_failures_change_nothing(spark, awkward_dir, tmp_p
         assert_same_rows(actual, expected)
 
 
+def test_jobs_can_follow_one_another_from_the_raw_topic_to_the_delivery_table(spark, tmp_path):
+    scratch = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    scratch_before = set(scratch.glob("flowtally-*/*"))
+    monitor = [("m", "source", "c", "PRODUCER", "t", "t"), ("m", "sink", "d", "PRODUCER", "t", "t")]
+    archive = Archive(FileTopics(spark, str(tmp_path / "topics")), tmp_path / "archive")
+    resends = ResendFilter(spark, archive.log.folder.path, tmp_path / "resends")
+    clean_log = resends.clean_log.folder.path
+    delivery = HourlyDelivery(clean_log, frame(spark, monitor, definitions.ROUTES), tmp_path / "hourly")
+
+    def missing_after(first_offset: int, *counts: tuple[bytes, int]) -> int:
+        report = b'{"cluster_id":"%b","client_type":"PRODUCER","topic":"t","msg_count":%d}'
+        rows = [envelope(offset, report % count) for offset, count in enumerate(counts, first_offset)]
+        add_file(tmp_path / "topics", rows, ENVELOPE)
+        for job in (archive, resends, delivery):
+            job.catch_up()
+        return delivery.table.read().first().missing
+
+    assert missing_after(0, (b"c", 10), (b"d", 7)) == 3
+    assert missing_after(2, (b"c", 10), (b"d", 3)) == 0
+    assert set(scratch.glob("flowtally-*/*")) == scratch_before
+
+
 def test_copies_can_be_written_back_to_the_topic_that_is_read(spark, tmp_path):
     topics = FileTopics(spark, str(tmp_path / "topics"))
     original = envelope(1, b'{"cluster_id":"c","client_type":"CONSUMER","topic":"t"}', msg_key=b"k")
     topics.append(frame(spark, [original], ENVELOPE), "senders")
-    job = MonitorRegeneration(topics, Monitor.parse("m", "c:CONSUMER:t", "c:CONSUMER:t"), tmp_path / "job", output=topics)
+    monitor = Monitor.parse("m", "c:CONSUMER:t", "c:CONSUMER:t")
+    job = MonitorRegeneration(topics, monitor, tmp_path / "job", output=topics)
     for _ in range(3):
         job.catch_up()
     assert_same_rows(
@@ -171,9 +202,10 @@ def test_copies_can_be_written_back_to_the_topic_that_is_read(spark, tmp_path):
 
 def test_monitors_that_would_feed_each_other_forever_may_not_write_back(spark, tmp_path):
     topics = FileTopics(spark, str(tmp_path / "topics"))
-    picks = frame(spark, [selection("a", "source", "b:PRODUCER:t"), selection("b", "source", "a:PRODUCER:t")], SELECTIONS)
+    picks = [selection("a", "source", "b:PRODUCER:t"), selection("b", "source", "a:PRODUCER:t")]
+    circling = definitions.routes(frame(spark, picks, SELECTIONS), frame(spark, [], MAPPINGS))
     with pytest.raises(InvalidMonitor, match="circle forever"):
-        SharedRegeneration(topics, definitions.routes(picks, frame(spark, [], MAPPINGS)), tmp_path / "job", output=topics)
+        SharedRegeneration(topics, circling, tmp_path / "job", output=topics)
 
 
 @pytest.fixture
@@ -195,7 +227,8 @@ def test_an_alert_waits_for_its_hour_to_close_and_comes_once(alerts_after):
     alert = ("m", at(0), 100, 90, 10, "loss")
     assert_same_rows(alerts_after(log_row(3, "c:PRODUCER:t", at(minutes=70), 7)).output.read(), [alert])
     job = alerts_after(
-        log_row(4, "c:CONSUMER:t", at(minutes=7), 5, arrived_at=at(minutes=71)), log_row(5, "c:CONSUMER:t", at(minutes=8), 5)
+        log_row(4, "c:CONSUMER:t", at(minutes=7), 5, arrived_at=at(minutes=71)),
+        log_row(5, "c:CONSUMER:t", at(minutes=8), 5),
     )
     assert_same_rows(job.late.read().select("record_id", "reason"), [(4, "late"), (5, "out_of_order")])
     assert_same_rows(job.close_all().close_all().output.read(), [alert, ("m", at(hours=1), 7, 0, 7, "outage")])
