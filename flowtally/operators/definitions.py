@@ -88,20 +88,17 @@ def verdicts(selections: DataFrame, mappings: DataFrame, catalog: DataFrame) ->
     ``launched``.
     """
     marked, is_discovered = _mark_discovered(selections, catalog), F.col("is_discovered")
-    sizes = marked.groupBy("monitor").agg(
+    judged = marked.groupBy("monitor").agg(
         F.count_if(is_discovered & is_source()).alias("source_clients"),
         F.count_if(is_discovered & is_sink()).alias("sink_clients"),
     )
-    bad_rules = mappings.where((F.col("from_topic") != "") & (F.col("to_topic") == ""))
-    faults = bad_rules.select("monitor", F.lit(True).alias("has_bad_rule")).unionByName(
-        discovered_choices(selections, catalog).select(
-            F.col("cluster_id").alias("monitor"), F.lit(True).alias("is_watched_cluster")
-        ),
-        allowMissingColumns=True,
-    )
-    faults = faults.groupBy("monitor").agg(
-        F.bool_or("has_bad_rule").alias("has_bad_rule"), F.bool_or("is_watched_cluster").alias("is_watched_cluster")
-    )
+    watched = choices(selections).select(*CLIENT).distinct().join(catalog, CLIENT, "left_semi")
+    names_by_fault = {
+        "has_bad_rule": mappings.where((F.col("from_topic") != "") & (F.col("to_topic") == "")).select("monitor"),
+        "is_watched_cluster": watched.select(F.col("cluster_id").alias("monitor")),
+    }
+    for fault, names in names_by_fault.items():
+        judged = judged.join(names.distinct().withColumn(fault, F.lit(True)), "monitor", "left")
     verdict = (
         F.when(F.col("source_clients") == 0, "no_source")
         .when(F.col("sink_clients") == 0, "no_sink")
@@ -109,7 +106,6 @@ def verdicts(selections: DataFrame, mappings: DataFrame, catalog: DataFrame) ->
         .when(F.col("is_watched_cluster"), "name_clash")
         .otherwise(LAUNCHED)
     )
-    judged = sizes.join(faults, "monitor", "left")
     return judged.select("monitor", verdict.alias("verdict"), "source_clients", "sink_clients")
 
 

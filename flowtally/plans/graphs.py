@@ -6,62 +6,56 @@ is stored in the shared scratch folder, which keeps plans short and survives the
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import materialize_counted, materialize_measured
 from flowtally.plans.skew import splittable_join
 
-# A join that can't produce more rows than this is run without being sized first.
+# A join that can't produce more rows than this needs no precautions.
 SMALL_JOIN_ROWS = 50_000_000
-# Shortcuts are lengthened only while that yields at most this many rows for each path already known.
-MAX_SHORTCUT_GROWTH = 16
+# A node with more shortcuts than this is a hub. Paths from roots lead through it, but no other node's shortcuts.
+HUB_SHORTCUTS = 64
 
 
 def distances(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """``src``, ``dst`` and ``hops``: the fewest edges, at least one, from each root to each node it reaches.
 
-    ``roots`` has the distinct column ``src``; by default every node is a root. The paths of all nodes serve as
-    shortcuts, so the distance covered doubles with every pass. Around a hub, shortcuts would pair all that
-    leads in with all that leads out. Each doubling is therefore sized first, and from the first that is too
-    large only the roots' paths go on, in strides of the length reached by then.
+    ``roots`` has the column ``src``; by default every node is a root. Every node keeps shortcuts to the nodes
+    near it. A path or shortcut is *open* until it has been extended by all shortcuts of its end, and since both
+    are extended in each pass, the distance covered doubles. Shortcuts stop at hubs, where they would pair all
+    that leads in with all that leads out. The result is exact as soon as no path from a root is open.
     """
-    paths = edges.select("src", "dst", F.lit(1).alias("hops")).distinct()
-    if roots is None:
-        paths = paths.withColumn("is_root", F.lit(True))
-    else:
-        paths = splittable_join(paths, roots.withColumn("is_root", F.lit(True)), ["src"], "left")
-        paths = paths.fillna({"is_root": False})
-
-    reach = stride = 1
-    is_doubling, edge_count = True, 0
+    is_root, is_open = F.col("is_root"), F.col("is_open")
+    steps = edges.select("src", "dst", F.lit(1).alias("hops"), F.lit(True).alias("is_open"))
+    first_steps = steps if roots is None else splittable_join(steps, roots, ["src"], "left_semi")
+    paths = steps.withColumn("is_root", F.lit(False)).union(first_steps.withColumn("is_root", F.lit(True)))
     while True:
-        at_front = F.col("hops") == reach
         paths, sizes = materialize_measured(
-            paths, known=F.count("*"), front=F.count_if(at_front), roots=F.count_if(at_front & F.col("is_root"))
+            _shortest(paths),
+            edges=F.count_if(~is_root & (F.col("hops") == 1)),
+            open_shortcuts=F.count_if(~is_root & is_open),
+            open_paths=F.count_if(is_root & is_open),
         )
-        if not sizes["roots"]:
-            return paths.where("is_root").select("src", "dst", "hops")
-
-        front = paths.where(at_front).select("src", "is_root", F.col("dst").alias("via"))
-        shortcuts = paths.where(F.col("hops") <= stride).select(F.col("src").alias("via"), "dst", "hops")
-        edge_count = edge_count or sizes["known"]
-        if is_doubling and sizes["front"] * edge_count > SMALL_JOIN_ROWS:
-            is_doubling = _join_size(front, shortcuts, "via") <= MAX_SHORTCUT_GROWTH * sizes["known"]
-        extended = (front if is_doubling else front.where("is_root")).join(shortcuts, "via")
-        longer = extended.select("src", "dst", "is_root", (F.col("hops") + reach).alias("hops"))
-        paths = paths.unionByName(longer).groupBy("src", "dst", "is_root").agg(F.min("hops").alias("hops"))
-        reach += stride
-        if is_doubling:
-            stride = reach
-
-
-def _join_size(left: DataFrame, right: DataFrame, key: str) -> int:
-    """How many rows an equi-join would produce, without producing them."""
-    is_left = F.col("is_left")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    per_key = sides.groupBy(key).agg((F.count_if(is_left) * F.count_if(~is_left)).alias("rows"))
-    return per_key.agg(F.sum("rows")).first()[0] or 0
+        if not sizes["open_paths"]:
+            return paths.where(is_root).select("src", "dst", "hops")
+
+        due = paths.where(is_open)
+        onward = paths.where(~is_root).select(F.col("src").alias("dst"), F.struct("dst", "hops", is_open).alias("next"))
+        if sizes["open_shortcuts"] * sizes["edges"] > SMALL_JOIN_ROWS:
+            hubs = onward.groupBy("dst").count().where(F.col("count") > HUB_SHORTCUTS)
+            due = splittable_join(due, hubs, ["dst"], "left").where(is_root | F.isnull("count")).drop("count")
+        longer = due.join(onward, "dst").select(
+            "src", "next.dst", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.is_open", is_root
+        )
+        paths = paths.unionByName(due.withColumn("is_open", F.lit(False))).unionByName(longer)
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    """One path for each two nodes. Of several that are equally short, one that is no longer open wins."""
+    best = F.min(2 * F.col("hops") + F.col("is_open").cast("int"))
+    hops, is_open = F.shiftright(best, 1), best % 2 == 1
+    return paths.groupBy("src", "dst", "is_root").agg(hops.alias("hops"), is_open.alias("is_open"))
 
 
 def cycle_lengths(edges: DataFrame) -> DataFrame:
@@ -76,8 +70,9 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """Peel off edges that nothing leads into or out of, for as long as that shrinks a large graph."""
     previous = float("inf")
     while True:
-        entered, left = edges.select(F.col("dst").alias("src")), edges.select(F.col("src").alias("dst"))
-        edges, kept = materialize_counted(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi"))
+        entered, left = edges.select("dst").distinct().toDF("src"), edges.select("src").distinct().toDF("dst")
+        led_into = splittable_join(edges, entered, ["src"], "left_semi")
+        edges, kept = materialize_counted(splittable_join(led_into, left, ["dst"], "left_semi"))
         if kept**2 <= SMALL_JOIN_ROWS or kept > 0.9 * previous:
             return edges
         previous = kept
@@ -121,7 +116,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     src, dst, is_edge = F.col("src"), F.col("dst"), F.col("is_edge")
 
-    def link(start, end, flag):
+    def link(start: Column, end: Column, flag: bool) -> Column:
         return F.struct(start.alias("src"), end.alias("dst"), F.lit(flag).alias("is_edge"))
 
     # Besides the edges, in both directions, each node has one link to the node it has merged into so far.

@@ -1,6 +1,7 @@
 """The skew-proof plan shapes agree with their plain counterparts, and really do spread a hot key."""
 
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -115,15 +116,34 @@ def hops_from(root: int, edges: list[tuple[int, int]]) -> dict[int, int]:
     return hops
 
 
-@pytest.mark.parametrize("small_join_rows", [graphs.SMALL_JOIN_ROWS, 0], ids=["doubling", "striding around a hub"])
-def test_distances_are_those_of_a_breadth_first_search(spark, monkeypatch, small_join_rows):
+@pytest.mark.parametrize(
+    ("small_join_rows", "hub_shortcuts"),
+    [(graphs.SMALL_JOIN_ROWS, 0), (0, 50), (0, 3)],
+    ids=["without precautions", "around one hub", "around many hubs"],
+)
+def test_distances_are_those_of_a_breadth_first_search(spark, monkeypatch, small_join_rows, hub_shortcuts):
     monkeypatch.setattr(graphs, "SMALL_JOIN_ROWS", small_join_rows)
+    monkeypatch.setattr(graphs, "HUB_SHORTCUTS", hub_shortcuts)
     edges, roots = random_edges(0), [*range(10), 100, 201]
     expected = [(root, node, hops) for root in roots for node, hops in hops_from(root, edges).items()]
     found = graphs.distances(frame(spark, edges, EDGES), frame(spark, [(root,) for root in roots], "src bigint"))
     assert_same_rows(found, expected)
 
 
+def test_a_hub_neither_pairs_its_neighbours_nor_slows_the_walk_along_a_chain(spark, monkeypatch):
+    width, root, hub = 20_000, -1, -2
+    into_hub = [edge for node in range(1000, 1000 + width) for edge in [(root, node), (node, hub)]]
+    out_of_hub = [(hub, -node) for node in range(1000, 1000 + width)]
+    chain = [(hub, 0), *((node, node + 1) for node in range(100))]
+    passes = Mock(wraps=graphs.materialize_measured)
+    monkeypatch.setattr(graphs, "materialize_measured", passes)
+
+    found = graphs.distances(frame(spark, into_hub + out_of_hub + chain, EDGES), frame(spark, [(root,)], "src bigint"))
+    expected = [(1, width), (2, 1), (3, width + 1), *((hops, 1) for hops in range(4, 104))]
+    assert_same_rows(found.groupBy("hops").count(), expected)
+    assert passes.call_count <= 10
+
+
 def test_cycle_lengths_are_the_shortest(spark):
     edges = random_edges(1)
     ways_back = {(src, dst): {**hops_from(dst, edges), dst: 0}.get(src) for src, dst in edges}
