@@ -2,19 +2,22 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.clients import client_key
 from flowtally.functions.delivery import total
-from flowtally.functions.times import micros, record_id_in, record_order, shifted, utc_day, window_number
+from flowtally.functions.times import record_id_in, record_order, shifted, utc_day, window_number
 from flowtally.model import CONSUMER, PRODUCER
-from flowtally.plans.lookup import Lookup
 from flowtally.plans.reuse import materialize
 from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT, INSTANCE
 
+# This many time slots take a few megabytes.
+MAX_BROADCAST_SLOTS = 100_000
+
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -39,29 +42,43 @@ def client_totals(log: DataFrame, **periods: Column) -> DataFrame:
     return log.groupBy(*CLIENT, *named).agg(F.count("*").alias("records"), total("msg_count").alias("messages"))
 
 
-def discover_within(log: DataFrame, limits: SearchLimits = SearchLimits()) -> DataFrame:
-    """The clients that a search through the log, in order of ``(ts, record_id)``, finds before it stops.
+def discover_within(log: DataFrame, *searches: SearchLimits) -> DataFrame:
+    """The clients that each search through the log, in order of ``(ts, record_id)``, finds before it stops.
 
     Each record first adds its client. The search then stops if the record is strictly past either limit, in
-    record time. The log is never sorted: the stopping record is the least of those that are past a limit.
+    record time. The log is never sorted: the stopping record is the least of those that are past a limit. Of
+    the records that no search can reach, only the time is read. ``idle_s`` and ``limit_s`` name the search.
     """
-    start = log.agg(F.unix_micros(F.min("ts"))).first()[0]
-    deadline = F.timestamp_micros(F.lit((start or 0) + micros(limits.total)))
-    overtime = log.where(F.col("ts") > deadline).agg(F.unix_micros(F.min("ts"))).first()[0]
-    searched = log if overtime is None else log.where(F.col("ts") <= F.timestamp_micros(F.lit(overtime)))
-    searched = searched.select(*CLIENT, "ts", record_order().alias("order"))
+    longest = max(limits.total for limits in searches)
+    start = F.timestamp_micros(F.lit(_earliest(log)))
+    overtime = _earliest(log.where(F.col("ts") > shifted(start, longest)))
+    in_reach = log if overtime is None else log.where(F.col("ts") <= F.timestamp_micros(F.lit(overtime)))
+    records = in_reach.select(*CLIENT, "ts", record_order().alias("order"))
+    debuts = records.groupBy(*CLIENT).agg(F.min("ts").alias("first_ts"), F.min("order").alias("first_order"))
+
+    def found_by(limits: SearchLimits) -> DataFrame:
+        marked = _mark_idle_records(records.select("ts", "order"), debuts, limits.idle, longest)
+        stop = marked.where(F.col("is_idle") | (F.col("ts") > shifted(start, limits.total))).agg(F.min("order"))
+        return debuts.where(F.col("first_order") <= F.coalesce(stop.scalar(), "first_order")).select(
+            F.lit(limits.idle.total_seconds()).alias("idle_s"),
+            F.lit(limits.total.total_seconds()).alias("limit_s"),
+            *CLIENT,
+            "first_ts",
+            record_id_in("first_order", "first_ts").alias("first_record_id"),
+        )
+
+    return reduce(DataFrame.union, map(found_by, searches))
+
 
-    debuts = searched.groupBy(*CLIENT).agg(F.min("ts").alias("first_ts"), F.min("order").alias("first_order"))
-    marked = _mark_idle_records(searched.select("ts", "order"), debuts, limits.idle)
-    stop = marked.where(F.col("is_idle") | (F.col("ts") > deadline)).agg(F.min("order")).first()[0]
-    found = debuts if stop is None else debuts.where(F.col("first_order") <= F.lit(stop))
-    return found.select(*CLIENT, "first_ts", record_id_in("first_order", "first_ts").alias("first_record_id"))
+def _earliest(log: DataFrame) -> int | None:
+    return log.agg(F.unix_micros(F.min("ts"))).first()[0]
 
 
-def _mark_idle_records(records: DataFrame, debuts: DataFrame, idle: timedelta) -> DataFrame:
+def _mark_idle_records(records: DataFrame, debuts: DataFrame, idle: timedelta, span: timedelta) -> DataFrame:
     """Add ``is_idle``: whether the newest client at that record first appeared more than ``idle`` before it.
 
     In slots as long as ``idle``, a debut that is recent enough lies in the record's own slot or the one before.
+    All debuts but those of one instant lie within ``span``, which bounds the number of slots.
     """
     slot_length = max(idle, timedelta(microseconds=1))
     own_slot = window_number("first_ts", slot_length)
@@ -69,8 +86,10 @@ def _mark_idle_records(records: DataFrame, debuts: DataFrame, idle: timedelta) -
         F.min(F.when(F.col("slot") == own_slot, F.col("first_order"))).alias("first_debut"),
         F.max(F.when(F.col("slot") > own_slot, F.col("first_ts"))).alias("debut_before"),
     )
+    if span / slot_length <= MAX_BROADCAST_SLOTS:
+        slots = F.broadcast(slots)
     is_recent = (F.col("order") >= F.col("first_debut")) | (F.col("ts") <= shifted("debut_before", idle))
-    in_slots = Lookup(slots, ["slot"]).join(records.withColumn("slot", window_number("ts", slot_length)), "left")
+    in_slots = splittable_join(records.withColumn("slot", window_number("ts", slot_length)), slots, ["slot"], "left")
     return in_slots.withColumn("is_idle", ~F.coalesce(is_recent, F.lit(False)))
 
 

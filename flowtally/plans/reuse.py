@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowtally.sources.scratch import scratch_path
+from flowtally.sources.tables import write_table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,9 +16,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins a true size.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

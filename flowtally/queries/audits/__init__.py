@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowtally.jobs import checks
 from flowtally.operators import audits, replicas, sketches
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import scratch_path
-from flowtally.sources.tables import write_table
 
 
 def duplicate_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,5 @@ def replica_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages missing from their replica, found without false alarms from a small stored summary of the mirror."""
     inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "replica-summary")
-    summary = replicas.summarize_replica(inputs.read("replica_messages"))
-    stored = replicas.ReplicaSummary(
-        topics=write_table(summary.topics, f"{folder}/topics"), words=write_table(summary.words, f"{folder}/words")
-    )
-    return replicas.lost_messages(inputs.read("topic_messages"), stored)
+    checks.store_replica_summary(inputs.read("replica_messages"), folder)
+    return checks.find_lost_messages(inputs.read("topic_messages"), folder)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowtally.jobs import checks
 from flowtally.operators import advice, definitions, specs
 from flowtally.operators.discovery import discover_clients
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import scratch_path
-from flowtally.sources.tables import write_table
 
 
 def assign_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +64,7 @@ def parse_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_topic_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch's rules as one target per topic. Rules without a target are stored in a report of their own."""
-    launches = Inputs(spark, data_dir).specs
-    write_table(specs.rejected_rules(launches), scratch_path(spark, "rejected-rules"))
-    return specs.resolved_rules(launches)
+    return checks.resolve_rules(Inputs(spark, data_dir).specs, scratch_path(spark, "rules"))
 
 
 def validate_monitor_specs(spark: SparkSession, data_dir: str) -> DataFrame:

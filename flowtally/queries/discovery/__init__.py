@@ -1,7 +1,6 @@
 """Which clients and clusters there are, and how they come and go."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,8 @@ from flowtally.sources.inputs import Inputs
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.tables import write_table
 
-# Idle and total seconds of a quick search and of a patient one.
-SEARCHES = [(30, 120), (1800, 7200)]
+QUICK_SEARCH = discovery.SearchLimits(idle=timedelta(seconds=30), total=timedelta(minutes=2))
+PATIENT_SEARCH = discovery.SearchLimits(idle=timedelta(minutes=30), total=timedelta(hours=2))
 
 
 def discover_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +28,8 @@ def format_client_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_clients_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients that a quick and a patient search would find before going idle or running out of time."""
-    log = Inputs(spark, data_dir).log
-
-    def search(idle_s: int, limit_s: int) -> DataFrame:
-        limits = discovery.SearchLimits(timedelta(seconds=idle_s), timedelta(seconds=limit_s))
-        found = discovery.discover_within(log, limits)
-        return found.select(F.lit(idle_s).alias("idle_s"), F.lit(limit_s).alias("limit_s"), "*")
-
-    return reduce(DataFrame.union, (search(*seconds) for seconds in SEARCHES))
+    found = discovery.discover_within(Inputs(spark, data_dir).log, QUICK_SEARCH, PATIENT_SEARCH)
+    return found.withColumns({seconds: F.col(seconds).cast("int") for seconds in ("idle_s", "limit_s")})
 
 
 def discover_client_instances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ A table has one writer at a time.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from flowtally.plans.lookup import Lookup
 from flowtally.plans.reuse import cached
 from flowtally.schemas import column_names
 from flowtally.sources.folders import Folder
-from flowtally.sources.tables import LOAD, no_rows, read_parquet
+from flowtally.sources.tables import LOAD, no_rows, read_parquet, write_parquet
 
 MANIFEST = "_manifest.json"
 PART = "part"
@@ -26,7 +26,7 @@ PART = "part"
 class AppendTable:
     """A table that only grows, by named loads: ``<path>/load=<name>/``. Any Parquet reader can read it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
@@ -50,7 +50,7 @@ class AppendTable:
         written = Observation()
         counted = rows.select(*column_names(self.schema)).observe(written, F.count("*").alias("rows"))
         with self.folder.publishing(name) as draft:
-            counted.write.parquet(draft.path, partitionBy=self.partition_by)
+            write_parquet(counted, draft.path, *self.partition_by)
             if not written.get["rows"]:
                 draft.discard()
         return written.get["rows"]
@@ -63,7 +63,7 @@ class DailyTable(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, day date", partition_by="day")
+        super().__init__(spark, path, f"{schema}, day date", partition_by=["day"])
         self._file_schema = schema
         self._day_folders: dict[str, set[str]] = defaultdict(set)
         for name in self.folder.names(f"{LOAD}=*"):
@@ -128,7 +128,7 @@ class VersionedTable:
         version, dropped = self.version + 1, set(parts)
         with self.folder.publishing(f"version={version}") as draft:
             stored = rows.select(*column_names(self.schema), self.part.alias(PART))
-            stored.write.partitionBy(PART).parquet(draft.path)
+            write_parquet(stored, draft.path, PART)
             kept = {part: held_in for part, held_in in self.parts.items() if part not in dropped}
             written = {_value_of(name): version for name in draft.names(f"{PART}=*")}
             manifest = {"schema": self.schema, "parts": kept | written, "marks": {**self.marks, **(marks or {})}}

@@ -1,5 +1,7 @@
 """Plain Parquet tables, always read with a declared schema."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.schemas import column_names
@@ -7,6 +9,7 @@ from flowtally.sources.folders import Folder
 
 # The partition column under which tables that grow by appending keep each addition.
 LOAD = "load"
+TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -26,9 +29,23 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
     return reader.parquet(pattern).select(*column_names(schema))
 
 
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new Parquet folder. An existing ``path`` is an error and is never overwritten.
+
+    Unless the session says otherwise, timestamps are written as microseconds. Spark's default has no statistics,
+    so a reader that wants one day would have to read them all.
+    """
+    settings = rows.sparkSession.conf
+    with ExitStack() as undo:
+        if settings.get(TIMESTAMP_SETTING, None) is None:
+            settings.set(TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
+            undo.callback(settings.unset, TIMESTAMP_SETTING)
+        rows.write.partitionBy(*partition_by).parquet(str(path))
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a new table and return it as read back. An existing ``path`` is an error and is never overwritten."""
-    rows.write.partitionBy(*partition_by).parquet(str(path))
+    """Like :func:`write_parquet`, and return the table as read back."""
+    write_parquet(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
 
 

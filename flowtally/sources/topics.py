@@ -46,7 +46,7 @@ class FileTopics:
 
     @cached_property
     def _table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, ENVELOPE, partition_by="topic")
+        return AppendTable(self.spark, self.path, ENVELOPE, partition_by=["topic"])
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flowtally.functions.times import shifted, utc_day
 from flowtally.operators import timelines
 from flowtally.operators.audits import distinct_reports
-from flowtally.plans.reuse import cached
 from flowtally.schemas import CLIENT, LOG, REPORT
 from flowtally.sources.stored import DailyTable, VersionedTable
 from flowtally.sources.tables import stream_parquet

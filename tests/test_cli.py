@@ -27,6 +27,10 @@ JOBS = {
     "decode {envelopes} {job}": "outcome=quarantine",
     f"monitor {{log}} {{job}} {ORDERS} --window 3600": ".",
     "launch {data} {job} --specs": "refused",
+    "check-launches {data} {job}": "rejected_rules",
+    "check-split {messages} {job} --topic sensor.readings --into left right": "load=split/topic=left",
+    "branch {messages} {job} --when contains(body,'ERROR') alerts --otherwise rest": "topic=alerts",
+    "encode {log} {job} --load replay": "load=replay",
     f"backfill {{log}} {{job}} {ORDERS} --since 2025-03-14": "version=1",
     "update {data} {job} --until 2025-03-14T12:00": "registry",
     "roll-up {log} {job} --before 2025-03-14": "tier=hourly",
@@ -56,6 +60,14 @@ def test_writing_back_reports_its_copies(tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["appended 1 copies", "appended 0 copies"]
 
 
+def test_lost_messages_are_found_from_a_summary_made_by_an_earlier_command(spark, tmp_path):
+    origin = add_file(tmp_path / "origin", [envelope(1, b"kept", "t"), envelope(2, b"lost", "t")], ENVELOPE)
+    mirror = add_file(tmp_path / "mirror", [envelope(7, b"kept", "t.replica")], ENVELOPE)
+    main(["summarize-replica", mirror, str(tmp_path / "summary")])
+    main(["find-lost", origin, str(tmp_path / "summary"), str(tmp_path / "lost")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "lost")).select("topic", "log_offset"), [("t", 2)])
+
+
 def test_a_stored_table_is_shown_and_its_old_versions_are_listed(spark, tmp_path, capsys):
     table = VersionedTable(spark, tmp_path, "status string")
     for rows in ([("earlier",)], [("complete",), ("under",)]):
