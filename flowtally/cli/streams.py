@@ -21,6 +21,7 @@ from flowtally.cli.arguments import (
 from flowtally.functions.times import GRACE
 from flowtally.operators import definitions
 from flowtally.operators.discovery import SearchLimits
+from flowtally.plans.reuse import materialize
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.topics import Topics, open_topics
 from flowtally.streaming.archive import Archive
@@ -113,15 +114,16 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Stream the log into a table of hourly delivery per monitor and topic."""
     inputs, job = Inputs(spark, args.data_dir), RollingDelivery if args.rolling else HourlyDelivery
-    _run(job(inputs.log_path, definitions.routes(inputs.selections, inputs.mappings), args.folder), args)
+    routes = materialize(definitions.routes(inputs.selections, inputs.mappings))
+    _run(job(inputs.log_path, routes, args.folder), args)
 
 
 @commands.add(DATA_DIR, FOLDER, *CLOSING, *PACE)
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Stream the log and raise an alert for each monitor's hour that closes with a loss."""
     inputs = Inputs(spark, args.data_dir)
-    job = LossAlerts(inputs.log_path, inputs.selections, args.folder, grace=args.grace, disorder=args.disorder)
-    _run_closing(job, args)
+    selections = materialize(inputs.selections)
+    _run_closing(LossAlerts(inputs.log_path, selections, args.folder, grace=args.grace, disorder=args.disorder), args)
 
 
 @commands.add(LOG, FOLDER, *PACE)

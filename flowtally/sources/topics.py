@@ -1,7 +1,9 @@
 """Topics as envelopes (topic, position, time, key, payload), kept in Kafka or in Parquet files."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +53,14 @@ class FileTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on Kafka brokers, through the ``spark-sql-kafka`` package. Appends are at-least-once."""
+    """Topics on Kafka brokers, through the ``spark-sql-kafka`` package. Appends are at-least-once.
+
+    ``properties`` are further settings of the Kafka clients, such as those for security.
+    """
 
     spark: SparkSession
     servers: str
+    properties: Mapping[str, str] = field(default_factory=dict, compare=False, repr=False)
 
     def read(self, *topics: str) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options(*topics)).load())
@@ -68,27 +74,28 @@ class KafkaTopics:
 
     def append(self, envelopes: DataFrame, load: str) -> None:
         """Send each envelope to the topic it names, with ``load`` in a header so readers can spot a replay."""
-        to_kafka(envelopes, load).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        to_kafka(envelopes, load).write.format("kafka").options(**self._client_options()).save()
 
     def can_grow(self) -> bool:
         return True
 
     def read_options(self, *topics: str) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(topics),
-            "startingOffsets": "earliest",
-        }
+        return {**self._client_options(), "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+
+    def _client_options(self) -> dict[str, str]:
+        properties = {**self.properties, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in properties.items()}
 
 
 Topics = FileTopics | KafkaTopics
 
 
 def open_topics(spark: SparkSession, location: str) -> Topics:
-    """The topics at ``kafka://host:port[,host:port]``, or at any other location as Parquet."""
+    """The topics at ``kafka://host:port[,host:port][?property=value&...]``, or at any other location as Parquet."""
     location = str(location)
     if location.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, location.removeprefix(KAFKA_SCHEME))
+        servers, _, properties = location.removeprefix(KAFKA_SCHEME).partition("?")
+        return KafkaTopics(spark, servers, dict(parse_qsl(properties)))
     return FileTopics(spark, location)
 
 

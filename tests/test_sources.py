@@ -1,11 +1,13 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from flowtally.plans.reuse import materialize
 from flowtally.schemas import ENVELOPE
 from flowtally.sources.folders import Folder
 from flowtally.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, scratch_scope
+from flowtally.sources.tables import TIMESTAMP_SETTING, write_parquet
 from flowtally.sources.topics import FileTopics, from_kafka, open_topics, to_kafka
 from tests.helpers import START, assert_same_rows, dicts, envelope, frame
 
@@ -32,6 +34,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
+def test_written_times_have_statistics_and_the_session_is_left_as_it_was(spark, tmp_path):
+    write_parquet(frame(spark, [(START,)], "ts timestamp").coalesce(1), tmp_path / "times")
+    (file,) = tmp_path.glob("times/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.min == START
+    assert spark.conf.get(TIMESTAMP_SETTING, None) is None
+
+
 def test_each_output_topic_gets_a_folder_of_its_own(spark, tmp_path):
     topics = FileTopics(spark, str(tmp_path))
     topics.append(frame(spark, [envelope(1, b"x", "007"), envelope(2, b"y", "a/b")], ENVELOPE), "first")
@@ -40,8 +49,9 @@ def test_each_output_topic_gets_a_folder_of_its_own(spark, tmp_path):
 
 
 def test_kafka_is_read_from_the_earliest_message(spark):
-    assert open_topics(spark, "kafka://one:9092,two:9092").read_options("a", "b") == {
+    assert open_topics(spark, "kafka://one:9092,two:9092?security.protocol=SSL").read_options("a", "b") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "a,b",
         "startingOffsets": "earliest",
     }
