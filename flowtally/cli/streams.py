@@ -54,7 +54,11 @@ def _output(spark: SparkSession, args: Namespace) -> Topics | None:
 
 
 def _run(job: StreamingJob, args: Namespace) -> None:
-    job.start(args.every, args.batch_limit).awaitTermination()
+    query = job.start(args.every, args.batch_limit)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _run_closing(job: ClosingWindows, args: Namespace) -> None:

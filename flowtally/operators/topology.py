@@ -13,6 +13,7 @@ from flowtally.operators.definitions import CHOICE, choices, effective_rules, ro
 from flowtally.operators.delivery import by_monitor
 from flowtally.operators.discovery import client_totals
 from flowtally.plans import graphs
+from flowtally.plans.reach import Reach
 from flowtally.plans.reuse import materialize, materialize_counted
 from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT
@@ -118,7 +119,7 @@ def lineage(log: DataFrame, selections: DataFrame) -> DataFrame:
         F.bool_or("is_source").alias("is_source"), F.bool_or(F.col("is_sink") & has_other_source).alias("is_fed")
     )
     origins = clients_fed.where(F.col("is_source") & ~F.col("is_fed")).select(_node(*CLIENT).alias("src"))
-    reached = graphs.distances(_flow_edges(choices(selections), _node("monitor")), origins)
+    reached = graphs.distances(_flow_edges(choices(selections)), origins)
 
     chosen_clients = selections.select(*CLIENT).distinct().join(client_totals(log), CLIENT, "left").fillna(0)
     clients = materialize(chosen_clients.select(_node(*CLIENT).alias("dst"), *CLIENT, "messages"))
@@ -134,52 +135,30 @@ def lineage(log: DataFrame, selections: DataFrame) -> DataFrame:
 def root_causes(log: DataFrame, selections: DataFrame) -> DataFrame:
     """Each day's under-delivering monitors, with how many upstream of them fail too and how many lie downstream.
 
-    A monitor feeds another if one of its sinks is a source of the other. A failure with none upstream is a root
-    cause.
-    """
-    chosen = choices(selections)
-    positions, reach = _positions_and_reach(chosen)
-    days = by_monitor(log, chosen, day=utc_day("ts")).withColumn("missing", missing())
-    failures = materialize(days.where(F.col("missing") > 0).join(positions, "monitor", "left"))
-
-    # On a cycle a position reaches itself, but a monitor is not upstream or downstream of itself.
-    others = F.sum(F.col("count") - (F.col("src") == F.col("dst")).cast("int"))
-    downstream = (
-        splittable_join(reach, positions.groupBy(F.col("position").alias("dst")).count(), ["dst"])
-        .groupBy(F.col("src").alias("position"))
-        .agg(others.alias("downstream_monitors"))
-    )
-    upstream = (
-        splittable_join(reach, failures.groupBy(F.col("position").alias("src"), "day").count(), ["src"])
-        .groupBy(F.col("dst").alias("position"), "day")
-        .agg(others.alias("failing_upstream"))
-    )
-    explained = splittable_join(failures, upstream, ["position", "day"], "left")
-    explained = splittable_join(explained, downstream, ["position"], "left").fillna(0)
-    is_root_cause = (F.col("failing_upstream") == 0).alias("is_root_cause")
-    return explained.select("monitor", "day", "missing", "failing_upstream", is_root_cause, "downstream_monitors")
-
-
-def _positions_and_reach(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each linked monitor's ``position`` in the flow, and each position (``src``) with what it leads to (``dst``).
-
-    Monitors meet at junctions: clients that are both a sink and a source. Those with the same junctions in the
-    same roles have the same position, identified by a 128-bit hash of that set. Walking positions instead of
-    monitors keeps a client that thousands of monitors share from pairing them all.
+    A monitor feeds another at a junction: a client that is a sink of the one and a source of the other. A failure
+    with none upstream is a root cause.
     """
+    chosen, node = choices(selections), _node("monitor").alias("node")
     junctions = chosen.groupBy(*CLIENT).agg((F.bool_or(is_source()) & F.bool_or(is_sink())).alias("is_junction"))
     linked = materialize(splittable_join(chosen, junctions.where("is_junction"), CLIENT, "left_semi"))
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "client_role", *CLIENT)) for half in range(2))
-    positions = linked.groupBy("monitor").agg(_node(*halves).alias("position"))
-    edges = _flow_edges(linked.join(positions, "monitor"), F.col("position"))
-    return positions, graphs.distances(edges, positions.select(F.col("position").alias("src")).distinct())
+    monitors = linked.select(node).distinct()
+    reach = Reach.among(monitors, _flow_edges(linked))
+
+    days = by_monitor(log, chosen, day=utc_day("ts")).select("monitor", node, "day", missing().alias("missing"))
+    failures = materialize(days.where(F.col("missing") > 0))
+    upstream = reach.count_upstream(failures, "day").withColumnRenamed("count", "failing_upstream")
+    downstream = reach.reversed().count_upstream(monitors).withColumnRenamed("count", "downstream_monitors")
+    explained = failures.join(upstream, ["node", "day"], "left").join(downstream, "node", "left").fillna(0)
+    is_root_cause = (F.col("failing_upstream") == 0).alias("is_root_cause")
+    return explained.select("monitor", "day", "missing", "failing_upstream", is_root_cause, "downstream_monitors")
 
 
-def _flow_edges(chosen: DataFrame, hop: Column) -> DataFrame:
-    """Edges from each source to the node ``hop`` and from there to each sink: one per choice, not one per pair."""
-    client = _node(*CLIENT)
+def _flow_edges(chosen: DataFrame) -> DataFrame:
+    """Edges from each source to its monitor and from there to each sink: one per choice, not one per pair."""
+    client, monitor = _node(*CLIENT), _node("monitor")
     return chosen.select(
-        F.when(is_source(), client).otherwise(hop).alias("src"), F.when(is_source(), hop).otherwise(client).alias("dst")
+        F.when(is_source(), client).otherwise(monitor).alias("src"),
+        F.when(is_source(), monitor).otherwise(client).alias("dst"),
     )
 
 

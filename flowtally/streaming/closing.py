@@ -17,10 +17,11 @@ from flowtally.functions.times import GRACE, HOUR, is_late, micros, window_start
 from flowtally.operators import metering
 from flowtally.operators.definitions import choices
 from flowtally.operators.delivery import loss_alerts
-from flowtally.plans.reuse import cached
+from flowtally.plans.reuse import cached, materialize
 from flowtally.schemas import CLIENT, INSTANCE, LOG, TRAFFIC
+from flowtally.sources.folders import Folder
 from flowtally.sources.stored import AppendTable, VersionedTable
-from flowtally.sources.tables import stream_parquet
+from flowtally.sources.tables import read_parquet, stream_parquet
 from flowtally.streaming.job import Batch, StreamingJob
 
 OPEN, CLOSED = "open", "closed"
@@ -33,9 +34,10 @@ class ClosingWindows(StreamingJob):
     """Counts messages per ``KEY`` and window, and appends a window's result to ``output`` when it closes.
 
     A row is late if it arrived ``grace`` or more after its window's end. Windows close once a row has arrived
-    that much after their end, plus ``disorder``: how far the input may be out of arrival order. Every row is
-    either counted or kept in ``late``, with the reason ``late`` or, if it was in time but came after its window
-    had closed, ``out_of_order``. Only open windows are kept as state.
+    that much after their end, plus ``disorder``: how far files that appear later may reach back in arrival time.
+    Files that are there when the job starts may be in any order. Every row is either counted or kept in ``late``,
+    with the reason ``late`` or, if it was in time but appeared after its window had closed, ``out_of_order``.
+    Only open windows are kept as state.
     """
 
     INPUT: str
@@ -51,6 +53,7 @@ class ClosingWindows(StreamingJob):
         self.path, self.grace, self.disorder = path, grace, disorder
         self.output = AppendTable(spark, f"{folder}/output", self.OUTPUT)
         self.late = AppendTable(spark, f"{folder}/late", f"{self.INPUT}, reason string")
+        self._backlog: DataFrame | None = None
 
     @abstractmethod
     def messages(self) -> Column:
@@ -61,7 +64,13 @@ class ClosingWindows(StreamingJob):
         """The output for closed windows, given their ``messages`` per ``KEY`` and ``window_start``."""
 
     def source(self, batch_limit: int | None) -> DataFrame:
-        return stream_parquet(self.spark, self.path, self.INPUT, batch_limit)
+        rows, self._backlog = stream_parquet(self.spark, self.path, self.INPUT, batch_limit), None
+        if not batch_limit or not Folder(self.spark, self.path).exists():
+            return rows
+        file = [F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("file_time")]
+        stored = read_parquet(self.spark, self.path, self.INPUT).select(self.ARRIVAL, *file)
+        self._backlog = materialize(stored.groupBy("file_path", "file_time").agg(F.min(self.ARRIVAL).alias("arrival")))
+        return rows.select("*", *file)
 
     def process(self, batch: Batch) -> None:
         windows = self._windows()
@@ -80,7 +89,7 @@ class ClosingWindows(StreamingJob):
         with cached(per_window) as sums:
             newest = sums.agg(F.unix_micros(F.max("arrival"))).first()[0]
             if newest is not None:
-                clock = max(clock, newest - micros(self.disorder))
+                clock = max(clock, self._held_for_backlog(newest - micros(self.disorder), batch))
             counts = sums.where("is_counted").drop("is_counted", "arrival")
             if OPEN in windows.parts:
                 counts = counts.unionByName(windows.read([OPEN])).groupBy("window_start", *self.KEY)
@@ -95,6 +104,15 @@ class ClosingWindows(StreamingJob):
             self._advance(windows, still_open, still_open.agg(F.max(self._deadline())).first()[0], {})
         return self
 
+    def _held_for_backlog(self, clock: int, batch: Batch) -> int:
+        """``clock``, but no later than any arrival in the files that wait for a later batch. Older files go first."""
+        if self._backlog is None:
+            return clock
+        taken = batch.rows.select("file_path", "file_time").distinct()
+        not_older = self._backlog.where(F.col("file_time") >= taken.agg(F.max("file_time")).scalar())
+        waiting = not_older.join(taken, "file_path", "left_anti")
+        return waiting.agg(F.least(F.unix_micros(F.min("arrival")), F.lit(clock))).first()[0]
+
     def _windows(self) -> VersionedTable:
         """The state. Windows that were closed just before a failure are published now."""
         keys = ", ".join(f"{name} string" for name in self.KEY)

@@ -1,5 +1,6 @@
 """The skew-proof plan shapes agree with their plain counterparts, and really do spread a hot key."""
 
+from collections import Counter
 from random import Random
 from unittest.mock import Mock
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.plans import graphs
+from flowtally.plans import graphs, reach
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.ordered import OrderedGroups, after, before
 from flowtally.plans.skew import TASK_ROWS_SETTING, HotKeys, splittable_join
@@ -144,6 +145,25 @@ def test_a_hub_neither_pairs_its_neighbours_nor_slows_the_walk_along_a_chain(spa
     assert passes.call_count <= 10
 
 
+@pytest.mark.parametrize(
+    ("hub_edges", "mask_bits"), [(1000, 62), (3, 62), (3, 2)], ids=["no hub", "many hubs", "more hubs than bits"]
+)
+def test_upstream_and_downstream_counts_are_those_of_a_search(spark, monkeypatch, hub_edges, mask_bits):
+    monkeypatch.setattr(reach, "HUB_EDGES", hub_edges)
+    monkeypatch.setattr(reach, "MASK_BITS", mask_bits)
+    edges = random_edges(1)
+    marked = [(node, group) for node in range(360) for group in (1, 2, 3) if node % group == 0]
+    downstream = {node: hops_from(node, edges).keys() - {node} for node in range(360)}
+    pairs = [(src, dst, group) for src, group in marked for dst in downstream[src] if (dst, group) in marked]
+
+    rows = frame(spark, marked, "node bigint, group int")
+    graph = reach.Reach.among(rows.select("node"), frame(spark, edges, EDGES))
+    for direction, end in [(graph, 1), (graph.reversed(), 0)]:
+        counted = rows.join(direction.count_upstream(rows, "group"), ["node", "group"]).where("count > 0")
+        expected = Counter((pair[end], pair[2]) for pair in pairs)
+        assert_same_rows(counted, [(*key, count) for key, count in expected.items()])
+
+
 def test_cycle_lengths_are_the_shortest(spark):
     edges = random_edges(1)
     ways_back = {(src, dst): {**hops_from(dst, edges), dst: 0}.get(src) for src, dst in edges}

@@ -1,5 +1,6 @@
 """Streams give the same result for any batching, across restarts, and when they die in the middle of a batch."""
 
+import os
 from collections.abc import Callable
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -241,6 +242,23 @@ def test_windows_stay_open_for_input_that_is_known_to_be_out_of_order(alerts_aft
     assert job.output.read().isEmpty() and job.late.read().isEmpty()
 
 
+@pytest.mark.parametrize("name", ["alerts", "metering"])
+def test_a_backlog_may_be_in_any_order_even_if_it_is_taken_file_by_file(spark, awkward_dir, tmp_path, name):
+    case, inputs = CASES[name], Inputs(spark, awkward_dir)
+    by_file = case.build(inputs, str(tmp_path / "by file")).catch_up(batch_limit=1)
+    at_once = case.build(inputs, str(tmp_path / "at once")).catch_up()
+    for actual, expected in zip(case.results(by_file), case.results(at_once), strict=True):
+        assert_same_rows(actual, expected)
+
+
+def test_a_backlog_in_order_of_arrival_holds_no_window_open(spark, tmp_path):
+    for hour in (0, 2, 4):
+        log = add_file(tmp_path / "log", [log_row(hour, "c:PRODUCER:t", at(hours=hour))], LOG)
+        os.utime(max((tmp_path / "log").iterdir()), (hour, hour))
+    job = LossAlerts(log, frame(spark, [selection("m", "source", "c:PRODUCER:t")], SELECTIONS), tmp_path / "job")
+    assert_same_rows(job.catch_up(batch_limit=1).output.read().select("window_start"), [(at(0),), (at(hours=2),)])
+
+
 def test_a_late_record_unites_two_spells_and_leaves_older_days_alone(spark, tmp_path):
     times = [at(days=-3), at(minutes=-20), at(minutes=40), at(minutes=10)]
     rows = [log_row(number, "c:PRODUCER:t", ts) for number, ts in enumerate(times)]

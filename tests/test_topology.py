@@ -34,3 +34,22 @@ def test_thousands_of_monitors_on_one_client_are_not_paired(spark):
     log = frame(spark, [log_row(1, "c:PRODUCER:origin", msg_count=9), log_row(2, "c:PRODUCER:hub", msg_count=2)], LOG)
     kinds = topology.root_causes(log, picks).groupBy("missing", "failing_upstream", "downstream_monitors").count()
     assert_same_rows(kinds, [(7, 0, each_side, each_side), (2, each_side, 0, each_side)])
+
+
+def test_the_monitors_around_one_that_watches_everything_are_not_paired(spark):
+    each_side = 10_000
+    picks = [
+        pick
+        for number in range(each_side)
+        for pick in [
+            selection(f"in-{number}", "source", "c:PRODUCER:origin"),
+            selection(f"in-{number}", "sink", f"c:PRODUCER:in-{number}"),
+            selection("everything", "source", f"c:PRODUCER:in-{number}"),
+            selection("everything", "sink", f"c:PRODUCER:out-{number}"),
+            selection(f"out-{number}", "source", f"c:PRODUCER:out-{number}"),
+        ]
+    ]
+    log = frame(spark, [log_row(1, "c:PRODUCER:origin"), log_row(2, "c:PRODUCER:out-7")], LOG)
+    causes = topology.root_causes(log, frame(spark, picks, SELECTIONS))
+    kinds = causes.groupBy("failing_upstream", "downstream_monitors").count()
+    assert_same_rows(kinds, [(0, each_side + 1, each_side), (each_side, 0, 1)])
