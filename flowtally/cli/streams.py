@@ -23,6 +23,7 @@ from flowtally.operators import definitions
 from flowtally.operators.discovery import SearchLimits
 from flowtally.plans.reuse import materialize
 from flowtally.sources.inputs import Inputs
+from flowtally.sources.tables import read_parquet
 from flowtally.sources.topics import Topics, open_topics
 from flowtally.streaming.archive import Archive
 from flowtally.streaming.closing import ClosingWindows, LossAlerts, Metering
@@ -35,6 +36,7 @@ from flowtally.streaming.reports import ClientActivity, ResendFilter
 from flowtally.streaming.split import Split
 
 OUTPUT_TOPICS = argument("--output", "where the output topics are (default: in the job's folder)")
+ROUTES = argument("--routes", "the definitions that launch stored (default: all monitors on the form, unchecked)")
 BATCH_LIMIT = argument("--batch-limit", "the most files, or Kafka messages, in a batch", type=int)
 PACE = [
     argument("--every", "keep running, with a batch this many seconds apart (default: catch up and end)", type=seconds),
@@ -53,6 +55,13 @@ def _output(spark: SparkSession, args: Namespace) -> Topics | None:
     return open_topics(spark, args.output) if args.output else None
 
 
+def _routes(inputs: Inputs, args: Namespace) -> DataFrame:
+    """A snapshot, so that a running job isn't disturbed when the definitions are rewritten."""
+    if args.routes:
+        return materialize(read_parquet(inputs.spark, args.routes, definitions.ROUTES))
+    return materialize(definitions.routes(inputs.selections, inputs.mappings))
+
+
 def _run(job: StreamingJob, args: Namespace) -> None:
     query = job.start(args.every, args.batch_limit)
     try:
@@ -88,11 +97,10 @@ def regenerate(spark: SparkSession, args: Namespace) -> None:
     _run(MonitorRegeneration(topics, monitor_of(args), args.folder, output=output, **payloads_of(args)), args)
 
 
-@commands.add(LOCATION, DATA_DIR, FOLDER, OUTPUT_TOPICS, *PAYLOADS, *PACE)
+@commands.add(LOCATION, DATA_DIR, FOLDER, ROUTES, OUTPUT_TOPICS, *PAYLOADS, *PACE)
 def regenerate_all(spark: SparkSession, args: Namespace) -> None:
-    """Stream the copies of every monitor in the selections and topic_mappings tables."""
-    inputs, topics = Inputs(spark, args.data_dir), open_topics(spark, args.location)
-    routes = definitions.routes(inputs.selections, inputs.mappings)
+    """Stream the copies of every defined monitor."""
+    topics, routes = open_topics(spark, args.location), _routes(Inputs(spark, args.data_dir), args)
     _run(SharedRegeneration(topics, routes, args.folder, output=_output(spark, args), **payloads_of(args)), args)
 
 
@@ -114,20 +122,19 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     _run(Archive(open_topics(spark, args.location), args.folder, args.log, **payloads_of(args)), args)
 
 
-@commands.add(DATA_DIR, FOLDER, argument("--rolling", "rates in overlapping windows", action="store_true"), *PACE)
+@commands.add(DATA_DIR, FOLDER, ROUTES, argument("--rolling", "rates in sliding windows", action="store_true"), *PACE)
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Stream the log into a table of hourly delivery per monitor and topic."""
     inputs, job = Inputs(spark, args.data_dir), RollingDelivery if args.rolling else HourlyDelivery
-    routes = materialize(definitions.routes(inputs.selections, inputs.mappings))
-    _run(job(inputs.log_path, routes, args.folder), args)
+    _run(job(inputs.log_path, _routes(inputs, args), args.folder), args)
 
 
-@commands.add(DATA_DIR, FOLDER, *CLOSING, *PACE)
+@commands.add(DATA_DIR, FOLDER, ROUTES, *CLOSING, *PACE)
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Stream the log and raise an alert for each monitor's hour that closes with a loss."""
     inputs = Inputs(spark, args.data_dir)
-    selections = materialize(inputs.selections)
-    _run_closing(LossAlerts(inputs.log_path, selections, args.folder, grace=args.grace, disorder=args.disorder), args)
+    job = LossAlerts(inputs.log_path, _routes(inputs, args), args.folder, grace=args.grace, disorder=args.disorder)
+    _run_closing(job, args)
 
 
 @commands.add(LOG, FOLDER, *PACE)

@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. They read no inputs and write no outputs of their own."""
+"""Functions from DataFrames to DataFrames. They read no inputs and write no outputs of their own.
+
+Most only build a plan. Those that iterate, measure a table or use a step twice run Spark jobs when they are called,
+and keep what they need in the shared scratch folder.
+"""

@@ -29,9 +29,9 @@ def regenerate_all(records: DataFrame, routes: Lookup, identity: Sequence[str] =
     return relabel(routes.join(records), identity).select(*records.columns)
 
 
-def route_lookup(routes: DataFrame) -> Lookup:
-    """Prepare routes for :func:`regenerate_all`. A stream does so once and uses the result for every batch."""
-    return Lookup(routes, CLIENT)
+def route_lookup(routes: DataFrame, path: str | None = None) -> Lookup:
+    """Prepare routes for :func:`regenerate_all`, keeping them at ``path`` if there is one. A stream does so once."""
+    return Lookup(routes, CLIENT, path)
 
 
 def is_watched_by(monitor: Monitor) -> Column:

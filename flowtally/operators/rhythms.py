@@ -48,8 +48,10 @@ def rhythm_groups(profiles: DataFrame, groups: int = 5) -> DataFrame:
     """
     profiles, clients = materialize_counted(profiles)
     previous = centres = _seed_centres(profiles, groups)
-    is_mean_of_previous = False
-    while clients:
+    is_mean_of_previous, tried = False, []
+    # A step can only repeat itself for profiles that differ by less than the means' precision.
+    while clients and (previous, centres, is_mean_of_previous) not in tried:
+        tried.append((previous, centres, is_mean_of_previous))
         means, moved = _step(profiles, centres, previous)
         if is_mean_of_previous and moved <= SETTLED_SHARE * clients:
             break

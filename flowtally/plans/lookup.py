@@ -14,15 +14,15 @@ SALT = "_salt"
 
 
 class Lookup:
-    """A table that is stored and measured once and can then be joined any number of times.
+    """A table that is measured once, while it is stored at ``path`` or in scratch space, for any number of joins.
 
     If it is within ``spark.flowtally.broadcastBytes`` it is broadcast and the large side is not shuffled at
     all. Otherwise both sides are shuffled, and the hot keys of the large side are salted.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str]):
+    def __init__(self, table: DataFrame, keys: list[str], path: str | None = None):
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + ROW_OVERHEAD_BYTES
-        self.table, measured = materialize_measured(table, size=F.sum(row_bytes))
+        self.table, measured = materialize_measured(table, path, size=F.sum(row_bytes))
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.keys = keys
         self.is_small = (measured["size"] or 0) <= limit

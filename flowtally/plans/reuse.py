@@ -11,18 +11,18 @@ from flowtally.sources.scratch import scratch_path
 from flowtally.sources.tables import write_table
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and read them back.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to the shared scratch folder, or to a new ``path`` if they are to be kept, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins a true size.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "step"))
+    return write_table(rows, path or scratch_path(rows.sparkSession, "step"))
 
 
-def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, path: str | None = None, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also the values of ``aggregates``, taken during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), path)
     return stored, observation.get
 
 

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Outputs fan out to a few topics or days per task, which needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Jobs wait for observed row counts, which arrive as listener events and must not be dropped in a burst.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     # Recording the Python call site of every column costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -60,6 +60,16 @@ def test_writing_back_reports_its_copies(tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["appended 1 copies", "appended 0 copies"]
 
 
+def test_a_stream_carries_on_with_just_the_monitors_that_were_launched(spark, awkward_dir, tmp_path):
+    main(["launch", awkward_dir, str(tmp_path / "launch")])
+    main(["reconcile", awkward_dir, str(tmp_path / "live"), "--routes", str(tmp_path / "launch" / "definitions")])
+    verdicts = spark.read.parquet(str(tmp_path / "launch" / "verdicts"))
+    launched = verdicts.where("verdict = 'launched'").select("monitor")
+    assert 0 < launched.count() < verdicts.count()
+    delivery = VersionedTable(spark, tmp_path / "live" / "delivery").read()
+    assert_same_rows(delivery.select("monitor").distinct(), launched)
+
+
 def test_lost_messages_are_found_from_a_summary_made_by_an_earlier_command(spark, tmp_path):
     origin = add_file(tmp_path / "origin", [envelope(1, b"kept", "t"), envelope(2, b"lost", "t")], ENVELOPE)
     mirror = add_file(tmp_path / "mirror", [envelope(7, b"kept", "t.replica")], ENVELOPE)

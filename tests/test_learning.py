@@ -96,6 +96,16 @@ def test_there_are_fewer_than_five_groups_only_for_lack_of_profiles(spark, disti
     assert {row.rhythm for row in groups.collect()} == set(range(min(distinct_profiles, 5)))
 
 
+def test_grouping_ends_for_profiles_that_differ_only_in_their_last_digits(spark):
+    rows = [
+        log_row(2 * number + hour, f"c:PRODUCER:{number}", at(hours=hour), 10**14 + number * hour)
+        for number in range(3)
+        for hour in range(2)
+    ]
+    groups = rhythms.rhythm_groups(rhythms.daily_profiles(frame(spark, rows, LOG), min_hours=1))
+    assert [row.distance < 1e-20 for row in groups.collect()] == [True] * 3
+
+
 def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir):
     daily = messages_by("ts::DATE", sample_dir)
     established = [client for client, days in daily.items() if sum(day < TRAINING_CUTOFF for day in days) >= 7]
