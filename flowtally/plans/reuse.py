@@ -7,9 +7,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flowtally.session import unless_set
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.tables import write_table
 
+# A cache that is read only twice isn't worth compressing, and a small one shouldn't keep every shuffle partition.
+BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, or to a new ``path`` if they are to be kept, and read them back.
@@ -35,7 +42,8 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Suits micro-batches, since it leaves no files behind."""
-    rows.persist()
+    with unless_set(rows.sparkSession, BRIEF_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. The library itself works in any session it is handed."""
+"""Spark settings. The command line builds a session, but the library works in any that it is handed."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,14 @@ DEFAULTS = {
 def build_session(name: str = "flowtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` during the block, except for those that the session's owner has chosen."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield

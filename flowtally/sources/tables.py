@@ -1,10 +1,9 @@
 """Plain Parquet tables, always read with a declared schema."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.schemas import column_names
+from flowtally.session import unless_set
 from flowtally.sources.folders import Folder
 
 # The partition column under which tables that grow by appending keep each addition.
@@ -35,11 +34,7 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     Unless the session says otherwise, timestamps are written as microseconds. Spark's default has no statistics,
     so a reader that wants one day would have to read them all.
     """
-    settings = rows.sparkSession.conf
-    with ExitStack() as undo:
-        if settings.get(TIMESTAMP_SETTING, None) is None:
-            settings.set(TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
-            undo.callback(settings.unset, TIMESTAMP_SETTING)
+    with unless_set(rows.sparkSession, {TIMESTAMP_SETTING: "TIMESTAMP_MICROS"}):
         rows.write.partitionBy(*partition_by).parquet(str(path))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowtally.plans import graphs, reach
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.ordered import OrderedGroups, after, before
+from flowtally.plans.reuse import cached
 from flowtally.plans.skew import TASK_ROWS_SETTING, HotKeys, splittable_join
 from tests.helpers import assert_same_rows, frame, plan_of, settings, tuples
 
@@ -99,6 +100,11 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, skewed):
         assert rows_in_largest_task(splittable.where("id < total")) < ROWS / 4
 
 
+def test_a_small_cached_aggregate_does_not_keep_every_shuffle_partition(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}), cached(skewed.groupBy("key").count()) as counts:
+        assert counts.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def random_edges(seed: int) -> list[tuple[int, int]]:
     """A sparse tangle with cycles and repeated edges, a long chain, and a hub."""
     random = Random(seed)
