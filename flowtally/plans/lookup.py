@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import materialize_measured
-from flowtally.plans.skew import HotKeys
+from flowtally.plans.skew import HotKeys, require_same_key_types
 
 BROADCAST_BYTES_SETTING = "spark.flowtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -40,6 +40,7 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inn
     The salt comes from a row's values and the number of its input partition. That spreads even identical rows,
     and unlike a random salt it stays the same when a lost task is run again.
     """
+    require_same_key_types(rows, table, hot.keys)
     if not hot:
         return rows.join(table.hint("merge"), hot.keys, how)
     draw = F.when(hot.holds_row, F.hash(*rows.columns).cast("long") + F.spark_partition_id()).otherwise(0)

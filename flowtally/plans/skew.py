@@ -75,16 +75,25 @@ class HotKeys:
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """A join in which adaptive execution can always split a hot key over many tasks. Key types must be the same.
+    """A join in which adaptive execution can always split a hot key over many tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it reuses its
     partitioning. That rules out, for one, joining rows with their own totals. With the keys' hash as one more
     key, the join shares its partitioning with no step before or after it.
     """
+    require_same_key_types(left, right, keys)
     left, right = (side.withColumn(KEY_HASH, F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
+def require_same_key_types(left: DataFrame, right: DataFrame, keys: list[str]) -> None:
+    """Equal values of different types hash differently, so a join that goes by hashes would lose them."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"join key {key} is {left_types[key]} on one side and {right_types[key]} on the other")
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of only a few files over the cores before costly per-row work. Large inputs are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

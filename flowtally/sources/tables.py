@@ -16,15 +16,28 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(str(path)).select(*column_names(schema))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """A Parquet file or folder as a stream, oldest file first, at most ``max_files`` to a batch."""
-    location = Folder(spark, path)
-    # Declaring the partition column lets the stream start on a folder that has no loads yet.
-    reader = spark.readStream.schema(f"{schema}, {LOAD} string")
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None, loads_cut_by: str | None = None
+) -> DataFrame:
+    """A Parquet file or folder as a stream, oldest file first, at most ``max_files`` to a batch.
+
+    Spark settles a stream's partition columns when it starts, and an empty folder shows none. Its files must then
+    hold all columns, except for the one named by ``loads_cut_by``.
+    """
+    location, reader = Folder(spark, path), spark.readStream.schema(schema)
+    pattern = location.path
+    if location.is_file():
+        # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    elif not location.names("[^_.]*"):
+        if loads_cut_by:
+            types = dict(column.split() for column in schema.split(", "))
+            types |= {LOAD: "string", loads_cut_by: types.pop(loads_cut_by)}
+            reader = reader.schema(", ".join(map(" ".join, types.items())))
+        else:
+            reader = reader.option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
-    pattern = f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path
     return reader.parquet(pattern).select(*column_names(schema))
 
 

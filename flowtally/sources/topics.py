@@ -37,7 +37,8 @@ class FileTopics:
 
     def stream(self, topic: str, batch_limit: int | None = None) -> DataFrame:
         """The topic from its earliest message on, at most ``batch_limit`` files to a batch."""
-        return stream_parquet(self.spark, self.path, ENVELOPE, batch_limit).where(F.col("topic") == topic)
+        envelopes = stream_parquet(self.spark, self.path, ENVELOPE, batch_limit, loads_cut_by="topic")
+        return envelopes.where(F.col("topic") == topic)
 
     def append(self, envelopes: DataFrame, load: str) -> None:
         """Send each envelope to the topic it names, unless ``load`` has been sent before."""

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from flowtally.queries import all_queries, sql_for
 from flowtally.sources.inputs import INPUT_SCHEMAS
 
 START = datetime(2025, 3, 13, tzinfo=timezone.utc)
@@ -106,6 +107,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"
 
 
+def assert_matches_sql(spark: SparkSession, name: str, data_dir: str) -> None:
+    query = all_queries()[name]
+    actual, expected = query(spark, data_dir).toArrow(), run_sql(sql_for(query), data_dir)
+    assert expected.num_rows > 0
+    assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
+    assert_same_rows(actual, expected)
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types, without the time zone of timestamps."""
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+
+
 def _is_same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-10)

@@ -100,6 +100,11 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, skewed):
         assert rows_in_largest_task(splittable.where("id < total")) < ROWS / 4
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint on one side and int on the other"):
+        splittable_join(frame(spark, [(1,)], "key bigint"), frame(spark, [(1,)], "key int"), ["key"])
+
+
 def test_a_small_cached_aggregate_does_not_keep_every_shuffle_partition(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}), cached(skewed.groupBy("key").count()) as counts:
         assert counts.select(F.spark_partition_id()).distinct().count() == 1

@@ -1,10 +1,9 @@
 """Every query that plain SQL can state returns just what that SQL returns."""
 
-import pyarrow as pa
 import pytest
 
 from flowtally.queries import all_queries, sql_for
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_for(query))
@@ -29,18 +28,6 @@ SIZE_DEPENDENT = [
 ]
 
 
-def columns(table: pa.Table) -> list[tuple[str, str]]:
-    """Names and types, without the time zone of timestamps."""
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
-
-
-def assert_matches_sql(spark, name: str, data_dir: str) -> None:
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_for(QUERIES[name]), data_dir)
-    assert expected.num_rows > 0
-    assert columns(actual) == columns(expected)
-    assert_same_rows(actual, expected)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_sample_tables(spark, sample_dir, name):
     assert_matches_sql(spark, name, sample_dir)
