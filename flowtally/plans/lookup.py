@@ -43,7 +43,8 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inn
     require_same_key_types(rows, table, hot.keys)
     if not hot:
         return rows.join(table.hint("merge"), hot.keys, how)
-    draw = F.when(hot.holds_row, F.hash(*rows.columns).cast("long") + F.spark_partition_id()).otherwise(0)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    draw = F.when(hot.holds_row, F.hash(*hashable).cast("long") + F.spark_partition_id()).otherwise(0)
     salted = rows.withColumn(SALT, F.pmod(draw, hot.pieces).cast("int"))
     repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return salted.join(repeated.hint("merge"), [*hot.keys, SALT], how).drop(SALT)

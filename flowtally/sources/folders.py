@@ -32,12 +32,21 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, self._files.makeQualified(self._handle).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, as libraries other than Hadoop need it."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._files.globStatus((self / pattern)._handle) or ()]
