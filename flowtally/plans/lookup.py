@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import materialize_measured
 from flowtally.plans.skew import HotKeys, require_same_key_types
+from flowtally.schemas import quoted
 
 BROADCAST_BYTES_SETTING = "spark.flowtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -43,7 +44,7 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inn
     require_same_key_types(rows, table, hot.keys)
     if not hot:
         return rows.join(table.hint("merge"), hot.keys, how)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     draw = F.when(hot.holds_row, F.hash(*hashable).cast("long") + F.spark_partition_id()).otherwise(0)
     salted = rows.withColumn(SALT, F.pmod(draw, hot.pieces).cast("int"))
     repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))

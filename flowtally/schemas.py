@@ -31,3 +31,8 @@ POSITION = ["partition_no", "log_offset"]
 def column_names(schema: str) -> list[str]:
     """The column names of a flat schema written like those above."""
     return [column.split()[0] for column in schema.split(", ")]
+
+
+def quoted(name: str) -> str:
+    """A column name in the form in which Spark takes it literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
