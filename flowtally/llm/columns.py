@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROW = "row"
+from flowtally.schemas import quoted
+
+ASIDE = "aside_"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -25,14 +27,15 @@ def find_all(text: Column, pattern: str) -> Column:
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns, with all of the input's in one struct, where their names can't clash with any."""
-    return rows.select(F.struct("*").alias(ROW), *(column.alias(name) for name, column in working.items()))
+    """The ``working`` columns, and all of the input's under a prefix that keeps their names from clashing."""
+    return rows.select("*", *working.values()).toDF(*(ASIDE + name for name in rows.columns), *working)
 
 
 def restore(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that were set aside, and ``results``, each in the place of its namesake or else at the end."""
-    columns = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}
-    return rows.select(*(columns | {name: column.alias(name) for name, column in results.items()}).values())
+    aside = {name.removeprefix(ASIDE): F.col(quoted(name)) for name in rows.columns if name.startswith(ASIDE)}
+    columns = {name.lower(): column.alias(name) for name, column in [*aside.items(), *results.items()]}
+    return rows.select(*columns.values())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -21,11 +21,15 @@ LETTER = regex.compile(r"\p{L}")
 PASSAGE_BYTES = 512
 # Texts are compressed in parts of this size. Beyond it a text would be its own dictionary, and margins would fade.
 PART_BYTES = 2048
-LEVEL = 3
+# At a negative level nothing is entropy-coded, so sizes differ only by what matches the dictionary.
+LEVEL = -1
+MATCHING = {"min_match": 4, "hash_log": 17, "window_log": 20}
+# Turns ASCII digits, punctuation and symbols, which belong to no language, into spaces.
+ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 GUESS = "best_lang string, margin double"
 
 
-def fit_dictionaries(labelled: DataFrame, passages: int = 256, max_languages: int = 500) -> dict[str, bytes]:
+def fit_dictionaries(labelled: DataFrame, passages: int = 1024, max_languages: int = 256) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from at most ``passages`` passages of 512 bytes drawn from all its texts.
 
     Every passage is hashed to one of ``passages`` slots, and each slot keeps its smallest hash. So the sample is
@@ -79,17 +83,19 @@ def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: flo
 
 
 def _parts(text: str, size: int) -> list[bytes]:
-    """A text in lower case, as UTF-8, in parts of ``size`` bytes. There are none if it has no letter."""
-    content = text.lower().encode() if LETTER.search(text) else b""
+    """A text's words in lower case, as UTF-8, in parts of ``size`` bytes. There are none if it has no letter."""
+    if not LETTER.search(text):
+        return []
+    content = b" ".join([b"", *text.lower().encode().translate(ONLY_LETTERS).split(), b""])
     return [content[first : first + size] for first in range(0, len(content), size)]
 
 
 def _compressor(content: bytes | None) -> zstandard.ZstdCompressor:
-    dictionary = None
+    settings, dictionary = zstandard.ZstdCompressionParameters.from_level(LEVEL, **MATCHING), None
     if content:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False, write_dict_id=False)
+        dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _best_language(

@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import WHITE_SPACE, fingerprint, let, restore, set_aside, whole_text
+from flowtally.llm.columns import ASIDE, WHITE_SPACE, fingerprint, let, restore, set_aside, whole_text
 from flowtally.plans.reuse import materialize, with_column_once
 from flowtally.plans.skew import shuffle_tasks
 
@@ -59,7 +59,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     lines, kept = F.col("lines"), F.col("kept")
     bits = F.flatten(F.transform("keep_runs", lambda length, run: F.array_repeat(run % 2 == 0, length)))
     surviving = let(bits, lambda keep: F.filter(lines, lambda _, at: F.coalesce(F.get(keep, at), F.lit(True))))
-    rows = with_column_once(rows, "lines", F.split(whole_text("row.text"), "\n")).withColumn("kept", surviving)
+    rows = with_column_once(rows, "lines", F.split(whole_text(f"{ASIDE}text"), "\n")).withColumn("kept", surviving)
     return restore(
         rows,
         text=F.array_join(kept, "\n"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.batches import text_slices
-from flowtally.llm.columns import ROW, restore, set_aside, whole_text
+from flowtally.llm.columns import ASIDE, restore, set_aside, whole_text
 from flowtally.llm.set_links import confirmed_links
 from flowtally.llm.shingles import band_buckets, min_max_signatures, shingle_sets
 from flowtally.plans.graphs import components
@@ -76,7 +76,8 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 80, words_per_shing
     kept = rows.join(exceptions, "doc_id", "left_anti")
     if repeated_ids:
         repeated = rows.join(exceptions.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
-        kept = kept.unionByName(repeated.agg(F.max_by(ROW, whole_text("row.text")).alias(ROW)))
+        chosen = repeated.agg(F.max_by(F.struct("*"), whole_text(f"{ASIDE}text")).alias("chosen"))
+        kept = kept.union(chosen.select("chosen.*"))
     return restore(kept)
 
 

@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import array_sum, find_all, fingerprint, let, restore, running, set_aside, whole_text
+from flowtally.llm.columns import ASIDE, array_sum, find_all, fingerprint, let, restore, running, set_aside, whole_text
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.reuse import materialize, with_column_once
 from flowtally.plans.skew import splittable_join
@@ -93,12 +93,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A null text is empty. Only the text matters, so ids may be null, and repeated rows get the same result.
     """
-    text = whole_text("row.text")
-    rows = set_aside(docs).withColumns({"text_key": fingerprint(text), "entities": _as_spans(_entities(text))})
+    rows = set_aside(docs, text_key=fingerprint(whole_text()), entities=_as_spans(_entities(whole_text())))
     rows = rows.join(_term_spans(docs, policy), "text_key", "left")
     spans = F.when(F.isnull("terms"), F.col("entities")).otherwise(_merged(F.col("entities"), F.col("terms")))
     rows = with_column_once(rows, "spans", spans)
-    return restore(rows, spans=F.col("spans"), sanitised_text=_masked(text, F.col("spans")))
+    return restore(rows, spans=F.col("spans"), sanitised_text=_masked(whole_text(f"{ASIDE}text"), F.col("spans")))
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

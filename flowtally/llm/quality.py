@@ -6,6 +6,7 @@ its n-grams. Ordinary prose scores about 0, and text made of what trusted docume
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def fit_log_ratios(
 
 
 def judge(
-    docs: DataFrame, log_ratios: list[float], min_score: float = -0.2, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame, log_ratios: list[float], min_score: float = -0.4, min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
     """Every row of ``docs`` with its counts, ``base_failed``, ``kept`` and ``score``. Nothing is shuffled.
 
@@ -61,8 +62,9 @@ def judge(
     A null or empty text has no words, scores 0 and fails. A verdict depends on the whole text and nothing else,
     so repeated rows get the same one.
     """
-    text, words, tokens = whole_text("row.text"), F.col("words"), F.col("tokens")
-    rows = set_aside(docs).withColumns({"words": find_all(text, WORD), "tokens": find_all(text, TOKEN)})
+    text, words, tokens = F.col("text"), F.col("words"), F.col("tokens")
+    rows = set_aside(docs, text=whole_text())
+    rows = rows.withColumns({"words": find_all(text, WORD), "tokens": find_all(text, TOKEN)})
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measures = {
         "n_words": F.size(words),
@@ -127,7 +129,7 @@ def _repeated_words(words: Column, windows: Column) -> Column:
     return let(F.sort_array(repeats["at"]), covered)
 
 
-def _with_equal_neighbour(ordered: Column, key) -> Column:
+def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
     def has_twin(value: Column, at: Column) -> Column:
         return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
 
