@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.llm.batches import bounds_of, packed, text_slices
+from flowtally.llm.batches import SMALL_BATCHES, bounds_of, packed
 from flowtally.llm.columns import restore, set_aside, whole_text
 from flowtally.llm.packing_plan import Pattern, plan_patterns
-from flowtally.llm.tokens import SLICE_BYTES, Encoder, share_tokenizer
+from flowtally.llm.tokens import batch_encoder
 from flowtally.plans.reuse import materialize
 from flowtally.plans.skew import shuffle_tasks
+from flowtally.session import unless_set
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
@@ -31,13 +32,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     Only a document's last piece can be shorter than ``capacity``. A null or empty text is one piece that holds the
     end id. Every row is a document of its own, even if its id is null or repeated.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    encode = batch_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for texts in text_slices(batches, SLICE_BYTES):
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, bounds = encoder.encode(texts["text"])
+        for texts, ids, bounds in encode(batches):
             counts = -(-np.diff(bounds) // capacity)
             owner = np.repeat(np.arange(len(texts)), counts)
             piece = np.arange(len(owner)) - bounds_of(counts)[owner]
@@ -56,7 +54,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     one each. An empty table gives no sequences.
     """
     spark = pieces.sparkSession
-    rows = materialize(set_aside(pieces, length=F.col("length").cast("long"), draw=F.xxhash64("doc_id", "piece")))
+    with unless_set(spark, SMALL_BATCHES):
+        rows = materialize(set_aside(pieces, length=F.col("length").cast("long"), draw=F.xxhash64("doc_id", "piece")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(fitting).count().collect())
     if None in counts:

@@ -26,9 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtally.llm.batches import text_slices
+from flowtally.llm.batches import SMALL_BATCHES
 from flowtally.llm.columns import whole_text
-from flowtally.llm.tokens import ID, SLICE_BYTES, Encoder, share_tokenizer
+from flowtally.llm.tokens import ID, Encoded, batch_encoder
+from flowtally.session import unless_set
 from flowtally.sources.folders import Folder
 from flowtally.sources.tables import read_parquet, write_table
 
@@ -58,20 +59,21 @@ def write_records(
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     if folder.exists():
         raise FileExistsError(path)
-    location, definition = folder.uri, share_tokenizer(spark, tokenizer_path)
+    location, encode = folder.uri, batch_encoder(spark, tokenizer_path, end_id)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = max(math.ceil(text_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches, SLICE_BYTES)
-        if (first := next(slices, None)) is not None:
-            yield _write_shard(location, _sequences(chain([first], slices), Encoder(definition.value, end_id)))
+        sequences = _sequences(encode(batches))
+        if first := next(sequences, None):
+            yield _write_shard(location, chain([first], sequences))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text")
     ordered = texts.repartitionByRange(shard_count, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     shards = ordered.select("doc_id", whole_text().alias("text")).mapInArrow(write_shard, SHARDS)
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    return write_table(shards.withColumn("start", start), f"{folder.path}/manifest")
+    with unless_set(spark, SMALL_BATCHES):
+        return write_table(shards.withColumn("start", start), f"{folder.path}/manifest")
 
 
 def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None) -> DataFrame:
@@ -80,28 +82,13 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
     With a ``shuffle_seed`` the rows come in a random order that depends only on it. Just the index is shuffled for
     that, and each record is then read at its offset. A damaged record raises :class:`CorruptRecord`.
     """
-    location, index = Folder(spark, path).uri, read_index(spark, path)
-    if shuffle_seed is not None:
-        index = index.orderBy(F.xxhash64(F.lit(shuffle_seed), "start"), "start")
-    return index.mapInArrow(lambda batches: _in_batches(_fetch(location, batches)), DOCUMENTS)
-
-
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """For every record its shard's ``name``, its ``offset`` and ``size`` there in bytes, and its ``start``."""
     location, manifest = Folder(spark, path).uri, read_parquet(spark, f"{path}/manifest", MANIFEST)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(location)
-        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_input_stream(f"{root}/{shard['name']}.index") as index:
-                content = index.read()
-            if len(content) != shard["n_records"] * struct.calcsize(INDEX_ENTRY):
-                raise CorruptRecord(f"the index of {shard['name']} doesn't list {shard['n_records']} records")
-            offset, size, before = np.frombuffer(content, "<i8").reshape(-1, 3).T
-            names = pa.repeat(shard["name"], len(offset))
-            yield pa.record_batch({"name": names, "offset": offset, "size": size, "start": before + shard["start"]})
-
-    return manifest.repartitionById(max(1, manifest.count()), "shard").mapInArrow(entries, INDEX)
+    shards = manifest.repartitionById(max(1, manifest.count()), "shard")
+    if shuffle_seed is None:
+        return shards.mapInArrow(lambda rows: _in_batches(_fetch(location, _index_entries(location, rows))), DOCUMENTS)
+    index = shards.mapInArrow(lambda rows: _index_entries(location, rows), INDEX)
+    shuffled = index.orderBy(F.xxhash64(F.lit(shuffle_seed), "start"), "start")
+    return shuffled.mapInArrow(lambda entries: _in_batches(_fetch(location, entries)), DOCUMENTS)
 
 
 def frame(payload: bytes) -> bytes:
@@ -121,9 +108,8 @@ def _masked_checksum(data: bytes) -> bytes:
     return struct.pack(CHECKSUM, ((crc >> 15 | crc << 17) + MASK_DELTA) % 2**32)
 
 
-def _sequences(slices: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int | None, np.ndarray]]:
-    for texts in slices:
-        ids, bounds = encoder.encode(texts["text"])
+def _sequences(encoded: Encoded) -> Iterator[tuple[int | None, np.ndarray]]:
+    for texts, ids, bounds in encoded:
         yield from zip(texts["doc_id"].to_pylist(), (ids[first:end] for first, end in pairwise(bounds)))
 
 
@@ -148,6 +134,19 @@ def _write_shard(location: str, sequences: Iterable[tuple[int | None, np.ndarray
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), "name": [name], **totals})
 
 
+def _index_entries(location: str, shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every record its shard's ``name``, its ``offset`` and ``size`` there in bytes, and its ``start``."""
+    files, root = FileSystem.from_uri(location)
+    for shard in chain.from_iterable(batch.to_pylist() for batch in shards):
+        with files.open_input_stream(f"{root}/{shard['name']}.index") as index:
+            content = index.read()
+        if len(content) != shard["n_records"] * struct.calcsize(INDEX_ENTRY):
+            raise CorruptRecord(f"the index of {shard['name']} doesn't list {shard['n_records']} records")
+        offset, size, before = np.frombuffer(content, "<i8").reshape(-1, 3).T
+        names = pa.repeat(shard["name"], len(offset))
+        yield pa.record_batch({"name": names, "offset": offset, "size": size, "start": before + shard["start"]})
+
+
 def _fetch(location: str, index: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     files, root = FileSystem.from_uri(location)
     for name, entries in groupby(chain.from_iterable(batch.to_pylist() for batch in index), itemgetter("name")):

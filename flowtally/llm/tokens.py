@@ -4,17 +4,19 @@ Across this package a column of ids is binary: little-endian unsigned 32-bit int
 """
 
 import os
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flowtally.llm.batches import bounds_of, split_words
+from flowtally.llm.batches import bounds_of, split_words, text_slices
 
 ID = np.dtype("<u4")
+# Slices of rows, each with the ids of all its texts in a row and the bounds of each text's among them.
+Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 # How much text a task encodes at a time, and how many bytes of words and their ids it remembers.
 SLICE_BYTES = 8 * 2**20
 MEMO_BYTES = 40 * 2**20
@@ -28,9 +30,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file, whose size doesn't depend on the data, to executors that needn't have it."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def batch_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[Iterable[pa.RecordBatch]], Encoded]:
+    """A function with which tasks encode the column ``text``. Executors needn't have the vocabulary file."""
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Encoded:
+        # A worker holds a broadcast value for as long as it runs this job's tasks, so they share one memory of words.
+        state = shared.value
+        for texts in text_slices(batches, SLICE_BYTES):
+            if "encoder" not in state:
+                state["encoder"] = Encoder(state["definition"], end_id)
+            yield texts, *state["encoder"].encode(texts["text"])
+        pa.default_memory_pool().release_unused()
+
+    return encode
 
 
 class Encoder:
@@ -50,7 +63,7 @@ class Encoder:
         if self.is_wordwise:
             # No word holds a line break, so as a token of its own it can part the words of one call.
             self._tokenizer.add_special_tokens(["\n"])
-            self._forget()
+            self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the bounds of each text's among them."""
@@ -64,12 +77,13 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         words, word_bounds = split_words(texts.cast(pa.string()))
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ids_of_words(self._words[known:].to_pylist())])
+        new_ids = self._ids_of_words(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids = self._ids.take(coded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[word_bounds]
 
@@ -79,6 +93,3 @@ class Encoder:
         is_break = ids == self._tokenizer.token_to_id("\n")
         ends = np.flatnonzero(is_break) - np.arange(len(words))
         return pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids[~is_break])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
