@@ -1,11 +1,12 @@
 """Monitoring records as UTF-8 JSON objects, checked and converted by Spark's own JSON functions."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.arrays import let, running
 from flowtally.plans.reuse import with_column_once
 from flowtally.schemas import RECORD, RECORD_FIELDS, TEXT_FIELDS
 
@@ -16,6 +17,9 @@ STANDARD_JSON = {
 }
 # A line that could be the text of a JSON object, array, boolean or number.
 NON_STRING_JSON = r'(?dm)^(?:[\[{].*[\]}]|true|false|"?-?Infinity"?|-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)$'
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The text between two commas that lie outside strings.
+PIECE = rf'(?:{STRING}|[^",]++)++'
 
 
 class JsonFormat:
@@ -45,7 +49,7 @@ class JsonFormat:
     def serialize(self, extras: Column) -> Column:
         known = F.to_json(F.struct(*RECORD_FIELDS))
         merged = F.concat(F.lit("{"), extras, F.lit(","), F.substr(known, F.lit(2)))
-        return F.when(extras != "", merged).otherwise(known).cast("binary")
+        return F.when(extras.contains(":"), merged).otherwise(known).cast("binary")
 
 
 JSON = JsonFormat()
@@ -85,16 +89,26 @@ def _has_non_string_field(record: Column, text: Column) -> Column:
 
 
 def _extras(record: Column, text: Column) -> Column:
-    """The members that are no record field, as JSON without the enclosing braces.
+    """The members that are no record field, exactly as they are written, without the enclosing braces.
 
-    A payload with fewer commas than record fields has none and isn't parsed again. Variants keep the members'
-    types, but can't hold an object that repeats a key; the members of such a payload are kept as strings.
+    A payload with fewer commas than record fields has none. Others are cut at their commas. A piece begins a member
+    if all brackets before it are closed, and otherwise goes or stays with the member that it continues.
     """
+
+    def opened_by(piece: Column) -> Column:
+        brackets = F.regexp_replace(piece, rf"{STRING}|[^\"\[\]{{}}]++", "")
+        return let(brackets, lambda found: 2 * F.regexp_count(found, F.lit(r"[\[{]")) - F.length(found))
+
+    def unknown_members(pieces: Column, depths: Column) -> Column:
+        def beginning(piece: Column, at: Column) -> Column:
+            name = F.from_json(F.concat(F.lit("["), F.regexp_extract(piece, STRING, 0), F.lit("]")), "array<string>")
+            return F.when(F.coalesce(F.get(depths, at - 1), F.lit(0)) == 0, F.struct(at, F.get(name, 0).alias("name")))
+
+        names = running(F.transform(pieces, beginning), F.greatest)["name"]
+        return F.concat_ws(",", F.zip_with(pieces, names, lambda piece, name: F.when(~name.isin(RECORD_FIELDS), piece)))
+
     fields = reduce(add, (record[name].isNotNull().cast("int") for name in RECORD_FIELDS))
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    members = F.coalesce(
-        F.from_json(text, "map<string,variant>"),
-        F.from_json(text, "map<string,string>").cast("map<string,variant>"),
-    )
-    unknown = F.to_json(F.map_filter(members, lambda name, _: ~name.isin(RECORD_FIELDS)))
-    return F.when(commas >= fields, F.regexp_extract(unknown, r"(?s)\{(.*)\}", 1))
+    cut = F.regexp_extract_all(F.regexp_extract(text, r"(?s)\A\s*\{(.*)\}", 1), F.lit(PIECE), 0)
+    kept = let(cut, lambda pieces: let(running(F.transform(pieces, opened_by), add), partial(unknown_members, pieces)))
+    return F.when(commas >= fields, kept)

@@ -2,17 +2,20 @@
 
 ``from_protobuf`` and ``to_protobuf`` need the whole message definition and drop the fields it lacks. Copies
 must keep every field, so this format needs only the numbers of the record's fields and passes the others on
-byte for byte. Writing is a column expression; only reading needs Python.
+byte for byte. Writing is a column expression; reading takes one field of a whole batch at a time, in NumPy.
 """
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.plans.reuse import with_column_once
 from flowtally.schemas import RECORD, RECORD_FIELDS
 
 # Wire types of the Protocol Buffers encoding, and the widths of the two fixed-size ones.
@@ -21,7 +24,7 @@ LENGTH_DELIMITED = 2
 FIXED_WIDTHS = {1: 8, 5: 4}
 
 UNKNOWN_TYPE = "UNRECOGNIZED"
-PARSED = f"record struct<{RECORD}>, extras binary, reason string"
+NUMERIC_FIELDS = ("client_type", "msg_count")
 
 # The functions below travel inside the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,34 +50,40 @@ class ProtobufFormat:
             raise ValueError("two record fields share a field number")
 
     def parse(self, envelopes: DataFrame) -> DataFrame:
-        return envelopes.select("*", F.inline(F.array(self._parsed())))
+        fields, payload = F.col("_fields"), F.col("payload")
+        texts = [fields[name].cast("string") for name in self.field_numbers if name not in NUMERIC_FIELDS]
+        reason = (
+            F.when(F.coalesce(F.length(payload), F.lit(0)) == 0, "empty")
+            .when(~F.startswith(payload, F.lit(self.header)) | fields["is_malformed"], "malformed")
+            .when(~F.is_valid_utf8(F.concat_ws(" ", *texts)), "not_utf8")
+        )
+        parsed = {"record": F.when(reason.isNull(), self._record(fields)), "extras": fields["extras"], "reason": reason}
+        return with_column_once(envelopes, "_fields", self._fields()).withColumns(parsed).drop("_fields")
 
     def parse_unchecked(self) -> Column:
-        return self._parsed()["record"]
+        return self._record(self._fields())
 
     def serialize(self, extras: Column) -> Column:
         pieces = [*map(self._field, self.field_numbers), extras.cast("binary")]
         return F.concat(F.lit(self.header), *(F.coalesce(piece, F.lit(b"")) for piece in pieces))
 
-    def _parsed(self) -> Column:
-        names = {number: name for name, number in self.field_numbers.items()}
-        types = {number: name for name, number in self.client_types.items()}
-        header = self.header
-
-        @F.udf(returnType=PARSED, useArrow=True)
-        def parsed(payload):
-            if not payload:
-                return None, None, "empty"
-            if not payload.startswith(header):
-                return None, None, "malformed"
-            try:
-                return *_read_record(bytes(payload[len(header) :]), names, types), None
-            except UnicodeDecodeError:
-                return None, None, "not_utf8"
-            except ValueError:
-                return None, None, "malformed"
-
-        return parsed("payload")
+    def _fields(self) -> Column:
+        numbers = dict(self.field_numbers)
+        columns = [f"{name} {'bigint' if name in NUMERIC_FIELDS else 'binary'}" for name in numbers]
+
+        @F.arrow_udf(", ".join([*columns, "extras binary", "is_malformed boolean"]))
+        def fields(messages: pa.Array) -> pa.Array:
+            return _read_fields(messages, numbers)
+
+        return fields(F.coalesce(F.substr("payload", F.lit(len(self.header) + 1)), F.lit(b"")))
+
+    def _record(self, fields: Column) -> Column:
+        """Senders leave out an enum whose value is 0, so that is the default type."""
+        values = {name: fields[name] if name in self.field_numbers else F.lit(None) for name in RECORD_FIELDS}
+        stated = values["client_type"]
+        types = (F.when(F.coalesce(stated, F.lit(0)) == number, name) for name, number in self.client_types.items())
+        values["client_type"] = F.coalesce(*types, F.when(stated.isNotNull(), UNKNOWN_TYPE))
+        return F.struct(*values.values()).cast(f"struct<{RECORD}>")
 
     def _field(self, name: str) -> Column:
         """The tag and value of one record field; null if the value is."""
@@ -89,52 +98,62 @@ class ProtobufFormat:
         return F.concat(F.lit(_varint(tag | LENGTH_DELIMITED)), length, F.col(name).cast("binary"))
 
 
-def _read_record(message: bytes, names: Mapping[int, str], types: Mapping[int, str]) -> tuple[dict, bytes]:
-    """The record and its extras. Senders leave out an enum whose value is 0, so that is the default type."""
-    record, extras = {"client_type": types.get(0)}, []
-    for number, value, encoded in _fields(message):
-        match names.get(number), value:
-            case None, _:
-                extras.append(encoded)
-            case "client_type", int():
-                record["client_type"] = types.get(value, UNKNOWN_TYPE)
-            case "msg_count", int():
-                record["msg_count"] = (value + 2**63) % 2**64 - 2**63
-            case name, bytes() if name not in ("client_type", "msg_count"):
-                record[name] = value.decode()
-            case name, _:
-                raise ValueError(f"{name} has the wrong wire type")
-    return record, b"".join(extras)
-
-
-def _fields(message: bytes) -> Iterator[tuple[int, int | bytes | None, bytes]]:
-    """Each field's number, its value (None if of fixed size) and all of its bytes, including the tag."""
-    end = 0
-    while end < len(message):
-        start = end
-        tag, end = _read_varint(message, start)
-        number, wire_type = divmod(tag, 8)
-        if wire_type == VARINT:
-            value, end = _read_varint(message, end)
-        elif wire_type == LENGTH_DELIMITED:
-            length, end = _read_varint(message, end)
-            value, end = message[end : end + length], end + length
-        elif wire_type in FIXED_WIDTHS:
-            value, end = None, end + FIXED_WIDTHS[wire_type]
-        else:
-            raise ValueError(f"unsupported wire type {wire_type}")
-        if number == 0 or end > len(message):
-            raise ValueError("a field is unnumbered or cut off")
-        yield number, value, message[start:end]
-
-
-def _read_varint(message: bytes, start: int) -> tuple[int, int]:
-    value = 0
-    for index, byte in enumerate(message[start : start + 10]):
-        value |= (byte & 0x7F) << (7 * index)
-        if byte < 0x80:
-            return value, start + index + 1
-    raise ValueError("a number is cut off")
+def _read_fields(messages: pa.Array, numbers: Mapping[str, int]) -> pa.Array:
+    """Each message's last value of the named fields, the bytes of all others, and whether it is malformed."""
+    messages = pa.concat_arrays([messages.cast(pa.large_binary())])
+    bounds = np.frombuffer(messages.buffers()[1], np.int64)[: len(messages) + 1]
+    data = np.append(np.frombuffer(messages.buffers()[2], np.uint8), np.uint8(0))
+    is_malformed = np.zeros(len(messages), bool)
+    row, number, wire_type, value, start, end = _walk(data, bounds, is_malformed)
+
+    def joined(chosen: np.ndarray, first: np.ndarray) -> pa.Array:
+        sizes = end[chosen] - first[chosen]
+        content = data[np.repeat(end[chosen] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+        offsets = np.append(0, np.bincount(row[chosen], sizes, len(messages)).cumsum()).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(messages), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+    columns = {}
+    for name, wanted in numbers.items():
+        is_numeric, is_wanted = name in NUMERIC_FIELDS, number == wanted
+        is_typed_right = wire_type == (VARINT if is_numeric else LENGTH_DELIMITED)
+        is_malformed[row[is_wanted & ~is_typed_right]] = True
+        last = np.full(len(messages), -1)
+        np.maximum.at(last, row[is_wanted & is_typed_right], np.flatnonzero(is_wanted & is_typed_right))
+        values = pa.array(np.append(value, 0)[last]) if is_numeric else joined(last[last >= 0], end - value)
+        columns[name] = values.take(pa.array(np.arange(len(messages)), mask=last < 0))
+    columns["extras"] = joined(~np.isin(number, list(numbers.values())), start)
+    return pa.record_batch({**columns, "is_malformed": is_malformed}).to_struct_array()
+
+
+def _walk(data: np.ndarray, bounds: np.ndarray, is_malformed: np.ndarray) -> np.ndarray:
+    """Message, number, wire type, value or length, start and end of all fields. Each step takes one per message."""
+    rows, found = np.flatnonzero(np.diff(bounds)), [np.empty((6, 0), np.int64)]
+    start = bounds[rows]
+    while len(rows):
+        tag, after_tag = _read_varints(data, start)
+        (number, wire_type), (value, after_value) = np.divmod(tag, 8), _read_varints(data, after_tag)
+        ends = {kind: after_tag + width for kind, width in FIXED_WIDTHS.items()}
+        length = np.where((value < 0) | (value > len(data)), len(data), value)
+        ends |= {VARINT: after_value, LENGTH_DELIMITED: after_value + length}
+        end = np.select([wire_type == kind for kind in ends], list(ends.values()), len(data))
+        is_whole = (number > 0) & (end <= bounds[rows + 1])
+        is_malformed[rows[~is_whole]] = True
+        found.append(np.stack([rows, number, wire_type, value, start, end])[:, is_whole])
+        goes_on = is_whole & (end < bounds[rows + 1])
+        rows, start = rows[goes_on], end[goes_on]
+    fields = np.hstack(found)
+    return fields[:, np.argsort(fields[0], kind="stable")]
+
+
+def _read_varints(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers at these places, and where each ends: beyond all messages if it has over ten bytes."""
+    value, end, unfinished = np.zeros_like(start), np.full_like(start, len(data)), np.arange(len(start))
+    for nth in range(10):
+        byte = data.take(start[unfinished] + nth, mode="clip").astype(np.int64)
+        value[unfinished] |= (byte & 0x7F) << (7 * nth)
+        finished, unfinished = unfinished[byte < 0x80], unfinished[byte >= 0x80]
+        end[finished] = start[finished] + nth + 1
+    return value, end
 
 
 def _varint(value: int) -> bytes:

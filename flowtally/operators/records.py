@@ -16,6 +16,7 @@ QUARANTINE = (
 )
 # A record id holds the offset in this many bits and the partition in the rest: 17 trillion by a million.
 OFFSET_BITS = 44
+PARTITION_BITS = 64 - OFFSET_BITS
 
 
 def decode(envelopes: DataFrame, payload_format: PayloadFormat = JSON) -> DataFrame:
@@ -71,10 +72,14 @@ def encode(
 def as_log_rows(records: DataFrame, arrived_at: Column) -> DataFrame:
     """Decoded records as rows of the log.
 
-    The id comes from the position, so a record that is read twice has one id. A key that isn't text is written
-    in hexadecimal, since repairing it could make different keys equal.
+    The id comes from the position, so a record that is read twice has one id and no two positions share one. A
+    position that doesn't fit fails the job. A key that isn't text is written in hexadecimal, since repairing it could
+    make different keys equal.
     """
-    record_id = F.shiftleft(F.col("partition_no").cast("long"), OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
+    partition, offset = F.col("partition_no").cast("long"), F.col("log_offset")
+    fits = partition.between(0, 2**PARTITION_BITS - 1) & offset.between(0, 2**OFFSET_BITS - 1)
+    too_large = F.raise_error(F.format_string("partition %d, offset %d doesn't fit into a record id", *POSITION))
+    record_id = F.when(fits, F.shiftleft(partition, OFFSET_BITS).bitwiseOR(offset)).otherwise(too_large)
     key = F.col("msg_key")
     record_key = F.coalesce(F.try_validate_utf8(key.cast("string")), F.concat(F.lit("0x"), F.hex(key)))
     rows = records.withColumns({"record_id": record_id, "record_key": record_key, "arrived_at": arrived_at})

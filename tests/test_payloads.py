@@ -6,16 +6,20 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from flowtally import Monitor
 from flowtally.functions.json_payloads import JSON
 from flowtally.functions.protobuf_payloads import ProtobufFormat
 from flowtally.jobs.ingest import decode_topic
 from flowtally.operators import records
+from flowtally.operators.definitions import ROUTES
 from flowtally.queries.topics import encode_records
 from flowtally.schemas import CLIENT, ENVELOPE, LOG, RECORD_FIELDS, TEXT_FIELDS
 from flowtally.sources.topics import FileTopics
+from flowtally.streaming.regeneration import MonitorRegeneration, SharedRegeneration
 from tests.awkward_tables import UNFIT_PAYLOADS
-from tests.helpers import add_file, assert_same_rows, dicts, envelope, frame, log_row, read_input
+from tests.helpers import add_file, assert_same_rows, dicts, envelope, frame, log_row, plan_of, read_input
 
 LAYOUT = ProtobufFormat(
     {name: number for number, name in enumerate(RECORD_FIELDS, start=1)}, {"PRODUCER": 0, "CONSUMER": 1}, b"\xf6"
@@ -118,6 +122,54 @@ def test_unknown_json_members_survive_reencoding(spark):
     assert [json.loads(row["payload"]) for row in encoded] == expected
 
 
+def test_every_fit_payload_keeps_its_unknown_members(spark):
+    def unknown(payload: bytes) -> list:
+        members = json.loads(payload, object_pairs_hook=list, parse_float=str, parse_int=str)
+        return [member for member in members if member[0] not in RECORD_FIELDS]
+
+    payloads = [*(text.encode() for text in [*BORDERLINE_JSON, "{ }"]), *mutations(5000)]
+    encoded = dicts(records.encode(records.accepted(decoded(spark, payloads))))
+    assert len(encoded) > 500
+    assert all(unknown(row["payload"]) == unknown(payloads[row["log_offset"]]) for row in encoded)
+
+
+@pytest.mark.parametrize("is_shared", [False, True], ids=["one monitor", "all monitors"])
+def test_written_copies_hold_unknown_members_byte_for_byte(spark, tmp_path, is_shared):
+    before = b'"tags":{"a":1,"a":[2,{"topic":"},"}], "topic":"\\u00e9\\\\"},"n":5'
+    after = b'"huge":1e400,"one":1.0,"yes":true,"long":' + b"9" * 43 + b',"many":[' + b"0," * 30_000 + b"0]"
+    payload = b'{%b,"cluster_id":"c","client_type":"PRODUCER","topic":"t",%b}' % (before, after)
+    topics, folder = FileTopics(spark, add_file(tmp_path / "in", [envelope(1, payload)], ENVELOPE)), tmp_path / "job"
+    if is_shared:
+        job = SharedRegeneration(topics, frame(spark, [("m", "source", "c", "PRODUCER", "t", "t")], ROUTES), folder)
+    else:
+        job = MonitorRegeneration(topics, Monitor.parse("m", "c:PRODUCER:t", "c:CONSUMER:t"), folder)
+    known = b'"cluster_id":"m","cluster_name":"m","client_type":"PRODUCER","topic":"t","session_id":"m:source:0:1"'
+    assert_same_rows(job.catch_up().written().select("payload"), [(b"{%b,%b,%b}" % (before, after, known),)])
+
+
+def test_binary_records_are_regenerated_into_the_expected_bytes(spark, tmp_path):
+    original = b"\xf6" + b"\x0a\x01c" + b"\x22\x01x" + b"\x48\x07" + b"\x22\x01u" + b"\x40\x96\x01"
+    topics = FileTopics(spark, add_file(tmp_path / "in", [envelope(1, original), envelope(2, original[:-1])], ENVELOPE))
+    monitor = Monitor.parse("m", "c:PRODUCER:t", "c:PRODUCER:u", "u=t")
+    job = MonitorRegeneration(topics, monitor, tmp_path / "job", payload_format=LAYOUT).catch_up()
+    labels = b"\x0a\x01m" + b"\x12\x01m" + b"\x18\x01" + b"\x22\x01t" + b"\x2a\x01m" + b"\x32\x01m"
+    copy = b"\xf6" + labels + b"\x3a\x0am:sink:0:1" + b"\x40\x96\x01" + b"\x48\x07"
+    assert_same_rows(job.written().select("payload", "msg_count"), [(copy, 150)])
+    assert_same_rows(job.quarantine.read().select("log_offset", "reason"), [(2, "malformed")])
+    assert "BatchEvalPython" not in plan_of(job.written())
+
+
+def test_two_positions_never_share_a_record_id(spark):
+    def record_ids(*positions: tuple[int, int]) -> set[int]:
+        rows = frame(spark, [envelope(offset, b"{}", partition_no=number) for number, offset in positions], ENVELOPE)
+        return {row.record_id for row in records.as_log_rows(records.decode(rows), F.col("ts")).collect()}
+
+    assert len(record_ids((0, 0), (0, 2**44 - 1), (1, 0), (2**20 - 1, 2**44 - 1))) == 4
+    for position in [(0, 2**44), (0, -1), (2**20, 0)]:
+        with pytest.raises(Exception, match="doesn't fit into a record id"):
+            record_ids(position)
+
+
 RECORDS = st.fixed_dictionaries(
     {
         **{name: st.text() if name in CLIENT else st.none() | st.text() for name in TEXT_FIELDS},
