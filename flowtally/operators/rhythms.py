@@ -4,21 +4,18 @@ This is k-means with each step as one aggregation. MLlib's is not used because i
 partitioning of the input and can come out empty, whereas alert rules refer to these groups by number.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.arrays import array_sum, let
 from flowtally.functions.delivery import total
 from flowtally.functions.times import HOUR, window_number
 from flowtally.operators.discovery import client_totals
-from flowtally.plans.reuse import materialize_counted
+from flowtally.plans.reuse import constant, materialize_counted
 from flowtally.schemas import CLIENT
 
 HOURS_OF_DAY = range(24)
-# The first centres are picked from this many profiles. Every step after that uses all of them.
-SEED_SAMPLE = 128
-SEED_ATTEMPTS = 30
+SEED_ATTEMPTS = 12
 # The groups are settled once at most this share of the clients is nearer to another group's mean.
 SETTLED_SHARE = 0.01
 # Means are cut to this many decimals, so that the order in which Spark adds numbers can't tip a tie.
@@ -47,7 +44,7 @@ def rhythm_groups(profiles: DataFrame, groups: int = 5) -> DataFrame:
     No group is empty, there are fewer than ``groups`` only for lack of distinct profiles, and reruns agree.
     """
     profiles, clients = materialize_counted(profiles)
-    previous = centres = _seed_centres(profiles, groups)
+    previous = centres = _seed_centres(profiles, groups) if clients else []
     is_mean_of_previous, tried = False, []
     # A step can only repeat itself for profiles that differ by less than the means' precision.
     while clients and (previous, centres, is_mean_of_previous) not in tried:
@@ -64,22 +61,25 @@ def rhythm_groups(profiles: DataFrame, groups: int = 5) -> DataFrame:
 
 
 def _seed_centres(profiles: DataFrame, groups: int) -> list[list[float]]:
-    """The best of several k-means++ draws from a sample that only the data determines, not its partitioning."""
-    distinct = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
-    sample = np.array([row.profile for row in distinct.take(SEED_SAMPLE)])
-    if len(sample) <= groups:
-        return sample.tolist()
-    apart, random = np.square(sample[:, np.newaxis] - sample).sum(axis=2), np.random.default_rng(0)
+    """The best of several k-means++ draws from all profiles, which are made side by side, one pass to a centre.
 
-    def draw() -> list[int]:
-        picked = [random.integers(len(sample))]
-        while len(picked) < groups:
-            gaps = apart[picked].min(axis=0)
-            picked.append(random.choice(len(sample), p=gaps / gaps.sum()))
-        return picked
+    Each profile waits a hashed, exponential time that is the shorter the farther it is from the centres so far, and
+    the first to be done is drawn. So only the data determines the draw, not its partitioning.
+    """
+
+    def gaps(attempts: list) -> DataFrame:
+        each = F.posexplode(constant(attempts, "array<array<array<double>>>")).alias("attempt", "centres")
+        gap = F.coalesce(F.array_min(_distances(F.col("centres"))), F.lit(1.0))
+        return profiles.select("profile", each).select("attempt", "profile", gap.alias("gap"))
 
-    best = min((draw() for _ in range(SEED_ATTEMPTS)), key=lambda picked: apart[picked].min(axis=0).sum())
-    return sample[best].tolist()
+    attempts = [[] for _ in range(SEED_ATTEMPTS)]
+    for nth in range(groups):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(nth), "attempt", "profile"), 12) + 0.5) / 2**52
+        first_done = F.min_by("profile", F.try_divide(-F.log(uniform), "gap")).alias("profile")
+        for attempt, profile in gaps(attempts).groupBy("attempt").agg(first_done).dropna().collect():
+            attempts[attempt].append(profile)
+    costs = gaps(attempts).groupBy("attempt").agg(F.sum(F.col("gap").cast("decimal(28,18)")).alias("cost"))
+    return attempts[costs.orderBy("cost", "attempt").first().attempt]
 
 
 def _step(profiles: DataFrame, centres: list, previous: list) -> tuple[list[list[float]], int]:
@@ -90,7 +90,7 @@ def _step(profiles: DataFrame, centres: list, previous: list) -> tuple[list[list
         F.count_if(F.col("rhythm") != F.col("before")).alias("moved"),
     )
     rows = sorted(summary.collect())
-    return [np.around(row.mean, MEAN_DECIMALS).tolist() for row in rows], sum(row.moved for row in rows)
+    return [[round(share, MEAN_DECIMALS) for share in row.mean] for row in rows], sum(row.moved for row in rows)
 
 
 def _farthest_profile(profiles: DataFrame, centres: list) -> list[float]:
@@ -98,15 +98,12 @@ def _farthest_profile(profiles: DataFrame, centres: list) -> list[float]:
 
 
 def _nearest(centres: list) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return let(_distances(centres), lambda gaps: F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
 
 
-def _distances(centres: list) -> Column:
+def _distances(centres: list | Column) -> Column:
     """The squared distance from ``profile`` to each of ``centres``."""
-
-    @F.pandas_udf("array<double>")
-    def distances(profiles: pd.Series) -> pd.Series:
-        return pd.Series(list(np.square(np.stack(profiles)[:, np.newaxis] - centres).sum(axis=2)))
-
-    return distances("profile")
+    return F.transform(
+        constant(centres, "array<array<double>>") if isinstance(centres, list) else centres,
+        lambda centre: array_sum(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)), "double"),
+    )

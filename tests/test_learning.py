@@ -13,7 +13,7 @@ from flowtally.queries import learning
 from flowtally.queries.presets import TRAINING_CUTOFF
 from flowtally.schemas import CLIENT, LOG, MAPPINGS, SELECTIONS
 from flowtally.sources.inputs import Inputs
-from tests.helpers import assert_same_rows, at, dicts, frame, log_row, read_input, run_sql, selection, tuples
+from tests.helpers import assert_same_rows, at, dicts, frame, log_row, plan_of, read_input, run_sql, selection, tuples
 
 
 def messages_by(period: str, data_dir: str) -> dict[tuple, dict]:
@@ -51,9 +51,10 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, large_sample_dir):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_crowded_bucket_loses_no_pair_to_salting(spark):
-    points = [(number, hour, (hour + 1) * (number + 1)) for number in range(40) for hour in range(5)]
+    points = [(number, hour, 10 * (hour + 1) + (number >> hour & 1)) for number in range(40) for hour in range(5)]
     pairs = similarity.similar_series(frame(spark, points, "id int, hour bigint, messages bigint"), 0.99, 1)
     assert pairs.count() == 40 * 39 / 2
+    assert "Python" not in plan_of(pairs)
 
 
 def test_pairs_that_only_just_qualify_are_found_too(spark):
@@ -85,7 +86,17 @@ def test_rhythm_groups_are_tight_settled_and_repeatable(spark, large_sample_dir)
     assert distance.sum() <= 0.3 * np.square(profiles - profiles.mean(axis=0)).sum()
 
     shuffled = rhythms.daily_profiles(Inputs(spark, large_sample_dir).log).repartition(5)
-    assert_same_rows(rhythms.rhythm_groups(shuffled), rows)
+    again = rhythms.rhythm_groups(shuffled)
+    assert "Python" not in plan_of(again)
+    assert_same_rows(again, rows)
+
+
+def test_one_client_unlike_thousands_of_others_can_seed_a_group(spark):
+    rows = [log_row(0, f"c:PRODUCER:{number}", at(0), 10**6 + number) for number in range(3000)]
+    rows += [log_row(0, f"c:PRODUCER:{number}", at(hours=1), 10**6) for number in range(3000)]
+    rows += [log_row(0, f"c:PRODUCER:odd{hour}", at(hours=hour)) for hour in (5, 10, 15, 20)]
+    groups = rhythms.rhythm_groups(rhythms.daily_profiles(frame(spark, rows, LOG), min_hours=1))
+    assert sorted(size for _, size in groups.groupBy("rhythm").count().collect()) == [1, 1, 1, 1, 3000]
 
 
 @pytest.mark.parametrize("distinct_profiles", [1, 3, 5, 6])
@@ -127,33 +138,34 @@ def test_the_forecast_does_not_look_at_the_days_it_forecasts(spark, sample_dir):
     assert_same_rows(baselines.forecast(log, TRAINING_CUTOFF).drop("messages"), blind.drop("messages"))
 
 
-def test_an_unwatched_split_and_replica_are_proposed_like_the_watched_ones(spark):
-    random, rows, picks, rules = np.random.default_rng(0), [], [], []
-    for flow in ["f0", "f1", "f2", "new"]:
-        split = (f"c:CONSUMER:{flow}.in", f"c:PRODUCER:{flow}.in.a", f"c:PRODUCER:{flow}.in.b")
+def test_unwatched_splits_and_replicas_are_proposed_whatever_their_outputs_are_called(spark):
+    outputs = dict.fromkeys(["f0", "f1", "f2", "new"], ["a", "b"])
+    outputs |= {"regions": ["eu", "us"], "checks": ["valid", "rejected"], "sizes": ["small", "medium", "large"]}
+    random, rows, picks, rules, expected = np.random.default_rng(0), [log_row(0, "c:PRODUCER:rare")], [], [], []
+    for flow, suffixes in outputs.items():
+        split = (f"c:CONSUMER:{flow}.in", *(f"c:PRODUCER:{flow}.in.{suffix}" for suffix in suffixes))
         mirror = (f"c:PRODUCER:{flow}.log", f"d:PRODUCER:{flow}.log.copy")
-        for hour in range(48):
-            first, second, logged = (random.integers(0, 2, 3) * random.integers(1, 1000, 3)).tolist()
-            for client, count in zip(split + mirror, [first + second, first, second, logged, logged]):
-                rows.append(log_row(len(rows), client, at(hours=hour), count))
-        if flow != "new":
-            for name, (source, *sinks) in {f"{flow} split": split, f"{flow} mirror": mirror}.items():
-                picks += [selection(name, "source", source), *(selection(name, "sink", sink) for sink in sinks)]
-                rules += [(name, Client.parse(sink).topic, Client.parse(source).topic) for sink in sinks]
+        unrelated = (f"c:PRODUCER:{flow}.in.metrics", f"c:PRODUCER:{flow}.in.audit")
+        for hour in range(96):
+            logged, metrics, *sent = (random.random(len(suffixes) + 2) ** 4 * 1000).astype(int).tolist()
+            counts = [sum(sent), *sent, logged, logged, metrics, int(sum(sent) * random.random() ** 4)]
+            rows += [log_row(0, client, at(hours=hour), n) for client, n in zip(split + mirror + unrelated, counts)]
+        for shape, (source, *sinks) in {"split": split, "one_to_one": mirror}.items():
+            name, topic = f"{flow} {shape}", Client.parse(source).topic
+            chosen = [selection(name, "source", source), *(selection(name, "sink", sink) for sink in sinks)]
+            if flow in ("f0", "f1", "f2"):
+                picks += chosen
+                rules += [(name, Client.parse(sink).topic, topic) for sink in sinks]
+            else:
+                expected += [(shape, *choice[1:], topic) for choice in chosen]
 
     mappings = frame(spark, [(number, *rule) for number, rule in enumerate(rules)], MAPPINGS)
     routes = definitions.routes(frame(spark, picks, SELECTIONS), mappings)
     proposals = inference.propose_monitors(frame(spark, rows, LOG), routes)
-    assert proposals.select("monitor").distinct().count() == 2
+    assert proposals.select("monitor").dropna().distinct().count() == 8
     assert_same_rows(
         proposals.select("shape", "client_role", *CLIENT, "mapped_topic"),
-        [
-            ("split", "source", "c", "CONSUMER", "new.in", "new.in"),
-            ("split", "sink", "c", "PRODUCER", "new.in.a", "new.in"),
-            ("split", "sink", "c", "PRODUCER", "new.in.b", "new.in"),
-            ("one_to_one", "source", "c", "PRODUCER", "new.log", "new.log"),
-            ("one_to_one", "sink", "d", "PRODUCER", "new.log.copy", "new.log"),
-        ],
+        [*expected, ("too_quiet", None, "c", "PRODUCER", "rare", None)],
     )
 
 
@@ -176,7 +188,7 @@ def test_monitors_that_are_held_out_are_proposed_again(spark, large_sample_dir):
     hidden_clients = set(sorted(sinks)[::12])
     is_hidden = F.col("monitor").isin([name for name, picks in defined.items() if hidden_among(picks)])
     known_routes = definitions.routes(inputs.selections.where(~is_hidden), inputs.mappings)
-    proposals = inference.propose_monitors(inputs.log, known_routes)
+    proposals = inference.propose_monitors(inputs.log, known_routes).where(F.isnotnull("monitor"))
 
     proposed = [picks for picks in by_monitor(dicts(proposals)).values() if hidden_among(picks)]
     right = [picks for picks in proposed if picks in defined.values()]
