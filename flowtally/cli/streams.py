@@ -1,6 +1,7 @@
 """Commands that run a streaming job."""
 
 from argparse import Namespace
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,10 @@ from flowtally.cli.arguments import (
     monitor_of,
     payloads_of,
     seconds,
+    utc_time,
 )
 from flowtally.functions.times import GRACE
+from flowtally.model import MONITORING_TOPIC
 from flowtally.operators import definitions
 from flowtally.operators.discovery import SearchLimits
 from flowtally.plans.reuse import materialize
@@ -30,13 +33,15 @@ from flowtally.streaming.closing import ClosingWindows, LossAlerts, Metering
 from flowtally.streaming.delivery import HourlyDelivery, RollingDelivery
 from flowtally.streaming.discovery import Discovery
 from flowtally.streaming.job import StreamingJob
+from flowtally.streaming.launches import LiveLaunches
 from flowtally.streaming.regeneration import MonitorRegeneration, SharedRegeneration
 from flowtally.streaming.replicas import ReplicaMatch
 from flowtally.streaming.reports import ClientActivity, ResendFilter
-from flowtally.streaming.split import Split
+from flowtally.streaming.split import MonitoredSplit, Split
 
 OUTPUT_TOPICS = argument("--output", "where the output topics are (default: in the job's folder)")
 ROUTES = argument("--routes", "the definitions that launch stored (default: all monitors on the form, unchecked)")
+AUDITED = argument("--audit", "also record each match, with the session of its copy", action="store_true")
 BATCH_LIMIT = argument("--batch-limit", "the most files, or Kafka messages, in a batch", type=int)
 PACE = [
     argument("--every", "keep running, with a batch this many seconds apart (default: catch up and end)", type=seconds),
@@ -44,7 +49,9 @@ PACE = [
 ]
 CLOSING = [
     argument("--grace", "seconds after its end for which a window accepts rows", type=seconds, default=GRACE),
-    argument("--disorder", "seconds by which the input may be out of arrival order", type=seconds, default="0"),
+    argument("--disorder", "close windows as rows come, at most this many seconds out of order", type=seconds),
+    argument("--until", "the input is complete up to this arrival time, so close what is due by then", type=utc_time),
+    argument("--lenient", "set rows for published windows aside instead of failing", action="store_true"),
     argument("--final", "the input has ended, so close the windows that are still open", action="store_true"),
 ]
 
@@ -62,18 +69,35 @@ def _routes(inputs: Inputs, args: Namespace) -> DataFrame:
     return materialize(definitions.routes(inputs.selections, inputs.mappings))
 
 
-def _run(job: StreamingJob, args: Namespace) -> None:
-    query = job.start(args.every, args.batch_limit)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def _run(job: StreamingJob, args: Namespace, *followers: StreamingJob) -> None:
+    """Let a job and those that follow it catch up in turn, or keep them running side by side until one ends."""
+    with ExitStack() as running:
+        queries = []
+        for each in (job, *followers):
+            queries.append(each.start(args.every, args.batch_limit))
+            running.callback(queries[-1].stop)
+            if args.every is None:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+
+
+def _closing(args: Namespace) -> dict:
+    return {"grace": args.grace, "disorder": args.disorder, "strict": not args.lenient}
 
 
 def _run_closing(job: ClosingWindows, args: Namespace) -> None:
+    if args.every is not None and args.disorder is None:
+        raise ValueError("a job that keeps running closes no window without --disorder")
     _run(job, args)
     if args.final:
         job.close_all()
+    elif args.until:
+        job.close_until(args.until)
+
+
+def _regeneration(spark: SparkSession, args: Namespace) -> dict:
+    return {"output": _output(spark, args), "audited": args.audit, **payloads_of(args)}
 
 
 @commands.add(
@@ -90,18 +114,24 @@ def discover(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.search(SearchLimits(args.idle, args.limit), args.batch_limit).orderBy("client_key")
 
 
-@commands.add(LOCATION, FOLDER, *MONITOR, OUTPUT_TOPICS, *PAYLOADS, *PACE)
+@commands.add(LOCATION, FOLDER, *MONITOR, OUTPUT_TOPICS, AUDITED, *PAYLOADS, *PACE)
 def regenerate(spark: SparkSession, args: Namespace) -> None:
     """Stream one monitor's source and sink records into its virtual cluster."""
-    topics, output = open_topics(spark, args.location), _output(spark, args)
-    _run(MonitorRegeneration(topics, monitor_of(args), args.folder, output=output, **payloads_of(args)), args)
+    topics = open_topics(spark, args.location)
+    _run(MonitorRegeneration(topics, monitor_of(args), args.folder, **_regeneration(spark, args)), args)
 
 
-@commands.add(LOCATION, DATA_DIR, FOLDER, ROUTES, OUTPUT_TOPICS, *PAYLOADS, *PACE)
+@commands.add(LOCATION, DATA_DIR, FOLDER, ROUTES, OUTPUT_TOPICS, AUDITED, *PAYLOADS, *PACE)
 def regenerate_all(spark: SparkSession, args: Namespace) -> None:
     """Stream the copies of every defined monitor."""
     topics, routes = open_topics(spark, args.location), _routes(Inputs(spark, args.data_dir), args)
-    _run(SharedRegeneration(topics, routes, args.folder, output=_output(spark, args), **payloads_of(args)), args)
+    _run(SharedRegeneration(topics, routes, args.folder, **_regeneration(spark, args)), args)
+
+
+@commands.add(argument("specs", "Parquet file or folder of launches"), LOG, FOLDER, *PACE)
+def follow_launches(spark: SparkSession, args: Namespace) -> None:
+    """Stream the log into the copies of monitors that are launched and relaunched while the job runs."""
+    _run(LiveLaunches(spark, args.specs, args.log, args.folder), args)
 
 
 @commands.add(LOCATION, FOLDER, *SPLIT, OUTPUT_TOPICS, *PACE)
@@ -110,10 +140,30 @@ def split(spark: SparkSession, args: Namespace) -> None:
     _run(Split(open_topics(spark, args.location), args.topic, *args.into, args.folder, _output(spark, args)), args)
 
 
+@commands.add(
+    LOCATION,
+    FOLDER,
+    *SPLIT,
+    OUTPUT_TOPICS,
+    argument("--monitoring", "where the monitoring topic is (default: in the job's folder)"),
+    argument("--monitoring-topic", "its name (default: %(default)s)", default=MONITORING_TOPIC),
+    *PACE,
+)
+def watch_split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Stream a split that meters itself, and keep a table of whether its outputs add up to its input."""
+    reporting = {"monitoring_topic": args.monitoring_topic}
+    if args.monitoring:
+        reporting["monitoring"] = open_topics(spark, args.monitoring)
+    topics = open_topics(spark, args.location)
+    job = MonitoredSplit(topics, args.topic, *args.into, args.folder, _output(spark, args), **reporting)
+    _run(job, args, job.monitor, job.delivery)
+    return job.report().orderBy("window_start")
+
+
 @commands.add(argument("traffic", "Parquet file or folder of sent and received messages"), FOLDER, *CLOSING, *PACE)
 def meter(spark: SparkSession, args: Namespace) -> None:
     """Stream single messages into monitoring records."""
-    _run_closing(Metering(spark, args.traffic, args.folder, grace=args.grace, disorder=args.disorder), args)
+    _run_closing(Metering(spark, args.traffic, args.folder, **_closing(args)), args)
 
 
 @commands.add(LOCATION, FOLDER, argument("--log", "the log's folder (default: in the job's folder)"), *PAYLOADS, *PACE)
@@ -133,7 +183,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Stream the log and raise an alert for each monitor's hour that closes with a loss."""
     inputs = Inputs(spark, args.data_dir)
-    job = LossAlerts(inputs.log_path, _routes(inputs, args), args.folder, grace=args.grace, disorder=args.disorder)
+    job = LossAlerts(inputs.log_path, _routes(inputs, args), args.folder, **_closing(args))
     _run_closing(job, args)
 
 

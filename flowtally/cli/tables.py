@@ -1,13 +1,14 @@
 """Commands that keep stored tables current, and that look into them."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally import schemas
 from flowtally.cli.arguments import DATA_DIR, FOLDER, LOG, MONITOR, Commands, argument, monitor_of, utc_time
 from flowtally.jobs import maintenance, monitors, upserts
+from flowtally.jobs.purge import ARCHIVE, StoredLog
 from flowtally.operators import definitions
 from flowtally.sources.inputs import Inputs
 from flowtally.sources.stored import AppendTable, VersionedTable
@@ -38,8 +39,9 @@ def update(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored client catalog, daily delivery and monitor history up to date."""
     inputs = Inputs(spark, args.data_dir)
     routes = definitions.routes(inputs.selections, inputs.mappings)
-    upserts.ClientCatalog(spark, f"{args.folder}/catalog").merge(inputs.log, args.until)
-    upserts.DailyDelivery(spark, f"{args.folder}/delivery").merge(inputs.log, routes, args.until)
+    so_far = datetime.min.replace(tzinfo=timezone.utc), args.until
+    upserts.ClientCatalog(spark, f"{args.folder}/catalog").merge(inputs.log, so_far)
+    upserts.DailyDelivery(spark, f"{args.folder}/delivery").merge(inputs.log, routes, so_far)
     upserts.MonitorRegistry(spark, f"{args.folder}/registry").merge(inputs.specs)
 
 
@@ -50,6 +52,15 @@ def roll_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.roll_up_log(log, args.before, args.folder).groupBy("tier").count()
 
 
+@commands.add(DATA_DIR, FOLDER)
+def purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move retired monitors' copies from a stored log to its archive. The first run stores the data folder's log."""
+    inputs, stored = Inputs(spark, args.data_dir), StoredLog(spark, args.folder)
+    stored.start_with(inputs.log)
+    stored.purge(inputs.monitor_names)
+    return stored.read(ARCHIVE).groupBy("cluster_id").count()
+
+
 @commands.add(TABLE, argument("--where", "show only the rows that meet this SQL condition", default="true"))
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the current rows of a stored table."""

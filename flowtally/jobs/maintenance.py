@@ -3,7 +3,6 @@
 import hashlib
 from collections.abc import Sequence
 from datetime import date, datetime, time, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.delivery import total
 from flowtally.functions.times import HOUR, instant, utc_day, window_start
 from flowtally.model import Monitor
-from flowtally.operators.regeneration import regenerate
+from flowtally.operators.regeneration import regenerate_each
 from flowtally.schemas import CLIENT, LOG
 from flowtally.sources.folders import Folder
 from flowtally.sources.stored import VersionedTable
@@ -48,8 +47,7 @@ class CopyStore:
             monitor_hash, _, day = part.partition("_")
             return monitor_hash in hashes and (since is None or day >= since.isoformat())
 
-        copies = reduce(DataFrame.union, (regenerate(log, monitor) for monitor in monitors))
-        self.table.replace(filter(is_rebuilt, self.table.parts), copies)
+        self.table.replace(filter(is_rebuilt, self.table.parts), regenerate_each(log, monitors))
 
 
 def roll_up_log(log: DataFrame, cutoff: datetime, output: str) -> DataFrame:

@@ -1,34 +1,40 @@
 """Stored tables that follow the log, or the launches, one increment at a time.
 
 The log is cut by arrival, so a late record simply belongs to a later increment, and rows that were loaded twice
-share one. A table remembers up to which arrival it is current. Whatever arrived before that is skipped, which
-makes reruns and overlapping increments harmless, and the filter is pushed down so it isn't even read.
+share one. A table remembers the periods of arrival that it has taken in, and skips rows within them. So increments
+may come again, overlap or be out of order, and the filter is pushed down so that skipped rows aren't even read.
 """
 
 from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally import schemas
 from flowtally.functions.delivery import sides_added_up, total, with_verdict
-from flowtally.functions.times import EPOCH, instant, record_order, utc_day
+from flowtally.functions.times import EPOCH, micros, record_order, utc_day
 from flowtally.operators import delivery, specs
 from flowtally.plans.reuse import materialize_counted
 from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT
 from flowtally.sources.stored import VersionedTable
 
-ARRIVED_BEFORE = "arrived_before"
+# The mark that lists a table's periods, each as its first and its end in epoch microseconds.
+PERIODS = "arrival_periods"
+# A first arrival time, and an end that is not included.
+Period = tuple[datetime, datetime]
 
 
-def arrival_cuts(log: DataFrame, increments: int) -> list[datetime]:
-    """The ends of ``increments`` equally long periods that together hold all arrivals of ``log``."""
+def arrival_periods(log: DataFrame, increments: int) -> list[Period]:
+    """``increments`` equally long periods that together hold all arrivals of ``log``."""
     first, last = log.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
     if first is None:
         return []
-    ends = (first + (last + 1 - first) * number // increments for number in range(1, increments + 1))
-    return [EPOCH + timedelta(microseconds=end) for end in ends]
+    cuts = (first + (last + 1 - first) * number // increments for number in range(increments + 1))
+    return list(pairwise(EPOCH + timedelta(microseconds=cut) for cut in cuts))
 
 
 class ClientCatalog:
@@ -45,10 +51,10 @@ class ClientCatalog:
     def read(self) -> DataFrame:
         return self.table.read().drop("last_order")
 
-    def merge(self, log: DataFrame, arrived_before: datetime) -> None:
-        """Take in the rows of ``log`` that arrived before the given time and aren't in the catalog yet."""
-        increment = _increment(self.table, log, arrived_before, "client_id")
-        if increment is None:
+    def merge(self, log: DataFrame, period: Period | None = None) -> None:
+        """Take in the new rows of a ``log`` that is complete for ``period``, by default from its first to its last."""
+        increment, marks = _increment(self.table, log, period, "client_id")
+        if marks == self.table.marks:
             return
         instances = increment.groupBy(*CLIENT, F.col("client_id").alias("last_client_id")).agg(
             F.min("ts").alias("first_ts"),
@@ -65,7 +71,7 @@ class ClientCatalog:
             F.max_by("last_client_id", "last_order").alias("last_client_id"),
             F.max("last_order").alias("last_order"),
         )
-        self.table.replace(self.table.parts, clients, {ARRIVED_BEFORE: arrived_before.isoformat()})
+        self.table.replace(self.table.parts, clients, marks)
 
 
 class DailyDelivery:
@@ -79,27 +85,43 @@ class DailyDelivery:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, log: DataFrame, routes: DataFrame, arrived_before: datetime) -> None:
-        """Take in the rows of ``log`` that arrived before the given time and aren't in the table yet."""
-        increment = _increment(self.table, log, arrived_before)
-        if increment is None:
+    def merge(self, log: DataFrame, routes: DataFrame, period: Period | None = None) -> None:
+        """Take in the new rows of a ``log`` that is complete for ``period``, by default from its first to its last."""
+        increment, marks = _increment(self.table, log, period)
+        if marks == self.table.marks:
             return
         self.table.merge(
             with_verdict(delivery.by_topic(increment, routes, day=utc_day("ts"))),
             lambda rows: with_verdict(rows.groupBy("monitor", "topic", "day").agg(*sides_added_up())),
-            {ARRIVED_BEFORE: arrived_before.isoformat()},
+            marks,
         )
 
 
-def _increment(table: VersionedTable, log: DataFrame, arrived_before: datetime, *extra: str) -> DataFrame | None:
-    """The distinct records that ``table`` has yet to take in, or None if it is current up to that time."""
-    is_due = F.col("arrived_at") < instant(arrived_before)
-    if ARRIVED_BEFORE in table.marks:
-        current_until = datetime.fromisoformat(table.marks[ARRIVED_BEFORE])
-        if arrived_before <= current_until:
-            return None
-        is_due &= F.col("arrived_at") >= instant(current_until)
-    return log.where(is_due).select("record_id", "ts", *CLIENT, "msg_count", *extra).distinct()
+def _increment(table: VersionedTable, log: DataFrame, period: Period | None, *extra: str) -> tuple[DataFrame, dict]:
+    """The distinct records that ``table`` has yet to take in, and its marks once it has."""
+
+    def is_outside(first: int, end: int) -> Column:
+        first_time, end_time = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(end))
+        return (F.col("arrived_at") < first_time) | (F.col("arrived_at") >= end_time)
+
+    taken = table.marks.get(PERIODS, [])
+    due = log.where(reduce(and_, (is_outside(*earlier) for earlier in taken), F.lit(True)))
+    period = period or next(iter(arrival_periods(log, 1)), None)
+    if period is None:
+        return due, table.marks
+    added = [micros(moment - EPOCH) for moment in period]
+    records = due.where(~is_outside(*added)).select("record_id", "ts", *CLIENT, "msg_count", *extra)
+    return records.distinct(), {PERIODS: _united([*taken, added])}
+
+
+def _united(periods: list[list[int]]) -> list[list[int]]:
+    united = []
+    for first, end in sorted(periods):
+        if united and first <= united[-1][1]:
+            united[-1][1] = max(united[-1][1], end)
+        else:
+            united.append([first, end])
+    return united
 
 
 class MonitorRegistry:

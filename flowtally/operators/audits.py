@@ -10,23 +10,17 @@ from flowtally.functions.delivery import status_of, total
 from flowtally.functions.times import GRACE, HOUR, is_late, utc_day, window_start
 from flowtally.model import CONSUMER, PRODUCER
 from flowtally.operators.definitions import choices, roles
+from flowtally.plans.lookup import Lookup
 from flowtally.plans.ordered import OrderedGroups, before
 from flowtally.plans.reuse import materialize
 from flowtally.plans.skew import splittable_join
-from flowtally.schemas import CLIENT, LOG, REPORT, column_names
-
-
-def distinct_reports(log: DataFrame) -> DataFrame:
-    """One log row per report: of rows that differ only in record id and arrival, that with the lowest id."""
-    reports = log.groupBy(*REPORT).agg(
-        F.min("record_id").alias("record_id"), F.min_by("arrived_at", "record_id").alias("arrived_at")
-    )
-    return reports.select(*column_names(LOG))
+from flowtally.schemas import CLIENT, REPORT
 
 
 def duplicate_impact(log: DataFrame, selections: DataFrame) -> DataFrame:
     """The monitor days with doubled reports, and what is missing with and without the doubles."""
-    reports = log.groupBy(*REPORT).agg(F.count("*").alias("rows"))
+    watched = Lookup(selections.select(*CLIENT).distinct(), CLIENT).join(log, "left_semi")
+    reports = watched.groupBy(*REPORT).agg(F.count("*").alias("rows"))
     days = reports.groupBy(*CLIENT, utc_day("ts").alias("day")).agg(
         F.sum(F.col("rows") - 1).alias("surplus_rows"),
         total(F.col("rows") * F.col("msg_count")).alias("raw"),

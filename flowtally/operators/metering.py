@@ -1,15 +1,18 @@
 """Metering: turning single sent and received messages into monitoring records."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.times import window_start
-from flowtally.model import CONSUMER
+from flowtally.model import CONSUMER, PRODUCER, Client, Monitor
 from flowtally.schemas import INSTANCE, column_names
 
 METER_INTERVAL = timedelta(seconds=15)
+# The cluster under which a job's own traffic is metered.
+OWN_CLUSTER = ""
 METERED = (
     "ts timestamp, cluster_id string, cluster_name string, client_type string, topic string, "
     "client_id string, group_id string, session_id string, msg_count bigint"
@@ -29,10 +32,21 @@ def as_records(counts: DataFrame) -> DataFrame:
     return records.select(*column_names(METERED))
 
 
-def as_traffic(envelopes: DataFrame, cluster_id: str, client_type: str, job: str) -> DataFrame:
+def meter_job(consumed: DataFrame, produced: DataFrame, job: str) -> DataFrame:
+    """The monitoring records of a ``job`` that consumed and produced these envelopes."""
+    return meter(_as_traffic(consumed, CONSUMER, job).union(_as_traffic(produced, PRODUCER, job)))
+
+
+def monitor_of_split(name: str, topic: str, branches: Sequence[str]) -> Monitor:
+    """The monitor that holds a metered job's ``branches`` together against the ``topic`` that it consumes."""
+    sinks = [Client(OWN_CLUSTER, PRODUCER, branch) for branch in branches]
+    return Monitor(name, [Client(OWN_CLUSTER, CONSUMER, topic)], sinks, dict.fromkeys(branches, topic))
+
+
+def _as_traffic(envelopes: DataFrame, client_type: str, job: str) -> DataFrame:
     """Envelopes as the traffic of a ``job`` that consumed or produced all of them."""
     return envelopes.select(
-        F.lit(cluster_id).alias("cluster_id"),
+        F.lit(OWN_CLUSTER).alias("cluster_id"),
         F.lit(client_type).alias("client_type"),
         "topic",
         "ts",

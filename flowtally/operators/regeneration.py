@@ -4,16 +4,17 @@ There, sources are producers, sinks are consumers and topics have their mapped n
 produced with consumed messages shows the flow from end to end. All functions keep columns they don't know.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.clients import is_one_of, is_sink, type_for_role
 from flowtally.model import SINK, SOURCE, Monitor
-from flowtally.operators.definitions import choices
+from flowtally.operators.definitions import ROUTES, choices
 from flowtally.plans.lookup import Lookup
-from flowtally.schemas import CLIENT
+from flowtally.plans.reuse import constant
+from flowtally.schemas import CLIENT, column_names
 
 # The columns that tell one row of the archived log from another.
 LOG_IDENTITY = ("record_id",)
@@ -29,13 +30,25 @@ def regenerate_all(records: DataFrame, routes: Lookup, identity: Sequence[str] =
     return relabel(routes.join(records), identity).select(*records.columns)
 
 
+def regenerate_each(records: DataFrame, monitors: Collection[Monitor]) -> DataFrame:
+    """The copies of a few monitors, from one scan of ``records`` into which their clients are pushed down."""
+    routes = {
+        (monitor.name, role, *client, monitor.topic_map.get(client.topic, client.topic))
+        for monitor in monitors
+        for role, clients in ((SOURCE, monitor.sources), (SINK, monitor.sinks))
+        for client in clients
+    }
+    rows = constant([dict(zip(column_names(ROUTES), route)) for route in routes], f"array<struct<{ROUTES}>>")
+    return regenerate_all(records.where(is_watched_by(*monitors)), route_lookup(records.sparkSession.tvf.inline(rows)))
+
+
 def route_lookup(routes: DataFrame, path: str | None = None) -> Lookup:
     """Prepare routes for :func:`regenerate_all`, keeping them at ``path`` if there is one. A stream does so once."""
     return Lookup(routes, CLIENT, path)
 
 
-def is_watched_by(monitor: Monitor) -> Column:
-    return is_one_of([*monitor.sources, *monitor.sinks])
+def is_watched_by(*monitors: Monitor) -> Column:
+    return is_one_of(client for monitor in monitors for client in (*monitor.sources, *monitor.sinks))
 
 
 def match(records: DataFrame, monitor: Monitor) -> DataFrame:
@@ -87,10 +100,10 @@ def unwritten_copies(log: DataFrame, monitor: Monitor) -> DataFrame:
 def match_audit(log: DataFrame, selections: DataFrame) -> DataFrame:
     """Every match of a record to a monitor, with the original client and, for sinks, the record's count."""
     matches = Lookup(choices(selections), CLIENT).join(log.select(*CLIENT, "record_id", "msg_count"))
-    return matches.select(
-        "monitor",
-        "client_role",
-        "record_id",
-        F.concat_ws(":", *CLIENT).alias("original_client"),
-        F.when(is_sink(), F.col("msg_count")).alias("sink_count"),
-    )
+    return matches.select("monitor", "client_role", "record_id", *audit_columns())
+
+
+def audit_columns() -> list[Column]:
+    """What a match's copy no longer shows, or what is looked at first when counts differ."""
+    client = F.concat_ws(":", *CLIENT)
+    return [client.alias("original_client"), F.when(is_sink(), F.col("msg_count")).alias("sink_count")]

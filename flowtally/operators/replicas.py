@@ -18,7 +18,6 @@ from flowtally.plans.skew import splittable_join
 from flowtally.schemas import POSITION
 
 MESSAGE = ["partition_no", "ts", "content"]
-SIGHTINGS = "partition_no int, ts timestamp, content binary, log_offset bigint, is_replica boolean"
 
 # Two messages to a 64-bit word, with eight bits set by each, let about 3 in 10,000 lost messages go unnoticed.
 MESSAGES_PER_WORD = 2
@@ -51,13 +50,19 @@ def replica_audit(origin: DataFrame, replica: DataFrame, suffix: str = REPLICA_S
 
 
 def match_verdicts(seen: DataFrame) -> DataFrame:
-    """For each origin position among the :func:`sightings` of one topic: its matches in the replica."""
-    positions = seen.select(*MESSAGE, "log_offset", "is_replica").distinct()
-    copies = positions.where("is_replica").groupBy(*MESSAGE).agg(
-        F.count("*").alias("matches"), F.min("log_offset").alias("replica_offset")
+    """For each origin position among the :func:`sightings` of one topic: its matches in the replica.
+
+    This is one aggregation, so it works on a stream too. It gathers the offsets of messages that agree in partition,
+    microsecond, key and payload, which are the retries of one send.
+    """
+    offset, is_replica = F.col("log_offset"), F.col("is_replica")
+    messages = seen.groupBy(*MESSAGE).agg(
+        F.collect_set(F.when(~is_replica, offset)).alias("sent_at"),
+        F.collect_set(F.when(is_replica, offset)).alias("copied_at"),
     )
-    matched = splittable_join(positions.where(~F.col("is_replica")), copies, MESSAGE, "left")
-    return matched.select(*POSITION, "ts", F.coalesce("matches", F.lit(0)).alias("matches"), "replica_offset")
+    verdict = {"matches": F.size("copied_at").cast("long"), "replica_offset": F.array_min("copied_at")}
+    positions = messages.withColumns(verdict).withColumn("log_offset", F.explode("sent_at"))
+    return positions.select(*POSITION, "ts", *verdict)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.delivery import total
+from flowtally.functions.delivery import sides_by_type, total
 from flowtally.operators import definitions
 from flowtally.queries.presets import ORDERS, READINGS, READINGS_BRANCHES, WATCH
 from flowtally.schemas import INSTANCE, RECORD_FIELDS
@@ -13,10 +13,11 @@ from flowtally.streaming.archive import Archive
 from flowtally.streaming.closing import LossAlerts, Metering
 from flowtally.streaming.delivery import HourlyDelivery, RollingDelivery
 from flowtally.streaming.discovery import Discovery
+from flowtally.streaming.launches import LiveLaunches
 from flowtally.streaming.regeneration import MonitorRegeneration, SharedRegeneration
 from flowtally.streaming.replicas import ReplicaMatch
 from flowtally.streaming.reports import ClientActivity, ResendFilter
-from flowtally.streaming.split import Split
+from flowtally.streaming.split import MonitoredSplit, Split
 
 
 def stream_discover_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +54,36 @@ def stream_multi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each match while all monitors on the form run, so that every copy can be traced to its raw record."""
+    inputs = Inputs(spark, data_dir)
+    routes = definitions.routes(inputs.selections, inputs.mappings)
+    job = SharedRegeneration(inputs.monitoring, routes, scratch_path(spark, "regeneration"), audited=True)
+    return job.catch_up().audit.read()
+
+
+def stream_live_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take up launches as they are submitted, and total the copies written under each, per mapped topic."""
+    inputs = Inputs(spark, data_dir)
+    job = LiveLaunches(spark, inputs.path("monitor_specs"), inputs.log_path, scratch_path(spark, "launches"))
+    launches = job.catch_up().copies.read().groupBy("spec_id", F.col("cluster_id").alias("monitor"), "topic")
+    return launches.agg(F.count("*").alias("copies"), F.count_if("is_replayed").alias("replayed"), *sides_by_type())
+
+
 def stream_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sensor readings and send each at random to exactly one of two output topics."""
     job = Split(Inputs(spark, data_dir).origin, READINGS, *READINGS_BRANCHES, scratch_path(spark, "split"))
     return job.catch_up().written().withColumnRenamed("topic", "out_topic")
 
 
+def stream_split_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the sensor readings while the job meters itself, and show that its outputs add up in every window."""
+    split = MonitoredSplit(Inputs(spark, data_dir).origin, READINGS, *READINGS_BRANCHES, scratch_path(spark, "split"))
+    for job in split.jobs:
+        job.catch_up()
+    return split.report()
+
+
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly delivery per monitor and topic current as records arrive."""
     inputs = Inputs(spark, data_dir)
@@ -89,7 +114,7 @@ def stream_meter_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each report on exactly once, although senders retry and loaders read stretches again."""
     job = ResendFilter(spark, Inputs(spark, data_dir).log_path, scratch_path(spark, "resends"))
-    return job.catch_up().clean_log.read().drop("day")
+    return job.catch_up().clean_log.read()
 
 
 def stream_client_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.delivery import sides_by_type
+from flowtally.functions.delivery import sides_by_type, total
 from flowtally.functions.times import utc_day
 from flowtally.jobs.maintenance import CopyStore, roll_up_log
-from flowtally.jobs.upserts import ClientCatalog, DailyDelivery, MonitorRegistry, arrival_cuts
+from flowtally.jobs.purge import StoredLog
+from flowtally.jobs.upserts import ClientCatalog, DailyDelivery, MonitorRegistry, arrival_periods
 from flowtally.operators import definitions
 from flowtally.plans.reuse import materialize
 from flowtally.queries import presets
@@ -21,8 +22,8 @@ def client_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored client catalog by merging the log into it in order of arrival, one increment at a time."""
     log = Inputs(spark, data_dir).log
     catalog = ClientCatalog(spark, scratch_path(spark, "catalog"))
-    for cut in arrival_cuts(log, INCREMENTS):
-        catalog.merge(log, arrived_before=cut)
+    for period in arrival_periods(log, INCREMENTS):
+        catalog.merge(log, period)
     return catalog.read()
 
 
@@ -31,8 +32,8 @@ def delivery_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     log, routes = inputs.log, materialize(definitions.routes(inputs.selections, inputs.mappings))
     table = DailyDelivery(spark, scratch_path(spark, "daily-delivery"))
-    for cut in arrival_cuts(log, INCREMENTS):
-        table.merge(log, routes, arrived_before=cut)
+    for period in arrival_periods(log, INCREMENTS):
+        table.merge(log, routes, period)
     return table.read()
 
 
@@ -60,3 +61,12 @@ def log_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the log by folding old records into hourly totals per client, keeping every hourly figure."""
     shrunken = roll_up_log(Inputs(spark, data_dir).log, presets.RETENTION_CUTOFF, scratch_path(spark, "log"))
     return shrunken.select("tier", "record_id", "ts", *CLIENT, "records", "msg_count")
+
+
+def purge_retired_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the copies of monitors that are no longer defined to an archive, and total each client in its store."""
+    inputs, stored = Inputs(spark, data_dir), StoredLog(spark, scratch_path(spark, "log"))
+    stored.start_with(inputs.log)
+    stored.purge(inputs.monitor_names)
+    clients = stored.table.read().groupBy("store", *CLIENT)
+    return clients.agg(F.count("*").alias("records"), total("msg_count").alias("messages"))

@@ -43,6 +43,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def make(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._handle).getLength()

@@ -53,6 +53,11 @@ class Inputs:
     def specs(self) -> DataFrame:
         return self.read("monitor_specs")
 
+    @property
+    def monitor_names(self) -> DataFrame:
+        """Every ``monitor`` that is on the form or has ever been launched."""
+        return self.selections.select("monitor").union(self.specs.select("monitor")).distinct()
+
     @property
     def monitoring(self) -> FileTopics:
         """The topics that carry monitoring records not yet decoded."""

@@ -6,14 +6,11 @@ A table has one writer at a time.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.times import utc_day
-from flowtally.plans.lookup import Lookup
 from flowtally.plans.reuse import cached
 from flowtally.schemas import column_names
 from flowtally.sources.folders import Folder
@@ -56,43 +53,6 @@ class AppendTable:
         return written.get["rows"]
 
 
-class DailyTable(AppendTable):
-    """An append table whose loads are cut by the UTC ``day`` of ``ts``, so that a stream can look back cheaply.
-
-    The table's writer lists it once and from then on knows which folders hold which day.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, day date", partition_by=["day"])
-        self._file_schema = schema
-        self._day_folders: dict[str, set[str]] = defaultdict(set)
-        for name in self.folder.names(f"{LOAD}=*"):
-            self._note_days(self.folder / name)
-
-    def append(self, rows: DataFrame, load: str) -> int:
-        added = super().append(rows.withColumn("day", utc_day("ts")), load)
-        self._note_days(self.folder / f"{LOAD}={load}")
-        return added
-
-    def read_like(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in ``keys``, which include ``ts``, and rarely another.
-
-        Only the days of ``rows`` are scanned, and they aren't shuffled unless ``rows`` is large as well.
-        """
-        spark = self.folder.spark
-        days = rows.select(utc_day("ts").cast("string")).distinct().collect() if self._day_folders else []
-        paths = [path for (day,) in days for path in self._day_folders.get(day, ())]
-        if not paths:
-            return no_rows(spark, self._file_schema)
-        key_hash = F.xxhash64(*keys).alias("key_hash")
-        stored = spark.read.schema(self._file_schema).parquet(*paths).select("*", key_hash)
-        return Lookup(rows.select(key_hash).distinct(), ["key_hash"]).join(stored, "left_semi").drop("key_hash")
-
-    def _note_days(self, load: Folder) -> None:
-        for name in load.names("day=*"):
-            self._day_folders[_value_of(name)].add(f"{load.path}/{name}")
-
-
 class VersionedTable:
     """A table whose parts are replaced one by one: ``<path>/version=<n>/part=<value>/``.
 
@@ -108,7 +68,7 @@ class VersionedTable:
         self.part = F.lit("all") if part is None else part.cast("string")
         self.version = max(self._stored_versions(), default=0)
         self.parts: dict[str, int] = {}
-        self.marks: dict[str, int | str] = {}
+        self.marks: dict[str, int | str | list] = {}
         if self.version:
             manifest = self._manifest(self.version)
             self.schema, self.parts, self.marks = schema or manifest["schema"], manifest["parts"], manifest["marks"]

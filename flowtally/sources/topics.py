@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import Self
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,14 @@ class FileTopics:
 
     spark: SparkSession
     path: str
+    # A batch limit for jobs that must show results soon.
+    BRIEF_BATCH = 16
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str) -> Self:
+        """Topics in a folder that is made if need be, so that a stream can follow them before the first append."""
+        Folder(spark, path).make()
+        return cls(spark, path)
 
     def read(self, *topics: str) -> DataFrame:
         return read_parquet(self.spark, self.path, ENVELOPE).where(F.col("topic").isin(*topics))
@@ -44,9 +53,6 @@ class FileTopics:
         """Send each envelope to the topic it names, unless ``load`` has been sent before."""
         self._table.append(envelopes, load)
 
-    def can_grow(self) -> bool:
-        return not Folder(self.spark, self.path).is_file()
-
     @cached_property
     def _table(self) -> AppendTable:
         return AppendTable(self.spark, self.path, ENVELOPE, partition_by=["topic"])
@@ -62,6 +68,7 @@ class KafkaTopics:
     spark: SparkSession
     servers: str
     properties: Mapping[str, str] = field(default_factory=dict, compare=False, repr=False)
+    BRIEF_BATCH = 1_000_000
 
     def read(self, *topics: str) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options(*topics)).load())
@@ -77,9 +84,6 @@ class KafkaTopics:
         """Send each envelope to the topic it names, with ``load`` in a header so readers can spot a replay."""
         to_kafka(envelopes, load).write.format("kafka").options(**self._client_options()).save()
 
-    def can_grow(self) -> bool:
-        return True
-
     def read_options(self, *topics: str) -> dict[str, str]:
         return {**self._client_options(), "subscribe": ",".join(topics), "startingOffsets": "earliest"}
 

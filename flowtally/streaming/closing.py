@@ -1,43 +1,45 @@
 """Jobs that publish each time window exactly once, after it has closed: metering and loss alerts.
 
-A window closes by the arrival times in the data, which makes the outcome the same for any batching and for a
-replay. A watermark on message time would instead let one sender's fast clock close everybody's windows, and would
-drop late rows without a trace.
+Publishing once takes a promise that no more rows will come for a window, and only the caller can give it. No time
+in the data closes anything by default, so the outcome is the same for any order, batching and restart.
 """
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.delivery import sides_by_role, total
-from flowtally.functions.times import GRACE, HOUR, is_late, micros, window_start
+from flowtally.functions.times import GRACE, HOUR, instant, is_late, shifted, utc_day, window_start
 from flowtally.operators import metering
 from flowtally.operators.definitions import choices
 from flowtally.operators.delivery import loss_alerts
-from flowtally.plans.reuse import cached, materialize
+from flowtally.plans.lookup import Lookup
 from flowtally.schemas import CLIENT, INSTANCE, LOG, TRAFFIC
-from flowtally.sources.folders import Folder
 from flowtally.sources.stored import AppendTable, VersionedTable
-from flowtally.sources.tables import read_parquet, stream_parquet
+from flowtally.sources.tables import stream_parquet
 from flowtally.streaming.job import Batch, StreamingJob
 
-OPEN, CLOSED = "open", "closed"
-# The arrival time, in epoch microseconds, up to which all windows have been closed.
-CLOCK = "clock"
-BEFORE_ANY_ARRIVAL = -(2**63)
+# Besides a part for each day's open windows, the state has the counts that were closed last, and the start of
+# every window that has ever been closed.
+CLOSED, PUBLISHED = "closed", "published"
+
+
+class BrokenPromise(RuntimeError):
+    """A row that is in time has appeared after its window was published."""
 
 
 class ClosingWindows(StreamingJob):
     """Counts messages per ``KEY`` and window, and appends a window's result to ``output`` when it closes.
 
-    A row is late if it arrived ``grace`` or more after its window's end. Windows close once a row has arrived
-    that much after their end, plus ``disorder``: how far files that appear later may reach back in arrival time.
-    Files that are there when the job starts may be in any order. Every row is either counted or kept in ``late``,
-    with the reason ``late`` or, if it was in time but appeared after its window had closed, ``out_of_order``.
-    Only open windows are kept as state.
+    A row that arrived ``grace`` or more after its window's end goes to ``late``, and every other row is counted.
+    Windows stay open until :meth:`close_until` or :meth:`close_all`. A job that runs without end can be given
+    ``disorder`` instead: the promise that no batch reaches further back than that behind an earlier one's arrivals.
+
+    A broken promise stops the job. To get past it, run with ``strict=False``, which puts the rows that can no
+    longer be counted into ``late`` with the reason ``out_of_order``.
     """
 
     INPUT: str
@@ -47,13 +49,18 @@ class ClosingWindows(StreamingJob):
     LENGTH: timedelta
 
     def __init__(
-        self, spark: SparkSession, path: str, folder: str, grace: timedelta = GRACE, disorder: timedelta = timedelta()
+        self,
+        spark: SparkSession,
+        path: str,
+        folder: str,
+        grace: timedelta = GRACE,
+        disorder: timedelta | None = None,
+        strict: bool = True,
     ):
         super().__init__(spark, folder)
-        self.path, self.grace, self.disorder = path, grace, disorder
+        self.path, self.grace, self.disorder, self.strict = path, grace, disorder, strict
         self.output = AppendTable(spark, f"{folder}/output", self.OUTPUT)
         self.late = AppendTable(spark, f"{folder}/late", f"{self.INPUT}, reason string")
-        self._backlog: DataFrame | None = None
 
     @abstractmethod
     def messages(self) -> Column:
@@ -64,74 +71,64 @@ class ClosingWindows(StreamingJob):
         """The output for closed windows, given their ``messages`` per ``KEY`` and ``window_start``."""
 
     def source(self, batch_limit: int | None) -> DataFrame:
-        rows, self._backlog = stream_parquet(self.spark, self.path, self.INPUT, batch_limit), None
-        if not batch_limit or not Folder(self.spark, self.path).exists():
-            return rows
-        file = [F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("file_time")]
-        stored = read_parquet(self.spark, self.path, self.INPUT).select(self.ARRIVAL, *file)
-        self._backlog = materialize(stored.groupBy("file_path", "file_time").agg(F.min(self.ARRIVAL).alias("arrival")))
-        return rows.select("*", *file)
+        return stream_parquet(self.spark, self.path, self.INPUT, batch_limit)
 
     def process(self, batch: Batch) -> None:
         windows = self._windows()
-        if batch.is_in(windows):
-            return
-        clock = windows.marks.get(CLOCK, BEFORE_ANY_ARRIVAL)
-        reason = F.when(is_late("ts", self.ARRIVAL, self.LENGTH, self.grace), "late")
-        rows = batch.rows.withColumn("window_start", window_start("ts", self.LENGTH))
-        rows = rows.withColumn("reason", reason.when(self._deadline() <= clock, "out_of_order"))
-        is_counted = F.col("reason").isNull()
-        self.late.append(rows.where(~is_counted), batch.load)
-
-        per_window = rows.groupBy("window_start", *self.KEY, is_counted.alias("is_counted")).agg(
-            total(self.messages()).alias("messages"), F.max(self.ARRIVAL).alias("arrival")
-        )
-        with cached(per_window) as sums:
-            newest = sums.agg(F.unix_micros(F.max("arrival"))).first()[0]
-            if newest is not None:
-                clock = max(clock, self._held_for_backlog(newest - micros(self.disorder), batch))
-            counts = sums.where("is_counted").drop("is_counted", "arrival")
-            if OPEN in windows.parts:
-                counts = counts.unionByName(windows.read([OPEN])).groupBy("window_start", *self.KEY)
-                counts = counts.agg(F.sum("messages").alias("messages"))
-            self._advance(windows, counts, clock, batch.marks)
+        if not batch.is_in(windows):
+            rows = self._with_reasons(batch.rows, windows)
+            self.late.append(rows.where(F.isnotnull("reason")), batch.load)
+            counted = rows.where(F.isnull("reason")).withColumn("messages", self.messages())
+            counted = counted.withColumn("state", utc_day("window_start").cast("string"))
+            windows.merge(self._added_up(counted), self._added_up, batch.marks)
+        if self.disorder is not None:
+            newest = batch.rows.agg(F.unix_micros(F.max(self.ARRIVAL))).first()[0]
+            self._close(shifted(F.timestamp_micros(F.lit(newest).cast("long")), -self.disorder))
+
+    def close_until(self, complete_until: datetime) -> Self:
+        """Close the windows that no later arrival is in time for. Every earlier one must have been taken in."""
+        return self._close(instant(complete_until))
 
     def close_all(self) -> Self:
-        """Close the windows that are still open. This is for an input that has ended, after :meth:`catch_up`."""
+        """Close the windows that are open. This is for an input that has ended, after :meth:`catch_up`."""
+        return self._close(None)
+
+    def _with_reasons(self, rows: DataFrame, windows: VersionedTable) -> DataFrame:
+        reason = F.when(is_late("ts", self.ARRIVAL, self.LENGTH, self.grace), "late")
+        rows = rows.withColumns({"window_start": window_start("ts", self.LENGTH), "reason": reason})
+        if PUBLISHED not in windows.parts:
+            return rows
+        in_time = rows.where(F.isnull("reason")).select("window_start").distinct()
+        reopened = in_time.join(windows.read([PUBLISHED]), "window_start", "left_semi")
+        if reopened.isEmpty():
+            return rows
+        if self.strict:
+            raise BrokenPromise(f"rows that are in time have appeared for {reopened.count()} published windows")
+        verdicts = Lookup(reopened.withColumn("verdict", F.lit("out_of_order")), ["window_start"])
+        return verdicts.join(rows, "left").withColumn("reason", F.coalesce("reason", "verdict"))
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("state", "window_start", *self.KEY).agg(total("messages").alias("messages"))
+
+    def _close(self, until: Column | None) -> Self:
         windows = self._windows()
-        if OPEN in windows.parts:
-            still_open = windows.read([OPEN])
-            self._advance(windows, still_open, still_open.agg(F.max(self._deadline())).first()[0], {})
+        is_due = F.lit(True) if until is None else F.col("window_start") <= shifted(until, -self.LENGTH - self.grace)
+        due = windows.read(windows.parts.keys() - {CLOSED, PUBLISHED}).where(is_due)
+        if days := [row.state for row in due.select("state").distinct().collect()]:
+            starts = due.select("window_start", F.lit(PUBLISHED).alias("state")).distinct()
+            state = windows.read(days).withColumn("state", F.when(is_due, CLOSED).otherwise(F.col("state")))
+            windows.replace(days, state.union(windows.read([PUBLISHED])).unionByName(starts, allowMissingColumns=True))
+            self._windows()
         return self
 
-    def _held_for_backlog(self, clock: int, batch: Batch) -> int:
-        """``clock``, but no later than any arrival in the files that wait for a later batch. Older files go first."""
-        if self._backlog is None:
-            return clock
-        taken = batch.rows.select("file_path", "file_time").distinct()
-        not_older = self._backlog.where(F.col("file_time") >= taken.agg(F.max("file_time")).scalar())
-        waiting = not_older.join(taken, "file_path", "left_anti")
-        return waiting.agg(F.least(F.unix_micros(F.min("arrival")), F.lit(clock))).first()[0]
-
     def _windows(self) -> VersionedTable:
-        """The state. Windows that were closed just before a failure are published now."""
+        """The state, once the windows that it holds as closed are published. A failure may have come in between."""
         keys = ", ".join(f"{name} string" for name in self.KEY)
-        schema = f"window_start timestamp, {keys}, messages bigint"
+        schema = f"state string, window_start timestamp, {keys}, messages bigint"
         windows = VersionedTable(self.spark, f"{self.folder}/windows", schema, part=F.col("state"))
-        self._publish(windows)
-        return windows
-
-    def _advance(self, windows: VersionedTable, counts: DataFrame, clock: int, marks: dict) -> None:
-        state = F.when(self._deadline() <= clock, CLOSED).otherwise(OPEN)
-        windows.replace([OPEN, CLOSED], counts.withColumn("state", state), {**marks, CLOCK: clock})
-        self._publish(windows)
-
-    def _publish(self, windows: VersionedTable) -> None:
-        if CLOSED in windows.parts:
+        if windows.parts.get(CLOSED) == windows.version:
             self.output.append(self.results(windows.read([CLOSED])), f"closing-{windows.version:09d}")
-
-    def _deadline(self) -> Column:
-        return F.unix_micros("window_start") + micros(self.LENGTH + self.grace)
+        return windows
 
 
 class Metering(ClosingWindows):
@@ -154,13 +151,13 @@ class LossAlerts(ClosingWindows):
     OUTPUT = "monitor string, window_start timestamp, expected bigint, actual bigint, missing bigint, severity string"
     ARRIVAL, KEY, LENGTH = "arrived_at", CLIENT, HOUR
 
-    def __init__(self, log_path: str, selections: DataFrame, folder: str, **timing: timedelta):
-        super().__init__(selections.sparkSession, log_path, folder, **timing)
-        self.selections = selections
+    def __init__(self, log_path: str, selections: DataFrame, folder: str, **closing):
+        super().__init__(selections.sparkSession, log_path, folder, **closing)
+        self.chosen = Lookup(choices(selections), CLIENT)
 
     def messages(self) -> Column:
         return F.col("msg_count")
 
     def results(self, closed: DataFrame) -> DataFrame:
-        matches = closed.join(choices(self.selections), CLIENT)
+        matches = self.chosen.join(closed)
         return loss_alerts(matches.groupBy("monitor", "window_start").agg(*sides_by_role("messages")))

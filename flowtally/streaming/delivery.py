@@ -8,41 +8,35 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.delivery import sides_added_up, with_verdict
 from flowtally.functions.times import HOUR, utc_day, window_start
-from flowtally.operators import delivery
+from flowtally.operators import delivery, records
 from flowtally.schemas import CLIENT, LOG
 from flowtally.sources.stored import VersionedTable
 from flowtally.sources.tables import stream_parquet
+from flowtally.sources.topics import Topics
 from flowtally.streaming.job import Batch, StreamingJob
 
 
 class LiveDelivery(StreamingJob):
-    """Adds each batch's expected and actual messages to the stored table ``delivery``, which has a part per day.
+    """Adds each batch's expected and actual messages to the stored table ``delivery``, which has a part per day."""
 
-    ``definitions`` holds the monitors' distinct choices, or their routes.
-    """
-
-    KEY: list[str]
-    SCHEMA: str
-
-    def __init__(self, log_path: str, definitions: DataFrame, folder: str):
-        super().__init__(definitions.sparkSession, folder)
-        self.log_path, self.definitions = log_path, definitions
+    KEY = ["monitor", "topic", "window_start"]
+    SCHEMA = (
+        "monitor string, topic string, window_start timestamp, expected bigint, actual bigint, "
+        "missing bigint, status string"
+    )
 
     @abstractmethod
     def sides(self, log: DataFrame) -> DataFrame:
         """``expected`` and ``actual`` per ``KEY`` for these log rows."""
 
-    @abstractmethod
     def judged(self, sides: DataFrame) -> DataFrame:
         """``sides`` with the columns that derive from them."""
+        return with_verdict(sides)
 
     @property
     def table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/delivery", self.SCHEMA, part=utc_day("window_start"))
 
-    def source(self, batch_limit: int | None) -> DataFrame:
-        return stream_parquet(self.spark, self.log_path, LOG, batch_limit).select(*CLIENT, "ts", "msg_count")
-
     def process(self, batch: Batch) -> None:
         table = self.table
         if not batch.is_in(table):
@@ -52,23 +46,39 @@ class LiveDelivery(StreamingJob):
         return self.judged(rows.groupBy(*self.KEY).agg(*sides_added_up()))
 
 
-class HourlyDelivery(LiveDelivery):
-    """Delivery per monitor, mapped topic and UTC hour. It needs routes as its definitions."""
+class CopyDelivery(LiveDelivery):
+    """Delivery per monitor, topic and ``window``, from a topic that holds only regenerated copies."""
 
-    KEY = ["monitor", "topic", "window_start"]
-    SCHEMA = (
-        "monitor string, topic string, window_start timestamp, expected bigint, actual bigint, "
-        "missing bigint, status string"
-    )
+    def __init__(self, copies: Topics, topic: str, folder: str, window: timedelta):
+        super().__init__(copies.spark, folder)
+        self.copies, self.topic, self.window = copies, topic, window
+
+    def source(self, batch_limit: int | None) -> DataFrame:
+        return records.decode_unchecked(self.copies.stream(self.topic, batch_limit))
 
     def sides(self, log: DataFrame) -> DataFrame:
-        return delivery.by_topic(log, self.definitions, window_start=window_start("ts", HOUR))
+        return delivery.reconcile(log, self.window).withColumnRenamed("cluster_id", "monitor")
 
-    def judged(self, sides: DataFrame) -> DataFrame:
-        return with_verdict(sides)
+
+class LogDelivery(LiveDelivery):
+    """Delivery straight from the log. ``definitions`` holds the monitors' distinct choices, or their routes."""
+
+    def __init__(self, log_path: str, definitions: DataFrame, folder: str):
+        super().__init__(definitions.sparkSession, folder)
+        self.log_path, self.definitions = log_path, definitions
+
+    def source(self, batch_limit: int | None) -> DataFrame:
+        return stream_parquet(self.spark, self.log_path, LOG, batch_limit).select(*CLIENT, "ts", "msg_count")
+
+
+class HourlyDelivery(LogDelivery):
+    """Delivery per monitor, mapped topic and UTC hour. It needs routes as its definitions."""
+
+    def sides(self, log: DataFrame) -> DataFrame:
+        return delivery.by_topic(log, self.definitions, window_start=window_start("ts", HOUR))
 
 
-class RollingDelivery(LiveDelivery):
+class RollingDelivery(LogDelivery):
     """Each monitor's delivery rate in overlapping windows, so that their boundaries can't hide or fake a loss."""
 
     KEY = ["monitor", "window_start"]

@@ -39,24 +39,18 @@ class Discovery(DecodingJob):
     def search(self, limits: SearchLimits = SearchLimits(), batch_limit: int | None = None) -> DataFrame:
         """Follow the topic until one of ``limits`` has passed on the wall clock, and return the clients found.
 
-        A batch that is under way is finished first, and a new client in it restarts the idle time. A silent
-        topic ends the search too. A single file can't get new records, so there is no waiting after its end.
+        A backlog is taken in batches of ``batch_limit``, by default a size that suits the kind of topic. The total
+        limit abandons a batch that is under way, so the result is what earlier ones found, and a later search takes
+        that batch again. The idle limit waits for it, since it may hold a new client. A silent topic is idle too.
         """
-        if not self.topics.can_grow():
-            return self.catch_up().catalog.read()
-
         self._last_find = started = time.monotonic()
-
-        def is_over() -> bool:
-            now = time.monotonic()
-            return now - self._last_find > limits.idle.total_seconds() or now - started > limits.total.total_seconds()
-
-        query = self.start(POLL_INTERVAL, batch_limit)
+        query = self.start(POLL_INTERVAL, batch_limit or self.topics.BRIEF_BATCH)
         try:
             batches_done = self._batches_done
             while not query.awaitTermination(POLL_INTERVAL.total_seconds()):
                 is_between_batches = self._batches_done > batches_done or not query.status["isDataAvailable"]
-                if is_between_batches and is_over():
+                is_idle = is_between_batches and time.monotonic() - self._last_find > limits.idle.total_seconds()
+                if is_idle or time.monotonic() - started > limits.total.total_seconds():
                     break
                 batches_done = self._batches_done
         finally:

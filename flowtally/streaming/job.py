@@ -8,8 +8,18 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowtally.plans.reuse import cached
+from flowtally.session import unless_set
 from flowtally.sources.scratch import scratch_scope
-from flowtally.sources.stored import VersionedTable
+from flowtally.sources.stored import AppendTable, VersionedTable
+
+# State that is never released belongs on disk, and a batch should upload only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -63,14 +73,30 @@ class StreamingJob(ABC):
             with scratch_scope():
                 self.process(Batch(rows, stream_id, number))
 
-        writer = self.source(batch_limit).writeStream.foreachBatch(handle)
+        writer = self.source(batch_limit).writeStream.outputMode("update").foreachBatch(handle)
         if every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-        return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
+        with unless_set(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
     def catch_up(self, batch_limit: int | None = None) -> Self:
         """Work off the available input and wait until that is done."""
         self.start(batch_limit=batch_limit).awaitTermination()
         return self
+
+
+class KeyedJob(StreamingJob):
+    """A job whose stream remembers by key in Spark's state store, and yields what is to be appended to ``output``.
+
+    A batch looks up only its own keys, so its cost follows its size however long the job has run.
+    """
+
+    output: AppendTable
+
+    def process(self, batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            # State is committed as rows are computed, which must also happen for a batch that is already written.
+            rows.count()
+            self.output.append(rows, batch.load)

@@ -6,33 +6,45 @@ from pyspark.sql import Column, DataFrame
 
 from flowtally.model import InvalidMonitor, Monitor
 from flowtally.operators import records
-from flowtally.operators.regeneration import is_watched_by, regenerate, regenerate_all, route_lookup
+from flowtally.operators.regeneration import audit_columns, fresh_session, is_watched_by, match, relabel, route_lookup
 from flowtally.operators.topology import feedback_loops
 from flowtally.schemas import POSITION
+from flowtally.sources.stored import AppendTable
 from flowtally.sources.topics import FileTopics, Topics
 from flowtally.streaming.decoding import DecodingJob
 
+AUDIT = (
+    "monitor string, client_role string, partition_no int, log_offset bigint, ts timestamp, "
+    "original_client string, sink_count bigint, copy_session string"
+)
+
 
 class Regeneration(DecodingJob):
     """Appends encoded copies of the monitoring topic's records to ``output``.
 
     Copies go to the monitoring topic under their original key and keep the payload members we don't know.
     ``output`` may be the very topics that are read, which writes the copies back beside their originals. By
-    default it is the folder ``copies`` of the job.
+    default it is the folder ``copies`` of the job. If ``audited``, the table ``audit`` gets a row for each copy,
+    which ties its session to the position of its raw record.
     """
 
     COLUMNS = [*DecodingJob.COLUMNS, "extras"]
 
-    def __init__(self, topics: Topics, folder: str, output: Topics | None = None, **options):
+    def __init__(self, topics: Topics, folder: str, output: Topics | None = None, audited: bool = False, **options):
         super().__init__(topics, folder, **options)
         self.output = output or FileTopics(self.spark, f"{folder}/copies")
+        self.audit = AppendTable(self.spark, f"{folder}/audit", AUDIT) if audited else None
 
     @abstractmethod
-    def copies_of(self, accepted: DataFrame) -> DataFrame:
-        """The copies that are due for these records."""
+    def matches_of(self, accepted: DataFrame) -> DataFrame:
+        """Each record once for every copy that it is due, with ``monitor``, ``client_role`` and ``mapped_topic``."""
 
     def process_records(self, accepted: DataFrame, load: str) -> None:
-        self.output.append(records.encode(self.copies_of(accepted), self.topic, self.payload_format), load)
+        matches = self.matches_of(accepted)
+        self.output.append(records.encode(relabel(matches, POSITION), self.topic, self.payload_format), load)
+        if self.audit:
+            session = fresh_session(POSITION).alias("copy_session")
+            self.audit.append(matches.select("*", *audit_columns(), session), load)
 
     def written(self) -> DataFrame:
         """The records on the output topic, decoded without checks, as befits a topic that holds only copies."""
@@ -49,14 +61,14 @@ class MonitorRegeneration(Regeneration):
     def is_wanted(self) -> Column:
         return is_watched_by(self.monitor)
 
-    def copies_of(self, accepted: DataFrame) -> DataFrame:
-        return regenerate(accepted, self.monitor, POSITION)
+    def matches_of(self, accepted: DataFrame) -> DataFrame:
+        return match(accepted, self.monitor)
 
 
 class SharedRegeneration(Regeneration):
     """Regeneration for all monitors in ``routes`` from one stream, of which each sees every record.
 
-    The routes are read once. Changed definitions take effect when the job is started again.
+    The routes are read once. For monitors that come and change, see :mod:`flowtally.streaming.launches`.
     """
 
     def __init__(self, topics: Topics, routes: DataFrame, folder: str, **options):
@@ -65,8 +77,8 @@ class SharedRegeneration(Regeneration):
         if self.output == topics:
             _refuse_feedback_loops(self.routes.table)
 
-    def copies_of(self, accepted: DataFrame) -> DataFrame:
-        return regenerate_all(accepted, self.routes, POSITION)
+    def matches_of(self, accepted: DataFrame) -> DataFrame:
+        return self.routes.join(accepted)
 
 
 def _refuse_feedback_loops(routes: DataFrame) -> None:

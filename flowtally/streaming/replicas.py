@@ -4,39 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.model import REPLICA_SUFFIX
-from flowtally.operators.replicas import MESSAGE, SIGHTINGS, match_verdicts, sightings
-from flowtally.plans.reuse import cached
+from flowtally.operators.replicas import match_verdicts, sightings
 from flowtally.schemas import POSITION
-from flowtally.sources.stored import AppendTable, DailyTable
+from flowtally.sources.stored import AppendTable
 from flowtally.sources.topics import Topics
-from flowtally.streaming.job import Batch, StreamingJob
+from flowtally.streaming.job import KeyedJob
 
 VERDICTS = "partition_no int, log_offset bigint, ts timestamp, matches bigint, replica_offset bigint"
 
 
-class ReplicaMatch(StreamingJob):
+class ReplicaMatch(KeyedJob):
     """Matches a topic's messages with those of its replica, whichever side comes first and however far apart.
 
-    Every message seen on either side is remembered in ``seen``, by day and without its payload. A batch
+    Every message seen on either side is remembered with its offsets and without its payload. A batch
     appends new ``verdicts`` only for the messages that it has news of, and :meth:`read` gives the latest.
     """
 
     def __init__(self, origin: Topics, mirror: Topics, topic: str, folder: str, suffix: str = REPLICA_SUFFIX):
         super().__init__(origin.spark, folder)
         self.origin, self.mirror, self.topic, self.suffix = origin, mirror, topic, suffix
-        self.seen = DailyTable(self.spark, f"{folder}/seen", SIGHTINGS)
-        self.verdicts = AppendTable(self.spark, f"{folder}/verdicts", VERDICTS)
+        self.verdicts = self.output = AppendTable(self.spark, f"{folder}/verdicts", VERDICTS)
 
     def source(self, batch_limit: int | None) -> DataFrame:
         sent = self.origin.stream(self.topic, batch_limit)
         copied = self.mirror.stream(self.topic + self.suffix, batch_limit)
-        return sightings(sent, copied).drop("topic")
-
-    def process(self, batch: Batch) -> None:
-        with cached(batch.rows) as news:
-            earlier = self.seen.read_like(news, MESSAGE)
-            self.verdicts.append(match_verdicts(news.unionByName(earlier)), batch.load)
-            self.seen.append(news, batch.load)
+        return match_verdicts(sightings(sent, copied))
 
     def read(self) -> DataFrame:
         """Each origin position as ``delivered`` or ``missing``. Its matches only ever grow from batch to batch."""

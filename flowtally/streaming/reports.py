@@ -2,48 +2,46 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.times import shifted, utc_day
 from flowtally.operators import timelines
-from flowtally.operators.audits import distinct_reports
-from flowtally.schemas import CLIENT, LOG, REPORT
-from flowtally.sources.stored import DailyTable, VersionedTable
+from flowtally.plans.reuse import cached
+from flowtally.schemas import CLIENT, LOG, REPORT, column_names
+from flowtally.sources.stored import AppendTable, VersionedTable
 from flowtally.sources.tables import stream_parquet
-from flowtally.streaming.job import Batch, StreamingJob
+from flowtally.streaming.job import Batch, KeyedJob, StreamingJob
 
 SPELLS = (
     "cluster_id string, client_type string, topic string, first_ts timestamp, last_ts timestamp, "
     "records bigint, messages bigint"
 )
+CLIENT_BUCKETS = 16
 
 
-class ResendFilter(StreamingJob):
+class ResendFilter(KeyedJob):
     """Appends each report to ``clean_log`` once, however long after the first time it comes again.
 
-    A repeat has the time of its original, so a batch is checked only against its own days of the clean log.
+    The state holds a report's time and a digest of the rest. It has no watermark, since a repeat is never too late.
     """
 
     def __init__(self, spark: SparkSession, log_path: str, folder: str):
         super().__init__(spark, folder)
         self.log_path = log_path
-        self.clean_log = DailyTable(spark, f"{folder}/clean_log", LOG)
+        self.clean_log = self.output = AppendTable(spark, f"{folder}/clean_log", LOG)
 
     def source(self, batch_limit: int | None) -> DataFrame:
-        return stream_parquet(self.spark, self.log_path, LOG, batch_limit)
-
-    def process(self, batch: Batch) -> None:
-        reports, passed = distinct_reports(batch.rows), self.clean_log.read_like(batch.rows, REPORT)
-        is_repeat = [reports[name].eqNullSafe(passed[name]) for name in REPORT]
-        self.clean_log.append(reports.join(passed, is_repeat, "left_anti"), batch.load)
+        log = stream_parquet(self.spark, self.log_path, LOG, batch_limit)
+        said = F.to_json(F.struct(*(name for name in REPORT if name != "ts")), {"ignoreNullFields": "true"})
+        return log.withColumn("digest", F.unhex(F.sha2(said, 256))).dropDuplicates(["ts", "digest"])
 
 
 class ClientActivity(StreamingJob):
     """Keeps each client's spells of activity in ``spells``. A late record can extend a spell or unite two.
 
-    Spells are stored under the day on which they end so far. Those that ended more than ``gap`` before a
-    batch's earliest record can't change, and their days are not touched.
+    Spells are stored by a hash of their client and the day on which they end so far. A batch reads its clients'
+    parts from its earliest record on, and rewrites only those in which a spell changes.
     """
 
     def __init__(self, spark: SparkSession, log_path: str, folder: str, gap: timedelta = timelines.SPELL_GAP):
@@ -52,7 +50,8 @@ class ClientActivity(StreamingJob):
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/spells", SPELLS, part=utc_day("last_ts"))
+        part = F.concat_ws("_", _bucket(), utc_day("last_ts"))
+        return VersionedTable(self.spark, f"{self.folder}/spells", SPELLS, part)
 
     def source(self, batch_limit: int | None) -> DataFrame:
         return stream_parquet(self.spark, self.log_path, LOG, batch_limit).select(*CLIENT, "ts", "msg_count")
@@ -61,12 +60,28 @@ class ClientActivity(StreamingJob):
         table = self.table
         if batch.is_in(table):
             return
-        days = self._days_within_reach(table, batch.rows)
-        pieces = timelines.spell_pieces(batch.rows, self.gap).unionByName(table.read(days))
-        table.replace(days, timelines.join_spells(pieces, self.gap), batch.marks)
-
-    def _days_within_reach(self, table: VersionedTable, rows: DataFrame) -> list[str]:
-        if not table.parts:
-            return []
-        earliest = rows.agg(utc_day(shifted(F.min("ts"), -self.gap)).cast("string")).first()[0]
-        return [day for day in table.parts if earliest is not None and day >= earliest]
+
+        def net(spells: DataFrame) -> DataFrame:
+            sums = spells.groupBy(*CLIENT, "first_ts", "last_ts").sum("records", "messages")
+            return sums.toDF(*column_names(SPELLS)).where(F.col("records") != 0).repartition(table.part)
+
+        with cached(timelines.spell_pieces(batch.rows, self.gap)) as pieces:
+            since = pieces.groupBy(*CLIENT).agg(shifted(F.min("first_ts"), -self.gap).alias("since"))
+            stored = table.read(_parts_since(table, since)).join(since, CLIENT)
+            earlier = stored.where(F.col("last_ts") >= F.col("since")).drop("since")
+            # Earlier spells are taken back by their negatives, so those that come out the same are no change.
+            withdrawn = earlier.withColumns({name: -F.col(name) for name in ("records", "messages")})
+            joined = timelines.join_spells(pieces.unionByName(earlier), self.gap)
+            table.merge(net(joined.unionByName(withdrawn)), net, batch.marks)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*CLIENT), CLIENT_BUCKETS).cast("string")
+
+
+def _parts_since(table: VersionedTable, since: DataFrame) -> list[str]:
+    if not table.parts:
+        return []
+    first_days = dict(since.groupBy(_bucket()).agg(utc_day(F.min("since")).cast("string")).collect())
+    places = {part: part.split("_") for part in table.parts}
+    return [part for part, (bucket, day) in places.items() if bucket in first_days and day >= first_days[bucket]]

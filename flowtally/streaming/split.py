@@ -1,10 +1,16 @@
-"""The split job: dealing a text topic out to two others."""
+"""The split job: dealing a text topic out to two others, and showing as it runs that nothing gets lost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flowtally.operators import routing
+from flowtally.functions.delivery import total
+from flowtally.functions.times import window_start
+from flowtally.model import MONITORING_TOPIC
+from flowtally.operators import metering, records, routing
 from flowtally.sources.topics import FileTopics, Topics
+from flowtally.streaming.delivery import CopyDelivery
 from flowtally.streaming.job import Batch, StreamingJob
+from flowtally.streaming.regeneration import MonitorRegeneration
 
 
 class Split(StreamingJob):
@@ -21,10 +27,64 @@ class Split(StreamingJob):
         self.output = output or FileTopics(self.spark, f"{folder}/topics")
 
     def source(self, batch_limit: int | None) -> DataFrame:
-        return routing.split_into_topics(self.topics.stream(self.topic, batch_limit), *self.branches)
+        return self.topics.stream(self.topic, batch_limit)
 
     def process(self, batch: Batch) -> None:
-        self.output.append(batch.rows, batch.load)
+        self.output.append(routing.split_into_topics(batch.rows, *self.branches), batch.load)
 
     def written(self) -> DataFrame:
         return self.output.read(*self.branches)
+
+
+class MonitoredSplit(Split):
+    """A split that reports what it consumes and produces, with the two jobs that follow those reports.
+
+    Every batch appends its own monitoring records, so a late message just adds one more to its window. The
+    ``monitor`` job regenerates them under ``name``, and the ``delivery`` job adds up its copies. ``monitoring`` is
+    where the monitoring topic lives, by default the folder ``monitoring`` of the job.
+    """
+
+    def __init__(
+        self, *split, name: str = "split", monitoring: Topics | None = None, monitoring_topic: str = MONITORING_TOPIC
+    ):
+        super().__init__(*split)
+        self.name, self.monitoring_topic = name, monitoring_topic
+        self.monitoring = monitoring or FileTopics.create(self.spark, f"{self.folder}/monitoring")
+        copies = FileTopics.create(self.spark, f"{self.folder}/copies")
+        watch = metering.monitor_of_split(name, self.topic, self.branches)
+        options = {"output": copies, "topic": monitoring_topic}
+        self.monitor = MonitorRegeneration(self.monitoring, watch, f"{self.folder}/monitor", **options)
+        self.delivery = CopyDelivery(copies, monitoring_topic, f"{self.folder}/totals", metering.METER_INTERVAL)
+
+    @property
+    def jobs(self) -> list[StreamingJob]:
+        """The three streams, each of which reads what the one before it writes."""
+        return [self, self.monitor, self.delivery]
+
+    def process(self, batch: Batch) -> None:
+        super().process(batch)
+        reports = metering.meter_job(batch.rows, routing.split_into_topics(batch.rows, *self.branches), self.name)
+        # Files have no broker to hand out positions. The session keeps equal counts from looking like a resend.
+        topic_number = F.array_position(F.lit([self.topic, *self.branches]), F.col("topic"))
+        envelope = {
+            "partition_no": (3 * F.rank().over(Window.partitionBy("topic").orderBy("ts")) - topic_number).cast("int"),
+            "log_offset": F.lit(batch.number).cast("long"),
+            "msg_key": F.lit(self.name).cast("binary"),
+            "session_id": F.lit(f"{self.name}-{batch.number}"),
+        }
+        self.monitoring.append(records.encode(reports.withColumns(envelope), self.monitoring_topic), batch.load)
+
+    def report(self) -> DataFrame:
+        """Each window's delivery, with the messages ``sent`` to either output and those ``metered`` there."""
+        window = window_start("ts", metering.METER_INTERVAL).alias("window_start")
+
+        def per_branch(rows: DataFrame, label: str) -> DataFrame:
+            sums = (total("msg_count", F.col("topic") == branch) for branch in self.branches)
+            return rows.groupBy(window).agg(*sums).toDF("window_start", f"{label}_a", f"{label}_b")
+
+        reports = records.decode_unchecked(self.monitoring.read(self.monitoring_topic))
+        sent = per_branch(self.written().withColumn("msg_count", F.lit(1)), "sent")
+        metered = per_branch(reports.where(F.col("client_id") == self.name), "metered")
+        delivery = self.delivery.table.read().drop("status")
+        joined = delivery.join(sent, "window_start", "full").join(metered, "window_start", "full")
+        return joined.select(*delivery.columns, *sent.columns[1:], *metered.columns[1:]).fillna(0)

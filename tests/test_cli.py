@@ -15,12 +15,14 @@ ORDERS = (
 JOBS = {
     "discover {envelopes} {job} --idle 1": "catalog",
     f"regenerate {{envelopes}} {{job}} {ORDERS} --output {{job}}/elsewhere": "elsewhere",
-    "regenerate-all {envelopes} {data} {job}": "copies",
+    "regenerate-all {envelopes} {data} {job} --audit": "audit",
+    "follow-launches {data}/monitor_specs.parquet {log} {job}": "copies",
+    "watch-split {messages} {job} --topic sensor.readings --into left right --monitoring-topic counts": "totals",
     "split {messages} {job} --topic sensor.readings --into left right --batch-limit 2": "topics",
     "archive {envelopes} {job} --log {job}/monitoring_log.parquet": "monitoring_log.parquet",
     "reconcile {data} {job} --rolling": "delivery",
     "alert {data} {job} --grace 900 --disorder 60 --final": "output",
-    "meter {data}/client_traffic.parquet {job} --final": "output",
+    "meter {data}/client_traffic.parquet {job} --until 2025-04-01": "output",
     "drop-resends {log} {job}": "clean_log",
     "track-activity {log} {job}": "spells",
     "match-replica {messages} {data}/replica_messages.parquet {job} --topic checkout.orders": "verdicts",
@@ -33,6 +35,7 @@ JOBS = {
     "encode {log} {job} --load replay": "load=replay",
     f"backfill {{log}} {{job}} {ORDERS} --since 2025-03-14": "version=1",
     "update {data} {job} --until 2025-03-14T12:00": "registry",
+    "purge {data} {job}": "version=1",
     "roll-up {log} {job} --before 2025-03-14": "tier=hourly",
     "query monitor_coverage {data} --output {job}": ".",
 }

@@ -4,10 +4,12 @@ from random import Random
 from threading import Event, Thread
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowtally.operators.discovery import SearchLimits, discover_within
-from flowtally.queries.live import stream_discover_clients, stream_discover_until_idle
+from flowtally.queries.live import stream_discover_clients
 from flowtally.schemas import ENVELOPE, LOG
+from flowtally.sources.inputs import Inputs
 from flowtally.sources.topics import FileTopics
 from flowtally.streaming.discovery import Discovery
 from tests.helpers import add_file, assert_same_rows, at, envelope, frame, log_row
@@ -80,5 +82,25 @@ def test_a_live_search_ends_at_its_time_limit_although_clients_keep_coming(spark
     assert clients.count() > 1
 
 
-def test_a_search_of_a_finished_capture_finds_every_client(spark, sample_dir):
-    assert_same_rows(stream_discover_until_idle(spark, sample_dir), stream_discover_clients(spark, sample_dir))
+def test_a_search_of_a_single_file_finds_every_client_and_ends_by_the_same_rule(spark, sample_dir, tmp_path):
+    started = time.monotonic()
+    clients = Discovery(Inputs(spark, sample_dir).monitoring, tmp_path).search(SearchLimits(timedelta(seconds=3)))
+    assert time.monotonic() - started > 3
+    assert_same_rows(clients, stream_discover_clients(spark, sample_dir))
+
+
+def test_a_backlog_that_would_take_minutes_ends_at_the_limit_with_the_clients_so_far(spark, tmp_path):
+    class SlowDiscovery(Discovery):
+        def process_records(self, accepted, load):
+            if not self.catalog.read().isEmpty():
+                pause = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(200).cast("long"))
+                spark.range(20_000, numPartitions=20_000).select(pause).collect()
+            super().process_records(accepted, load)
+
+    for number in range(3):
+        topics = FileTopics(spark, add_file(tmp_path / "in", [report(number)], ENVELOPE))
+    started, limits = time.monotonic(), SearchLimits(total=timedelta(seconds=12))
+    clients = SlowDiscovery(topics, tmp_path / "job").search(limits, batch_limit=1)
+    assert 12 < time.monotonic() - started < 30
+    assert clients.count() == 1 and not spark.streams.active
+    assert Discovery(topics, tmp_path / "job").catch_up().catalog.read().count() == 3

@@ -7,7 +7,7 @@ from flowtally.plans.reuse import materialize
 from flowtally.schemas import ENVELOPE
 from flowtally.sources.folders import Folder
 from flowtally.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, scratch_scope
-from flowtally.sources.stored import DailyTable
+from flowtally.sources.stored import AppendTable
 from flowtally.sources.tables import TIMESTAMP_SETTING, stream_parquet, write_parquet
 from flowtally.sources.topics import FileTopics, from_kafka, open_topics, to_kafka
 from tests.helpers import START, add_file, assert_same_rows, dicts, envelope, frame
@@ -49,12 +49,12 @@ def test_each_output_topic_gets_a_folder_of_its_own(spark, tmp_path):
     assert_same_rows(topics.read("007").select("topic", "payload"), [("007", b"x")])
 
 
-@pytest.mark.parametrize("layout", ["loads by topic", "loads by day", "loose files"])
+@pytest.mark.parametrize("layout", ["loads by topic", "plain loads", "loose files"])
 def test_a_stream_can_start_before_the_folder_that_it_follows_has_any_rows(spark, tmp_path, layout):
     folder, row, seen = tmp_path / "table", envelope(1, b"x", "t", msg_key=None), []
     folder.mkdir()
     topics = FileTopics(spark, str(folder))
-    stream = stream_parquet(spark, folder, ENVELOPE) if layout == "loads by day" else topics.stream("t")
+    stream = stream_parquet(spark, folder, ENVELOPE) if layout == "plain loads" else topics.stream("t")
     writer = stream.writeStream.foreachBatch(lambda rows, _: seen.extend(dicts(rows)))
     query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start()
     try:
@@ -62,7 +62,7 @@ def test_a_stream_can_start_before_the_folder_that_it_follows_has_any_rows(spark
         if layout == "loose files":
             add_file(folder, [row], ENVELOPE)
         else:
-            table = topics if layout == "loads by topic" else DailyTable(spark, folder, ENVELOPE)
+            table = topics if layout == "loads by topic" else AppendTable(spark, folder, ENVELOPE)
             table.append(frame(spark, [row], ENVELOPE), "first")
         query.processAllAvailable()
     finally:

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from flowtally import Monitor
 from flowtally.jobs import maintenance
-from flowtally.jobs.upserts import ClientCatalog, DailyDelivery, MonitorRegistry
+from flowtally.jobs.purge import ARCHIVE, LIVE, StoredLog
+from flowtally.jobs.upserts import PERIODS, ClientCatalog, DailyDelivery, MonitorRegistry, arrival_periods
 from flowtally.operators import definitions
-from flowtally.queries import sql_for, upkeep
+from flowtally.operators.regeneration import regenerate, regenerate_each
+from flowtally.queries import presets, sql_for, upkeep
 from flowtally.schemas import LOG, SPECS
 from flowtally.sources.inputs import Inputs
-from flowtally.sources.stored import AppendTable, DailyTable, VersionedTable
-from tests.helpers import add_file, assert_same_rows, at, frame, log_row, run_sql
+from flowtally.sources.stored import AppendTable, VersionedTable
+from tests.helpers import add_file, assert_same_rows, at, frame, log_row, plan_of, run_sql
 
 PAIRS = "name string, amount bigint"
+BEGINNING = at(days=-100_000)
 # Irregular cuts, of which one comes twice and one comes again after a later one.
 CUTS = [at(days=-5), at(minutes=70), at(minutes=70), at(days=1), at(minutes=70), at(days=30)]
 
@@ -33,15 +36,6 @@ def test_no_rows_make_no_load(spark, tmp_path):
     assert table.read().isEmpty()
 
 
-def test_looking_back_opens_only_the_days_in_question(spark, tmp_path):
-    rows = [log_row(number, "c:PRODUCER:t", at(hours=12 * number)) for number in range(4)]
-    DailyTable(spark, tmp_path, LOG).append(frame(spark, rows, LOG), "first")
-    # Made-up damage, which would fail any read of the first day.
-    (tmp_path / "load=first" / "day=2025-03-13" / "damaged.parquet").write_text("not Parquet")
-    resent = frame(spark, [{**rows[2], "record_id": 9}], LOG)
-    assert_same_rows(DailyTable(spark, tmp_path, LOG).read_like(resent, ["ts", "topic"]).select("record_id"), [(2,)])
-
-
 def test_a_version_is_superseded_once_no_recent_one_has_a_part_in_it(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, PAIRS, part=F.col("name"))
     for amount, name in enumerate("abbbb"):
@@ -75,24 +69,38 @@ def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path):
 
 def test_the_catalog_does_not_depend_on_cuts_or_reruns(spark, awkward_dir, tmp_path):
     for cut in CUTS:
-        ClientCatalog(spark, tmp_path).merge(Inputs(spark, awkward_dir).log, cut)
+        ClientCatalog(spark, tmp_path).merge(Inputs(spark, awkward_dir).log, (BEGINNING, cut))
     assert_same_rows(ClientCatalog(spark, tmp_path).read(), run_sql(sql_for(upkeep.client_catalog_upsert), awkward_dir))
 
 
 def test_daily_delivery_does_not_depend_on_cuts_or_reruns(spark, awkward_dir, tmp_path):
     inputs = Inputs(spark, awkward_dir)
+    routes = definitions.routes(inputs.selections, inputs.mappings)
     for cut in CUTS:
-        DailyDelivery(spark, tmp_path).merge(inputs.log, definitions.routes(inputs.selections, inputs.mappings), cut)
+        DailyDelivery(spark, tmp_path).merge(inputs.log, routes, (BEGINNING, cut))
     assert_same_rows(DailyDelivery(spark, tmp_path).read(), run_sql(sql_for(upkeep.delivery_table_upsert), awkward_dir))
 
 
+def test_increments_may_come_out_of_order_and_again(spark, sample_dir, tmp_path):
+    inputs, arrival = Inputs(spark, sample_dir), F.col("arrived_at")
+    routes = definitions.routes(inputs.selections, inputs.mappings)
+    catalog, delivery = ClientCatalog(spark, tmp_path / "catalog"), DailyDelivery(spark, tmp_path / "delivery")
+    first, second, third = arrival_periods(inputs.log, 3)
+    for period in (first, third, second, third):
+        catalog.merge(inputs.log.where((arrival >= period[0]) & (arrival < period[1])))
+        delivery.merge(inputs.log, routes, period)
+    assert_same_rows(catalog.read(), run_sql(sql_for(upkeep.client_catalog_upsert), sample_dir))
+    assert_same_rows(delivery.read(), run_sql(sql_for(upkeep.delivery_table_upsert), sample_dir))
+    assert catalog.table.version == delivery.table.version == 3 and len(delivery.table.marks[PERIODS]) == 1
+
+
 def test_a_late_record_rewrites_only_its_own_day(spark, tmp_path):
     late = log_row(3, "c:PRODUCER:t", at(0), arrived_at=at(days=3))
     log = frame(spark, [log_row(1, "c:PRODUCER:t", at(0)), log_row(2, "c:PRODUCER:t", at(days=1)), late], LOG)
     routes = frame(spark, [("m", "source", "c", "PRODUCER", "t", "t")], definitions.ROUTES)
     delivery = DailyDelivery(spark, tmp_path)
-    delivery.merge(log, routes, at(days=2))
-    delivery.merge(log, routes, at(days=4))
+    delivery.merge(log, routes, (BEGINNING, at(days=2)))
+    delivery.merge(log, routes, (BEGINNING, at(days=4)))
     assert delivery.table.parts == {"2025-03-13": 2, "2025-03-14": 1}
     assert_same_rows(delivery.read().select("day", "expected"), [(date(2025, 3, 13), 2), (date(2025, 3, 14), 1)])
 
@@ -123,6 +131,33 @@ def test_a_backfill_replaces_only_its_monitor_and_days_and_can_be_repeated(spark
     assert_same_rows(stored, [("a/b", 0), ("a/b", 9), ("other", 0), ("other", 1), ("other", 2)])
 
 
+def test_several_monitors_are_rebuilt_from_one_filtered_scan(spark, awkward_dir):
+    log = Inputs(spark, awkward_dir).log
+    copies = regenerate_each(log, [presets.WATCH, presets.SPLIT])
+    assert plan_of(copies).count("ReadSchema: struct<record_id") == 1 and "EqualTo(cluster_id,alder)" in plan_of(copies)
+    assert_same_rows(copies, regenerate(log, presets.WATCH).union(regenerate(log, presets.SPLIT)))
+
+
+def test_only_clusters_that_are_wholly_copies_of_an_undefined_monitor_are_purged(spark, tmp_path):
+    def sink_copy(record_id: int, name: str) -> dict:
+        return log_row(record_id, f"{name}:CONSUMER:t", cluster_name=name, client_id=name, group_id=name)
+
+    retired = [sink_copy(1, "old"), sink_copy(1, "old"), log_row(2, "old:PRODUCER:t", at(days=1), client_id="app")]
+    staying = [
+        *(sink_copy(number, name) for number, name in enumerate(["defined", "", "mixed", "typed"], 10)),
+        log_row(20, "mixed:CONSUMER:t", at(days=2), group_id="app"),
+        log_row(21, "typed:BROKER:t"),
+        log_row(22, "unlabelled:CONSUMER:t", cluster_name="unlabelled"),
+    ]
+    for _ in range(2):
+        stored = StoredLog(spark, tmp_path)
+        stored.start_with(frame(spark, retired + staying, LOG))
+        stored.purge(frame(spark, [("defined",), ("Old",)], "monitor string"))
+    assert_same_rows(stored.read(ARCHIVE).drop("store"), frame(spark, retired, LOG))
+    assert_same_rows(stored.read(LIVE).drop("store"), frame(spark, staying, LOG))
+    assert (stored.table.version, stored.table.parts["log_2025-03-15"]) == (2, 1)
+
+
 def test_rolling_up_again_or_in_two_steps_changes_nothing(spark, awkward_dir, tmp_path):
     log = Inputs(spark, awkward_dir).log
     once = maintenance.roll_up_log(log, at(days=1), tmp_path / "once")

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import timedelta
-from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -15,33 +14,46 @@ from pyspark.sql import functions as F
 
 from flowtally import InvalidMonitor, Monitor
 from flowtally.operators import definitions
+from flowtally.queries import live, sql_for
 from flowtally.queries.presets import ORDERS, READINGS, READINGS_BRANCHES, WATCH
-from flowtally.schemas import ENVELOPE, LOG, MAPPINGS, SELECTIONS
+from flowtally.schemas import ENVELOPE, LOG, MAPPINGS, SELECTIONS, SPECS
 from flowtally.sources.folders import Folder
 from flowtally.sources.inputs import INPUT_SCHEMAS, Inputs
 from flowtally.sources.scratch import SHARED_FOLDER_SETTING
 from flowtally.sources.topics import FileTopics
 from flowtally.streaming.archive import Archive
-from flowtally.streaming.closing import LossAlerts, Metering
+from flowtally.streaming.closing import BrokenPromise, LossAlerts, Metering
 from flowtally.streaming.delivery import HourlyDelivery, RollingDelivery
 from flowtally.streaming.discovery import Discovery
 from flowtally.streaming.job import Batch, StreamingJob
+from flowtally.streaming.launches import LiveLaunches
 from flowtally.streaming.regeneration import MonitorRegeneration, SharedRegeneration
 from flowtally.streaming.replicas import ReplicaMatch
 from flowtally.streaming.reports import ClientActivity, ResendFilter
-from flowtally.streaming.split import Split
+from flowtally.streaming.split import MonitoredSplit, Split
 from tests.awkward_tables import awkward_tables
-from tests.helpers import add_file, assert_same_rows, at, chunks, envelope, frame, log_row, selection, write_inputs
+from tests.helpers import (
+    add_file,
+    assert_same_rows,
+    at,
+    chunks,
+    envelope,
+    frame,
+    log_row,
+    read_input,
+    run_sql,
+    selection,
+    write_inputs,
+)
 
 
 @dataclass(frozen=True)
 class Case:
-    """A job, the tables that it streams, its results, and the column by which its input must be in order."""
+    """A job, the tables that it streams, and its results."""
 
     build: Callable[[Inputs, str], StreamingJob]
     streamed: list[str]
     results: Callable[[StreamingJob], list[DataFrame]]
-    arrival: str | None = None
 
 
 def routes(inputs: Inputs) -> DataFrame:
@@ -52,6 +64,12 @@ def quarantine(job) -> DataFrame:
     return job.quarantine.read().groupBy("partition_no", "log_offset", "payload", "reason").sum("times_read")
 
 
+def followed_up(split: MonitoredSplit) -> DataFrame:
+    for job in split.jobs[1:]:
+        job.catch_up(batch_limit=3)
+    return split.report()
+
+
 CASES = {
     "discovery": Case(
         lambda inputs, folder: Discovery(inputs.monitoring, folder),
@@ -69,9 +87,19 @@ CASES = {
         lambda job: [job.written(), quarantine(job)],
     ),
     "all monitors": Case(
-        lambda inputs, folder: SharedRegeneration(inputs.monitoring, routes(inputs), folder),
+        lambda inputs, folder: SharedRegeneration(inputs.monitoring, routes(inputs), folder, audited=True),
         ["monitoring_envelopes"],
-        lambda job: [job.written(), quarantine(job)],
+        lambda job: [job.written(), quarantine(job), job.audit.read()],
+    ),
+    "launches": Case(
+        lambda inputs, folder: LiveLaunches(inputs.spark, inputs.path("monitor_specs"), inputs.log_path, folder),
+        ["monitoring_log"],
+        lambda job: [job.copies.read(), job.refused.read()],
+    ),
+    "monitored split": Case(
+        lambda inputs, folder: MonitoredSplit(inputs.origin, READINGS, *READINGS_BRANCHES, folder),
+        ["topic_messages"],
+        lambda job: [followed_up(job)],
     ),
     "split": Case(
         lambda inputs, folder: Split(inputs.origin, READINGS, *READINGS_BRANCHES, folder),
@@ -107,13 +135,11 @@ CASES = {
         lambda inputs, folder: LossAlerts(inputs.log_path, inputs.selections, folder),
         ["monitoring_log"],
         lambda job: [job.close_all().output.read(), job.late.read()],
-        arrival="arrived_at",
     ),
     "metering": Case(
         lambda inputs, folder: Metering(inputs.spark, inputs.path("client_traffic"), folder),
         ["client_traffic"],
         lambda job: [job.close_all().output.read(), job.late.read()],
-        arrival="seen_at",
     ),
 }
 
@@ -134,12 +160,12 @@ def die_after_each_publication(patch: pytest.MonkeyPatch) -> None:
 @pytest.mark.parametrize("case", CASES.values(), ids=CASES)
 def test_batching_restarts_and_failures_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, case):
     tables = awkward_tables()
-    inputs = Inputs(spark, write_inputs(tmp_path, {name: tables[name] for name in ("selections", "topic_mappings")}))
+    fixed = {name: tables[name] for name in ("selections", "topic_mappings", "monitor_specs")}
+    inputs = Inputs(spark, write_inputs(tmp_path, fixed))
 
     def deliver(part: int) -> None:
         for name in case.streamed:
-            rows = sorted(tables[name], key=itemgetter(case.arrival)) if case.arrival else tables[name]
-            add_file(tmp_path / f"{name}.parquet", chunks(rows, 4)[part], INPUT_SCHEMAS[name])
+            add_file(tmp_path / f"{name}.parquet", chunks(tables[name], 4)[part], INPUT_SCHEMAS[name])
 
     def restart() -> StreamingJob:
         return case.build(inputs, str(tmp_path / "job")).catch_up(batch_limit=1)
@@ -214,27 +240,48 @@ def alerts_after(spark, tmp_path):
     """Deliver log rows to a new run of the same alerting job, and return that job."""
     picks = frame(spark, [selection("m", "source", "c:PRODUCER:t"), selection("m", "sink", "c:CONSUMER:t")], SELECTIONS)
 
-    def run(*rows: dict, **timing: timedelta) -> LossAlerts:
-        return LossAlerts(add_file(tmp_path / "log", rows, LOG), picks, tmp_path / "job", **timing).catch_up()
+    def run(*rows: dict, **closing) -> LossAlerts:
+        return LossAlerts(add_file(tmp_path / "log", rows, LOG), picks, tmp_path / "job", **closing).catch_up()
 
     return run
 
 
 def test_an_alert_waits_for_its_hour_to_close_and_comes_once(alerts_after):
-    assert alerts_after(log_row(1, "c:PRODUCER:t", at(minutes=5), 100)).output.read().isEmpty()
-    just_in_time = log_row(2, "c:CONSUMER:t", at(minutes=6), 90, arrived_at=at(minutes=70, microseconds=-1))
-    assert alerts_after(just_in_time).output.read().isEmpty()
+    just_before = at(minutes=70, microseconds=-1)
+    job = alerts_after(log_row(1, "c:PRODUCER:t", at(minutes=5), 100), log_row(3, "c:PRODUCER:t", at(minutes=70), 7))
+    assert job.close_until(just_before).output.read().isEmpty()
 
     alert = ("m", at(0), 100, 90, 10, "loss")
-    assert_same_rows(alerts_after(log_row(3, "c:PRODUCER:t", at(minutes=70), 7)).output.read(), [alert])
-    job = alerts_after(
-        log_row(4, "c:CONSUMER:t", at(minutes=7), 5, arrived_at=at(minutes=71)),
-        log_row(5, "c:CONSUMER:t", at(minutes=8), 5),
-    )
-    assert_same_rows(job.late.read().select("record_id", "reason"), [(4, "late"), (5, "out_of_order")])
+    job = alerts_after(log_row(2, "c:CONSUMER:t", at(minutes=6), 90, arrived_at=just_before))
+    assert_same_rows(job.close_until(at(minutes=70)).output.read(), [alert])
+    job = alerts_after(log_row(4, "c:CONSUMER:t", at(minutes=7), 5, arrived_at=at(minutes=70)))
+    assert_same_rows(job.late.read().select("record_id", "reason"), [(4, "late")])
     assert_same_rows(job.close_all().close_all().output.read(), [alert, ("m", at(hours=1), 7, 0, 7, "outage")])
 
 
+def test_a_row_for_a_published_hour_stops_the_job_unless_it_may_be_set_aside(alerts_after):
+    alerts_after(log_row(1, "c:PRODUCER:t")).close_all()
+    with pytest.raises(StreamingQueryException, match=BrokenPromise.__name__):
+        alerts_after(log_row(2, "c:CONSUMER:t"))
+    job = alerts_after(strict=False).close_all()
+    assert_same_rows(job.late.read().select("record_id", "reason"), [(2, "out_of_order")])
+    assert job.output.read().count() == 1
+
+
+def test_a_row_from_the_future_hides_no_later_alert(alerts_after):
+    alerts_after(log_row(1, "c:CONSUMER:t", at(days=30))).close_all()
+    job = alerts_after(log_row(2, "c:PRODUCER:t", at(days=1), 5)).close_all()
+    assert_same_rows(job.output.read(), [("m", at(days=1), 5, 0, 5, "outage")])
+
+
+def test_two_files_over_the_same_period_give_the_alerts_of_one(spark, sample_dir, tmp_path):
+    log = read_input(sample_dir, "monitoring_log")
+    for half in (log[::2], log[1::2]):
+        path = add_file(tmp_path / "log", half, LOG)
+        job = LossAlerts(path, Inputs(spark, sample_dir).selections, tmp_path / "job").catch_up()
+    assert_same_rows(job.close_all().output.read(), run_sql(sql_for(live.stream_loss_alerts), sample_dir))
+
+
 def test_windows_stay_open_for_input_that_is_known_to_be_out_of_order(alerts_after):
     slack = timedelta(minutes=30)
     alerts_after(log_row(1, "c:PRODUCER:t", at(0), 100), log_row(2, "c:PRODUCER:other", at(minutes=90)), disorder=slack)
@@ -251,11 +298,12 @@ def test_a_backlog_may_be_in_any_order_even_if_it_is_taken_file_by_file(spark, a
         assert_same_rows(actual, expected)
 
 
-def test_a_backlog_in_order_of_arrival_holds_no_window_open(spark, tmp_path):
+def test_input_that_is_promised_to_be_in_order_holds_no_window_open(spark, tmp_path):
     for hour in (0, 2, 4):
         log = add_file(tmp_path / "log", [log_row(hour, "c:PRODUCER:t", at(hours=hour))], LOG)
         os.utime(max((tmp_path / "log").iterdir()), (hour, hour))
-    job = LossAlerts(log, frame(spark, [selection("m", "source", "c:PRODUCER:t")], SELECTIONS), tmp_path / "job")
+    picks = frame(spark, [selection("m", "source", "c:PRODUCER:t")], SELECTIONS)
+    job = LossAlerts(log, picks, tmp_path / "job", disorder=timedelta())
     assert_same_rows(job.catch_up(batch_limit=1).output.read().select("window_start"), [(at(0),), (at(hours=2),)])
 
 
@@ -267,7 +315,72 @@ def test_a_late_record_unites_two_spells_and_leaves_older_days_alone(spark, tmp_
     add_file(tmp_path / "log", rows[3:], LOG)
     spells = job.catch_up().table.read().select("first_ts", "last_ts", "records")
     assert_same_rows(spells, [(times[0], times[0], 1), (times[1], times[2], 3)])
-    assert job.table.parts == {"2025-03-10": 1, "2025-03-13": 2}
+    assert {part[-10:]: version for part, version in job.table.parts.items()} == {"2025-03-10": 1, "2025-03-13": 2}
+
+
+def test_one_old_record_rewrites_a_small_part_of_the_spells(spark, tmp_path):
+    rows = [log_row(0, f"c:PRODUCER:{client}", at(days=day)) for client in range(200) for day in range(8)]
+    job = ClientActivity(spark, add_file(tmp_path / "log", rows, LOG), tmp_path / "job").catch_up()
+    add_file(tmp_path / "log", [log_row(1, "c:PRODUCER:7", at(minutes=1))], LOG)
+    table = job.catch_up().table
+    rewritten = [part for part, version in table.parts.items() if version == 2]
+    assert len(rewritten) == 1 and table.read(rewritten).count() < 0.02 * len(rows)
+    assert_same_rows(table.read().groupBy("records").count(), [(1, len(rows) - 1), (2, 1)])
+
+
+@pytest.mark.parametrize("name", ["resends", "replica"])
+def test_one_old_row_touches_one_key_of_a_large_state(spark, tmp_path, name):
+    case, (table, *others) = CASES[name], CASES[name].streamed
+
+    def rows(numbers: range) -> list[dict]:
+        if name == "resends":
+            return [log_row(number, "c:PRODUCER:t", at(number)) for number in numbers]
+        return [envelope(number, b"x", ORDERS, ts=at(number)) for number in numbers]
+
+    inputs = Inputs(spark, write_inputs(tmp_path, {table: rows(range(1, 20_000)), **dict.fromkeys(others, [])}))
+    job = case.build(inputs, str(tmp_path / "job")).catch_up()
+    write_inputs(tmp_path, {table: rows(range(1))})
+    query = job.start()
+    query.awaitTermination()
+    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated) == (1, 1)
+    assert job.output.read().count() == 20_000
+
+
+def test_monitors_are_launched_and_relaunched_while_the_job_runs(spark, tmp_path):
+    def launch(spec_id: int, second: int, monitor: str, sinks: str | None, mappings: str | None = None) -> None:
+        add_file(tmp_path / "specs", [(spec_id, at(second), monitor, "c:PRODUCER:t", sinks, mappings)], SPECS)
+
+    def report(second: int) -> None:
+        add_file(tmp_path / "log", [log_row(second, "c:PRODUCER:t", at(second))], LOG)
+
+    launch(1, 0, "first", "c:CONSUMER:t")
+    report(10)
+    job = LiveLaunches(spark, str(tmp_path / "specs"), str(tmp_path / "log"), tmp_path / "job")
+    query = job.start(every=timedelta(milliseconds=100))
+    try:
+        query.processAllAvailable()
+        launch(2, 20, "second", "c:CONSUMER:t")
+        launch(3, 30, "first", "c:CONSUMER:t", "t=renamed")
+        launch(4, 30, "second", None)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    report(30)
+    assert_same_rows(
+        job.catch_up().copies.read().select("spec_id", "record_id", "topic", "is_replayed"),
+        [(1, 10, "t", False), (2, 10, "t", True), (2, 30, "t", False), (3, 30, "renamed", False)],
+    )
+    assert_same_rows(job.refused.read().select("spec_id", "reason"), [(4, "no_sink")])
+
+
+def test_the_live_split_adds_up_in_every_window(spark, sample_dir):
+    report = live.stream_split_monitor(spark, sample_dir)
+    windows = f"""
+        SELECT 'split', topic, time_bucket(INTERVAL 15 SECONDS, ts), count(*) AS expected, count(*) AS actual, 0
+        FROM topic_messages WHERE topic = '{READINGS}' GROUP BY ALL
+    """
+    agreeing = report.where("sent_a = metered_a AND sent_b = metered_b AND sent_a + sent_b = actual")
+    assert_same_rows(agreeing.select(*report.columns[:6]), run_sql(windows, sample_dir))
 
 
 def test_metered_and_late_rows_add_up_to_the_traffic(spark, sample_dir, tmp_path):
