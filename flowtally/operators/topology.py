@@ -13,7 +13,8 @@ from flowtally.operators.definitions import CHOICE, choices, effective_rules, ro
 from flowtally.operators.delivery import by_monitor
 from flowtally.operators.discovery import client_totals
 from flowtally.plans import graphs
-from flowtally.plans.reach import Reach
+from flowtally.plans.condensed import reach_among
+from flowtally.plans.cycles import cycle_lengths
 from flowtally.plans.reuse import materialize, materialize_counted
 from flowtally.plans.skew import splittable_join
 from flowtally.schemas import CLIENT
@@ -58,7 +59,7 @@ def mapping_chain_ends(mappings: DataFrame) -> DataFrame:
 def feedback_loops(routes: DataFrame) -> DataFrame:
     """The choices whose copies would come back to them and circle forever, with the length of the loop."""
     steps = routes.withColumns({"src": F.struct(*CLIENT), "dst": F.struct(*_copied_client())})
-    looping = steps.join(graphs.cycle_lengths(steps), ["src", "dst"])
+    looping = steps.join(cycle_lengths(steps), ["src", "dst"])
     return looping.select(*CHOICE, F.col("length").alias("loop_length"))
 
 
@@ -68,13 +69,13 @@ def chained_copies(log: DataFrame, routes: DataFrame) -> DataFrame:
     A monitor never copies a descendant of its own copy, which ends every chain. Records aren't copied one by
     one: all that have the same client and the same ``trail`` of monitors behind them travel as one row.
     """
-    routes, route_count = materialize_counted(routes.withColumn("can_recur", F.lit(True)))
+    routes, route_count = materialize_counted(routes.withColumn("is_circular", F.lit(True)))
     current = client_totals(log).withColumn("trail", F.array().cast("array<string>"))
     generations, knows_cycles = [], False
     for generation in count(1):
         matched = splittable_join(current, routes, CLIENT).where(~F.array_contains("trail", F.col("monitor")))
-        trail = F.when(F.col("can_recur"), F.sort_array(F.array_append("trail", F.col("monitor"))))
-        copies = matched.groupBy(*_copied_client(), trail.otherwise(F.col("trail")).alias("trail"))
+        trail = F.when(F.col("is_circular"), F.sort_array(F.array_append("trail", F.col("monitor"))))
+        copies = matched.groupBy(*_copied_client(), trail.otherwise(F.array("monitor")).alias("trail"))
         current, size = materialize_counted(
             copies.agg(F.sum("records").alias("records"), F.sum("messages").alias("messages"))
         )
@@ -82,7 +83,7 @@ def chained_copies(log: DataFrame, routes: DataFrame) -> DataFrame:
         if not size:
             break
         if size > route_count and not knows_cycles:
-            routes, knows_cycles = materialize(_mark_recurring(routes.drop("can_recur"))), True
+            routes, knows_cycles = materialize(_mark_circular(routes.drop("is_circular"))), True
 
     every_copy = reduce(DataFrame.union, generations).withColumnRenamed("cluster_id", "monitor")
     return every_copy.groupBy("monitor", "generation", "client_type", "topic").agg(
@@ -96,15 +97,15 @@ def _copied_client() -> list[Column]:
     return [value.alias(name) for name, value in zip(CLIENT, values)]
 
 
-def _mark_recurring(routes: DataFrame) -> DataFrame:
-    """Set ``can_recur`` only for monitors that watch each other in a circle.
+def _mark_circular(routes: DataFrame) -> DataFrame:
+    """Set ``is_circular`` only for routes from one monitor of a circle to another.
 
-    No other monitor can meet its own copy again. Leaving them off the trails lets parallel chains merge,
-    whose number would otherwise double at every fork.
+    A copy that takes any other route can't meet the monitors behind it again, so its trail starts afresh. That
+    lets parallel chains merge, whose number would otherwise multiply at every fork and circle.
     """
     watching = routes.select(F.col("cluster_id").alias("src"), F.col("monitor").alias("dst"))
-    circling = graphs.cycle_lengths(watching).select(F.col("dst").alias("monitor"), F.lit(True).alias("can_recur"))
-    return routes.join(circling.distinct(), "monitor", "left")
+    circular = cycle_lengths(watching).select("src", "dst", F.lit(True)).toDF("cluster_id", "monitor", "is_circular")
+    return routes.join(circular, ["cluster_id", "monitor"], "left")
 
 
 def lineage(log: DataFrame, selections: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def root_causes(log: DataFrame, selections: DataFrame) -> DataFrame:
     junctions = chosen.groupBy(*CLIENT).agg((F.bool_or(is_source()) & F.bool_or(is_sink())).alias("is_junction"))
     linked = materialize(splittable_join(chosen, junctions.where("is_junction"), CLIENT, "left_semi"))
     monitors = linked.select(node).distinct()
-    reach = Reach.among(monitors, _flow_edges(linked))
+    reach = reach_among(monitors, _flow_edges(linked))
 
     days = by_monitor(log, chosen, day=utc_day("ts")).select("monitor", node, "day", missing().alias("missing"))
     failures = materialize(days.where(F.col("missing") > 0))

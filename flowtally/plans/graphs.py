@@ -6,11 +6,13 @@ is stored in the shared scratch folder, which keeps plans short and survives the
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.plans.reuse import materialize_counted, materialize_measured
-from flowtally.plans.skew import splittable_join
+from flowtally.plans.reuse import materialize, materialize_counted, materialize_measured
+from flowtally.plans.skew import splittable_join, task_rows
 
 # A join that can't produce more rows than this needs no precautions.
 SMALL_JOIN_ROWS = 50_000_000
@@ -25,24 +27,26 @@ def distances(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     near it. A path or shortcut is *open* until it has been extended by all shortcuts of its end, and since both
     are extended in each pass, the distance covered doubles. Shortcuts stop at hubs, where they would pair all
     that leads in with all that leads out. The result is exact as soon as no path from a root is open.
+    An edge counts as several if ``edges`` has a column ``hops`` that says so.
     """
     is_root, is_open = F.col("is_root"), F.col("is_open")
-    steps = edges.select("src", "dst", F.lit(1).alias("hops"), F.lit(True).alias("is_open"))
+    hops = F.col("hops") if "hops" in edges.columns else F.lit(1)
+    steps = edges.select("src", "dst", hops.alias("hops"), F.lit(True).alias("is_open"))
     first_steps = steps if roots is None else splittable_join(steps, roots, ["src"], "left_semi")
     paths = steps.withColumn("is_root", F.lit(False)).union(first_steps.withColumn("is_root", F.lit(True)))
+    edge_count = None
     while True:
         paths, sizes = materialize_measured(
             _shortest(paths),
-            edges=F.count_if(~is_root & (F.col("hops") == 1)),
             open_shortcuts=F.count_if(~is_root & is_open),
             open_paths=F.count_if(is_root & is_open),
         )
         if not sizes["open_paths"]:
             return paths.where(is_root).select("src", "dst", "hops")
 
-        due = paths.where(is_open)
+        due, edge_count = paths.where(is_open), edge_count or sizes["open_shortcuts"]
         onward = paths.where(~is_root).select(F.col("src").alias("dst"), F.struct("dst", "hops", is_open).alias("next"))
-        if sizes["open_shortcuts"] * sizes["edges"] > SMALL_JOIN_ROWS:
+        if sizes["open_shortcuts"] * edge_count > SMALL_JOIN_ROWS:
             hubs = onward.groupBy("dst").count().where(F.col("count") > HUB_SHORTCUTS)
             due = splittable_join(due, hubs, ["dst"], "left").where(is_root | F.isnull("count")).drop("count")
         longer = due.join(onward, "dst").select(
@@ -58,26 +62,6 @@ def _shortest(paths: DataFrame) -> DataFrame:
     return paths.groupBy("src", "dst", "is_root").agg(hops.alias("hops"), is_open.alias("is_open"))
 
 
-def cycle_lengths(edges: DataFrame) -> DataFrame:
-    """``src``, ``dst`` and ``length`` for each edge that lies on a cycle: that of the shortest one through it."""
-    core = _without_loose_ends(edges.select("src", "dst").distinct())
-    way_back = distances(core).select(F.col("dst").alias("src"), F.col("src").alias("dst"), "hops")
-    length = F.when(F.col("src") == F.col("dst"), 1).otherwise(F.col("hops") + 1)
-    return core.join(way_back, ["src", "dst"]).select("src", "dst", length.alias("length"))
-
-
-def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """Peel off edges that nothing leads into or out of, for as long as that shrinks a large graph."""
-    previous = float("inf")
-    while True:
-        entered, left = edges.select("dst").distinct().toDF("src"), edges.select("src").distinct().toDF("dst")
-        led_into = splittable_join(edges, entered, ["src"], "left_semi")
-        edges, kept = materialize_counted(splittable_join(led_into, left, ["dst"], "left_semi"))
-        if kept**2 <= SMALL_JOIN_ROWS or kept > 0.9 * previous:
-            return edges
-        previous = kept
-
-
 def chain_ends(edges: DataFrame) -> DataFrame:
     """``src``, ``end`` and ``hops`` in a graph where each node has at most one edge out.
 
@@ -112,7 +96,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
     that comes first in an order hashed anew for each pass, until no edge is left. Hubs only ever meet
-    aggregates, which are combined before the shuffle.
+    aggregates, which are combined before the shuffle. Once the edges left are counted to be few enough for one
+    task, a single pass merges them all.
     """
     src, dst, is_edge = F.col("src"), F.col("dst"), F.col("is_edge")
 
@@ -126,16 +111,13 @@ def components(edges: DataFrame) -> DataFrame:
         links, remaining = materialize_counted(links.where(~is_edge | (src != dst)).distinct(), is_edge)
         if not remaining:
             return links.select(src.alias("node"), dst.alias("component"))
-        merges = _merge_targets(links.where(is_edge), seed)
-        links = (
-            links.join(merges.toDF("src", "src_into"), "src", "left")
-            .join(merges.toDF("dst", "dst_into"), "dst", "left")
-            .select(
-                F.when(is_edge, F.col("src_into")).otherwise(src).alias("src"),
-                F.coalesce("dst_into", dst).alias("dst"),
-                is_edge,
-            )
-        )
+        left = links.where(is_edge).select(src, dst)
+        is_last_pass = seed > 0 and remaining <= task_rows(edges.sparkSession)
+        merges = materialize(_final_targets(left) if is_last_pass else _merge_targets(left, seed))
+        for end in ("src", "dst"):
+            links = splittable_join(links, merges.toDF(end, f"{end}_into"), [end], "left")
+        moved = F.when(is_edge, F.col("src_into")).otherwise(src)
+        links = links.select(moved.alias("src"), F.coalesce("dst_into", dst).alias("dst"), is_edge)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -143,3 +125,19 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     around = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("near"))
     first = around.groupBy("node").agg(F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("via"))
     return splittable_join(first, first.toDF("via", "target"), ["via"]).select("node", "target")
+
+
+def _final_targets(edges: DataFrame) -> DataFrame:
+    """Each node with one node of its component, for ``edges`` that are few and listed in both directions."""
+
+    def merge_all(remainder: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([*remainder["src"].chunks, *remainder["dst"].chunks]).dictionary_encode()
+        (src, dst), roots = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+        while (roots[src] != roots[dst]).any():
+            np.minimum.at(roots, roots[src], roots[dst])
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        return pa.table({"src": ends.dictionary, "dst": ends.dictionary.take(roots)})
+
+    node_type = edges.schema["src"].dataType.simpleString()
+    return edges.groupBy().applyInArrow(merge_all, f"src {node_type}, dst {node_type}")

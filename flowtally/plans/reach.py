@@ -51,14 +51,14 @@ class Reach:
         masks = None if self.masks is None else self.masks.toDF("node", "from_hubs", "to_hubs")
         return type(self)(_reversed(self.pairs), masks)
 
-    def count_upstream(self, marked: DataFrame, *by: str) -> DataFrame:
+    def count_upstream(self, marked: DataFrame, *by: str, weight: Column | None = None) -> DataFrame:
         """For each distinct ``node`` and ``by`` of ``marked``, the ``count`` of others with that ``by`` upstream.
 
-        Rows for which there are none may be left out.
+        A row counts ``weight`` times, by default once. Rows for which there are none may be left out.
         """
-        marked = marked.select("node", *by)
+        marked = marked.select("node", *by, (F.lit(1) if weight is None else weight).alias("weight"))
         listed = splittable_join(self.pairs, marked.withColumnRenamed("node", "src"), ["src"])
-        counts = listed.select(F.col("dst").alias("node"), *by, F.lit(1).alias("count"))
+        counts = listed.select(F.col("dst").alias("node"), *by, F.col("weight").alias("count"))
         if self.masks is not None:
             counts = counts.unionByName(_count_through_hubs(marked.join(self.masks, "node"), by))
         return counts.groupBy("node", *by).agg(F.sum("count").alias("count"))
@@ -88,11 +88,11 @@ def _count_through_hubs(marked: DataFrame, by: tuple[str, ...]) -> DataFrame:
     def at_each_hub(masks: DataFrame, mask: str) -> DataFrame:
         return masks.withColumn("hub", F.explode(_bits())).where(F.col(mask).bitwiseAND(F.col("hub")) != 0)
 
-    senders = at_each_hub(marked.groupBy("to_hubs", *by).count(), "to_hubs")
+    senders = at_each_hub(marked.groupBy("to_hubs", *by).agg(F.sum("weight").alias("count")), "to_hubs")
     receivers = at_each_hub(marked.select("from_hubs", *by).distinct(), "from_hubs")
     met = senders.join(receivers, ["hub", *by]).where(_shared_hubs().bitwiseAND(F.col("hub") - 1) == 0)
     totals = met.groupBy("from_hubs", *by).agg(F.sum("count").alias("count"))
-    others = F.col("count") - (_shared_hubs() != 0).cast("int")
+    others = F.col("count") - F.when(_shared_hubs() != 0, F.col("weight")).otherwise(0)
     return splittable_join(marked, totals, ["from_hubs", *by]).select("node", *by, others.alias("count"))
 
 

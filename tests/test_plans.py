@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.plans import graphs, reach
+from flowtally.plans import condensed, cycles, graphs, reach
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.ordered import OrderedGroups, after, before
 from flowtally.plans.reuse import cached
@@ -157,9 +157,12 @@ def test_a_hub_neither_pairs_its_neighbours_nor_slows_the_walk_along_a_chain(spa
 
 
 @pytest.mark.parametrize(
-    ("hub_edges", "mask_bits"), [(1000, 62), (3, 62), (3, 2)], ids=["no hub", "many hubs", "more hubs than bits"]
+    ("hub_edges", "mask_bits", "listable_edges"),
+    [(1000, 62, 1000), (3, 62, 1000), (3, 2, 1000), (3, 2, 0)],
+    ids=["no hub", "many hubs", "more hubs than bits", "condensed"],
 )
-def test_upstream_and_downstream_counts_are_those_of_a_search(spark, monkeypatch, hub_edges, mask_bits):
+def test_upstream_and_downstream_counts_are_those_of_a_search(spark, monkeypatch, hub_edges, mask_bits, listable_edges):
+    monkeypatch.setattr(condensed, "LISTABLE_EDGES", listable_edges)
     monkeypatch.setattr(reach, "HUB_EDGES", hub_edges)
     monkeypatch.setattr(reach, "MASK_BITS", mask_bits)
     edges = random_edges(1)
@@ -168,26 +171,31 @@ def test_upstream_and_downstream_counts_are_those_of_a_search(spark, monkeypatch
     pairs = [(src, dst, group) for src, group in marked for dst in downstream[src] if (dst, group) in marked]
 
     rows = frame(spark, marked, "node bigint, group int")
-    graph = reach.Reach.among(rows.select("node"), frame(spark, edges, EDGES))
+    graph = condensed.reach_among(rows.select("node"), frame(spark, edges, EDGES))
     for direction, end in [(graph, 1), (graph.reversed(), 0)]:
         counted = rows.join(direction.count_upstream(rows, "group"), ["node", "group"]).where("count > 0")
         expected = Counter((pair[end], pair[2]) for pair in pairs)
         assert_same_rows(counted, [(*key, count) for key, count in expected.items()])
 
 
-def test_cycle_lengths_are_the_shortest(spark):
-    edges = random_edges(1)
+@pytest.mark.parametrize("core_edges", [1000, 30, 0], ids=["all core", "some core", "no core"])
+def test_cycle_lengths_are_the_shortest(spark, monkeypatch, core_edges):
+    monkeypatch.setattr(cycles, "CORE_EDGES", core_edges)
+    edges = random_edges(1) + random_edges(2)[:15] + [(111, 100), (103, 107), (301, 201), (302, 202)]
     ways_back = {(src, dst): {**hops_from(dst, edges), dst: 0}.get(src) for src, dst in edges}
     expected = [(*edge, hops + 1) for edge, hops in ways_back.items() if hops is not None]
     assert len(expected) > 3
-    assert_same_rows(graphs.cycle_lengths(frame(spark, edges, EDGES)), expected)
+    assert_same_rows(cycles.cycle_lengths(frame(spark, edges, EDGES)), expected)
 
 
-def test_components_of_a_tangle_and_a_very_long_chain(spark):
+@pytest.mark.parametrize("task_rows", ["0", "100000"], ids=["pass by pass", "finished in a task"])
+def test_components_of_a_tangle_and_a_very_long_chain(spark, task_rows):
     edges = random_edges(2)
     both_ways = edges + [(dst, src) for src, dst in edges]
     expected = {frozenset(hops_from(node, both_ways)) for node, _ in edges} | {frozenset(range(1000, 3001))}
-    labels = tuples(graphs.components(frame(spark, edges + [(node, node + 1) for node in range(1000, 3000)], EDGES)))
+    chain = [(node, node + 1) for node in range(1000, 3000)]
+    with settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        labels = tuples(graphs.components(frame(spark, edges + chain, EDGES)))
     names = {component for _, component in labels}
     assert {frozenset(node for node, component in labels if component == name) for name in names} == expected
 

@@ -1,11 +1,26 @@
 """Arrangements of monitors in which the number of paths, or of pairs, is far larger than the answer."""
 
+from pathlib import Path
+
+import pyarrow.dataset as ds
+import pytest
 from pyspark.sql import functions as F
 
 from flowtally.operators import definitions, topology
 from flowtally.schemas import LOG, MAPPINGS, SELECTIONS
+from flowtally.sources.scratch import SHARED_FOLDER_SETTING
 from tests.helpers import assert_same_rows, frame, log_row, selection
 
+LONG = 20_000
+
+
+@pytest.fixture
+def stored_rows(spark):
+    """A function that gives the size of each intermediate table that the test has stored."""
+    scratch = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    earlier = set(scratch.glob("flowtally-*/step-*"))
+    return lambda: [ds.dataset(table).count_rows() for table in set(scratch.glob("flowtally-*/step-*")) - earlier]
+
 
 def test_forking_chains_of_monitors_are_counted_without_walking_each_path(spark):
     tiers, width = 14, 4
@@ -53,3 +68,38 @@ def test_the_monitors_around_one_that_watches_everything_are_not_paired(spark):
     causes = topology.root_causes(log, frame(spark, picks, SELECTIONS))
     kinds = causes.groupBy("failing_upstream", "downstream_monitors").count()
     assert_same_rows(kinds, [(0, each_side + 1, each_side), (each_side, 0, 1)])
+
+
+def test_loops_are_found_in_a_long_chain_and_a_long_ring_with_few_rows(spark, stored_rows):
+    picks = [selection(f"chain{number}", "source", f"chain{number - 1}:PRODUCER:t") for number in range(LONG)]
+    picks += [selection(f"ring{number}", "source", f"ring{(number - 1) % LONG}:PRODUCER:t") for number in range(LONG)]
+    loops = topology.feedback_loops(definitions.routes(frame(spark, picks, SELECTIONS), frame(spark, [], MAPPINGS)))
+    assert_same_rows(loops.select("monitor", "loop_length"), [(f"ring{number}", LONG) for number in range(LONG)])
+    assert sum(stored_rows()) < 15 * len(picks)
+
+
+def test_root_causes_are_counted_along_a_long_chain_and_a_long_ring_with_few_rows(spark, stored_rows):
+    picks, rows, expected = [], [], []
+    for number in range(LONG):
+        for shape, following in (("chain", number + 1), ("ring", (number + 1) % LONG)):
+            name = f"{shape}{number}"
+            picks += [selection(name, "source", f"c:PRODUCER:{name}")]
+            picks += [selection(name, "sink", f"c:PRODUCER:{shape}{following}")]
+            rows.append(log_row(0, f"c:PRODUCER:{name}", msg_count=LONG - number))
+        expected += [(f"chain{number}", number, LONG - 1 - number), (f"ring{number}", LONG - 2, LONG - 1)]
+    causes = topology.root_causes(frame(spark, rows, LOG), frame(spark, picks, SELECTIONS))
+    assert_same_rows(causes.select("monitor", "failing_upstream", "downstream_monitors"), expected[:-1])
+    assert max(stored_rows()) < 2 * len(picks) and sum(stored_rows()) < 35 * len(picks)
+
+
+def test_trails_do_not_multiply_over_circles_in_a_row(spark, stored_rows):
+    circles, picks = 30, []
+    for circle in range(circles):
+        for own, other in ("ab", "ba"):
+            watched = [f"{circle}{other}", *([f"{circle - 1}a"] if circle else ["c"])]
+            picks += [selection(f"{circle}{own}", "source", f"{name}:PRODUCER:t") for name in watched]
+    routes = definitions.routes(frame(spark, picks, SELECTIONS), frame(spark, [], MAPPINGS))
+    copies = topology.chained_copies(frame(spark, [log_row(1, "c:PRODUCER:t")], LOG), routes)
+    expected = [(f"{circle}{own}", 2 ** (circle + 1)) for circle in range(circles) for own in "ab"]
+    assert_same_rows(copies.groupBy("monitor").sum("copies"), expected)
+    assert max(stored_rows()) < 3 * len(picks)
