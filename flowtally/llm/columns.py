@@ -1,7 +1,5 @@
 """Column expressions that the operators share. Everything here is built from Spark's own functions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,25 +36,6 @@ def restore(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Within a lambda it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def array_sum(values: Column, data_type: str = "bigint") -> Column:
-    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it. Doubling the stride takes n log n steps; appending takes n²."""
-
-    def widen(partial: Column, stride: Column) -> Column:
-        wider = F.transform(partial, lambda value, at: F.coalesce(combine(value, F.get(partial, at - stride)), value))
-        return F.when(stride < F.size(partial), wider).otherwise(partial)
-
-    return F.aggregate(F.expr(f"array({', '.join(str(2**power) for power in range(31))})"), values, widen)
-
-
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
     """The ``size`` distinct rows with the smallest hashes. Only hashes are shuffled to find them."""
     draw = F.xxhash64(*rows.columns)

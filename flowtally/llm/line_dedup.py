@@ -9,7 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import ASIDE, WHITE_SPACE, fingerprint, let, restore, set_aside, whole_text
+from flowtally.functions.arrays import let
+from flowtally.llm.columns import ASIDE, WHITE_SPACE, fingerprint, restore, set_aside, whole_text
 from flowtally.plans.reuse import materialize, with_column_once
 from flowtally.plans.skew import shuffle_tasks
 

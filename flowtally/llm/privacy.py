@@ -16,7 +16,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import ASIDE, array_sum, find_all, fingerprint, let, restore, running, set_aside, whole_text
+from flowtally.functions.arrays import array_sum, let, running
+from flowtally.llm.columns import ASIDE, find_all, fingerprint, restore, set_aside, whole_text
 from flowtally.plans.lookup import Lookup
 from flowtally.plans.reuse import materialize, with_column_once
 from flowtally.plans.skew import splittable_join

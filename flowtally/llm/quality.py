@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import WORD, array_sum, find_all, let, restore, set_aside, whole_text
+from flowtally.functions.arrays import array_sum, let
+from flowtally.llm.columns import WORD, find_all, restore, set_aside, whole_text
 from flowtally.plans.reuse import constant, with_column_once
 
 # Runs of letters and digits, and runs of other visible characters, so that "word!!!" shows its "!!!".

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import array_sum
+from flowtally.functions.arrays import array_sum
 from flowtally.plans.reuse import materialize_measured
 
 PAGES = "page int, ids array<bigint>, marks array<bigint>, cells binary, vectors array<bigint>"

@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from flowtally.llm.__main__ import main
 from flowtally.llm.inputs import SCHEMAS, read_table
 from flowtally.llm.tokens import ID
 from flowtally.plans.reuse import materialize
@@ -24,9 +25,10 @@ def data_folder(folder: Path, **tables: list[tuple]) -> str:
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {number: f"{NOTICE}\n{prose(number, 100)}" for number in range(60)}
     near_copy = {60: f"{prose(0, 100)} more"}
+    copies = dict.fromkeys([61, 62, 63], prose(61, 100))
     # Made-up junk: too short, repetitive, and full of symbols.
     junk = {70: None, 71: "", 72: "buy now " * 50, 73: prose(73, 300).replace(" ", "$$$ ")}
-    texts = clean | near_copy | junk
+    texts = clean | near_copy | copies | junk
     rows = [(doc_id, text, None, "web" if doc_id % 6 else None, None) for doc_id, text in texts.items()]
     rows += [rows[1], (None, prose(99, 3000), "en", "books", 0)]
     data_dir = data_folder(tmp_path, documents=rows, labels=[(number, 1, 0) for number in range(40)])
@@ -38,10 +40,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     good, shortened, unique, mixed, pieces = results
 
     assert all(list(kept[0].asDict()) == COLUMNS for kept in results[:-1])
-    assert Counter(row.doc_id for row in good) == Counter([*clean, *near_copy, 1, None])
+    assert Counter(row.doc_id for row in good) == Counter([*clean, *near_copy, *copies, 1, None])
     assert [row.doc_id for row in shortened if NOTICE in row.text] == [59]
-    assert len(shortened) == len(good) and all(row.n_chars == len(row.text) for row in shortened)
-    assert Counter(row.doc_id for row in unique) == Counter([*clean, None])
+    assert len(shortened) == len(good) - 2 and all(row.n_chars == len(row.text) for row in shortened)
+    assert Counter(row.doc_id for row in unique) == Counter([*clean, 63, None])
     assert set(mixed) < set(unique) and len(set(mixed)) < len(mixed)
     packed = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, ID).tolist())
     assert packed == Counter((row.doc_id, token) for row in mixed for token in ids_of(row.text, 0))
@@ -49,3 +51,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=[], labels=[])).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["line_dedup", data_folder(tmp_path, documents=[(1, "a\nb", None, None, 3)]), f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").first().n_lines == 2
