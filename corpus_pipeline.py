@@ -2,18 +2,23 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
 data folder. All but the last return the columns of ``docs``. Every result is written to the shared folder and read
-back, so a lost executor repeats work within one stage only.
+back, so a lost executor repeats work within one stage only. Nulls, repeated rows and empty tables are treated as
+each operator states, and other columns pass through unchanged until packing.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm import line_dedup, mixing, near_dedup, packing, quality
-from flowtally.llm.columns import restore, set_aside
+from flowtally.llm.columns import WORD, restore, set_aside
 from flowtally.llm.inputs import read_table
 from flowtally.llm.queries import VOCABULARY
 from flowtally.llm.tokens import tokenizer_file
 from flowtally.plans.reuse import materialize
+from flowtally.session import build_session
+from flowtally.sources.scratch import scratch_scope
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,9 +27,13 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line that three or more documents share in only one. No row goes, and ``n_chars`` is recounted."""
+    """Keep each line that three or more documents share in only one, and count ``n_chars`` anew.
+
+    A document goes only if that leaves it without a word, as happens to the copies of a much-copied text.
+    """
     shortened = line_dedup.dedup_lines(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    return restore(shortened, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    is_emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
+    return restore(shortened.where(~is_emptied), text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +66,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack the documents of a data folder.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
