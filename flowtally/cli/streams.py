@@ -65,7 +65,7 @@ def _output(spark: SparkSession, args: Namespace) -> Topics | None:
 def _routes(inputs: Inputs, args: Namespace) -> DataFrame:
     """A snapshot, so that a running job isn't disturbed when the definitions are rewritten."""
     if args.routes:
-        return materialize(read_parquet(inputs.spark, args.routes, definitions.ROUTES))
+        return materialize(read_parquet(inputs.spark, args.routes, definitions.ROUTES).dropna())
     return materialize(definitions.routes(inputs.selections, inputs.mappings))
 
 
