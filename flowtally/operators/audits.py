@@ -19,14 +19,14 @@ from flowtally.schemas import CLIENT, REPORT
 
 def duplicate_impact(log: DataFrame, selections: DataFrame) -> DataFrame:
     """The monitor days with doubled reports, and what is missing with and without the doubles."""
-    watched = Lookup(selections.select(*CLIENT).distinct(), CLIENT).join(log, "left_semi")
-    reports = watched.groupBy(*REPORT).agg(F.count("*").alias("rows"))
+    watchers = Lookup(roles(selections), CLIENT)
+    reports = watchers.join(log, "left_semi").groupBy(*REPORT).agg(F.count("*").alias("rows"))
     days = reports.groupBy(*CLIENT, utc_day("ts").alias("day")).agg(
         F.sum(F.col("rows") - 1).alias("surplus_rows"),
         total(F.col("rows") * F.col("msg_count")).alias("raw"),
         total("msg_count").alias("clean"),
     )
-    impact = days.join(roles(selections), CLIENT).groupBy("monitor", "day").agg(
+    impact = watchers.join(days).groupBy("monitor", "day").agg(
         F.sum("surplus_rows").alias("surplus_rows"),
         F.sum(role_sign() * F.col("raw")).alias("raw_missing"),
         F.sum(role_sign() * F.col("clean")).alias("clean_missing"),
@@ -44,7 +44,7 @@ def restatements(log: DataFrame, selections: DataFrame, grace: timedelta = GRACE
         total("msg_count").alias("messages"),
     )
     sign = F.when(is_source(), 1).otherwise(-1)
-    restated = hours.join(choices(selections), CLIENT).groupBy("monitor", "window_start").agg(
+    restated = Lookup(choices(selections), CLIENT).join(hours).groupBy("monitor", "window_start").agg(
         F.sum("late_rows").alias("late_matches"),
         F.sum(sign * F.col("on_time")).alias("first_missing"),
         F.sum(sign * F.col("messages")).alias("final_missing"),

@@ -42,11 +42,6 @@ def routes(selections: DataFrame, mappings: DataFrame) -> DataFrame:
     return apply_rules(choices(selections), effective_rules(mappings)).select(*CHOICE, "mapped_topic")
 
 
-def discovered_choices(selections: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The choices that name a client of ``catalog`` exactly."""
-    return splittable_join(choices(selections), catalog, CLIENT, "left_semi")
-
-
 def roles(selections: DataFrame) -> DataFrame:
     """One row per monitor and client, with ``is_source`` and ``is_sink``. A client can be both."""
     chosen = selections.where(F.col("client_role").isin(SOURCE, SINK))
@@ -68,7 +63,7 @@ def launch_arguments(selections: DataFrame, mappings: DataFrame, catalog: DataFr
         keys = F.collect_list(F.when(has_role & F.col("is_discovered"), client_key()))
         return F.array_join(F.sort_array(keys), ",")
 
-    clients = _mark_discovered(selections, catalog).groupBy("monitor").agg(
+    clients = mark_discovered(selections, catalog).groupBy("monitor").agg(
         keys_of(is_source()).alias("sources"), keys_of(is_sink()).alias("sinks")
     )
     rule = F.struct("rule_id", F.concat_ws("=", "from_topic", "to_topic").alias("text"))
@@ -80,19 +75,19 @@ def launch_arguments(selections: DataFrame, mappings: DataFrame, catalog: DataFr
     return clients.join(rules, "monitor", "left").fillna({"mappings": ""})
 
 
-def verdicts(selections: DataFrame, mappings: DataFrame, catalog: DataFrame) -> DataFrame:
+def verdicts(marked: DataFrame, mappings: DataFrame) -> DataFrame:
     """Whether each monitor may be launched, with its numbers of discovered sources and sinks.
 
     ``verdict`` is the first that applies of ``no_source``, ``no_sink``, ``bad_mapping`` (a rule without a
     target), ``name_clash`` (some monitor watches a cluster of this name, and would see this one's copies) and
-    ``launched``.
+    ``launched``. ``marked`` is the result of :func:`mark_discovered`.
     """
-    marked, is_discovered = _mark_discovered(selections, catalog), F.col("is_discovered")
+    is_discovered = F.col("is_discovered")
     judged = marked.groupBy("monitor").agg(
         F.count_if(is_discovered & is_source()).alias("source_clients"),
         F.count_if(is_discovered & is_sink()).alias("sink_clients"),
     )
-    watched = choices(selections).select(*CLIENT).distinct().join(catalog, CLIENT, "left_semi")
+    watched = marked.where(is_discovered & (is_source() | is_sink()))
     names_by_fault = {
         "has_bad_rule": mappings.where((F.col("from_topic") != "") & (F.col("to_topic") == "")).select("monitor"),
         "is_watched_cluster": watched.select(F.col("cluster_id").alias("monitor")),
@@ -109,7 +104,7 @@ def verdicts(selections: DataFrame, mappings: DataFrame, catalog: DataFrame) ->
     return judged.select("monitor", verdict.alias("verdict"), "source_clients", "sink_clients")
 
 
-def _mark_discovered(selections: DataFrame, catalog: DataFrame) -> DataFrame:
+def mark_discovered(selections: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct selections, with ``is_discovered`` true for clients of ``catalog`` and null for others."""
     discovered = catalog.select(*CLIENT, F.lit(True).alias("is_discovered"))
     return splittable_join(selections.select(*CHOICE).distinct(), discovered, CLIENT, "left")

@@ -24,6 +24,7 @@ from flowtally.functions.times import HOUR, micros, shifted, utc_day, window_sta
 from flowtally.model import CONSUMER, PRODUCER
 from flowtally.operators.definitions import choices
 from flowtally.operators.discovery import client_totals
+from flowtally.plans.lookup import Lookup
 from flowtally.plans.ordered import OrderedGroups, after
 from flowtally.plans.reuse import materialize
 from flowtally.plans.skew import splittable_join
@@ -45,13 +46,13 @@ def reconcile(records: DataFrame, window: timedelta = HOUR, also: Sequence[Colum
 
 def by_monitor(log: DataFrame, chosen: DataFrame, **periods: Column) -> DataFrame:
     """``expected`` and ``actual`` per monitor and ``periods``. ``chosen`` holds distinct choices, or routes."""
-    matches = client_totals(log, **periods).join(chosen, CLIENT)
+    matches = Lookup(chosen, CLIENT).join(client_totals(log, **periods))
     return matches.groupBy("monitor", *periods).agg(*sides_by_role("messages"))
 
 
 def by_topic(log: DataFrame, routes: DataFrame, **periods: Column) -> DataFrame:
     """``expected`` and ``actual`` per monitor, mapped topic and ``periods``."""
-    matches = client_totals(log, **periods).join(routes, CLIENT)
+    matches = Lookup(routes, CLIENT).join(client_totals(log, **periods))
     return matches.groupBy("monitor", F.col("mapped_topic").alias("topic"), *periods).agg(*sides_by_role("messages"))
 
 

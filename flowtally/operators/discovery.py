@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,11 +56,15 @@ def discover_within(log: DataFrame, *searches: SearchLimits) -> DataFrame:
     in_reach = log if overtime is None else log.where(F.col("ts") <= F.timestamp_micros(F.lit(overtime)))
     records = in_reach.select(*CLIENT, "ts", record_order().alias("order"))
     debuts = records.groupBy(*CLIENT).agg(F.min("ts").alias("first_ts"), F.min("order").alias("first_order"))
-
-    def found_by(limits: SearchLimits) -> DataFrame:
-        marked = _mark_idle_records(records.select("ts", "order"), debuts, limits.idle, longest)
-        stop = marked.where(F.col("is_idle") | (F.col("ts") > shifted(start, limits.total))).agg(F.min("order"))
-        return debuts.where(F.col("first_order") <= F.coalesce(stop.scalar(), "first_order")).select(
+    debuts, marked, stops = materialize(debuts), records.select("ts", "order"), []
+    for number, limits in enumerate(searches):
+        is_past_limit = F.col("is_idle") | (F.col("ts") > shifted(start, limits.total))
+        stop = F.when(is_past_limit, F.col("order")).alias(f"stop_{number}")
+        marked = _mark_idle_records(marked, debuts, limits.idle, longest).select(*marked.columns, stop)
+        stops.append(F.min(f"stop_{number}"))
+
+    def found_by(limits: SearchLimits, stop: Decimal | None) -> DataFrame:
+        return (debuts if stop is None else debuts.where(F.col("first_order") <= stop)).select(
             F.lit(limits.idle.total_seconds()).alias("idle_s"),
             F.lit(limits.total.total_seconds()).alias("limit_s"),
             *CLIENT,
@@ -67,7 +72,7 @@ def discover_within(log: DataFrame, *searches: SearchLimits) -> DataFrame:
             record_id_in("first_order", "first_ts").alias("first_record_id"),
         )
 
-    return reduce(DataFrame.union, map(found_by, searches))
+    return reduce(DataFrame.union, map(found_by, searches, marked.agg(*stops).first()))
 
 
 def _earliest(log: DataFrame) -> int | None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.plans.reuse import materialize_measured
-from flowtally.plans.skew import HotKeys, require_same_key_types
+from flowtally.plans.skew import KEY_HASH, HotKeys, require_same_key_types
 from flowtally.schemas import quoted
 
 BROADCAST_BYTES_SETTING = "spark.flowtally.broadcastBytes"
@@ -18,7 +18,8 @@ class Lookup:
     """A table that is measured once, while it is stored at ``path`` or in scratch space, for any number of joins.
 
     If it is within ``spark.flowtally.broadcastBytes`` it is broadcast and the large side is not shuffled at
-    all. Otherwise both sides are shuffled, and the hot keys of the large side are salted.
+    all. Otherwise both sides are shuffled, and the hot keys of the large side are salted. For as long as the
+    hashes of the keys are within the limit, they are broadcast to drop rows without a partner before that.
     """
 
     def __init__(self, table: DataFrame, keys: list[str], path: str | None = None):
@@ -27,11 +28,16 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.keys = keys
         self.is_small = (measured["size"] or 0) <= limit
+        self._hashes = self.table.select(F.xxhash64(*keys).alias(KEY_HASH)).distinct()
+        self._has_few_keys = not self.is_small and limit > 0 and self._hashes.count() * ROW_OVERHEAD_BYTES <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if self._has_few_keys and how in ("inner", "left_semi"):
+            require_same_key_types(rows, self.table, self.keys)
+            rows = rows.join(F.broadcast(self._hashes), F.xxhash64(*self.keys) == F.col(KEY_HASH), "left_semi")
         return salted_join(rows, self.table, HotKeys.find(rows, self.keys, partners=self.table), how)
 
 

@@ -14,6 +14,9 @@ DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Jobs wait for observed row counts, which arrive as listener events and must not be dropped in a burst.
     "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
+    # Streams and iterations repeat their plans. Compiled code is reused only if it is kept, under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,13 @@ class VersionedTable:
         elif schema is None:
             raise FileNotFoundError(f"{path} holds no versions of a table")
 
+    def refreshed(self) -> Self:
+        """Move on to the versions that have been published since, without listing the earlier ones."""
+        while (self.folder / f"version={self.version + 1}").exists():
+            manifest = self._manifest(self.version + 1)
+            self.version, self.parts, self.marks = self.version + 1, manifest["parts"], manifest["marks"]
+        return self
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of the given ones."""
         wanted = self.parts if parts is None else [part for part in parts if part in self.parts]

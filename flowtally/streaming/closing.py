@@ -125,7 +125,7 @@ class ClosingWindows(StreamingJob):
         """The state, once the windows that it holds as closed are published. A failure may have come in between."""
         keys = ", ".join(f"{name} string" for name in self.KEY)
         schema = f"state string, window_start timestamp, {keys}, messages bigint"
-        windows = VersionedTable(self.spark, f"{self.folder}/windows", schema, part=F.col("state"))
+        windows = self.versioned("windows", schema, F.col("state"))
         if windows.parts.get(CLOSED) == windows.version:
             self.output.append(self.results(windows.read([CLOSED])), f"closing-{windows.version:09d}")
         return windows

@@ -35,7 +35,7 @@ class LiveDelivery(StreamingJob):
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/delivery", self.SCHEMA, part=utc_day("window_start"))
+        return self.versioned("delivery", self.SCHEMA, utc_day("window_start"))
 
     def process(self, batch: Batch) -> None:
         table = self.table

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.plans.reuse import cached
@@ -53,6 +53,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._tables: dict[str, VersionedTable] = {}
 
     @abstractmethod
     def source(self, batch_limit: int | None) -> DataFrame:
@@ -62,6 +63,12 @@ class StreamingJob(ABC):
     def process(self, batch: Batch) -> None:
         """Handle a batch, such that handling it again, in whole or after a part of it, changes nothing."""
 
+    def versioned(self, name: str, schema: str, part: Column) -> VersionedTable:
+        """One of the job's tables at its newest version. Its versions are listed once, not for every batch."""
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, f"{self.folder}/{name}", schema, part)
+        return self._tables[name].refreshed()
+
     def start(self, every: timedelta | None = None, batch_limit: int | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often until stopped, or by default work off the available input and end.
 

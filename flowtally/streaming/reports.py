@@ -23,7 +23,9 @@ CLIENT_BUCKETS = 16
 class ResendFilter(KeyedJob):
     """Appends each report to ``clean_log`` once, however long after the first time it comes again.
 
-    The state holds a report's time and a digest of the rest. It has no watermark, since a repeat is never too late.
+    The state has no watermark, since a repeat is never too late. It is an aggregation, which unlike ``dropDuplicates``
+    combines a much-repeated report before the shuffle. A report passes in the one batch that all its rows so far
+    came in, with the lowest record id among them.
     """
 
     def __init__(self, spark: SparkSession, log_path: str, folder: str):
@@ -33,8 +35,13 @@ class ResendFilter(KeyedJob):
 
     def source(self, batch_limit: int | None) -> DataFrame:
         log = stream_parquet(self.spark, self.log_path, LOG, batch_limit)
-        said = F.to_json(F.struct(*(name for name in REPORT if name != "ts")), {"ignoreNullFields": "true"})
-        return log.withColumn("digest", F.unhex(F.sha2(said, 256))).dropDuplicates(["ts", "digest"])
+        # In a stream this is the batch's own time, which the checkpoint keeps for a replay.
+        reports = log.withColumn("batch_time", F.current_timestamp()).groupBy(*REPORT).agg(
+            F.min("record_id").alias("record_id"),
+            F.min_by("arrived_at", "record_id").alias("arrived_at"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        return reports.where("is_new")
 
 
 class ClientActivity(StreamingJob):
@@ -50,8 +57,7 @@ class ClientActivity(StreamingJob):
 
     @property
     def table(self) -> VersionedTable:
-        part = F.concat_ws("_", _bucket(), utc_day("last_ts"))
-        return VersionedTable(self.spark, f"{self.folder}/spells", SPELLS, part)
+        return self.versioned("spells", SPELLS, F.concat_ws("_", _bucket(), utc_day("last_ts")))
 
     def source(self, batch_limit: int | None) -> DataFrame:
         return stream_parquet(self.spark, self.log_path, LOG, batch_limit).select(*CLIENT, "ts", "msg_count")

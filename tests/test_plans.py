@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.plans import condensed, cycles, graphs, reach
-from flowtally.plans.lookup import Lookup
+from flowtally.plans.lookup import BROADCAST_BYTES_SETTING, Lookup
 from flowtally.plans.ordered import OrderedGroups, after, before
 from flowtally.plans.reuse import cached
 from flowtally.plans.skew import TASK_ROWS_SETTING, HotKeys, splittable_join
@@ -80,6 +80,14 @@ def test_a_large_lookup_spreads_few_rows_that_meet_many_partners(spark):
         assert rows_in_largest_task(joined) < 30_000 / 4
 
 
+def test_a_large_lookup_with_few_keys_drops_other_rows_before_the_shuffle(spark, skewed):
+    table = spark.range(300).select((F.col("id") % 3 + 1).alias("key"), F.col("id").alias("value"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        joined = Lookup(table, ["key"]).join(skewed)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined) and "SortMergeJoin Inner" in plan_of(joined)
+    assert joined.count() == skewed.join(table, "key").count()
+
+
 def test_large_keys_of_even_size_are_not_hot(spark):
     with settings(spark, {TASK_ROWS_SETTING: "10"}):
         assert not HotKeys.find(spark.range(ROWS).select((F.col("id") % 100).alias("key")), ["key"])
