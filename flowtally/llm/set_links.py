@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.llm.batches import bounds_of
 from flowtally.plans.reuse import materialize, materialize_counted
 from flowtally.plans.skew import splittable_join
 
@@ -23,6 +24,7 @@ BLOCK_SHINGLES = 2**19
 # How many shingles a task compares at a time.
 STRIP_SHINGLES = 2**14
 SETTLED = "pivot bigint, doc_id bigint, set_id bigint, root bigint, is_stray boolean"
+REDUCED = "pivot bigint, slice bigint, shingles array<bigint>, owners array<bigint>, holders array<bigint>"
 
 
 def confirmed_links(circles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -46,27 +48,56 @@ def confirmed_links(circles: DataFrame, sets: DataFrame, min_percent: int) -> Da
 def _settle_strays(strays: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
     """Compare the strays that may still have a link with all members of their circles, a block with a block."""
     members = materialize(splittable_join(members, strays.select("pivot").distinct(), ["pivot"], "left_semi"))
-    holders = members.select("pivot", "set_id", F.explode("shingles").alias("shingle")).groupBy("pivot", "shingle")
-    lone = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders")).where(F.col("holders") == 1)
-    unshared = lone.groupBy("pivot", "set_id").agg(F.count("*").alias("unshared"))
     hopeful, count = materialize_counted(
         members.join(strays, ["pivot", "set_id"], "left_semi")
-        .join(unshared, ["pivot", "set_id"], "left")
+        .join(_unshared_counts(members), ["pivot", "set_id"], "left")
         .withColumn("size", F.size("shingles").cast("long"))
         .where(100 * F.coalesce("unshared", F.lit(0)) <= (100 - min_percent) * F.col("size"))
     )
     if not count:
         return strays.limit(0)
-    layout = _block_counts(hopeful, "turns")
+    layout = _block_counts(hopeful, "turns").drop("slices")
     visitors = splittable_join(hopeful, layout, ["pivot"]).withColumn("turn", _one_of("turns"))
     hosts = splittable_join(members, layout, ["pivot"]).withColumn("turn", _each_of("turns"))
     tiles = visitors.withColumn("block", _each_of("blocks")).select(*hosts.columns).union(hosts)
     return _settle(tiles, ["block", "turn"], min_percent)
 
 
+def _unshared_counts(members: DataFrame) -> DataFrame:
+    """For each ``pivot`` and ``set_id``, the number of shingles that no other member of the circle has.
+
+    Each block is first reduced to its distinct shingles, which travel as one array for each slice of hash values.
+    """
+
+    def reduce_block(block: pa.Table) -> pa.Table:
+        shingles, first, holders = np.unique(_flat(block["shingles"]), return_index=True, return_counts=True)
+        owners = np.repeat(block["set_id"].to_numpy(), pc.list_value_length(block["shingles"]))[first]
+        part = shingles % block["slices"][0].as_py()
+        order, (parts, sizes) = np.argsort(part), np.unique(part, return_counts=True)
+        columns = {"shingles": shingles, "owners": owners, "holders": holders}
+        lists = {name: pa.ListArray.from_arrays(bounds_of(sizes), values[order]) for name, values in columns.items()}
+        return pa.table({"pivot": pa.repeat(block["pivot"][0], len(parts)), "slice": parts, **lists})
+
+    def count_lone(part: pa.Table) -> pa.Table:
+        _, first, blocks = np.unique(_flat(part["shingles"]), return_index=True, return_counts=True)
+        lone = first[(blocks == 1) & (_flat(part["holders"])[first] == 1)]
+        owners, counts = np.unique(_flat(part["owners"])[lone], return_counts=True)
+        return pa.table({"pivot": pa.repeat(part["pivot"][0], len(owners)), "set_id": owners, "unshared": counts})
+
+    reduced = members.groupBy("pivot", "block").applyInArrow(reduce_block, REDUCED)
+    counts = reduced.groupBy("pivot", "slice").applyInArrow(count_lone, "pivot bigint, set_id bigint, unshared bigint")
+    return counts.groupBy("pivot", "set_id").agg(F.sum("unshared").alias("unshared"))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
-    needed = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("size") / BLOCK_SHINGLES))
-    return members.groupBy("pivot").agg(F.least(needed, F.count("*")).alias(name))
+    """For each ``pivot``, how many blocks its members need, and how many ``slices`` their shingles."""
+    slices = F.ceil(F.sum("size") / BLOCK_SHINGLES)
+    blocks = F.least(F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), slices), F.count("*"))
+    return members.groupBy("pivot").agg(blocks.alias(name), slices.alias("slices"))
 
 
 def _one_of(count: str) -> Column:
@@ -96,7 +127,7 @@ def _settle(rows: DataFrame, block_keys: list[str], min_percent: int) -> DataFra
 def _are_similar(sets: pa.ChunkedArray, min_percent: int) -> np.ndarray:
     """Which sets of a block reach the threshold with which, by exact counts of their common shingles."""
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-    _, shingle, holders = np.unique(pc.list_flatten(sets).to_numpy(), return_inverse=True, return_counts=True)
+    _, shingle, holders = np.unique(_flat(sets), return_inverse=True, return_counts=True)
     is_shared = holders[shingle] > 1
     owner = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
     strip, column = np.divmod((np.cumsum(holders > 1) - 1)[shingle[is_shared]], STRIP_SHINGLES)
