@@ -19,7 +19,7 @@ from flowtally.llm.columns import restore, set_aside, whole_text
 from flowtally.llm.packing_plan import Pattern, plan_patterns
 from flowtally.llm.tokens import batch_encoder
 from flowtally.plans.reuse import materialize
-from flowtally.plans.skew import shuffle_tasks
+from flowtally.plans.skew import HotKeys, shuffle_tasks
 from flowtally.session import unless_set
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -54,8 +54,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     one each. An empty table gives no sequences.
     """
     spark = pieces.sparkSession
+    rows = set_aside(pieces, length=F.col("length").cast("long"), draw=F.xxhash64("doc_id", "piece"))
     with unless_set(spark, SMALL_BATCHES):
-        rows = materialize(set_aside(pieces, length=F.col("length").cast("long"), draw=F.xxhash64("doc_id", "piece")))
+        rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(fitting).count().collect())
     if None in counts:
@@ -85,8 +86,13 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def _ranked_within_length(rows: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0 by ``draw``. Each length is ranked in lanes, since one may be that of most pieces."""
+    """Add ``rank``, from 0 by ``draw``. Each length is ranked in lanes, since one may be that of most pieces.
+
+    A piece that is repeated too often for one task, as mixing can make it, is spread by its stored ``serial``.
+    """
     lanes = shuffle_tasks(rows.sparkSession)
+    if hot := HotKeys.find(rows, ["draw"]):
+        rows = rows.withColumn("draw", F.when(hot.holds_row, F.xxhash64("serial")).otherwise(F.col("draw")))
     rows = rows.withColumn("lane", F.shiftright(F.shiftright("draw", 32) * lanes, 32))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = rows.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))

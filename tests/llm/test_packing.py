@@ -13,6 +13,7 @@ from flowtally.llm.packing import assemble, cut_into_pieces, pack
 from flowtally.llm.packing_plan import best_fit, plan_patterns
 from flowtally.llm.tokens import ID, tokenizer_file
 from tests.helpers import assert_same_rows, dicts, frame, read_input
+from tests.helpers import settings as spark_settings
 from tests.llm.corpus import documents, ids_of, prose, with_odd_rows
 
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -85,6 +86,15 @@ def test_most_pieces_may_have_one_length_and_partitioning_changes_nothing(spark)
     assert_same_rows(pack(pieces.repartition(5), 100), placed)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_piece_that_is_repeated_thousands_of_times_is_spread_over_the_tasks(spark):
+    pieces = spark.range(3000).selectExpr("1L AS doc_id", "0 AS piece", "30 AS length")
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = dicts(pack(pieces, 100).withColumn("task", F.spark_partition_id()))
+    assert sequence_lengths(placed, 100) == [90] * 1000
+    assert max(Counter(piece["task"] for piece in placed).values()) < 1500
+
+
 def test_the_query_needs_no_more_sequences_than_the_tokens_fill(spark, sample_dir):
     placed = queries.packed_sequences(spark, sample_dir).toArrow()
     rows = [(doc["doc_id"], doc["text"]) for doc in read_input(sample_dir, "documents")]
