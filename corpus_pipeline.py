@@ -18,7 +18,7 @@ from flowtally.llm.queries import VOCABULARY
 from flowtally.llm.tokens import tokenizer_file
 from flowtally.plans.reuse import materialize
 from flowtally.session import build_session
-from flowtally.sources.scratch import scratch_scope
+from flowtally.sources.scratch import scratch_path, scratch_scope
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the data folder ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        # A stage's own intermediate tables go as soon as its result is written.
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), result)
     return docs
 
 
