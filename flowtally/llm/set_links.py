@@ -48,15 +48,18 @@ def confirmed_links(circles: DataFrame, sets: DataFrame, min_percent: int) -> Da
 def _settle_strays(strays: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
     """Compare the strays that may still have a link with all members of their circles, a block with a block."""
     members = materialize(splittable_join(members, strays.select("pivot").distinct(), ["pivot"], "left_semi"))
+    # At best, a stray has all of its shared shingles in common with the circle's smallest member.
+    common = F.col("size") - F.coalesce("unshared", F.lit(0))
+    union = F.col("size") + F.greatest("smallest", common) - common
     hopeful, count = materialize_counted(
         members.join(strays, ["pivot", "set_id"], "left_semi")
         .join(_unshared_counts(members), ["pivot", "set_id"], "left")
         .withColumn("size", F.size("shingles").cast("long"))
-        .where(100 * F.coalesce("unshared", F.lit(0)) <= (100 - min_percent) * F.col("size"))
+        .where(100 * common >= min_percent * union)
     )
     if not count:
         return strays.limit(0)
-    layout = _block_counts(hopeful, "turns").drop("slices")
+    layout = _block_counts(hopeful, "turns").select("pivot", "turns")
     visitors = splittable_join(hopeful, layout, ["pivot"]).withColumn("turn", _one_of("turns"))
     hosts = splittable_join(members, layout, ["pivot"]).withColumn("turn", _each_of("turns"))
     tiles = visitors.withColumn("block", _each_of("blocks")).select(*hosts.columns).union(hosts)
@@ -94,10 +97,10 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
-    """For each ``pivot``, how many blocks its members need, and how many ``slices`` their shingles."""
+    """For each ``pivot``, how many blocks its members need, how many ``slices`` their shingles, and the least size."""
     slices = F.ceil(F.sum("size") / BLOCK_SHINGLES)
     blocks = F.least(F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), slices), F.count("*"))
-    return members.groupBy("pivot").agg(blocks.alias(name), slices.alias("slices"))
+    return members.groupBy("pivot").agg(blocks.alias(name), slices.alias("slices"), F.min("size").alias("smallest"))
 
 
 def _one_of(count: str) -> Column:
