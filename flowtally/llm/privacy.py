@@ -34,14 +34,14 @@ class Policy:
     """When a term counts as disclosing an entity.
 
     The two co-occur in a document if the term lies within ``context_chars`` code points of the entity, with no
-    other match of the same pattern between them. That must happen in ``min_texts`` different texts, since any rare
-    word would otherwise seem to reveal whatever it once stood beside.
+    other match of the same pattern between them. That must happen in ``min_texts`` different texts. One is the
+    cautious choice, since most people are named only once; more spares rare words that stand there by chance.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
     context_chars: int = 200
-    min_texts: int = 2
+    min_texts: int = 1
 
 
 @dataclass(frozen=True)

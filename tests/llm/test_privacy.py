@@ -50,9 +50,9 @@ def test_entities_are_those_of_the_plain_patterns(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    texts = ["a" * 10**6 + " @", "1 " * 10**5 + "7" * 10**6 + ".", "x@" + "y." * 10**5 + "z", "é a@b.c" * 20_000]
+    texts = ["a" * 10**6 + " @", "1 " * 10**5 + "7" * 10**6 + ".", "x@" + "y." * 10**5 + "z", "é a@b.c " * 20_000]
     result = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
-    assert [row.sanitised_text for row in result.collect()] == [*texts[:2], "[email]", "é [email]" * 20_000]
+    assert [row.sanitised_text for row in result.collect()] == [*texts[:2], "[email]", "[removed] [email] " * 20_000]
 
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
@@ -61,11 +61,11 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
         f"Quillon of Tarn: ann@example.com {filler}Quillon",
         "write to Quillon in Tarn at ANN@example.com",
         "Tarn is a town",
-        "Oddment wrote once from 10.0.0.1, or +4111111111111111@example.com",
+        "Oddment at 10.0.0.1, at +4111111111111111@example.com",
         *(f"write to us of example com in {number} at" for number in range(196)),
     ]
     docs = documents(spark, list(enumerate(texts)))
-    disclosures = {row.term: row.disclosure for row in disclosing_terms(docs).collect()}
+    disclosures = {row.term: row.disclosure for row in disclosing_terms(docs, Policy(min_texts=2)).collect()}
     assert disclosures == pytest.approx({"Quillon": 1, "Tarn": math.log((2 / 3) / (2 / 200)) / math.log(200 / 2)})
 
     rows = sanitise(docs).orderBy("doc_id").collect()
@@ -74,7 +74,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
         f"[removed] of [name]: [email] {filler}[removed]",
         "write to [removed] in [name] at [email]",
         "Tarn is a town",
-        "Oddment wrote once from [ip], or [email]",
+        "[removed] at [ip], at [email]",
         *texts[4:],
     ]
 
@@ -94,3 +94,5 @@ def test_the_query_reports_the_base_spans_first(spark, sample_dir):
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listing.encode()).hexdigest()))
     assert_same_rows(result.drop_columns("spans"), expected)
     assert all(row["spans"].startswith(listings[row["doc_id"]]) for row in dicts(result))
+    widened = [row["doc_id"] for row in dicts(result) if row["spans"] != listings[row["doc_id"]]]
+    assert widened and all(map(listings.get, widened))
