@@ -5,6 +5,7 @@ against the dictionary that shares its words and syllables, and the smallest res
 """
 
 from collections.abc import Iterator, Mapping
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
@@ -34,7 +35,8 @@ def fit_dictionaries(labelled: DataFrame, passages: int = 1024, max_languages: i
 
     Every passage is hashed to one of ``passages`` slots, and each slot keeps its smallest hash. So the sample is
     the same for any partitioning, and copies of a text add nothing. Rows with a null ``lang`` or without a letter
-    are ignored. More than ``max_languages`` is an error, which bounds the dictionaries' total size.
+    are ignored. More than ``max_languages`` is an error, which bounds the dictionaries' total size. The
+    languages come in order of how much text they have, the most first.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,12 +53,14 @@ def fit_dictionaries(labelled: DataFrame, passages: int = 1024, max_languages: i
 
     texts = labelled.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
     drawn = texts.mapInArrow(draw, "lang string, slot bigint, ticket bigint, passage binary")
-    sample = drawn.groupBy("lang", "slot").agg(F.min_by("passage", "ticket").alias("passage"))
-    by_language = sample.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("slot", "passage")))["passage"])
+    sample = drawn.groupBy("lang", "slot").agg(F.min("ticket"), F.min_by("passage", "ticket")).toDF(*drawn.columns)
+    # The more passages a language has, the more slots they fill, and the smaller the hashes that win them.
+    content = F.sort_array(F.collect_list(F.struct("slot", "passage")))["passage"]
+    by_language = sample.groupBy("lang").agg(content, -F.count("*"), F.sum(F.col("ticket").cast("decimal(19,0)")))
     found = by_language.take(max_languages + 1)
     if len(found) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    return {lang: b"".join(content) for lang, content in sorted(found)}
+    return {lang: b"".join(parts) for lang, parts, *_ in sorted(found, key=lambda row: (row[2:], row.lang))}
 
 
 def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -64,7 +68,7 @@ def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: flo
 
     ``margin``, from 0 to 1, is the share by which the best language's output is smaller than the next smallest,
     that without any dictionary included. ``language`` is ``best_lang`` if the margin reaches ``min_margin``, and
-    otherwise ``und``. A tie goes to the language that sorts first, with margin 0. Both are ``und`` for a text
+    otherwise ``und``. A tie goes to the language listed first, with margin 0. Both are ``und`` for a text
     that is null or has no letter, and for all texts if there is no dictionary.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
@@ -108,6 +112,6 @@ def _best_language(
     def size(compressor: zstandard.ZstdCompressor) -> int:
         return sum(len(compressor.compress(part)) for part in parts)
 
-    (smallest, best), *others = sorted((size(compressor), lang) for lang, compressor in compressors.items())
+    (smallest, best), *others = sorted(zip(map(size, compressors.values()), compressors), key=itemgetter(0))
     runner_up = min([size(plain), *(other for other, _ in others)])
     return best, max(0.0, 1 - smallest / runner_up)

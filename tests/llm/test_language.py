@@ -30,7 +30,7 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
 
 def test_dictionaries_are_bounded_and_ignore_copies_and_partitioning(labelled):
     dictionaries = fit_dictionaries(labelled, passages=8)
-    assert set(dictionaries) == set(ALPHABETS) and max(map(len, dictionaries.values())) <= 8 * 512
+    assert list(fit_dictionaries(labelled)) == ["xb", "xa"] and max(map(len, dictionaries.values())) <= 8 * 512
     assert fit_dictionaries(labelled.union(labelled).repartition(5), passages=8) == dictionaries
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_dictionaries(labelled, max_languages=1)
@@ -48,7 +48,7 @@ def test_odd_texts_and_a_long_one_that_begins_in_another_language(spark, labelle
 def test_a_tie_is_rejected(spark):
     text = prose(0, 50)
     row = identify(documents(spark, [(1, text)]), {"xb": text.encode(), "xa": text.encode()}).first()
-    assert (row.best_lang, row.margin, row.language) == ("xa", 0, "und")
+    assert (row.best_lang, row.margin, row.language) == ("xb", 0, "und")
 
 
 def test_empty_tables(spark):
