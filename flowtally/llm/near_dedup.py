@@ -44,17 +44,15 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketches = materialize(_sketches(texts, words_per_shingle, *banding(min_percent, miss_rate)))
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    originals = materialize(
-        linkable.groupBy("set_key").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets")
-        )
-    )
+    summary = [F.min("doc_id"), F.count("*"), F.first("n_shingles"), F.first("buckets")]
+    originals = linkable.groupBy("set_key").agg(*summary).toDF("set_key", "doc_id", "copies", "size", "buckets")
+    originals = materialize(originals)
     circles = materialize(_circles(originals))
     compared = Lookup(circles.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct(), ["doc_id"])
     sets = materialize(_full_sets(compared.join(texts, "left_semi").distinct(), words_per_shingle))
 
-    copies = linkable.select("set_key", F.col("doc_id").alias("src")).join(originals, "set_key")
-    copies = copies.where(F.col("src") != F.col("doc_id")).select("src", F.col("doc_id").alias("dst"))
+    copied = Lookup(originals.where(F.col("copies") > 1).select("set_key", F.col("doc_id").alias("dst")), ["set_key"])
+    copies = copied.join(linkable.select("set_key", F.col("doc_id").alias("src"))).select("src", "dst")
     members = components(copies.unionByName(confirmed_links(circles, sets, min_percent)))
     smallest = members.groupBy("component").agg(F.min("node").alias("smallest"))
     groups = splittable_join(members, smallest, ["component"]).select(F.col("node").alias("doc_id"), "smallest")
