@@ -95,7 +95,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A null text is empty. Only the text matters, so ids may be null, and repeated rows get the same result.
     """
     rows = set_aside(docs, text_key=fingerprint(whole_text()), entities=_as_spans(_entities(whole_text())))
-    rows = rows.join(_term_spans(docs, policy), "text_key", "left")
+    rows = splittable_join(rows, _term_spans(docs, policy), ["text_key"], "left")
     spans = F.when(F.isnull("terms"), F.col("entities")).otherwise(_merged(F.col("entities"), F.col("terms")))
     rows = with_column_once(rows, "spans", spans)
     return restore(rows, spans=F.col("spans"), sanitised_text=_masked(whole_text(f"{ASIDE}text"), F.col("spans")))
