@@ -5,13 +5,14 @@ n-th piece of a length then takes the n-th slot of that length. One plan covers
 the edges of partitions.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.batches import SMALL_BATCHES, bounds_of, packed
@@ -23,7 +24,9 @@ from flowtally.plans.skew import HotKeys, shuffle_tasks
 from flowtally.session import unless_set
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
+SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "sequences", "first_sequence", "first_offset"]
+# Steps of this share of a circle, the inverse of the golden ratio, cover it most evenly.
+GOLDEN_SHARE = (math.sqrt(5) - 1) / 2
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -50,8 +53,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Every row of ``pieces`` with its ``sequence_id`` and its ``offset`` there. Both run from 0 without gaps.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error.
-    Pieces of equal length take their slots in an order hashed from id and piece number, and repeated rows take
-    one each. An empty table gives no sequences.
+    Pieces of equal length take their slots in an order hashed from id and piece number. Repeated rows take one
+    each, among different neighbours, and sequences of the same make-up are numbered far apart, so a mixed corpus
+    stays mixed when it is read by ``sequence_id``. An empty table gives no sequences.
     """
     spark = pieces.sparkSession
     rows = set_aside(pieces, length=F.col("length").cast("long"), draw=F.xxhash64("doc_id", "piece"))
@@ -62,14 +66,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
 
+    patterns = plan_patterns(counts, capacity)
     # The number of slot ranges depends on the capacity alone, so they can be broadcast.
-    slots = F.broadcast(spark.createDataFrame(_slot_ranges(plan_patterns(counts, capacity))))
+    slots = F.broadcast(spark.createDataFrame(_slot_ranges(patterns)))
     rank, length = F.col("rank"), F.col("length")
     in_range = (length == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
+    in_plan = F.expr("first_sequence + (rank - first_rank) % sequences")
     return restore(
         _ranked_within_length(rows).join(slots, in_range),
-        sequence_id=F.expr("first_sequence + (rank - first_rank) div per_sequence"),
-        offset=F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
+        sequence_id=_scattered(in_plan, sum(repeats for _, repeats in patterns)),
+        offset=F.expr("first_offset + (rank - first_rank) div sequences * length"),
     )
 
 
@@ -86,7 +92,7 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def _ranked_within_length(rows: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0 by ``draw``. Each length is ranked in lanes, since one may be that of most pieces.
+    """Add ``rank``, from 0 in hashed order. Each length is ranked in lanes, since one may be that of most pieces.
 
     A piece that is repeated too often for one task, as mixing can make it, is spread by its stored ``serial``.
     """
@@ -96,8 +102,17 @@ def _ranked_within_length(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("lane", F.shiftright(F.shiftright("draw", 32) * lanes, 32))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = rows.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
-    within_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw")) - 1
-    return rows.join(starts, ["length", "lane"]).withColumn("rank", F.col("earlier") + within_lane)
+    lane = Window.partitionBy("length", "lane")
+    # Copies share their draw. Hashed together with their place in its order, they part without another shuffle.
+    own_draw = F.xxhash64("draw", F.row_number().over(lane.orderBy("draw")))
+    rows = rows.join(starts, ["length", "lane"]).withColumn("own_draw", own_draw)
+    return rows.withColumn("rank", F.col("earlier") + F.row_number().over(lane.orderBy("own_draw")) - 1)
+
+
+def _scattered(number: Column, total: int) -> Column:
+    """A permutation of the numbers below ``total`` that spreads any run of them evenly over the whole range."""
+    stride = next(step for step in count(round(total * GOLDEN_SHARE)) if math.gcd(step, total) == 1)
+    return (number.cast("decimal(19,0)") * stride % max(total, 1)).cast("long")
 
 
 def _slot_ranges(patterns: list[tuple[Pattern, int]]) -> pa.Table:
@@ -108,7 +123,7 @@ def _slot_ranges(patterns: list[tuple[Pattern, int]]) -> pa.Table:
         for length, same in groupby(pattern):
             times, first = len(list(same)), next_rank[length]
             next_rank[length] += times * repeats
-            ranges.append(dict(zip(SLOT_COLUMNS, (length, first, next_rank[length], times, sequence, offset))))
+            ranges.append(dict(zip(SLOT_COLUMNS, (length, first, next_rank[length], repeats, sequence, offset))))
             offset += times * length
         sequence += repeats
     return pa.Table.from_pylist(ranges, pa.schema(dict.fromkeys(SLOT_COLUMNS, pa.int64())))

@@ -95,6 +95,19 @@ def test_one_piece_that_is_repeated_thousands_of_times_is_spread_over_the_tasks(
     assert max(Counter(piece["task"] for piece in placed).values()) < 1500
 
 
+def test_the_copies_that_mixing_made_stay_apart_and_sequences_come_in_no_order_of_length(spark):
+    pieces = spark.range(9000).selectExpr("id div 3 AS doc_id", "0 AS piece", "IF(id < 4500, 50, 10) AS length")
+    placed = dicts(pack(pieces, 100))
+    assert sequence_lengths(placed, 100) == [100] * 2700
+    members = defaultdict(list)
+    for piece in placed:
+        members[piece["sequence_id"]].append(piece["doc_id"])
+    assert sum(len(set(ids)) < len(ids) for ids in members.values()) < 0.02 * len(members)
+    assert len({frozenset(ids) for ids in members.values()}) > 0.98 * len(members)
+    short_per_tenth = Counter(number // 270 for number, ids in members.items() if len(ids) == 10)
+    assert all(35 <= short_per_tenth[tenth] <= 55 for tenth in range(10))
+
+
 def test_the_query_needs_no_more_sequences_than_the_tokens_fill(spark, sample_dir):
     placed = queries.packed_sequences(spark, sample_dir).toArrow()
     rows = [(doc["doc_id"], doc["text"]) for doc in read_input(sample_dir, "documents")]
