@@ -36,7 +36,7 @@ def decode_topic(
     Both come from one write, so each payload is parsed once and neither table appears without the other. With
     ``strict``, the first unfit payload fails the job instead.
     """
-    decoded = records.decode(use_all_cores(topics.read(topic)), payload_format)
+    decoded = records.decode(use_all_cores(topics.read(topic, skip_replays=True)), payload_format)
     if strict:
         decoded = records.strictly(decoded)
     outcome = F.when(F.col("reason").isNull(), "records").otherwise("quarantine")

@@ -24,6 +24,8 @@ KAFKA_COLUMNS = {
     "msg_key": "key",
     "payload": "value",
 }
+# The header that is the same each time a load's message is sent.
+SEND_ID = "send_id"
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class FileTopics:
     path: str
     # A batch limit for jobs that must show results soon.
     BRIEF_BATCH = 16
+    HAS_REPLAYS = False
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> Self:
@@ -41,10 +44,11 @@ class FileTopics:
         Folder(spark, path).make()
         return cls(spark, path)
 
-    def read(self, *topics: str) -> DataFrame:
+    def read(self, *topics: str, skip_replays: bool = False) -> DataFrame:
+        """All messages of the topics. Files hold no replays, so ``skip_replays`` changes nothing."""
         return read_parquet(self.spark, self.path, ENVELOPE).where(F.col("topic").isin(*topics))
 
-    def stream(self, topic: str, batch_limit: int | None = None) -> DataFrame:
+    def stream(self, topic: str, batch_limit: int | None = None, skip_replays: bool = False) -> DataFrame:
         """The topic from its earliest message on, at most ``batch_limit`` files to a batch."""
         envelopes = stream_parquet(self.spark, self.path, ENVELOPE, batch_limit, loads_cut_by="topic")
         return envelopes.where(F.col("topic") == topic)
@@ -69,23 +73,31 @@ class KafkaTopics:
     servers: str
     properties: Mapping[str, str] = field(default_factory=dict, compare=False, repr=False)
     BRIEF_BATCH = 1_000_000
+    HAS_REPLAYS = True
 
-    def read(self, *topics: str) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.read_options(*topics)).load())
+    def read(self, *topics: str, skip_replays: bool = False) -> DataFrame:
+        """All messages of the topics, or with ``skip_replays`` those that :func:`without_replays` keeps."""
+        messages = self.spark.read.format("kafka").options(**self.read_options(*topics)).load()
+        return from_kafka(without_replays(messages) if skip_replays else messages)
 
-    def stream(self, topic: str, batch_limit: int | None = None) -> DataFrame:
+    def stream(self, topic: str, batch_limit: int | None = None, skip_replays: bool = False) -> DataFrame:
         """The topic from its earliest message on, at most ``batch_limit`` messages to a batch."""
+        messages = self.connector_stream(topic, batch_limit)
+        return from_kafka(without_replays(messages) if skip_replays else messages)
+
+    def connector_stream(self, topic: str, batch_limit: int | None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(topic))
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        return from_kafka(reader.load())
+        return reader.load()
 
     def append(self, envelopes: DataFrame, load: str) -> None:
-        """Send each envelope to the topic it names, with ``load`` in a header so readers can spot a replay."""
+        """Send each envelope to the topic it names, marked so that readers can skip it if ``load`` is sent again."""
         to_kafka(envelopes, load).write.format("kafka").options(**self._client_options()).save()
 
     def read_options(self, *topics: str) -> dict[str, str]:
-        return {**self._client_options(), "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+        reading = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true"}
+        return self._client_options() | reading
 
     def _client_options(self) -> dict[str, str]:
         properties = {**self.properties, "bootstrap.servers": self.servers}
@@ -109,7 +121,25 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 
 
 def to_kafka(envelopes: DataFrame, load: str) -> DataFrame:
-    """Rows for the Kafka sink. The brokers choose partition and offset."""
+    """Rows for the Kafka sink. The brokers choose partition and offset.
+
+    The send id is a digest of ``load`` and the whole envelope, its original position included. So equal messages
+    from different positions or loads have different ids, and only identical envelopes of one load share theirs.
+    """
     sent = (F.col(name).alias(KAFKA_COLUMNS[name]) for name in ("topic", "ts", "msg_key", "payload"))
-    header = F.struct(F.lit("load").alias("key"), F.lit(load).cast("binary").alias("value"))
+    fields = (F.unix_micros(name).alias(name) if name == "ts" else name for name in KAFKA_COLUMNS)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(F.lit(load).alias("load"), *fields)), 256))
+    header = F.struct(F.lit(SEND_ID).alias("key"), F.substring(digest, 1, 16).alias("value"))
     return envelopes.select(*sent, F.array(header).alias("headers"))
+
+
+def without_replays(messages: DataFrame) -> DataFrame:
+    """The connector's rows, with each message of :func:`to_kafka` once however often its load was sent.
+
+    Messages of other senders have no send id. They all stay, and are neither shuffled nor remembered. A stream
+    remembers send ids for good, since a job may replay its last batch after a pause of any length.
+    """
+    send_id = F.get(F.filter("headers", lambda header: header["key"] == SEND_ID), 0)["value"]
+    marked = messages.withColumn(SEND_ID, send_id)
+    own = marked.where(F.isnotnull(SEND_ID)).dropDuplicates([SEND_ID])
+    return own.unionByName(marked.where(F.isnull(SEND_ID))).drop(SEND_ID)

@@ -24,12 +24,15 @@ class DecodingJob(StreamingJob):
     """
 
     COLUMNS = [*records.ENVELOPE_COLUMNS, *RECORD_FIELDS]
+    # A record that another job sent again after a failure would otherwise count twice.
+    SKIPS_REPLAYS = True
 
     def __init__(
         self, topics: Topics, folder: str, topic: str = MONITORING_TOPIC, payload_format: PayloadFormat = JSON
     ):
         super().__init__(topics.spark, folder)
         self.topics, self.topic, self.payload_format = topics, topic, payload_format
+        self.has_state = self.SKIPS_REPLAYS and topics.HAS_REPLAYS
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", records.QUARANTINE)
 
     @abstractmethod
@@ -41,7 +44,7 @@ class DecodingJob(StreamingJob):
         return F.lit(True)
 
     def source(self, batch_limit: int | None) -> DataFrame:
-        return self.topics.stream(self.topic, batch_limit)
+        return self.topics.stream(self.topic, batch_limit, skip_replays=self.SKIPS_REPLAYS)
 
     def process(self, batch: Batch) -> None:
         decoded, is_unfit = records.decode(use_all_cores(batch.rows), self.payload_format), F.isnotnull("reason")

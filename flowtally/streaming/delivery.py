@@ -52,9 +52,10 @@ class CopyDelivery(LiveDelivery):
     def __init__(self, copies: Topics, topic: str, folder: str, window: timedelta):
         super().__init__(copies.spark, folder)
         self.copies, self.topic, self.window = copies, topic, window
+        self.has_state = copies.HAS_REPLAYS
 
     def source(self, batch_limit: int | None) -> DataFrame:
-        return records.decode_unchecked(self.copies.stream(self.topic, batch_limit))
+        return records.decode_unchecked(self.copies.stream(self.topic, batch_limit, skip_replays=True))
 
     def sides(self, log: DataFrame) -> DataFrame:
         return delivery.reconcile(log, self.window).withColumnRenamed("cluster_id", "monitor")

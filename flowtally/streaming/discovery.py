@@ -23,6 +23,7 @@ class Discovery(DecodingJob):
     """
 
     COLUMNS = CLIENT
+    SKIPS_REPLAYS = False
 
     def __init__(self, topics: Topics, folder: str, **options):
         super().__init__(topics, folder, **options)

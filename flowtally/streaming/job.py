@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that can safely be replayed."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
@@ -50,6 +51,9 @@ class Batch:
 class StreamingJob(ABC):
     """A stream and what to do with each of its batches. ``folder`` holds the checkpoint and the job's tables."""
 
+    # Whether the stream keeps anything in Spark's state store.
+    has_state = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
@@ -77,7 +81,10 @@ class StreamingJob(ABC):
 
         def handle(rows: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
+            with scratch_scope(), cached(rows) if self.has_state else nullcontext():
+                if self.has_state:
+                    # State is committed as rows are computed, which must also happen if they are already written.
+                    rows.count()
                 self.process(Batch(rows, stream_id, number))
 
         writer = self.source(batch_limit).writeStream.outputMode("update").foreachBatch(handle)
@@ -100,10 +107,8 @@ class KeyedJob(StreamingJob):
     A batch looks up only its own keys, so its cost follows its size however long the job has run.
     """
 
+    has_state = True
     output: AppendTable
 
     def process(self, batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            # State is committed as rows are computed, which must also happen for a batch that is already written.
-            rows.count()
-            self.output.append(rows, batch.load)
+        self.output.append(batch.rows, batch.load)

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flowtally.plans.reuse import materialize
 from flowtally.schemas import ENVELOPE
@@ -9,9 +10,15 @@ from flowtally.sources.folders import Folder
 from flowtally.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, scratch_scope
 from flowtally.sources.stored import AppendTable
 from flowtally.sources.tables import TIMESTAMP_SETTING, stream_parquet, write_parquet
-from flowtally.sources.topics import FileTopics, from_kafka, open_topics, to_kafka
+from flowtally.sources.topics import FileTopics, KafkaTopics, from_kafka, open_topics, to_kafka, without_replays
+from flowtally.streaming.archive import Archive
 from tests.helpers import START, add_file, assert_same_rows, dicts, envelope, frame
 
+KAFKA_ROWS = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key:string,value:binary>>"
+)
+
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = (scratch_path(spark, "step") for _ in range(2))
@@ -35,6 +42,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
+def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark):
+    context = SimpleNamespace(master="local[2]", applicationId="application", getCheckpointDir=lambda: None)
+    bare = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    first, second = (Folder(spark, scratch_path(bare, "step")) for _ in range(2))
+    assert first.parent.path == second.parent.path
+    assert materialize(spark.range(3), first.path).count() == 3
+    assert bare.conf == {}
+
+
 def test_written_times_have_statistics_and_the_session_is_left_as_it_was(spark, tmp_path):
     write_parquet(frame(spark, [(START,)], "ts timestamp").coalesce(1), tmp_path / "times")
     (file,) = tmp_path.glob("times/*.parquet")
@@ -76,6 +92,7 @@ def test_kafka_is_read_from_the_earliest_message(spark):
         "kafka.security.protocol": "SSL",
         "subscribe": "a,b",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
     }
 
 
@@ -83,6 +100,40 @@ def test_envelopes_convert_from_and_to_the_rows_of_the_kafka_connector(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     envelopes = from_kafka(frame(spark, [(b"k", b"v", "t", 3, 7, START)], schema))
     assert dicts(envelopes) == [envelope(7, b"v", "t", partition_no=3, msg_key=b"k")]
-    assert dicts(to_kafka(envelopes, "first")) == [
-        {"topic": "t", "timestamp": START, "key": b"k", "value": b"v", "headers": [{"key": "load", "value": b"first"}]}
-    ]
+    (sent,) = dicts(to_kafka(envelopes, "first"))
+    assert [(header["key"], len(header["value"])) for header in sent.pop("headers")] == [("send_id", 16)]
+    assert sent == {"topic": "t", "timestamp": START, "key": b"k", "value": b"v"}
+
+
+@pytest.fixture
+def replayed_messages(spark) -> list[dict]:
+    """A load that breaks off and is sent twice more, the same payload in another load, and two of another sender."""
+    envelopes = frame(spark, [envelope(offset, b'{"msg_count": 1}') for offset in range(3)], ENVELOPE)
+    first, second = (dicts(to_kafka(envelopes, load)) for load in ("first", "second"))
+    foreign = {"topic": "_monitoring", "timestamp": START, "value": b'{"msg_count": 10}'}
+    sent = [*first[:2], foreign, *first, *first, second[0], foreign | {"headers": [{"key": "trace", "value": b"1"}]}]
+    return [message | {"partition": 0, "offset": offset} for offset, message in enumerate(sent)]
+
+
+def test_a_replayed_load_is_read_once(spark, replayed_messages):
+    kept = from_kafka(without_replays(spark.createDataFrame(replayed_messages, KAFKA_ROWS)))
+    assert_same_rows(kept.groupBy("payload").count(), [(b'{"msg_count": 1}', 4), (b'{"msg_count": 10}', 2)])
+
+
+def test_a_replayed_load_is_archived_once_even_if_the_archive_fails_in_between(spark, replayed_messages, tmp_path):
+    class RecordedKafka(KafkaTopics):
+        def connector_stream(self, topic, batch_limit):
+            return spark.readStream.schema(KAFKA_ROWS).parquet(self.servers)
+
+    class FailingArchive(Archive):
+        def process(self, batch):
+            super().process(batch)
+            raise ConnectionError("made-up failure")
+
+    topics, folder = RecordedKafka(spark, str(tmp_path / "messages")), str(tmp_path / "job")
+    spark.createDataFrame(replayed_messages[:3], KAFKA_ROWS).coalesce(1).write.parquet(topics.servers)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        FailingArchive(topics, folder).catch_up()
+    spark.createDataFrame(replayed_messages[3:], KAFKA_ROWS).coalesce(1).write.parquet(topics.servers, "append")
+    log = Archive(topics, folder).catch_up().log.read()
+    assert_same_rows(log.groupBy("msg_count").count(), [(1, 4), (10, 2)])
