@@ -27,13 +27,13 @@ def store_replica_summary(replica: DataFrame, folder: str) -> None:
     """Summarise a mirror cluster's messages. Run this there, so that only ``folder`` travels to the origin."""
     summary = replicas.summarize_replica(replica)
     write_parquet(summary.topics, f"{folder}/topics")
-    write_parquet(summary.words, f"{folder}/words")
+    write_parquet(summary.blocks, f"{folder}/blocks")
 
 
 def find_lost_messages(origin: DataFrame, folder: str) -> DataFrame:
     """The origin's messages that the summary in ``folder`` proves to be missing from their replica."""
     summary = replicas.ReplicaSummary(
-        topics=read_parquet(origin.sparkSession, f"{folder}/topics", "topic string, word_count bigint"),
-        words=read_parquet(origin.sparkSession, f"{folder}/words", "word bigint, set_bits bigint"),
+        topics=read_parquet(origin.sparkSession, f"{folder}/topics", replicas.SUMMARY_TOPICS),
+        blocks=read_parquet(origin.sparkSession, f"{folder}/blocks", replicas.SUMMARY_BLOCKS),
     )
     return replicas.lost_messages(origin, summary)

@@ -5,6 +5,7 @@ A copy keeps its partition, time, key and payload but gets an unrelated offset,
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from flowtally.schemas import POSITION
 
 MESSAGE = ["partition_no", "ts", "content"]
 
-# Two messages to a 64-bit word, with eight bits set by each, let about 3 in 10,000 lost messages go unnoticed.
-MESSAGES_PER_WORD = 2
-BITS_PER_MESSAGE = 8
+# 32 messages to a block of eight 64-bit words take two bytes each, and let about 9 in 10,000 losses go unnoticed.
+MESSAGES_PER_BLOCK = 32
+BLOCK_WORDS = [f"word_{nth}" for nth in range(8)]
+SUMMARY_TOPICS = "topic string, block_count bigint"
+SUMMARY_BLOCKS = ", ".join(f"{name} bigint" for name in ["block", *BLOCK_WORDS])
 
 
 def sightings(origin: DataFrame, replica: DataFrame) -> DataFrame:
@@ -69,29 +72,29 @@ def match_verdicts(seen: DataFrame) -> DataFrame:
 class ReplicaSummary:
     """A Bloom filter of a mirror cluster's messages, held as a table so that it can be of any size.
 
-    ``words`` has the filter's non-zero 64-bit words, and each message sets bits in just one of them. ``topics``
-    has the mirrored topics, under their names at the origin, with the filter's number of words.
+    ``blocks`` has the filter's non-empty blocks. A message sets one bit in each word of just one block, so one join
+    tests it. ``topics`` has the mirrored topics, under their names at the origin, with the number of blocks.
     """
 
     topics: DataFrame
-    words: DataFrame
+    blocks: DataFrame
 
 
 def summarize_replica(replica: DataFrame, suffix: str = REPLICA_SUFFIX) -> ReplicaSummary:
-    """A summary of a few bytes per message, which holds no keys or payloads."""
+    """A summary of about two bytes per message, which holds no keys or payloads."""
     copies = _under_origin_name(replica, suffix)
-    word_count = F.lit(copies.count() // MESSAGES_PER_WORD + 1).cast("long")
-    hashed = copies.select("topic", _message_hash().alias("hash"), word_count.alias("word_count"))
-    words = _with_filter_bits(hashed).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
-    return ReplicaSummary(hashed.select("topic", "word_count").distinct(), words)
+    block_count = F.lit(copies.count() // MESSAGES_PER_BLOCK + 1).cast("long")
+    hashed = copies.select("topic", _message_hash().alias("hash"), block_count.alias("block_count"))
+    blocks = _with_block(hashed).groupBy("block").agg(*(F.bit_or(_bit_in(word)).alias(word) for word in BLOCK_WORDS))
+    return ReplicaSummary(hashed.select("topic", "block_count").distinct(), blocks)
 
 
 def lost_messages(origin: DataFrame, summary: ReplicaSummary) -> DataFrame:
     """The origin positions that the summary proves to be lost. It can overlook a loss, but never invents one."""
     hashed = origin.select("topic", *POSITION, "ts", "msg_key", _message_hash().alias("hash"))
     mirrored = Lookup(summary.topics, ["topic"]).join(hashed)
-    checked = splittable_join(_with_filter_bits(mirrored), summary.words, ["word"], "left")
-    is_present = F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    checked = splittable_join(_with_block(mirrored), summary.blocks, ["block"], "left")
+    is_present = reduce(and_, (F.coalesce(word, F.lit(0)).bitwiseAND(_bit_in(word)) != 0 for word in BLOCK_WORDS))
     return checked.where(~is_present).select("topic", *POSITION, "ts", "msg_key").distinct()
 
 
@@ -105,9 +108,12 @@ def _message_hash() -> Column:
     return F.xxhash64("topic", "partition_no", "ts", F.isnull("msg_key"), "msg_key", F.isnull("payload"), "payload")
 
 
-def _with_filter_bits(hashed: DataFrame) -> DataFrame:
-    """Add the ``word`` of the filter that a message's ``hash`` falls into, and its ``bits`` there."""
-    one = F.lit(1).cast("long")
-    places = (F.pmod(F.hash("hash", F.lit(index)), F.lit(64)) for index in range(BITS_PER_MESSAGE))
-    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
-    return hashed.withColumns({"word": F.pmod("hash", "word_count"), "bits": bits})
+def _with_block(hashed: DataFrame) -> DataFrame:
+    """Add the ``block`` of the filter that a message's ``hash`` falls into."""
+    return hashed.withColumn("block", F.pmod("hash", "block_count"))
+
+
+def _bit_in(word: str) -> Column:
+    """The bit that a message's ``hash`` sets in this word of its block."""
+    place = F.pmod(F.xxhash64(F.lit(word), "hash"), F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -3,8 +3,9 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowtally.operators.replicas import summarize_replica
+from flowtally.jobs.checks import find_lost_messages, store_replica_summary
 from flowtally.queries.audits import approx_lost_messages, approx_report_delay
 from flowtally.queries.discovery import approx_active_senders
 from flowtally.sources.inputs import Inputs
@@ -65,8 +66,13 @@ def test_a_summary_too_large_to_broadcast_works_as_well(spark, awkward_dir):
     assert_finds_the_lost_messages(spark, awkward_dir)
 
 
-def test_the_replica_summary_has_one_word_for_every_two_messages(spark, sample_dir):
-    replica = Inputs(spark, sample_dir).read("replica_messages")
-    words = summarize_replica(replica).words
-    assert words.dtypes == [("word", "bigint"), ("set_bits", "bigint")]
-    assert words.count() <= replica.count() / 2 + 1
+def test_a_stored_summary_takes_about_two_bytes_a_message_and_overlooks_few_losses(spark, tmp_path):
+    columns = ["'t' topic", "0 partition_no", "id log_offset", "timestamp_seconds(id div 9) ts", "binary(null) msg_key"]
+    origin = spark.range(400_000).selectExpr(*columns, "binary(string(id)) payload")
+    store_replica_summary(origin.where("log_offset % 2 = 0").withColumn("topic", F.lit("t.replica")), tmp_path)
+    assert {kind for _, kind in spark.read.parquet(f"{tmp_path}/blocks").dtypes} == {"bigint"}
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2.3 * 200_000
+
+    reported = find_lost_messages(origin, tmp_path).groupBy(F.col("log_offset") % 2 == 1).count()
+    ((is_lost, count),) = reported.collect()
+    assert is_lost and count > 0.9988 * 200_000
