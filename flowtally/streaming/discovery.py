@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from flowtally.operators.discovery import SearchLimits, discover_clients
 from flowtally.schemas import CLIENT
+from flowtally.sources.folders import OwnFolder
 from flowtally.sources.stored import AppendTable
+from flowtally.sources.tables import LOAD, no_rows, write_table
 from flowtally.sources.topics import Topics
 from flowtally.streaming.decoding import DecodingJob
 
@@ -20,20 +22,48 @@ class Discovery(DecodingJob):
 
     The catalog is the job's memory. Unlike a streaming ``dropDuplicates``, which would send all records of a
     busy client to one task, each batch is reduced to its distinct clients before anything is shuffled.
+
+    The catalog's loads are listed once for each start. Whenever a batch would read more than ``MAX_FOLDERS`` of
+    them, they are merged into one working copy, so the files that it opens don't grow with the job's age.
     """
 
     COLUMNS = CLIENT
     SKIPS_REPLAYS = False
+    MAX_FOLDERS = 32
 
     def __init__(self, topics: Topics, folder: str, **options):
         super().__init__(topics, folder, **options)
         self.catalog = AppendTable(self.spark, f"{folder}/catalog", CATALOG)
         self._last_find = time.monotonic()
         self._batches_done = 0
+        self._known_in: list[str] | None = None
+        self._working_copy: OwnFolder | None = None
+
+    def source(self, batch_limit: int | None) -> DataFrame:
+        # Another run may have added to the catalog since this one stopped.
+        self._known_in = None
+        return super().source(batch_limit)
+
+    def known_clients(self) -> DataFrame:
+        """The catalog's rows as the running job reads them, from at most ``MAX_FOLDERS`` folders."""
+        catalog = self.catalog.folder
+        if self._known_in is None:
+            self._known_in = [f"{catalog.path}/{name}" for name in catalog.names(f"{LOAD}=*")]
+        if not self._known_in:
+            return no_rows(self.spark, CATALOG)
+        known = self.spark.read.schema(CATALOG).parquet(*self._known_in)
+        if len(self._known_in) > self.MAX_FOLDERS:
+            superseded, merged = self._working_copy, OwnFolder(catalog.parent / "known", "clients")
+            known = write_table(known.hint("rebalance"), merged.path)
+            self._known_in, self._working_copy = [merged.path], merged
+            if superseded:
+                superseded.discard()
+        return known
 
     def process_records(self, accepted: DataFrame, load: str) -> None:
-        unknown = discover_clients(accepted).join(self.catalog.read(), CLIENT, "left_anti")
+        unknown = discover_clients(accepted).join(self.known_clients(), CLIENT, "left_anti")
         if self.catalog.append(unknown, load):
+            self._known_in.append(f"{self.catalog.folder.path}/{LOAD}={load}")
             self._last_find = time.monotonic()
         self._batches_done += 1
 

@@ -53,6 +53,20 @@ def report(number: int) -> dict:
     return envelope(number, b'{"topic":"t%d"}' % number)
 
 
+def test_a_catalog_of_many_loads_is_read_from_few_files_and_announces_nobody_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Discovery, "MAX_FOLDERS", 2)
+    topics = FileTopics(spark, add_file(tmp_path / "in", [report(0)], ENVELOPE))
+    first, second = Discovery(topics, tmp_path / "job"), Discovery(topics, tmp_path / "job")
+    # Every file repeats all earlier clients and adds one. The two runs take turns.
+    for job, newcomers in [(first, range(1, 6)), (second, [6]), (first, [7])]:
+        for newest in newcomers:
+            add_file(tmp_path / "in", map(report, range(newest + 1)), ENVELOPE)
+        job.catch_up(batch_limit=1)
+        assert_same_rows(job.catalog.read().select("topic"), [(f"t{number}",) for number in range(newest + 1)])
+        assert len(job.known_clients().inputFiles()) <= 2 < len(job.catalog.read().inputFiles())
+    assert len(list((tmp_path / "job" / "known").iterdir())) == 2
+
+
 def test_a_live_search_ends_when_the_topic_falls_silent(spark, tmp_path):
     topics = FileTopics(spark, add_file(tmp_path / "in", [report(1), report(2)], ENVELOPE))
     started = time.monotonic()
