@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -80,13 +81,23 @@ class Encoder:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         words, word_bounds = split_words(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._ids_of_words(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        ids = self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        places = self._remember(coded.dictionary)
+        ids = self._ids.take(places).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[word_bounds]
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Encode those of the ``distinct`` words that are new, and return the place of each in the memory."""
+        # The remembered words are sought among the given ones, since a hash table of them is many times their size.
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places, recalled = np.full(len(distinct), -1), np.flatnonzero(found >= 0)
+        places[found[recalled]] = recalled
+        new = np.flatnonzero(places < 0)
+        places[new], new_words = len(self._words) + np.arange(len(new)), distinct.take(new)
+        new_ids = self._ids_of_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return places
+
     def _ids_of_words(self, words: list[str]) -> pa.Array:
         calls = range(0, len(words), WORDS_PER_CALL)
         ids, _ = self._plainly(["\n".join(words[first : first + WORDS_PER_CALL]) + "\n" for first in calls])
