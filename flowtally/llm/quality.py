@@ -20,6 +20,7 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+DECISIVE = ["n_words", "n_repeat_words", "score"]
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -76,8 +77,9 @@ def judge(
         "score": _mean_log_ratio(tokens, log_ratios),
     }
     rows = rows.withColumn("windows", _sorted_windows(words)).withColumns(measures)
-    rows = with_column_once(rows, "found", F.struct(*measures))
-    counts, score = {name: F.col("found")[name].cast("long") for name in COUNTS}, F.col("found.score")
+    # The other measures stay plain columns, so that they aren't computed for a caller who wants only the verdict.
+    rows = with_column_once(rows, "found", F.struct(*DECISIVE)).drop(*DECISIVE).select("*", "found.*")
+    counts, score = {name: F.col(name).cast("long") for name in COUNTS}, F.col("score")
     failed = (counts["n_words"] < min_words) | (100 * counts["n_repeat_words"] > max_repeat_percent * counts["n_words"])
     return restore(rows, **counts, base_failed=failed, kept=~failed & (score >= min_score), score=score)
 

@@ -63,6 +63,13 @@ def test_the_query_counts_every_document(spark, sample_dir):
     assert_same_rows(queries.quality_verdicts(spark, sample_dir).select(*BASE), expected)
 
 
+def test_filtering_skips_the_counts_that_decide_nothing(spark, sample_dir):
+    verdicts = quality.judge(spark.read.parquet(f"{sample_dir}/documents.parquet"), [0.0])
+    assert quality.SYMBOL in plan_of(verdicts)
+    filtering = plan_of(verdicts.where("kept").select("doc_id", "text"))
+    assert quality.SYMBOL not in filtering and filtering.count("regexp_extract_all") == 2
+
+
 def test_one_bad_label_ends_trust(spark):
     labels = [(1, 1, 0), (2, 1, None), (3, None, 0), (4, 1, 1), (5, 1, 0), (5, 0, 0), (1, None, None)]
     assert_same_rows(quality.trusted_ids(frame(spark, labels, "doc_id bigint, quality int, toxic int")), [(1,), (2,)])
