@@ -33,9 +33,9 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 class Policy:
     """When a term counts as disclosing an entity.
 
-    The two co-occur in a document if the term lies within ``context_chars`` code points of the entity, with no
-    other match of the same pattern between them. That must happen in ``min_texts`` different texts. One is the
-    cautious choice, since most people are named only once; more spares rare words that stand there by chance.
+    The two co-occur in a document if the term lies within ``context_chars`` code points of the entity, whatever
+    stands between them. That must happen in ``min_texts`` different texts. One is the cautious choice, since most
+    people are named only once; more spares rare words that stand there by chance.
     """
 
     generalise_at: float = 0.8
@@ -125,12 +125,11 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
-    """The leftmost matches as spans, each with its ``value`` and the text ``before`` and ``after``, up to the next."""
+    """The leftmost matches as spans, each with its ``value``."""
 
     def located(values: Column, gaps: Column) -> Column:
         def span(end: Column, nth: Column) -> Column:
             fields = {"kind": F.lit(kind), "start": end - F.length(values[nth]), "end": end, "value": values[nth]}
-            fields |= {"before": gaps[nth], "after": gaps[nth + 1]}
             return F.struct(*(field.alias(name) for name, field in fields.items()))
 
         strides = F.transform(values, lambda value, nth: F.length(gaps[nth]) + F.length(value))
@@ -155,20 +154,36 @@ def _as_spans(matches: Column) -> Column:
     return F.transform(matches, lambda match: F.struct(match["kind"], match["start"], match["end"])).cast(SPANS)
 
 
+def _between(characters: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text, cut from its characters since each ``substring`` would count from the beginning."""
+    stretch = F.transform(F.sequence(start, end - 1), lambda at: F.get(characters, at))
+    return F.when(start < end, F.concat_ws("", stretch))
+
+
+def _terms_between(characters: Column, start: Column, end: Column) -> Column:
+    """The terms that lie wholly between two offsets. One more character on each side shows which run on."""
+    stretch = _between(characters, start - 1, end + 1)
+    padded = F.concat_ws("", F.when(start <= 0, " "), stretch, F.when(end >= F.size(characters), " "))
+    return find_all(F.regexp_replace(padded, rf"\A{TERM}|{TERM}\z", ""), TERM)
+
+
 def _sightings(docs: DataFrame, reach: int) -> DataFrame:
     """``text_key``, ``entity``, ``term`` and the number of ``copies`` of that text, for all that co-occur."""
 
-    def nearby(gap: Column, end: Callable[[Column, Column], Column], cut_term: str) -> Column:
-        return F.when(F.length(gap) > reach, F.regexp_replace(end(gap, F.lit(reach + 1)), cut_term, "")).otherwise(gap)
-
-    def labelled_terms(match: Column) -> Column:
-        before, after = nearby(match["before"], F.right, rf"\A{TERM}"), nearby(match["after"], F.left, rf"{TERM}\z")
-        terms = F.array_append(find_all(F.concat_ws(" ", before, after), TERM), ENTITY_ITSELF)
+    def labelled_terms(characters: Column, match: Column) -> Column:
+        nearby = _terms_between(characters, match["start"] - reach, match["end"] + reach)
+        terms = F.array_append(F.array_distinct(nearby), ENTITY_ITSELF)
         name = F.when(match["kind"].isin("card", "phone"), _digits(match["value"])).otherwise(F.lower(match["value"]))
         entity = F.hex(F.xxhash64(match["kind"], name))
         return let(entity, lambda label: F.transform(terms, lambda term: F.concat_ws(" ", label, term)))
 
-    labelled = F.array_distinct(F.flatten(F.transform(_entities(whole_text()), labelled_terms)))
+    def around(matches: Column) -> Column:
+        def of_each(characters: Column) -> Column:
+            return F.flatten(F.transform(matches, lambda match: labelled_terms(characters, match)))
+
+        return F.when(F.size(matches) > 0, F.array_distinct(let(F.split(whole_text(), ""), of_each)))
+
+    labelled = let(_entities(whole_text()), around)
     texts = docs.select(fingerprint(whole_text()).alias("text_key"), "text")
     seen = texts.select("text_key", F.explode(labelled).alias("pair"))
     entity, term = F.substring_index("pair", " ", 1).alias("entity"), F.substring_index("pair", " ", -1).alias("term")
@@ -213,20 +228,14 @@ def _merged(entities: Column, terms: Column) -> Column:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """The text is cut from an array of its characters, since each ``substring`` would count from the beginning."""
-
     def rebuilt(characters: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            stretch = F.transform(F.sequence(start, end - 1), lambda at: characters[at])
-            return F.when(start < end, F.concat_ws("", stretch))
-
         def up_to_end_of(span: Column) -> Column:
             initial = characters[span["start"]]
             term_class = F.when(initial.rlike(r"\p{Lu}"), "name").when(initial.rlike(r"\p{N}"), "number")
             label = F.when(span["kind"] == GENERALISED, term_class.otherwise("word"))
             label = label.when(span["kind"] == REMOVED, "removed").otherwise(span["kind"])
             mask = F.when(span["end"] > span["covered"], F.concat(F.lit("["), label, F.lit("]")))
-            return F.concat_ws("", between(span["covered"], span["start"]), mask)
+            return F.concat_ws("", _between(characters, span["covered"], span["start"]), mask)
 
         rest = F.substr(text, F.array_max(spans["end"]) + 1)
         return F.concat_ws("", F.transform(_in_text_order(spans), up_to_end_of), rest)

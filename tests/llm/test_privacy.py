@@ -79,6 +79,22 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     ]
 
 
+def sanitised_among(spark, texts: list[str], common: str) -> list[str]:
+    docs = documents(spark, list(enumerate([*texts, *[common] * 100])))
+    return [row.sanitised_text for row in sanitise(docs).orderBy("doc_id").take(len(texts))]
+
+
+def test_the_context_reaches_past_other_matches_to_its_last_code_point(spark):
+    card, gap = "4111 1111 1111 1111", ", 12 " + "\U0001f600" * 191
+    cases = {
+        f"{card}, exp 12/27, holder Quillon": "[card], exp 12/27, holder [removed]",
+        f"Tarn{gap}{card}{gap}Wren": f"[removed]{gap}[card]{gap}[removed]",
+        f"Sedge{gap}{card}{gap}Brume": f"Sedge{gap}[card]{gap}Brume",
+        "Oddment, desk@example.com, ann@example.com": "[removed], [email], [email]",
+    }
+    assert sanitised_among(spark, [*cases], "exp 12/27, holder desk@example.com") == [*cases.values()]
+
+
 @pytest.mark.parametrize("texts", [[], ["one a@b.c", "one two a@b.c"]], ids=["no rows", "an entity in every row"])
 def test_corpora_without_information(spark, texts):
     result = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
