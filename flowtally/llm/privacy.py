@@ -33,9 +33,10 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 class Policy:
     """When a term counts as disclosing an entity.
 
-    The two co-occur in a document if the term lies within ``context_chars`` code points of the entity, whatever
-    stands between them. That must happen in ``min_texts`` different texts. One is the cautious choice, since most
-    people are named only once; more spares rare words that stand there by chance.
+    The two co-occur in a document that holds both, and must do so in ``min_texts`` different texts. One is the
+    cautious choice, since most people are named only once; more spares rare words that stand there by chance.
+    A single text would tie all of its rare words to the entity, so it suffices only for a term that lies within
+    ``context_chars`` code points of the entity, whatever stands between them.
     """
 
     generalise_at: float = 0.8
@@ -106,9 +107,14 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Probabilities are shares of all rows of ``docs``. An entity that every row holds has nothing to disclose.
     """
-    sightings = materialize(_sightings(docs, policy.context_chars))
-    pairs = sightings.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    pairs = materialize(pairs.where(F.col("texts") >= policy.min_texts))
+    texts = materialize(_texts_with_entities(docs))
+    nearby = materialize(_sightings_nearby(texts, policy.context_chars))
+    anywhere = materialize(_sightings_anywhere(texts, nearby.where(F.col("term") == ENTITY_ITSELF)))
+    # A pair that shares several texts may be counted both ways. The count over whole texts is no less, so it prevails.
+    sightings = nearby.withColumn("is_near", F.lit(True)).unionByName(anywhere.withColumn("is_near", F.lit(False)))
+    counts = F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+    is_attested = (F.col("texts") >= policy.min_texts) & (F.col("is_near") | (F.col("texts") > 1))
+    pairs = materialize(sightings.groupBy("entity", "term", "is_near").agg(*counts).where(is_attested))
     entities = pairs.where(F.col("term") == ENTITY_ITSELF).select("entity", F.col("with_both").alias("with_entity"))
     terms = docs.select(F.explode(F.array_distinct(find_all(whole_text(), TERM))).alias("term"))
     terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
@@ -167,8 +173,14 @@ def _terms_between(characters: Column, start: Column, end: Column) -> Column:
     return find_all(F.regexp_replace(padded, rf"\A{TERM}|{TERM}\z", ""), TERM)
 
 
-def _sightings(docs: DataFrame, reach: int) -> DataFrame:
-    """``text_key``, ``entity``, ``term`` and the number of ``copies`` of that text, for all that co-occur."""
+def _texts_with_entities(docs: DataFrame) -> DataFrame:
+    """``text_key``, ``text`` and the number of ``copies`` of each different text that holds an entity."""
+    texts = docs.select(whole_text().alias("text")).where(F.size(_entities(F.col("text"))) > 0)
+    return texts.groupBy("text").agg(F.count("*").alias("copies")).withColumn("text_key", fingerprint(F.col("text")))
+
+
+def _sightings_nearby(texts: DataFrame, reach: int) -> DataFrame:
+    """``text_key``, ``copies``, ``entity`` and ``term`` for each entity and the terms within ``reach`` of it."""
 
     def labelled_terms(characters: Column, match: Column) -> Column:
         nearby = _terms_between(characters, match["start"] - reach, match["end"] + reach)
@@ -177,17 +189,27 @@ def _sightings(docs: DataFrame, reach: int) -> DataFrame:
         entity = F.hex(F.xxhash64(match["kind"], name))
         return let(entity, lambda label: F.transform(terms, lambda term: F.concat_ws(" ", label, term)))
 
-    def around(matches: Column) -> Column:
-        def of_each(characters: Column) -> Column:
-            return F.flatten(F.transform(matches, lambda match: labelled_terms(characters, match)))
+    def around_entities(characters: Column) -> Column:
+        return F.flatten(F.transform(_entities(F.col("text")), lambda match: labelled_terms(characters, match)))
 
-        return F.when(F.size(matches) > 0, F.array_distinct(let(F.split(whole_text(), ""), of_each)))
-
-    labelled = let(_entities(whole_text()), around)
-    texts = docs.select(fingerprint(whole_text()).alias("text_key"), "text")
-    seen = texts.select("text_key", F.explode(labelled).alias("pair"))
+    labelled = F.array_distinct(let(F.split("text", ""), around_entities))
+    seen = texts.select("text_key", "copies", F.explode(labelled).alias("pair"))
     entity, term = F.substring_index("pair", " ", 1).alias("entity"), F.substring_index("pair", " ", -1).alias("term")
-    return seen.groupBy("text_key", entity, term).agg(F.count("*").alias("copies"))
+    return seen.select("text_key", "copies", entity, term)
+
+
+def _sightings_anywhere(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The same for the entities that several texts hold, with all terms of those texts.
+
+    Entities that occur in just the same texts have the same counts, so one stands for all. Otherwise two versions
+    of a directory would pair its every address with its every name.
+    """
+    company = [F.bit_xor(F.xxhash64(F.lit(seed), "text_key")) for seed in range(2)]
+    entities = mentions.groupBy("entity").agg(F.array(*company).alias("company"), F.count("*").alias("texts"))
+    delegates = entities.where(F.col("texts") > 1).groupBy("company").agg(F.min("entity").alias("entity"))
+    held = splittable_join(mentions.select("text_key", "entity"), delegates.select("entity"), ["entity"])
+    term = F.explode(F.array_distinct(find_all(F.col("text"), TERM))).alias("term")
+    return splittable_join(held, texts.select("text_key", "copies", term).hint("merge"), ["text_key"])
 
 
 def _term_spans(docs: DataFrame, policy: Policy) -> DataFrame:

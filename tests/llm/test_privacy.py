@@ -95,6 +95,21 @@ def test_the_context_reaches_past_other_matches_to_its_last_code_point(spark):
     assert sanitised_among(spark, [*cases], "exp 12/27, holder desk@example.com") == [*cases.values()]
 
 
+def test_far_terms_are_counted_and_marked_once_two_texts_tie_them_to_an_entity(spark):
+    filler = "write to us " * 30
+    cases = [
+        (f"Quillon {filler}ann@example.com", f"[removed] {filler}[email]"),
+        (f"Quillon, {filler}ann@example.com", f"[removed], {filler}[email]"),
+        ("Tarn bo@example.com", "[removed] [email]"),
+        (f"Tarn {filler}bo@example.com", f"[removed] {filler}[email]"),
+        *[(f"Oddment {filler}cy@example.com", f"Oddment {filler}[email]")] * 2,
+        (f"Wren {filler}di@example.com ed@example.com", f"[removed] {filler}[email] [email]"),
+        (f"Wren di@example.com {filler}ed@example.com", f"[removed] [email] {filler}[email]"),
+    ]
+    texts, expected = map(list, zip(*cases))
+    assert sanitised_among(spark, texts, "write to us example com") == expected
+
+
 @pytest.mark.parametrize("texts", [[], ["one a@b.c", "one two a@b.c"]], ids=["no rows", "an entity in every row"])
 def test_corpora_without_information(spark, texts):
     result = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
