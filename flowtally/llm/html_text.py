@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cache, partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,9 +54,9 @@ def fit_weights(labelled: DataFrame) -> Evidence:
         for batch in batches:
             for html, start, end in zip(*batch.to_pydict().values()):
                 tokens = tokenize(html)
-                for section in {_main_section(tokens), 0}:
+                for has_sections in {_has_sections(tokens), False}:
                     for token in tokens:
-                        feature = _feature(token, section)
+                        feature = _feature(token, has_sections)
                         seen[feature] += token.size
                         content[feature] += token.size * (start <= token.offset < end)
         if seen:
@@ -82,8 +83,9 @@ def extract_text(pages: DataFrame, evidence: Evidence) -> DataFrame:
 
         def of_page(html: str) -> str:
             tokens = tokenize(html)
-            section = _main_section(tokens)
-            return _rendered(tokens[best_stretch(token.size * weight(_feature(token, section)) for token in tokens)])
+            has_sections = _has_sections(tokens)
+            scores = (token.size * weight(_feature(token, has_sections)) for token in tokens)
+            return _rendered(tokens[best_stretch(scores)])
 
         for htmls in batches:
             yield pa.array((of_page(html.as_py()) for html in htmls), pa.string(), size=len(htmls))
@@ -113,9 +115,10 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
-def _feature(token: Token, main_section: int) -> Feature:
+def _feature(token: Token, has_sections: bool) -> Feature:
+    """All sections of a page are alike, so that the scan decides how many of them the content spans."""
     context = token.context
-    zone = "unmarked" if not main_section else "marked" if context.section == main_section else "outside"
+    zone = "unmarked" if not has_sections else "marked" if context.section else "outside"
     link, role = "link" if context.in_link else "no link", "furniture" if context.furniture else "body"
     return "word" if token.kind == TEXT else "tag", zone, link, role, token.kind
 
@@ -124,19 +127,16 @@ def _own_words(tokens: list[Token]) -> Iterator[Token]:
     return (token for token in tokens if token.kind == TEXT and token.size and not token.context.furniture)
 
 
-def _main_section(tokens: list[Token]) -> int:
-    """The number of the marked section with the most words, or 0 if none has any."""
-    words = Counter()
-    for token in _own_words(tokens):
-        if token.context.section:
-            words[token.context.section] += token.size
-    return max(words, key=words.get, default=0)
+def _has_sections(tokens: list[Token]) -> bool:
+    return any(token.context.section for token in _own_words(tokens))
 
 
 def _marked_region(tokens: list[Token]) -> tuple[int | None, int | None]:
-    section = _main_section(tokens)
-    offsets = [token.offset for token in _own_words(tokens) if token.context.section == section]
-    return (offsets[0], offsets[-1] + 1) if section else (None, None)
+    """The run of marked sections with the most words. Only words outside all sections end a run."""
+    runs = groupby(_own_words(tokens), lambda token: bool(token.context.section))
+    marked = (list(run) for is_marked, run in runs if is_marked)
+    longest = max(marked, key=lambda run: sum(token.size for token in run), default=None)
+    return (longest[0].offset, longest[-1].offset + 1) if longest else (None, None)
 
 
 def _rendered(tokens: list[Token]) -> str:

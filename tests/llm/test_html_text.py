@@ -69,6 +69,17 @@ def test_pages_of_every_shape(spark, evidence):
     assert [row.text for row in result.collect()] == [*CASES.values(), ""]
 
 
+def test_a_story_may_span_several_articles(spark, evidence):
+    stories = [
+        f"<article><p>{FIRST}</p></article><article><p>{SECOND}</p></article>",
+        f"<div><article><p>{FIRST}</p></article></div><div><article><p>{SECOND}</p></article></div>",
+        f"<main><p>{FIRST}</p><article><p>{SECOND}</p></article></main>",
+    ]
+    pages = frame(spark, [(None, f"{MENU}{story}{MENU}<p>{CHATTER}</p>") for story in stories], PAGES)
+    for learned in (evidence, fit_weights(label_by_markup(pages))):
+        assert [row.text for row in extract_text(pages, learned).collect()] == [f"{FIRST}\n{SECOND}"] * len(stories)
+
+
 def test_without_labels_the_densest_stretch_is_taken(spark):
     nothing = frame(spark, [], PAGES)
     untrained = fit_weights(label_by_markup(nothing))
