@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.functions.arrays import array_sum
 from flowtally.plans.reuse import materialize_measured
 
 PAGES = "page int, ids array<bigint>, marks array<bigint>, cells binary, vectors array<bigint>"
 HITS = "query_id bigint, vec_id bigint, score bigint"
-# Between two vectors below this squared length, no inner product overflows 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
+# A long holds the integers from the negative of this up to just below it.
+LONG_LIMIT = 2.0**63
+UNFIT_SCORE = "the score of query %s and vector %s does not fit a long"
 # How many bounds a task holds at a time.
 SCAN_BOUNDS = 2**20
 # The ids and the scores of a query's best vectors.
@@ -38,17 +38,25 @@ class ApproximationFile:
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
-    """Each component as ``floor(scale * x)``. Null for a vector that holds a null, NaN or infinity."""
+    """Each component as ``floor(scale * x)``. Null for a vector that holds a null, NaN or infinity.
+
+    A component that doesn't fit a long is an error, where ``floor`` alone would silently clip it.
+    """
+
+    def scaled(x: Column) -> Column:
+        fits = (scale * x >= -LONG_LIMIT) & (scale * x < LONG_LIMIT)
+        error = F.raise_error(F.format_string(f"the component %s times {scale} does not fit a long", x))
+        return F.when(fits, F.floor(scale * x)).otherwise(error)
+
     doubles = vector.cast("array<double>")
-    return F.when(F.forall(doubles, lambda x: F.abs(x) < math.inf), F.transform(doubles, lambda x: F.floor(scale * x)))
+    return F.when(F.forall(doubles, lambda x: F.abs(x) < math.inf), F.transform(doubles, scaled))
 
 
 def approximate(vectors: DataFrame, bits: int = 6, page_components: int = 2**20) -> ApproximationFile:
     """Index all rows of ``vec_id`` and integer ``vector``, about ``page_components`` components to a page.
 
-    Rows take no part if the id, the vector or a component is null, or if scores could overflow (a length of 2³¹
-    or more). An id counts once, with the greatest of its vectors in array order if it is repeated. Vectors of
-    different sizes count as padded with zeros.
+    Rows take no part if the id, the vector or a component is null. Repeated rows count once, and each different
+    vector of an id is a candidate of its own. Vectors of different sizes count as padded with zeros.
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell number takes 1 to 8 bits")
@@ -76,7 +84,8 @@ def top_k(index: ApproximationFile, queries: DataFrame, k: int = 10, block_compo
 
     ``queries`` has the same columns as the indexed rows, under the same rules, and may be of any size: it meets the
     pages in blocks of about ``block_components`` components. Ties go to the smaller ``vec_id``, and a query never
-    finds its own id. With fewer than ``k`` candidates it gets them all, and with none, no row.
+    finds its own id. With fewer than ``k`` candidates it gets them all, and with none, no row. The vectors of
+    a repeated query id share one ranking. Scores are exact, and one in the result that doesn't fit a long is an error.
     """
     queries, components = _usable(queries)
     block_count = max(math.ceil(components / block_components), 1)
@@ -91,7 +100,9 @@ def top_k(index: ApproximationFile, queries: DataFrame, k: int = 10, block_compo
     tiles = pages.groupBy("page", "block").cogroup(blocks.groupBy("query_page", "query_block"))
     hits = tiles.applyInArrow(lambda page, block: _search_tile(page, block, bits, k), HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    too_low = F.raise_error(F.format_string(UNFIT_SCORE, "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.isnull("score") & (F.col("rank") <= k), too_low).otherwise(F.col("score")))
 
 
 class Page:
@@ -112,7 +123,7 @@ class Page:
         step = max(1, SCAN_BOUNDS // len(self._ids))
         for first in range(0, len(queries), step):
             some = queries[first : first + step]
-            estimates, errors = some @ self._centre.T, np.abs(some) @ self._radius.T
+            estimates, errors = some @ self._centre.T, np.abs(some.astype(float)) @ self._radius.T
             for query_id, query, estimate, error in zip(query_ids[first:], some, estimates, errors):
                 others = np.flatnonzero(self._ids != query_id)
                 yield self._refine(query, others, (estimate - error)[others], (estimate + error)[others], k)
@@ -121,7 +132,10 @@ class Page:
         """Read exact vectors from the best bound down, twice as many each time, until the k-th score is certain."""
         contenders = np.flatnonzero(upper >= np.partition(lower, -k)[-k]) if len(rows) > k else np.arange(len(rows))
         contenders = contenders[np.argsort(-upper[contenders])]
-        ids, scores, done = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        if len(contenders) and max(upper[contenders[0]], -lower[contenders].min()) >= LONG_LIMIT:
+            # Python's own integers are slower, but can't overflow.
+            query = query.astype(object)
+        ids, scores, done = np.empty(0, np.int64), np.empty(0, query.dtype), 0
         while done < len(contenders) and (len(ids) < k or upper[contenders[done]] >= scores[-1]):
             due = rows[contenders[done : max(k, 2 * done)]]
             ids, scores = np.append(ids, self._ids[due]), np.append(scores, self._exact[due] @ query)
@@ -137,16 +151,20 @@ def _search_tile(row: pa.Table, block: pa.Table, bits: int, k: int) -> pa.Table:
     page, query_ids = Page(row, bits), block["query_id"].to_numpy()
     ids, scores = zip(*page.search(query_ids, _matrix(block["query"], page.width)[:, : page.width], k))
     owners = np.repeat(query_ids, [len(found) for found in ids])
-    return pa.table({"query_id": owners, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+    ids, scores = np.concatenate(ids), np.concatenate(scores)
+    if scores.dtype == object:
+        if scores[top := scores.argmax()] >= LONG_LIMIT:
+            raise OverflowError(UNFIT_SCORE % (owners[top], ids[top]))
+        # Other pages may still displace a score that is too low. As a null it ranks last.
+        scores = pa.array([score if score >= -LONG_LIMIT else None for score in scores], pa.int64())
+    return pa.table({"query_id": owners, "vec_id": ids, "score": scores})
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """One vector for each id that takes part, and how many components they have, counting ids as one each."""
-    squared_length = array_sum(F.transform("vector", lambda x: F.pow(x, 2)), "double")
+    """The different rows that take part, and how many components they have, counting ids as one each."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    rows = rows.where(F.isnotnull("vec_id") & (squared_length < MAX_SQUARED_LENGTH))
-    distinct = rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    stored, measured = materialize_measured(distinct, components=F.sum(F.size("vector") + 1))
+    rows = rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
+    stored, measured = materialize_measured(rows.distinct(), components=F.sum(F.size("vector") + 1))
     return stored, measured["components"] or 0
 
 

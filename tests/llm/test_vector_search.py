@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowtally.llm import queries
@@ -21,6 +22,15 @@ def plainly(vectors: dict[int, list[int]], query_ids: list[int], k: int) -> list
     return result
 
 
+def all_against_all(rows: list[tuple[int, list[int]]], k: int) -> list[tuple]:
+    result = []
+    for query in dict(rows):
+        pairs = [(own, *row) for owner, own in rows if owner == query for row in rows if row[0] != query]
+        best = sorted((-sum(a * b for a, b in zip(own, vector)), other) for own, other, vector in pairs)[:k]
+        result += [(query, rank, other, -negated) for rank, (negated, other) in enumerate(best, 1)]
+    return result
+
+
 def test_the_query_agrees_with_sql(spark, large_sample_dir):
     assert_matches_sql(spark, queries.exact_top_k, large_sample_dir)
 
@@ -45,15 +55,32 @@ def test_bounds_spare_most_exact_reads(spark):
 
 
 def test_odd_vectors(spark):
-    unfit = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf], [1e30]]
+    unfit = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf]]
     fit = [(0, [0.5, -0.0001]), (1, []), (2, [1.0, 1.0, 1.0]), (3, [-1.0]), (3, [0.25]), (3, [0.25])]
     rows = spark.createDataFrame([*fit, *enumerate(unfit, 10), (None, [1.0])], "vec_id bigint, floats array<float>")
     clashing = dict.fromkeys(["page", "score", "rank", "query_id"], F.lit("x"))
     rows = rows.withColumns({"vector": fixed_point(F.col("floats"), 1024), **clashing})
-    expected = plainly({0: [512, -1], 1: [], 2: [1024] * 3, 3: [256]}, [0, 1, 2, 3], 10)
+    expected = all_against_all([(0, [512, -1]), (1, []), (2, [1024] * 3), (3, [-1024]), (3, [256])], 10)
     assert_same_rows(top_k(approximate(rows), rows), expected)
 
 
+def test_very_long_vectors_are_scored_exactly(spark):
+    long = [[2**40, 2**40, 1], [2**40, -(2**40), 3], [-(2**40), -(2**40), 0], [0, 0, 0, 2**63 - 1]]
+    vectors = list(enumerate([*long, *([number, 1, -number, 1] for number in range(-20, 20))]))
+    rows = spark.createDataFrame(vectors, VECTORS)
+    for page_components in (5, 1000):
+        found = top_k(approximate(rows, page_components=page_components), rows, 42)
+        assert sorted(map(tuple, found.collect())) == all_against_all(vectors, 42)
+
+
+@pytest.mark.parametrize("other", [1e7, -1e7, 1e30], ids=["score too high", "score too low", "component too large"])
+def test_what_does_not_fit_a_long_is_an_error(spark, other):
+    rows = spark.createDataFrame([(0, [1e7]), (1, [other])], "vec_id bigint, floats array<float>")
+    rows = rows.withColumn("vector", fixed_point(F.col("floats"), 1024))
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        top_k(approximate(rows), rows).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])]], ids=["no vectors", "only the query"])
 def test_without_candidates_there_is_no_row(spark, rows):
     vectors = spark.createDataFrame(rows, VECTORS)
