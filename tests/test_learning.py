@@ -8,12 +8,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtally import Client
-from flowtally.operators import baselines, definitions, inference, rhythms, similarity
+from flowtally.operators import baselines, definitions, families, inference, rhythms, similarity
+from flowtally.plans import reuse
+from flowtally.plans.skew import TASK_ROWS_SETTING
 from flowtally.queries import learning
 from flowtally.queries.presets import TRAINING_CUTOFF
 from flowtally.schemas import CLIENT, LOG, MAPPINGS, SELECTIONS
 from flowtally.sources.inputs import Inputs
-from tests.helpers import assert_same_rows, at, dicts, frame, log_row, plan_of, read_input, run_sql, selection, tuples
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    dicts,
+    frame,
+    log_row,
+    plan_of,
+    read_input,
+    run_sql,
+    selection,
+    settings,
+    tuples,
+)
 
 
 def messages_by(period: str, data_dir: str) -> dict[tuple, dict]:
@@ -169,6 +183,47 @@ def test_unwatched_splits_and_replicas_are_proposed_whatever_their_outputs_are_c
     )
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of the intermediate tables that are stored during a test."""
+    plans, write_table = [], reuse.write_table
+
+    def recording(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(reuse, "write_table", recording)
+    return plans
+
+
+def fitted_outputs(spark, outputs: dict[str, int]) -> list[list[str]]:
+    """The partial sets of siblings, for inputs with that many equal outputs each, of which any two add up."""
+    rows = []
+    for stem, count in outputs.items():
+        for hour in range(12):
+            rows.append(("c", "CONSUMER", stem, hour, 20 * (hour + 1)))
+            rows += [("c", "PRODUCER", f"{stem}.{number:02d}", hour, 10 * (hour + 1)) for number in range(count)]
+    hours = frame(spark, rows, "cluster_id string, client_type string, topic string, hour bigint, messages bigint")
+    members = families.sibling_sets(hours, frame(spark, [], definitions.ROUTES))
+    sets = members.groupBy("id").agg(F.sort_array(F.collect_set("topic"))).collect()
+    return sorted(topics for _, topics in sets if 1 < len(topics) < outputs[topics[0].partition(".")[0]])
+
+
+def test_fitting_more_siblings_takes_no_more_passes_and_broadcasts_nothing(spark, stored_plans):
+    assert fitted_outputs(spark, {"in": 3}) == [["in.00", "in.01"]]
+    passes = len(stored_plans)
+    assert fitted_outputs(spark, {"in": 12}) == [["in.00", "in.01"]]
+    assert len(stored_plans) == 2 * passes
+    assert not any("Broadcast" in plan for plan in stored_plans)
+
+
+def test_siblings_too_many_for_a_task_are_fitted_alike_and_without_broadcasts(spark, stored_plans):
+    with settings(spark, {TASK_ROWS_SETTING: "5"}):
+        assert fitted_outputs(spark, {"few": 3, "many": 5}) == [["few.00", "few.01"], ["many.00", "many.01"]]
+    assert sum("surplus" in plan for plan in stored_plans) == 4
+    assert not any("Broadcast" in plan for plan in stored_plans)
+
+
 def test_monitors_that_are_held_out_are_proposed_again(spark, large_sample_dir):
     inputs, reporting = Inputs(spark, large_sample_dir), set(messages_by("'ever'", large_sample_dir))
 
