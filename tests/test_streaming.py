@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowtally import InvalidMonitor, Monitor
 from flowtally.operators import definitions
+from flowtally.plans.skew import TASK_ROWS_SETTING
 from flowtally.queries import live, sql_for
 from flowtally.queries.presets import ORDERS, READINGS, READINGS_BRANCHES, WATCH
 from flowtally.schemas import ENVELOPE, LOG, MAPPINGS, SELECTIONS, SPECS
@@ -43,6 +44,7 @@ from tests.helpers import (
     read_input,
     run_sql,
     selection,
+    settings,
     write_inputs,
 )
 
@@ -390,6 +392,19 @@ def test_metered_and_late_rows_add_up_to_the_traffic(spark, sample_dir, tmp_path
     assert counted + job.late.read().count() == inputs.read("client_traffic").count()
 
 
+@pytest.mark.parametrize("monitors", [200, 1200])
+def test_more_rolling_windows_take_more_tasks_and_not_larger_ones(spark, tmp_path, monitors):
+    log = add_file(tmp_path / "log", [log_row(hour, "c:PRODUCER:t", at(hours=hour), 3) for hour in range(1, 6)], LOG)
+    chosen = frame(spark, [selection(f"m{number}", "source", "c:PRODUCER:t") for number in range(monitors)], SELECTIONS)
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        stored = RollingDelivery(log, chosen, tmp_path / "job").catch_up().table.read()
+
+    starts = [at(hours=quarter / 4) for quarter in range(1, 21)]
+    assert_same_rows(stored, [(f"m{number}", start, 3, 0, 0.0) for number in range(monitors) for start in starts])
+    # All windows start on one day, so each task has written one file.
+    assert max(rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()) <= 1600
+
+
 def test_a_table_refuses_batches_from_another_checkpoint(spark, tmp_path):
     rows = [log_row(1, "c:PRODUCER:t")]
     job = ClientActivity(spark, add_file(tmp_path / "log", rows, LOG), tmp_path / "job").catch_up()
